@@ -13,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(costly: str, name: str) -> str:
+    """SQL for a column that comes out of a generator, so that later filters do not each repeat its work."""
+    return f"explode(array({costly})) AS {name}"
+
+
 def ddl(columns: Mapping[str, str] | Iterable[tuple[str, str]]) -> str:
     """A schema as DDL, from its column names and types."""
     return ", ".join(f"{name} {kind}" for name, kind in dict(columns).items())

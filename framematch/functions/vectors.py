@@ -14,12 +14,14 @@ EMBEDDING_SIZE = 128
 DISTANCE_STEPS = 1_000_000
 
 
-def is_usable(vector: Column | str, size: int = HISTOGRAM_SIZE) -> Column:
-    """True for exactly ``size`` finite, non-null entries that are not all zero; never null."""
+def is_usable(name: str, size: int = HISTOGRAM_SIZE) -> Column:
+    """True if the column ``name`` has exactly ``size`` finite, non-null entries, not all zero; never null."""
     # Unlike a lambda, these functions are compiled. The search for NaN gives null on a null entry.
-    clean = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return F.coalesce((F.size(vector) == size) & clean & (largest > 0) & (largest < float("inf")), F.lit(False))
+    largest = f"greatest(array_max({name}), -array_min({name}))"
+    return F.expr(
+        f"(size({name}) = {size} AND NOT array_contains({name}, float('NaN'))"
+        f" AND {largest} NOT IN (0, float('Infinity'))) IS TRUE"
+    )
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

@@ -39,6 +39,9 @@ STRETCH_FRAMES = Limit("spark.framematch.stretchFrames", 50_000)
 # A video file above this many bytes has its pictures shared among tasks.
 LONG_FILE_BYTES = Limit("spark.framematch.longFileBytes", 8 << 20)
 
+# A file above this many bytes is never loaded whole. Tasks read the pictures that they need from it.
+WHOLE_FILE_BYTES = Limit("spark.framematch.wholeFileBytes", 256 << 20)
+
 # Most bytes of videos or frames that a stream takes into one micro-batch; a backlog takes several.
 BATCH_BYTES = Limit("spark.framematch.batchBytes", 64 << 30)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from framematch.functions import ddl
 from framematch.functions.batches import to_matrix, to_vectors, unit_rows
+from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BUCKET_ROWS
 from framematch.operators.clustering import Clustering, closeness, seed_centres, with_cluster
 from framematch.operators.nearest import COSINE, nearest
@@ -74,8 +75,19 @@ class ClusterIndex:
         of their total, and further ones until they hold well over ``k`` rows.
         """
         clusters = clusters or math.ceil(1.25 * math.log2(len(self.clustering.sizes) + 1))
-        route = partial(_route, clustering=self.clustering, clusters=clusters, rows=k * _ROWS_PER_NEIGHBOUR)
-        return queries.mapInArrow(route, f"{ddl(queries.dtypes)}, cluster_id int, cluster_rows bigint")
+        choose = partial(_nearest_clusters, clusters=clusters, rows=k * _ROWS_PER_NEIGHBOUR)
+        return self._route(queries, choose)
+
+    def exact_visits(self, queries: DataFrame, key: Sequence[str], k: int, ties: Sequence[str]) -> DataFrame:
+        """Like `visits`, but with every cluster that can hold one of a query's true ``k`` nearest rows.
+
+        An approximate search tells how far those rows can be at most. A cluster is skipped if even
+        the plane that parts it from the query's own cluster is further away than that.
+        """
+        last = self.nearest(self.visits(queries, k), key, k, ties).filter(F.col("rank") == k)
+        bounds = last.selectExpr(*key, f"sqrt(2 * (cosine_distance + 1 / {DISTANCE_STEPS})) AS _reach")
+        bounded = queries.join(bounds, list(key), "left").fillna({"_reach": math.inf})
+        return self._route(bounded, _clusters_in_reach).drop("_reach")
 
     def nearest(self, visits: DataFrame, key: Sequence[str], k: int, ties: Sequence[str]) -> DataFrame:
         """Each query's ``k`` nearest rows within the clusters that it visits. No others are read."""
@@ -90,14 +102,30 @@ class ClusterIndex:
             F.try_divide(F.sum("cluster_rows"), F.lit(int(self.clustering.sizes.sum()))).alias("compared_share"),
         )
 
+    def _route(self, queries: DataFrame, choose: Callable[..., np.ndarray]) -> DataFrame:
+        clustering = self.clustering
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scores = closeness(unit_rows(to_matrix(batch["query_vector"])), clustering.guides)
+                query, cluster = np.nonzero(choose(batch, scores, clustering) & (clustering.sizes > 0))
+                visits = batch.take(query).append_column("cluster_id", pa.array(cluster, pa.int32()))
+                yield visits.append_column("cluster_rows", pa.array(clustering.sizes[cluster]))
+
+        return queries.mapInArrow(route, f"{ddl(queries.dtypes)}, cluster_id int, cluster_rows bigint")
+
+
+def _nearest_clusters(
+    _queries: pa.RecordBatch, scores: np.ndarray, clustering: Clustering, clusters: int, rows: int
+) -> np.ndarray:
+    by_distance = np.argsort(-scores, axis=1)
+    sizes = clustering.sizes[by_distance]
+    wanted = (np.arange(sizes.shape[1]) < clusters) | (np.cumsum(sizes, axis=1) - sizes < rows)
+    return np.take_along_axis(wanted, np.argsort(by_distance, axis=1), axis=1)
+
 
-def _route(
-    batches: Iterable[pa.RecordBatch], clustering: Clustering, clusters: int, rows: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        by_distance = np.argsort(-closeness(unit_rows(to_matrix(batch["query_vector"])), clustering.guides), axis=1)
-        sizes = clustering.sizes[by_distance]
-        wanted = (np.arange(sizes.shape[1]) < clusters) | (np.cumsum(sizes, axis=1) - sizes < rows)
-        query, place = np.nonzero(wanted & (sizes > 0))
-        visits = batch.take(query).append_column("cluster_id", pa.array(by_distance[query, place], pa.int32()))
-        yield visits.append_column("cluster_rows", pa.array(sizes[query, place]))
+def _clusters_in_reach(queries: pa.RecordBatch, scores: np.ndarray, clustering: Clustering) -> np.ndarray:
+    own = clustering.guides[scores.argmax(axis=1)]
+    apart = np.sqrt(np.maximum(np.square(own).sum(axis=1)[:, None] - 2 * closeness(own, clustering.guides), 0))
+    # The distance to the parting plane is the difference of the scores over the distance of the centres.
+    return scores.max(axis=1)[:, None] - scores <= queries["_reach"].to_numpy()[:, None] * (apart + 1e-6)

@@ -1,6 +1,6 @@
 """Pictures from compressed video files, through a decoder of the user's choice.
 
-A decoder takes a file's bytes and yields, for every picture in order, its time in seconds and its
+A decoder takes an open binary file and yields, for every picture in order, its time in seconds and its
 pixels as a (row, column, channel) array of bytes with the channels blue, green, red.
 """
 
@@ -14,6 +14,7 @@ import lzma
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame
 
 from framematch.functions.pixels import GRID
 from framematch.operators.pictures import HEADER_BYTES, MAGIC, SAMPLE_EVERY
+from framematch.sources.folders import open_in_task
 
-Decoder = Callable[[bytes], Iterable[tuple[float, np.ndarray]]]
+Decoder = Callable[[BinaryIO], Iterable[tuple[float, np.ndarray]]]
 
 _PICTURE_SCHEMA = (
     "file_path string, modified_at timestamp, framenumber bigint, frametime float, "
@@ -50,14 +52,15 @@ def decoded_pictures(files: DataFrame, decoder: Decoder, every: int = SAMPLE_EVE
     A file on which the decoder fails keeps the pictures before the failure, and reports it.
     """
     decode = partial(_decode_batches, decoder=decoder, every=every)
-    return files.select("file_path", "modified_at", "file_bytes").mapInArrow(decode, _PICTURE_SCHEMA)
+    return files.select("file_path", "modified_at", "file_bytes", "is_whole").mapInArrow(decode, _PICTURE_SCHEMA)
 
 
-def archived_raw_decoder(content: bytes) -> Iterator[tuple[float, np.ndarray]]:
+def archived_raw_decoder(stream: BinaryIO) -> Iterator[tuple[float, np.ndarray]]:
     """Decode a raw video that is plain or compressed with gzip, bzip2 or xz, a picture at a time."""
-    stream = io.BytesIO(content)
+    start = stream.read(HEADER_BYTES)
+    stream.seek(0)
     for magic, opener in _ARCHIVE_OPENERS.items():
-        if content.startswith(magic):
+        if start.startswith(magic):
             stream = opener(stream)
     header = stream.read(HEADER_BYTES)
     magic, width, height, frames, seconds = struct.unpack(">4sHHII", header.ljust(HEADER_BYTES))
@@ -70,11 +73,11 @@ def archived_raw_decoder(content: bytes) -> Iterator[tuple[float, np.ndarray]]:
         yield number / (frames / seconds), np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
 
 
-def container_decoder(content: bytes) -> Iterator[tuple[float, np.ndarray]]:
+def container_decoder(stream: BinaryIO) -> Iterator[tuple[float, np.ndarray]]:
     """Decode MP4, WebM and whatever else FFmpeg reads. The executors need the ``av`` package."""
     import av
 
-    with av.open(io.BytesIO(content)) as container:
+    with av.open(stream) as container:
         for frame in container.decode(video=0):
             yield frame.time, frame.to_ndarray(format="bgr24")
 
@@ -83,8 +86,9 @@ def _decode_batches(batches: Iterable[pa.RecordBatch], decoder: Decoder, every:
     for batch in batches:
         schema = pa.schema([batch.field("file_path"), batch.field("modified_at"), *_PICTURE_FIELDS])
         rows, size = [], 0
-        for path, modified_at, content in zip(*batch.columns):
-            for picture in _samples(content.as_py(), decoder, every):
+        for path, modified_at, content, is_whole in zip(*batch.columns):
+            file = io.BytesIO(content.as_py()) if is_whole.as_py() else open_in_task(path.as_py())
+            for picture in _samples(file, decoder, every):
                 rows.append({"file_path": path.as_py(), "modified_at": modified_at.value, **picture})
                 size += len(picture.get("pixels", b""))
                 if size >= _BATCH_BYTES:
@@ -94,9 +98,9 @@ def _decode_batches(batches: Iterable[pa.RecordBatch], decoder: Decoder, every:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _samples(content: bytes, decoder: Decoder, every: int) -> Iterator[dict]:
+def _samples(file: BinaryIO, decoder: Decoder, every: int) -> Iterator[dict]:
     try:
-        for number, (seconds, picture) in enumerate(decoder(content), 1):
+        for number, (seconds, picture) in enumerate(decoder(file), 1):
             if number % every == 0:
                 height, width, channels = picture.shape
                 if channels != 3 or picture.dtype != np.uint8 or picture.size == 0:
@@ -108,3 +112,5 @@ def _samples(content: bytes, decoder: Decoder, every: int) -> Iterator[dict]:
         raise
     except Exception as error:
         yield {"problem": f"{type(error).__name__}: {error}"}
+    finally:
+        file.close()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,60 +18,62 @@ IMAGENET_DEVIATION = (0.229, 0.224, 0.225)
 # The model is broadcast, and every Python worker holds a copy.
 MOST_MODEL_BYTES = 1 << 30
 
+_BATCH_IMAGES = 32
 
+
+@dataclass(frozen=True)
 class ImageModel:
     """A model whose input is a batch of square red-green-blue images, channels first.
 
-    Args:
+    Attributes:
         content: the bytes of the ONNX file.
         side: the side of the input images; pictures are averaged down to it.
         output: the name of the output that is the feature vector, by default the first.
     """
 
-    def __init__(
-        self,
-        content: bytes,
-        side: int = 224,
-        output: str | None = None,
-        mean: Sequence[float] = IMAGENET_MEAN,
-        deviation: Sequence[float] = IMAGENET_DEVIATION,
-    ):
-        if len(content) > MOST_MODEL_BYTES:
-            raise ValueError(f"the model has {len(content)} bytes; at most {MOST_MODEL_BYTES} can be broadcast")
-        self.content, self.side, self.output = content, side, output
-        self.mean, self.deviation = np.array(mean), np.array(deviation)
-        self._session = None
+    content: bytes
+    side: int = 224
+    output: str | None = None
+    mean: tuple[float, float, float] = IMAGENET_MEAN
+    deviation: tuple[float, float, float] = IMAGENET_DEVIATION
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, **options) -> ImageModel:
+    def load(cls, spark: SparkSession, path: str, **options: Any) -> ImageModel:
         """Read the model file from any file system that Spark can reach."""
         return cls(bytes(spark.read.format("binaryFile").load(path).first()["content"]), **options)
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_session": None}
 
-    def embed(self, stack: np.ndarray) -> np.ndarray:
-        """One feature vector per picture. The first call loads the model."""
-        if self._session is None:
-            self._session = self._start_session()
-        images = (shrink(stack, self.side)[..., ::-1] / 255 - self.mean) / self.deviation
-        inputs = {self._session.get_inputs()[0].name: images.transpose(0, 3, 1, 2).astype(np.float32)}
-        (features,) = self._session.run([self.output or self._session.get_outputs()[0].name], inputs)
-        return features.reshape(len(stack), -1).astype(np.float32)
+def embed_pictures(pictures: DataFrame, model: ImageModel) -> DataFrame:
+    """Replace each row's picture by its ``embedding``.
 
-    def _start_session(self):
-        import onnxruntime
+    A Python worker keeps a broadcast value between tasks. The loaded model is left inside that
+    value, so each worker loads it only once.
+    """
+    if len(model.content) > MOST_MODEL_BYTES:
+        raise ValueError(f"the model has {len(model.content)} bytes; at most {MOST_MODEL_BYTES} can be broadcast")
+    shared = pictures.sparkSession.sparkContext.broadcast({"content": model.content})
+    settings = replace(model, content=b"")
 
-        # Spark already runs one task per core.
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self.content, options, providers=["CPUExecutionProvider"])
+    def embed(stack: np.ndarray) -> np.ndarray:
+        if "session" not in shared.value:
+            shared.value["session"] = _start_session(shared.value["content"])
+        batches = (stack[start : start + _BATCH_IMAGES] for start in range(0, len(stack), _BATCH_IMAGES))
+        return np.concatenate([_run(shared.value["session"], settings, batch) for batch in batches])
 
+    return describe_pictures(pictures, embedding=Feature("array<float>", embed))
 
-def embed_pictures(pictures: DataFrame, model: ImageModel) -> DataFrame:
-    """Replace each row's picture by its ``embedding``.
 
-    A Python worker keeps a broadcast value between tasks, so it loads the model only once.
-    """
-    shared = pictures.sparkSession.sparkContext.broadcast(model)
-    return describe_pictures(pictures, embedding=Feature("array<float>", lambda stack: shared.value.embed(stack)))
+def _start_session(content: bytes) -> Any:
+    import onnxruntime
+
+    # Spark already runs one task per core.
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+
+
+def _run(session: Any, model: ImageModel, stack: np.ndarray) -> np.ndarray:
+    images = (shrink(stack, model.side)[..., ::-1] / 255 - model.mean) / model.deviation
+    inputs = {session.get_inputs()[0].name: np.ascontiguousarray(images.transpose(0, 3, 1, 2), np.float32)}
+    (features,) = session.run([model.output or session.get_outputs()[0].name], inputs)
+    return features.reshape(len(stack), -1).astype(np.float32)

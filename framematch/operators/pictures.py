@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framematch.functions import ddl
+from framematch.functions import computed_once, ddl
 from framematch.functions.batches import rows_by_value, to_vectors, unit_rows, value_codes
 from framematch.functions.pixels import (
     GRID,
@@ -28,6 +28,7 @@ from framematch.functions.pixels import (
     perceptual_hash,
 )
 from framematch.limits import LONG_FILE_BYTES
+from framematch.sources.files import read_ranges
 
 MAGIC = b"RAWV"
 HEADER_BYTES = 16
@@ -38,6 +39,9 @@ SAMPLE_EVERY = 5
 # Pictures are described in stacks of about this many pixels, which stay in the processor's cache.
 _STACK_PIXELS = 1 << 16
 
+_PIECE_KEY = ("file_path", "framenumber")
+_TASKS_PER_CORE = 4
+
 
 class Feature(NamedTuple):
     """A column's type, and the function that gives one value or vector per picture of a stack."""
@@ -58,61 +62,48 @@ HISTOGRAM = histogram_feature(STANDARD_BINS)
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add what the header of ``file_bytes`` says, all null if it is not a readable one.
+    """Add what the header in ``file_bytes`` says, all null if it is not a readable one.
 
     The columns are ``width``, ``height``, ``frame_rate``, ``picture_bytes`` and ``pictures``, the
-    number of whole pictures.
+    number of whole pictures within ``size_bytes``.
     """
     fields = ", ".join(
         f"'{name}', bigint(conv(hex(substring(file_bytes, {start}, {size})), 16, 10))"
         for name, start, size in (("width", 5, 2), ("height", 7, 2), ("frames", 9, 4), ("seconds", 13, 4))
     )
-    has_header = f"length(file_bytes) >= {HEADER_BYTES} AND substring(file_bytes, 1, 4) = X'{MAGIC.hex()}'"
+    has_header = f"size_bytes >= {HEADER_BYTES} AND substring(file_bytes, 1, 4) = X'{MAGIC.hex()}'"
     is_sound = f"least(header.width, header.height) >= {GRID} AND least(header.frames, header.seconds) > 0"
     return (
-        files.withColumn("header", F.expr(f"IF({has_header}, named_struct({fields}), NULL)"))
-        .withColumn("header", F.expr(f"IF({is_sound}, header, NULL)"))
+        files.selectExpr("*", computed_once(f"IF({has_header}, named_struct({fields}), NULL)", "header"))
+        .selectExpr(*files.columns, f"IF({is_sound}, header, NULL) AS header")
         .selectExpr(
             *files.columns,
             "int(header.width) AS width",
             "int(header.height) AS height",
             "header.frames / header.seconds AS frame_rate",
             "3 * header.width * header.height AS picture_bytes",
-            f"(length(file_bytes) - {HEADER_BYTES}) div (3 * header.width * header.height) AS pictures",
+            f"(size_bytes - {HEADER_BYTES}) div (3 * header.width * header.height) AS pictures",
         )
     )
 
 
-def picture_pixels(first: Column, count: Column | int = 1) -> Column:
-    """The bytes of ``count`` pictures from number ``first`` on, for rows that went through `with_header`."""
-    size = F.col("picture_bytes")
-    return F.substring("file_bytes", (HEADER_BYTES + 1 + (first - 1) * size).cast("int"), (size * count).cast("int"))
-
-
 def sampled_pictures(files: DataFrame, every: int = SAMPLE_EVERY, report_problems: bool = False) -> DataFrame:
     """One row for every ``every``-th picture of each raw video file.
 
     The columns are ``file_path``, ``modified_at``, ``framenumber``, ``frametime``, ``width``,
-    ``height``, ``pixels`` and ``problem``. With ``report_problems``, an unreadable file gives one
+    ``height``, ``problem`` and ``pixels``. With ``report_problems``, an unreadable file gives one
     row that has a ``problem`` instead of a picture, so one read of the files serves both purposes.
     """
-
-    def cut(some_files: DataFrame) -> DataFrame:
-        numbers = F.expr(f"IF(pictures >= {every}, sequence({every}L, pictures, {every}L), NULL)")
-        pictures = with_header(some_files).withColumn("framenumber", F.explode_outer(numbers))
-        wanted = "framenumber IS NOT NULL" + (" OR pictures IS NULL" if report_problems else "")
-        return pictures.filter(wanted).select(
-            "file_path",
-            "modified_at",
-            "framenumber",
-            F.expr("float(framenumber / frame_rate) AS frametime"),
-            "width",
-            "height",
-            picture_pixels(F.col("framenumber")).alias("pixels"),
-            F.expr("IF(pictures IS NULL, 'no readable header', NULL) AS problem"),
-        )
-
-    return _cut_and_share(files, cut)
+    nothing = "array(NULL)" if report_problems else "NULL"
+    numbers = f"CASE WHEN pictures >= {every} THEN sequence({every}L, pictures, {every}L)"
+    pieces = with_header(files).selectExpr(
+        "*",
+        f"explode({numbers} WHEN pictures IS NULL THEN {nothing} END) AS framenumber",
+        "IF(pictures IS NULL, 'no readable header', NULL) AS problem",
+        "picture_bytes AS length",
+    )
+    pieces = pieces.selectExpr("*", "float(framenumber / frame_rate) AS frametime")
+    return _with_pixels(pieces, "file_path", "modified_at", "framenumber", "frametime", "width", "height", "problem")
 
 
 def picture_stretches(files: DataFrame, stretch_bytes: int = 1 << 18) -> DataFrame:
@@ -121,33 +112,34 @@ def picture_stretches(files: DataFrame, stretch_bytes: int = 1 << 18) -> DataFra
     The columns are ``file_path``, the first ``framenumber``, the number of ``pictures``, ``width``,
     ``height`` and ``pixels``.
     """
+    pieces = (
+        with_header(files)
+        .selectExpr("*", f"greatest(1, {stretch_bytes} div picture_bytes) AS step")
+        .selectExpr("*", "explode(IF(pictures > 0, sequence(1L, pictures, step), NULL)) AS framenumber")
+        .withColumn("pictures", F.expr("least(step, pictures - framenumber + 1)"))
+        .withColumns({"height": F.expr("int(height * pictures)"), "length": F.expr("picture_bytes * pictures")})
+    )
+    return _with_pixels(pieces, "file_path", "framenumber", "pictures", "width", "height")
 
-    def cut(some_files: DataFrame) -> DataFrame:
-        return (
-            with_header(some_files)
-            .withColumn("step", F.expr(f"greatest(1, {stretch_bytes} div picture_bytes)"))
-            .withColumn("framenumber", F.expr("explode(IF(pictures > 0, sequence(1L, pictures, step), NULL))"))
-            .withColumn("pictures", F.expr("least(step, pictures - framenumber + 1)"))
-            .select(
-                "file_path",
-                "framenumber",
-                "pictures",
-                "width",
-                F.expr("int(height * pictures) AS height"),
-                picture_pixels(F.col("framenumber"), F.col("pictures")).alias("pixels"),
-            )
-        )
 
-    return _cut_and_share(files, cut)
+def _with_pixels(pieces: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of each piece of a file, and as ``pixels`` the ``length`` bytes from its picture on.
 
+    Pieces of short files stay where the file was read. Those of long files are spread over the
+    cluster, and those of files too large to load are spread first and fetched where they land. A
+    folder answers the size filters from its listing, so each file is still read only once.
+    """
+    spark = pieces.sparkSession
+    pieces = pieces.selectExpr("*", f"{HEADER_BYTES} + (framenumber - 1) * picture_bytes AS offset")
+    is_long = f"size_bytes > {LONG_FILE_BYTES.get(spark)}"
 
-def _cut_and_share(files: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Spread the pieces of long files over the cluster; those of the others stay where they were read.
+    def cut(which: str) -> DataFrame:
+        return pieces.filter(which).selectExpr(*columns, "substring(file_bytes, int(offset) + 1, int(length)) AS pixels")
 
-    A folder source answers the size filters from its listing, so each file is still read once.
-    """
-    is_long = F.col("size_bytes") > LONG_FILE_BYTES.get(files.sparkSession)
-    return cut(files.filter(~is_long)).unionByName(cut(files.filter(is_long)).repartition("file_path", "framenumber"))
+    loaded = cut(f"is_whole AND NOT {is_long}").union(cut(f"is_whole AND {is_long}").repartition(*_PIECE_KEY))
+    ranges = pieces.filter("NOT is_whole").select(*columns, "offset", "length")
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return loaded.union(read_ranges(ranges.repartition(tasks, *_PIECE_KEY), "pixels"))
 
 
 def describe_pictures(pictures: DataFrame, **features: Feature) -> DataFrame:

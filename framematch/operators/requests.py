@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framematch.functions import is_finite
-from framematch.functions.hashes import hash_text, is_valid_hash, valid_hash_bits
+from framematch.functions import computed_once, is_finite
+from framematch.functions.hashes import HASH_PATTERN, hash_text, valid_hash_bits
 from framematch.functions.vectors import is_usable
 from framematch.operators.ranking import latest_rows
 from framematch.sources.tables import QUERY_KEY
@@ -23,8 +23,28 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 BATCH_SECONDS = 5
 WAIT_SECONDS = 600
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-_SEALED_SCHEMA = "parts array<struct<imgName variant, hash variant, time variant, seal variant>>, error string"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+
+# Spark's parser stops after the first value and ignores the rest. So the payload is followed by
+# its checksum, which is reached as the second of two parts only if the payload is exactly one value.
+_SEALED = f"""from_json(
+    concat('{{"parts":[', payload, ',{{"seal":', crc32(payload), '}}]}}'),
+    'parts array<struct<imgName variant, hash variant, time variant, seal variant>>, error string',
+    {_STRICT_JSON})"""
+
+# Variants keep the JSON type, so that the number 12 does not pass for the hash "12".
+_FIELDS = """named_struct(
+    'well_formed', (sealed.error IS NULL AND size(sealed.parts) = 2 AND request IS NOT NULL
+                    AND try_cast(get(sealed.parts, 1).seal AS bigint) = crc32(payload)) IS TRUE,
+    'name', IF(schema_of_variant(request.imgName) = 'STRING', string(request.imgName), ''),
+    'hash', IF(schema_of_variant(request.hash) = 'STRING', string(request.hash), ''),
+    'time', IF(schema_of_variant(request.time) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double(request.time), NULL))"""
+
+_PROBLEM = f"""CASE WHEN NOT fields.well_formed THEN 'malformed' WHEN fields.name = '' THEN 'bad_name'
+    WHEN fields.hash NOT RLIKE r'{HASH_PATTERN}' THEN 'bad_hash' END"""
+
+_HISTOGRAM = f"""from_json(
+    IF(problem IS NULL, payload, NULL), 'histogramvector array<float>, error string', {_STRICT_JSON}).histogramvector"""
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:
@@ -33,61 +53,39 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     ``problem`` is 'malformed', 'bad_name' or 'bad_hash', and then the other four are null. It is
     null for a valid request. Histograms are skipped here, because many jobs do not need them.
     """
-    # Spark's parser stops after the first value and ignores the rest. A checksum placed behind the
-    # payload is reached, as the second of two parts, only if the payload is exactly one value.
-    seal = F.crc32("payload").cast("string")
-    sealed = F.concat(F.lit('{"parts":['), "payload", F.lit(',{"seal":'), seal, F.lit("}]}"))
-    parsed = _computed_once(messages, "_json", F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))
-
-    request = F.get("_json.parts", 0)
-    well_formed = (
-        F.col("_json.error").isNull()
-        & (F.size("_json.parts") == 2)
-        & request.isNotNull()
-        & (F.get("_json.parts", 1)["seal"].try_cast("string") == seal)
-    )
-    fields = F.struct(
-        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
-        _typed(request["imgName"], "STRING", "string").alias("name"),
-        _typed(request["hash"], "STRING", "string").alias("hash"),
-        _typed(request["time"], "BIGINT|DECIMAL|DOUBLE", "double").alias("time"),
-    )
-    problem = (
-        F.when(~F.col("_fields.well_formed"), "malformed")
-        .when(F.coalesce("_fields.name", F.lit("")) == "", "bad_name")
-        .when(~is_valid_hash("_fields.hash"), "bad_hash")
-    )
-    valid = F.col("problem").isNull()
+    given = messages.columns
+    bits = F.when(F.expr("problem IS NULL"), valid_hash_bits("hash"))
     return (
-        _computed_once(parsed, "_fields", fields)
-        .withColumn("problem", problem)
-        .select(
-            *messages.columns,
+        messages.selectExpr("*", computed_once(_SEALED, "sealed"))
+        .selectExpr("*", "get(sealed.parts, 0) AS request")
+        .selectExpr(*given, computed_once(_FIELDS, "fields"))
+        .selectExpr(*given, f"{_PROBLEM} AS problem", "fields")
+        .selectExpr(
+            *given,
             "problem",
-            F.when(valid, F.col("_fields.name")).alias("imagename"),
-            F.when(valid, valid_hash_bits("_fields.hash")).alias("query_bits"),
-            F.when(valid, F.col("_fields.time")).alias("sent_time"),
+            "fields.hash",
+            "IF(problem IS NULL, fields.name, NULL) AS imagename",
+            "IF(problem IS NULL, fields.time, NULL) AS sent_time",
         )
-        .withColumn("targetimagehash", hash_text("query_bits"))
+        .withColumns({"targetimagehash": hash_text(bits), "query_bits": bits})
+        .drop("hash")
     )
 
 
 def with_histogram(requests: DataFrame) -> DataFrame:
     """Add ``query_vector`` to parsed requests: the histogram of a valid one if usable, else null."""
-    payload = F.when(F.col("problem").isNull(), F.col("payload"))
-    numbers = F.from_json(payload, "histogramvector array<float>, error string", _STRICT_JSON)["histogramvector"]
-    parsed = _computed_once(requests, "query_vector", numbers)
+    parsed = requests.selectExpr("*", computed_once(_HISTOGRAM, "query_vector"))
     return parsed.withColumn("query_vector", F.when(is_usable("query_vector"), F.col("query_vector")))
 
 
 def valid_requests(messages: DataFrame) -> DataFrame:
     """The parsed requests that have a name and a hash."""
-    return parse_requests(messages).filter(F.col("problem").isNull())
+    return parse_requests(messages).filter("problem IS NULL")
 
 
 def histogram_requests(messages: DataFrame) -> DataFrame:
     """The valid requests that also have a usable histogram."""
-    return with_histogram(parse_requests(messages)).filter(F.col("query_vector").isNotNull())
+    return with_histogram(parse_requests(messages)).filter("query_vector IS NOT NULL")
 
 
 def histogram_queries(messages: DataFrame) -> DataFrame:
@@ -158,13 +156,3 @@ def replies(matches: DataFrame) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("match_rank", match.alias("match"))))["match"]
     answers = matches.groupBy(*QUERY_KEY).agg(ranked.alias("matches"))
     return answers.withColumn("reply", F.to_json("matches", {"ignoreNullFields": "false"}))
-
-
-def _typed(value: Column, json_types: str, sql_type: str) -> Column:
-    """A JSON value as ``sql_type`` if it was written as one of ``json_types``, else null."""
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(sql_type))
-
-
-def _computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters do not each get a copy of its work."""
-    return rows.withColumn(name, F.explode(F.array(costly)))

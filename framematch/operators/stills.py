@@ -10,11 +10,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framematch.sources.folders import Folder
+from framematch.sources.folders import Folder, locate_in_task
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
@@ -46,8 +45,7 @@ def encode_png(pixels: bytes, width: int, height: int) -> bytes:
 
 
 def _write_batches(batches: Iterable[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
-    # Arrow calls the scheme of Hadoop's S3 connector plain "s3".
-    files, root = fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+    files, root = locate_in_task(address)
     for batch in batches:
         paths = batch["still_path"].to_pylist()
         for subfolder in {path.partition("/")[0] for path in paths}:

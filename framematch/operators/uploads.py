@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framematch.functions.names import is_allowed_name, safe_name
-from framematch.operators.pictures import Feature, describe_pictures, picture_pixels, with_header
+from framematch.operators.pictures import HEADER_BYTES, Feature, describe_pictures, with_header
 
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
-    """Add the header's columns, the safe ``imagename`` and a ``status``.
+    """Add ``size_bytes``, the header's columns, the safe ``imagename`` and a ``status``.
 
     The status is the first of 'no_name', 'bad_extension' and 'unreadable' that applies, or else
     'accepted'.
@@ -24,7 +24,8 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.col("pictures") > 0, "accepted")
         .otherwise("unreadable")
     )
-    return with_header(uploads).withColumns({"status": status, "imagename": F.when(has_name, safe_name("file_name"))})
+    files = with_header(uploads.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes"))
+    return files.withColumns({"status": status, "imagename": F.when(has_name, safe_name("file_name"))})
 
 
 def accepted_uploads(uploads: DataFrame) -> DataFrame:
@@ -39,5 +40,5 @@ def rejected_uploads(uploads: DataFrame) -> DataFrame:
 
 def describe_uploads(accepted: DataFrame, *carried: str, **features: Feature) -> DataFrame:
     """The ``carried`` columns of accepted uploads, with the named features of their first picture."""
-    images = accepted.select(*carried, "width", "height", picture_pixels(F.lit(1)).alias("pixels"))
-    return describe_pictures(images, **features)
+    pixels = f"substring(file_bytes, {HEADER_BYTES + 1}, int(picture_bytes)) AS pixels"
+    return describe_pictures(accepted.selectExpr(*carried, "width", "height", pixels), **features)

@@ -21,7 +21,8 @@ from framematch.operators.ranking import earliest_rows, first_distinct
 from framematch.operators.requests import requested_images
 from framematch.operators.search import VIDEOS, distance_curves, search
 from framematch.operators.uploads import UPLOAD_ORDER
-from framematch.plans.search import read_hash_queries, read_hashed, read_queries, read_searchable, search_cosine
+from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_searchable
+from framematch.plans.search import search_cosine
 from framematch.plans.uploads import upload_queries
 from framematch.sources.store import Store, where_equal
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table, read_table_if_present

@@ -13,7 +13,7 @@ from framematch.operators.overlap import common_segments, hash_owners, linked_vi
 from framematch.operators.pictures import HASH, SAMPLE_EVERY, describe_pictures, sampled_pictures
 from framematch.operators.radius import near_pairs, within_radius
 from framematch.operators.ranking import first_rows
-from framematch.plans.search import read_hashed
+from framematch.plans.inputs import read_hashed
 from framematch.sources.files import read_video_files
 from framematch.sources.tables import FRAME_KEY, read_table
 from framematch.workspace import materialize, measure
@@ -116,18 +116,18 @@ def locate_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pictures = sampled_pictures(read_video_files(spark, data_dir))
     pictures = pictures.selectExpr("file_path", "framenumber AS picture", "width", "height", "pixels")
-    samples = measure(describe_pictures(pictures, query_bits=HASH))
+    samples = materialize(describe_pictures(pictures, query_bits=HASH))
     frames = read_hashed(spark, data_dir).select(*FRAME_KEY, "bits")
-    similar = within_radius(hash_owners(frames).select("bits"), samples.rows.select("query_bits").distinct())
+    similar = within_radius(hash_owners(frames).select("bits"), samples.select("query_bits").distinct())
     places = (
-        join_lookup(frames, join_lookup(materialize(similar), samples, ["query_bits"]), ["bits"])
+        join_lookup(frames, join_lookup(samples, similar, ["query_bits"]), ["bits"])
         .groupBy("file_path", "videoname", F.expr("framenumber - picture AS frame_offset"))
         .agg(F.count("*").alias("votes"), F.sum("hamming").alias("total_hamming"))
         .filter(F.col("votes") >= FEWEST_VOTES)
     )
     order = [F.desc("votes"), "total_hamming", "videoname", "frame_offset"]
     chosen = first_rows(places, ["file_path"], order, 1, "place").drop("place")
-    return chosen.join(samples.rows.groupBy("file_path").agg(F.count("*").alias("samples")), "file_path")
+    return chosen.join(samples.groupBy("file_path").agg(F.count("*").alias("samples")), "file_path")
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:

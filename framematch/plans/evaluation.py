@@ -10,7 +10,7 @@ from framematch.operators.joins import join_lookup
 from framematch.operators.nearest import COSINE, HAMMING, Metric
 from framematch.operators.search import VIDEOS, nearest_frames
 from framematch.operators.summaries import cosine_by_hamming, distance_quantiles
-from framematch.plans.search import read_hashed, read_queries, read_searchable
+from framematch.plans.inputs import read_hashed, read_queries, read_searchable
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
 from framematch.workspace import materialize, measure
 

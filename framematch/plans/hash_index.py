@@ -24,7 +24,7 @@ from framematch.operators.joins import join_lookup
 from framematch.operators.radius import within_radius
 from framematch.operators.search import CANDIDATES
 from framematch.operators.summaries import pruning_counts, smallest_radius
-from framematch.plans.search import read_hash_queries, read_hashed
+from framematch.plans.inputs import read_hash_queries, read_hashed
 from framematch.sources.store import Layout, Store, save_table
 from framematch.sources.tables import FRAME_KEY, HASH_FRAME_SCHEMA, read_table
 from framematch.workspace import materialize, measure, output_folder, run_together

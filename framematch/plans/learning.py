@@ -16,7 +16,7 @@ from framematch.functions.pixels import pack_bits
 from framematch.functions.vectors import HISTOGRAM_SIZE, cosine_distance
 from framematch.operators.matrices import Projection, map_vectors, principal_components
 from framematch.plans.evaluation import with_pair_features
-from framematch.plans.search import read_searchable
+from framematch.plans.inputs import read_searchable
 from framematch.sources.store import load_table, save_table
 from framematch.sources.tables import FRAME_KEY, read_table
 from framematch.workspace import materialize, materialize_with, output_folder

@@ -13,7 +13,7 @@ from framematch.functions.names import video_link
 from framematch.functions.vectors import is_usable
 from framematch.operators.pictures import SAMPLE_EVERY
 from framematch.operators.sequences import collapse_runs
-from framematch.plans.search import read_hashed
+from framematch.plans.inputs import read_hashed
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, SERIES_KEY, read_table
 
 # The key by which each store is looked up.

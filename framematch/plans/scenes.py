@@ -10,7 +10,7 @@ from framematch.functions.vectors import HISTOGRAM_SIZE, cosine_distance, dot, i
 from framematch.operators.radius import within_radius
 from framematch.operators.sequences import collapse_runs, number_runs
 from framematch.operators.thinning import thin
-from framematch.plans.search import read_hash_queries, read_hashed, read_searchable
+from framematch.plans.inputs import read_hash_queries, read_hashed, read_searchable
 from framematch.sources.tables import FRAME_KEY, read_table
 
 # Neighbouring frames lie in different shots if their hashes are dissimilar and their colours
@@ -72,7 +72,7 @@ def dark_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     is_dark = (dark_part >= F.pow(F.array_max(histogram), 2)) & (dark_part >= DARK_SHARE * dot(histogram, histogram))
     frames = (
         read_table(spark, data_dir, "frame_features")
-        .filter(is_usable(histogram))
+        .filter(is_usable("histogramvector"))
         .withColumn("dark", is_dark)
         .withColumn("black", F.col("dark") & (F.array_max(rest) == 0) & (F.array_min(rest) == 0))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import hamming
-from framematch.operators.frames import hashed_frames, searchable_frames
 from framematch.operators.joins import join_lookup
 from framematch.operators.nearest import COSINE, HAMMING, nearest
 from framematch.operators.radius import within_radius
@@ -14,7 +13,6 @@ from framematch.operators.ranking import first_rows
 from framematch.operators.requests import (
     batch_start,
     hash_queries,
-    histogram_queries,
     histogram_requests,
     parse_requests,
     replies,
@@ -30,32 +28,13 @@ from framematch.operators.search import (
     nearest_frames,
     search,
 )
+from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_searchable
 from framematch.sources.channels import publish_text
 from framematch.sources.store import save_table
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
 from framematch.workspace import materialize, output_folder
 
 
-def read_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The images that were requested with a usable histogram, each with the latest one."""
-    return histogram_queries(read_table(spark, data_dir, "search_requests"))
-
-
-def read_hash_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct hashes that were requested."""
-    return hash_queries(read_table(spark, data_dir, "search_requests"))
-
-
-def read_searchable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored frames that have a valid hash and a usable histogram."""
-    return searchable_frames(read_table(spark, data_dir, "frame_features"))
-
-
-def read_hashed(spark: SparkSession, data_dir: str, table: str = "frame_features") -> DataFrame:
-    """The stored frames that have a valid hash."""
-    return hashed_frames(read_table(spark, data_dir, table))
-
-
 def decode_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode each raw message into typed columns with a status; quarantine those that are invalid."""
     messages = read_table(spark, data_dir, "search_requests")

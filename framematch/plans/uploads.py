@@ -62,7 +62,7 @@ def validate_uploads(spark: SparkSession, data_dir: str, output: str | None = No
 
 def upload_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored query images: per safe name its latest upload, and how often it was overwritten."""
-    upload = F.struct(*UPLOAD_ORDER, F.length("file_bytes").cast("long").alias("size_bytes"))
+    upload = F.struct(*UPLOAD_ORDER, "size_bytes")
     return (
         _accepted(spark, data_dir)
         .select("imagename", F.sha2("file_bytes", 256).alias("content"), upload.alias("upload"))

@@ -6,31 +6,60 @@ best kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framematch.functions import ddl
+from framematch.functions.batches import rows_by_value
+from framematch.limits import WHOLE_FILE_BYTES
 from framematch.sources.channels import file_stream_options, stream_rows
+from framematch.sources.folders import open_in_task
 from framematch.sources.tables import SCHEMAS, is_parquet, table_location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_HEAD_BYTES = 1024
+_BATCH_BYTES = 16 << 20
+
 
 def read_files(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:
-    """Every file under a folder, whole: ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``.
+    """Every file under a folder: ``file_path``, ``modified_at``, ``size_bytes``, ``file_bytes`` and ``is_whole``.
 
-    Only files whose name matches the glob ``name_pattern`` are opened. Spark passes over empty
-    files and those whose name starts with a dot or an underscore.
+    A file too large for a row is not whole: ``file_bytes`` holds just its head, and jobs fetch the
+    parts that they need with `read_ranges`. Only files whose name matches the glob ``name_pattern``
+    are opened. Spark passes over empty files and names that start with a dot or an underscore.
     """
     if is_parquet(location):
-        return _with_size(spark.read.schema(SCHEMAS["video_files"]).parquet(location))
-    return _renamed(spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern))
+        return _packed_files(spark.read.schema(SCHEMAS["video_files"]).parquet(location))
+    return _listed_files(spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern))
 
 
 def stream_files(spark: SparkSession, location: str) -> DataFrame:
     """Like `read_files`, as a stream of the files that appear."""
     if is_parquet(location):
-        return _with_size(stream_rows(spark, location, SCHEMAS["video_files"]))
-    return _renamed(spark.readStream.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **file_stream_options(spark)))
+        return _packed_files(stream_rows(spark, location, SCHEMAS["video_files"]))
+    options = file_stream_options(spark)
+    return _listed_files(spark.readStream.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+
+
+def read_ranges(ranges: DataFrame, name: str) -> DataFrame:
+    """Replace ``offset`` and ``length`` by the column ``name``, with those bytes of the file ``file_path``."""
+    carried = ranges.drop("offset", "length").dtypes
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for address, positions in rows_by_value(batch["file_path"]):
+                step = max(1, _BATCH_BYTES // (pc.max(batch["length"].take(positions)).as_py() or 1))
+                for start in range(0, len(positions), step):
+                    rows = batch.take(positions[start : start + step])
+                    contents = _read(address, rows["offset"].to_pylist(), rows["length"].to_pylist())
+                    yield rows.drop_columns(["offset", "length"]).append_column(name, pa.array(contents, pa.binary()))
+
+    return ranges.mapInArrow(fetch, f"{ddl(carried)}, {name} binary")
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
@@ -51,11 +80,24 @@ def read_hash_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, table_location(spark, data_dir, "hash_log"))
 
 
-def _with_size(files: DataFrame) -> DataFrame:
-    return files.withColumn("size_bytes", F.length("file_bytes").cast("long"))
+def _packed_files(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes", "true AS is_whole")
+
+
+def _listed_files(files: DataFrame) -> DataFrame:
+    @F.arrow_udf("binary")
+    def head(addresses: pa.Array) -> pa.Array:
+        return pa.array([_read(address, [0], [_HEAD_BYTES])[0] for address in addresses.to_pylist()], pa.binary())
+
+    def listed(which: Column, content: Column, is_whole: bool) -> DataFrame:
+        names = {"path": "file_path", "modificationTime": "modified_at", "length": "size_bytes"}
+        chosen = files.filter(which).select(*names, content.alias("file_bytes"), F.lit(is_whole).alias("is_whole"))
+        return chosen.withColumnsRenamed(names)
+
+    fits = F.col("length") <= WHOLE_FILE_BYTES.get(files.sparkSession)
+    return listed(fits, F.col("content"), True).union(listed(~fits, head("path"), False))
 
 
-def _renamed(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "path AS file_path", "modificationTime AS modified_at", "content AS file_bytes", "length AS size_bytes"
-    )
+def _read(address: str, offsets: list[int | None], lengths: list[int | None]) -> list[bytes | None]:
+    with open_in_task(address) as file:
+        return [None if length is None else file.read_at(length, offset) for offset, length in zip(offsets, lengths)]

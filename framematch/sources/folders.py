@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -19,8 +23,8 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
     def address(self) -> str:
-        """The full URI, which means the same folder to tools that do not share Spark's defaults."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+        """The path with its scheme, which means the same folder to tools that do not share Spark's defaults."""
+        return self._files.makeQualified(self._root).toString()
 
     def exists(self) -> bool:
         """True if the path is a folder, not a single file or nothing at all."""
@@ -59,3 +63,14 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
+
+
+def locate_in_task(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for an address of Spark's. Python tasks cannot use Hadoop's."""
+    return fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def open_in_task(address: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    files, path = locate_in_task(address)
+    return files.open_input_file(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framematch.operators.decoding import Decoder
@@ -17,7 +18,7 @@ from framematch.sources.journal import Journal
 from framematch.sources.store import Layout, Store
 from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, SCHEMAS, read_table, table_location
 from framematch.streaming.batches import start_batches
-from framematch.workspace import measure, output_folder, run_together
+from framematch.workspace import materialize_with, measure, output_folder, run_together
 
 # A frame store in which a file that arrives late cannot overwrite the frames of a newer one.
 WATCHED_FRAME_LAYOUT = Layout(
@@ -27,6 +28,7 @@ UNREADABLE_SCHEMA = "file_path string, modified_at timestamp, problem string"
 ALERT_SCHEMA = (
     "write_id bigint, targetimagehash string, videoname string, framenumber bigint, written_at timestamp, hamming int"
 )
+_ALERTED_LAYOUT = Layout("write_id bigint", key=("write_id",))
 
 
 def start_video_ingest(
@@ -86,13 +88,23 @@ def stream_frame_upserts(spark: SparkSession, data_dir: str, output: str | None
 def start_alerts(
     writes: DataFrame, queries: DataFrame, alerts: str, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
-    """Start appending to ``alerts`` each write whose hash is within 8 bits of one of the ``queries``."""
+    """Start appending to ``alerts`` each write whose hash is within 8 bits of one of the ``queries``.
+
+    The ids of the writes that have alerted are kept beside the checkpoint, in order. A batch reads
+    back only its own range of them, so a repeat is recognised however late it comes.
+    """
     standing = measure(queries)
 
-    def process(batch: DataFrame, _label: str) -> None:
+    def process(batch: DataFrame, label: str) -> None:
         frames = hashed_frames(batch.filter(has_key())).select("write_id", *FRAME_KEY, "written_at", "bits")
         hits = within_radius(frames, standing).select("write_id", "targetimagehash", *FRAME_KEY, "written_at", "hamming")
-        Journal(batch.sparkSession, alerts, ALERT_SCHEMA).append_new(hits.distinct(), "write_id", "targetimagehash")
+        hits, span = materialize_with(hits.distinct(), low=F.min("write_id"), high=F.max("write_id"))
+        if span["low"] is None:
+            return
+        alerted = Store(batch.sparkSession, f"{checkpoint}/alerted", _ALERTED_LAYOUT)
+        known = alerted.read().filter(F.col("write_id").between(span["low"], span["high"]))
+        Journal(batch.sparkSession, alerts, ALERT_SCHEMA).append(hits.join(known, "write_id", "left_anti"), label)
+        alerted.upsert(hits.select("write_id").distinct())
 
     return start_batches(writes.drop("histogramvector"), process, checkpoint, drain)
 
