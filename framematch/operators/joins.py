@@ -52,15 +52,15 @@ def salted_join(
     on = list(on)
     slice_rows = slice_rows or SLICE_ROWS.get(rows.sparkSession)
     rate = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
-    slices_needed = F.ceil(F.count("*") / (rate * slice_rows)).cast("int").alias("_slices")
-    hot = measure(rows.select(*on).sample(rate, seed=0).groupBy(*on).agg(slices_needed).filter("_slices > 1"))
+    slices_needed = F.ceil(F.count("*") / (rate * slice_rows)).cast("int").alias("_salts")
+    hot = measure(rows.select(*on).sample(rate, seed=0).groupBy(*on).agg(slices_needed).filter("_salts > 1"))
     if hot.row_count:
-        slices = F.coalesce("_slices", F.lit(1))
+        slices = F.coalesce("_salts", F.lit(1))
         own_slice = F.pmod(F.xxhash64(*rows.columns), slices).cast("int")
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        rows = rows.join(broadcast_if_small(hot), on, "left").withColumn("_slice", own_slice).drop("_slices")
-        other = other.join(broadcast_if_small(hot), on, "left").withColumn("_slice", every_slice).drop("_slices")
-        on.append("_slice")
+        rows = rows.join(broadcast_if_small(hot), on, "left").withColumn("_salt", own_slice).drop("_salts")
+        other = other.join(broadcast_if_small(hot), on, "left").withColumn("_salt", every_slice).drop("_salts")
+        on.append("_salt")
     if partitions:
         rows, other = rows.repartition(partitions, *on), other.repartition(partitions, *on)
-    return rows.join(other.hint("merge"), on, how).drop("_slice")
+    return rows.join(other.hint("merge"), on, how).drop("_salt")

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -137,30 +137,25 @@ def _having_values(rows: DataFrame, column: str, values: pa.Array) -> DataFrame:
 
 
 def _tiles(rows: DataFrame, queries: DataFrame, on: str | None, tile_queries: int) -> tuple[DataFrame, DataFrame]:
-    """Give each side its own tile number and every tile number of the other side, per group."""
-    group = F.col(on) if on else F.lit(0)
-
-    def tile_counts(side: DataFrame, per_tile: int, name: str) -> DataFrame:
-        return side.groupBy(group.alias("_group")).agg(F.ceil(F.count("*") / per_tile).alias(name))
+    """Give each side its own tile number and every tile number of the other side, per value of ``on``."""
+    tile_rows = SLICE_ROWS.get(rows.sparkSession)
+    sides = {"_row_tiles": (rows, tile_rows), "_query_tiles": (queries, tile_queries)}
+    if on is None:
+        counts = {name: F.lit(side.count() // size + 1) for name, (side, size) in sides.items()}
+        rows, queries = (side.withColumns({"_group": F.lit(0), **counts}) for side in (rows, queries))
+    else:
+        counts = [side.groupBy(on).agg(F.ceil(F.count("*") / size).alias(name)) for name, (side, size) in sides.items()]
+        grid = measure(counts[0].join(counts[1], on))
+        rows, queries = (join_lookup(side, grid, [on]).withColumn("_group", F.col(on)) for side in (rows, queries))
 
     def numbered(side: DataFrame, own: str, other: str) -> DataFrame:
-        identity = F.xxhash64(*(name for name in side.columns if name not in _VECTORS))
-        return join_lookup(side.withColumn("_group", group), grid, ["_group"]).select(
-            *side.columns,
-            "_group",
-            F.pmod(identity, F.col(f"{own}s")).alias(own),
-            _each_below(F.col(f"{other}s")).alias(other),
-        )
+        identity = ", ".join(name for name in side.columns if name not in _VECTORS)
+        tiles = f"pmod(xxhash64({identity}), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        return side.selectExpr("*", *tiles).drop(*sides)
 
-    row_tiles = tile_counts(rows, SLICE_ROWS.get(rows.sparkSession), "_row_tiles")
-    grid = measure(row_tiles.join(tile_counts(queries, tile_queries, "_query_tiles"), "_group"))
     return numbered(rows, "_row_tile", "_query_tile"), numbered(queries, "_query_tile", "_row_tile")
 
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-
-
 def _reduce(
     batches: Iterable[pa.RecordBatch],
     queries: pa.Table,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib.util
 import math
 from datetime import datetime, timezone
 from pathlib import Path
@@ -10,9 +11,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from framematch.jobs import Job
 from framematch.sources.tables import SCHEMAS
 
 
+def statement_of(job: Job) -> str | None:
+    """The SQL that stands beside a job, if any."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

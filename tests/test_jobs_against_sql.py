@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from framematch.jobs import Job, all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, statement_of
 
 # The fixtures that give each case its session and its data folder.
 CASES = {
@@ -19,15 +17,6 @@ CASES = {
     "odd-tight": ("tight_spark", "odd_dir"),
     "empty": ("spark", "empty_dir"),
 }
-
-
-def statement_of(job: Job) -> str | None:
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), job.__name__.upper(), None)
-
-
 JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
