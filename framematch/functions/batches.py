@@ -14,8 +14,21 @@ def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A non-empty column of equally long vectors as a matrix with one row each."""
-    return _whole(vectors).flatten().to_numpy().astype(dtype).reshape(len(vectors), -1)
+    """A non-empty column of equally long vectors, packed or not, as a matrix with one row each."""
+    vectors = _whole(vectors)
+    if pa.types.is_list(vectors.type):
+        entries = vectors.flatten().to_numpy()
+    else:
+        packed = vectors.cast(pa.binary(vectors[0].as_buffer().size))
+        size = packed.type.byte_width
+        entries = np.frombuffer(packed.buffers()[1].slice(packed.offset * size, len(packed) * size), "<f4")
+    return entries.astype(dtype, copy=False).reshape(len(vectors), -1)
+
+
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as *packed* vectors: the bytes of their entries as little-endian 32-bit floats."""
+    entries = pa.py_buffer(np.ascontiguousarray(matrix, "<f4"))
+    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, entries]).cast(pa.binary())
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

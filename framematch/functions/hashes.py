@@ -57,7 +57,7 @@ def hash_bits(text: Column | str) -> Column:
 
 def hash_text(bits: Column | str) -> Column:
     """The normal form of a hash: 16 lower-case hex digits."""
-    return F.translate(F.lpad(F.hex(bits), 16, "0"), "ABCDEF", "abcdef")
+    return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
 
 def hash_number(bits: Column | str) -> Column:

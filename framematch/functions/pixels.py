@@ -74,8 +74,9 @@ def cosine_coefficients(stack: np.ndarray) -> np.ndarray:
     """Per picture, the 64 lowest cosine-transform coefficients of its grey image, to four decimals."""
     thousandths = shrink(stack @ np.array(LUMA_THOUSANDTHS, dtype=np.float64), GRID)
     basis = np.cos(np.pi * np.outer(np.arange(FREQUENCIES), 2 * np.arange(GRID) + 1) / (2 * GRID))
-    coefficients = (basis @ thousandths @ basis.T).reshape(len(stack), -1)
-    return np.trunc(10 * coefficients + np.copysign(0.5, coefficients)) / 10_000 + 0.0
+    # Some coefficients lie exactly between two steps. Dropping the noise first sends them all away from zero.
+    steps = np.round(10 * (basis @ thousandths @ basis.T).reshape(len(stack), -1), 5)
+    return np.trunc(steps + np.copysign(0.5, steps)) / 10_000 + 0.0
 
 
 def perceptual_hash(stack: np.ndarray) -> np.ndarray:

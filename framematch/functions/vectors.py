@@ -55,6 +55,11 @@ def cosine_distance(left: Column | str, right: Column | str) -> Column:
     return six_decimals(1 - cosine_similarity(left, right))
 
 
+def vector_digest(vector: Column | str) -> Column:
+    """128 bits that stand for a vector in groupings and joins, at a twentieth of its size."""
+    return F.struct(*(F.xxhash64(F.lit(seed), vector).alias(half) for seed, half in enumerate(("high", "low"))))
+
+
 def dominant_entry(vector: Column | str) -> Column:
     """The place, from 0, of the largest entry; the first on ties."""
     return (F.array_position(vector, F.array_max(vector)) - 1).cast("int")

@@ -17,9 +17,10 @@ from framematch.functions.batches import to_matrix, to_vectors, unit_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BUCKET_ROWS
 from framematch.operators.clustering import Clustering, closeness, seed_centres, with_cluster
+from framematch.operators.matrices import pack_vectors
 from framematch.operators.nearest import COSINE, nearest
 from framematch.sources.store import load_table, save_table
-from framematch.workspace import materialize
+from framematch.workspace import materialize, measure, run_together
 
 _FEWEST_CLUSTERS = 32
 _MOST_CLUSTERS = 4096
@@ -30,7 +31,7 @@ _ROWS_PER_NEIGHBOUR = 12
 
 @dataclass(frozen=True)
 class ClusterIndex:
-    """Rows with a ``vector`` and a ``cluster_id``, and the clustering that they follow."""
+    """Rows with a packed ``vector`` and a ``cluster_id``, and the clustering that they follow."""
 
     rows: DataFrame
     clustering: Clustering
@@ -38,7 +39,7 @@ class ClusterIndex:
     @classmethod
     def build(cls, rows: DataFrame, identity: Sequence[str], size: int) -> ClusterIndex:
         """Cluster ``rows``, whose vectors have ``size`` entries. More rows get more clusters."""
-        row_count = rows.count()
+        rows, row_count, _ = measure(pack_vectors(rows))
         clusters = min(max(row_count // BUCKET_ROWS.get(rows.sparkSession), _FEWEST_CLUSTERS), _MOST_CLUSTERS)
         centres = seed_centres(rows, identity, row_count, clusters, size)
         clustered = materialize(with_cluster(rows, centres))
@@ -50,7 +51,6 @@ class ClusterIndex:
     def save(self, path: str, identity: Sequence[str]) -> ClusterIndex:
         """Write the rows, one subfolder per cluster, and the centres. Returns the index as read back."""
         spark = self.rows.sparkSession
-        store = save_table(self.rows, f"{path}/rows", key=tuple(identity), split_by="cluster_id")
         guides, means, sizes = self.clustering
         centres = {
             "cluster_id": np.arange(len(sizes), dtype=np.int32),
@@ -58,7 +58,11 @@ class ClusterIndex:
             "guide": to_vectors(guides),
             "row_count": sizes,
         }
-        save_table(spark.createDataFrame(pa.table(centres)).coalesce(1), f"{path}/centres")
+        store, _ = run_together(
+            spark,
+            lambda: save_table(self.rows, f"{path}/rows", key=tuple(identity), split_by="cluster_id"),
+            lambda: save_table(spark.createDataFrame(pa.table(centres)).coalesce(1), f"{path}/centres"),
+        )
         return ClusterIndex(store.read(), self.clustering)
 
     @classmethod

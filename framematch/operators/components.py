@@ -63,7 +63,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _local_stars(edges: DataFrame, in_memory: int) -> DataFrame:
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
@@ -73,7 +73,7 @@ def _local_stars(edges: DataFrame, in_memory: int) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(reduce_edges, edges.schema)
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:

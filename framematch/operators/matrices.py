@@ -11,11 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import ddl
-from framematch.functions.batches import sum_by, to_matrix, to_vectors, unit_rows, value_codes
+from framematch.functions.batches import sum_by, to_matrix, to_packed, to_vectors, unit_rows, value_codes
 from framematch.functions.vectors import vector_sum
 from framematch.sources.store import load_table, save_table
 
 
+def pack_vectors(rows: DataFrame) -> DataFrame:
+    """Turn ``vector`` into packed bytes, for jobs that pass over it several times.
+
+    Spark shuffles, stores and hands to Python such a value in one piece, not entry by entry.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = to_packed(to_matrix(batch["vector"], np.float32))
+            yield batch.set_column(batch.schema.get_field_index("vector"), "vector", packed)
+
+    return rows.mapInArrow(pack, ddl(dict(rows.dtypes) | {"vector": "binary"}))
+
+
 def map_vectors(
     rows: DataFrame, compute: Callable[[np.ndarray], Sequence[np.ndarray]], keep_vector: bool = True, **kinds: str
 ) -> DataFrame:

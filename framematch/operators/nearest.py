@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from framematch.functions.batches import value_codes
 from framematch.functions.hashes import HASH_BITS
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.operators.ranking import first_distinct, first_rows
-from framematch.operators.scan import Block, Reducer, carried_schema, cosine_steps, hamming_steps, scan
+from framematch.operators.scan import Block, Columns, Reducer, carried_schema, cosine_steps, hamming_steps, scan
 
 PairMatrix = Callable[[Block, Block], np.ndarray]
 
@@ -82,24 +82,23 @@ class _Nearest(Reducer):
         self.kept = np.empty((3, 0), dtype=np.int64)
         self.pool: pa.Table | None = None
 
-    def add(self, rows: Block) -> None:
+    def add(self, rows: Block) -> Iterable[Columns]:
         steps = self.metric.steps(self.queries, rows)
         if self.admit is not None:
             steps[~self.admit(self.queries, rows)] = self.metric.most_steps + 1
         query, row = np.divmod(np.flatnonzero(self._contenders(steps, rows)), rows.size)
-        if len(query) == 0:
-            return
-        used, place = np.unique(row, return_inverse=True)
-        old = [] if self.pool is None else [self.pool]
-        found = np.stack([query, steps[query, row], place + sum(map(len, old))])
-        self._keep_best(np.hstack([self.kept, found]), pa.concat_tables([*old, rows.table.take(used)]))
-
-    def finish(self) -> dict | None:
-        if self.pool is None:
-            return None
-        query, steps, row = self.kept
-        distance = {self.metric.column: steps / self.metric.steps_per_unit}
-        return self.queries.columns_at(query) | Block(self.pool).columns_at(row) | distance
+        if len(query):
+            used, place = np.unique(row, return_inverse=True)
+            old = [] if self.pool is None else [self.pool]
+            found = np.stack([query, steps[query, row], place + sum(map(len, old))])
+            self._keep_best(np.hstack([self.kept, found]), pa.concat_tables([*old, rows.table.take(used)]))
+        return ()
+
+    def finish(self) -> Iterable[Columns]:
+        if self.pool is not None:
+            query, steps, row = self.kept
+            distance = {self.metric.column: steps / self.metric.steps_per_unit}
+            yield self.queries.columns_at(query) | Block(self.pool).columns_at(row) | distance
 
     def _contenders(self, steps: np.ndarray, rows: Block) -> np.ndarray:
         """Mark the pairs that can still take a place, judged by distance alone."""
@@ -119,6 +118,7 @@ class _Nearest(Reducer):
         return within
 
     def _keep_best(self, pairs: np.ndarray, pool: pa.Table) -> None:
+        """Cut ``pairs`` down to the first ``k`` of each query, and ``pool`` to the rows that they use."""
         tie_order = pc.sort_indices(pool, [(name, "ascending") for name in self.ties]).to_numpy()
         query, steps, row = pairs
         pairs = pairs[:, np.lexsort((np.argsort(tie_order)[row], steps, query))]

@@ -132,14 +132,12 @@ def _with_pixels(pieces: DataFrame, *columns: str) -> DataFrame:
     spark = pieces.sparkSession
     pieces = pieces.selectExpr("*", f"{HEADER_BYTES} + (framenumber - 1) * picture_bytes AS offset")
     is_long = f"size_bytes > {LONG_FILE_BYTES.get(spark)}"
-
-    def cut(which: str) -> DataFrame:
-        return pieces.filter(which).selectExpr(*columns, "substring(file_bytes, int(offset) + 1, int(length)) AS pixels")
-
-    loaded = cut(f"is_whole AND NOT {is_long}").union(cut(f"is_whole AND {is_long}").repartition(*_PIECE_KEY))
+    pixels = "substring(file_bytes, int(offset) + 1, int(length)) AS pixels"
+    short = pieces.filter(f"is_whole AND NOT {is_long}").selectExpr(*columns, pixels)
+    long = pieces.filter(f"is_whole AND {is_long}").selectExpr(*columns, pixels).repartition(*_PIECE_KEY)
     ranges = pieces.filter("NOT is_whole").select(*columns, "offset", "length")
     tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return loaded.union(read_ranges(ranges.repartition(tasks, *_PIECE_KEY), "pixels"))
+    return short.union(long).union(read_ranges(ranges.repartition(tasks, *_PIECE_KEY), "pixels"))
 
 
 def describe_pictures(pictures: DataFrame, **features: Feature) -> DataFrame:

@@ -16,6 +16,7 @@ from framematch.functions.hashes import HASH_PATTERN, hash_text, valid_hash_bits
 from framematch.functions.vectors import is_usable
 from framematch.operators.ranking import latest_rows
 from framematch.sources.tables import QUERY_KEY
+from framematch.workspace import spread
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
@@ -23,7 +24,8 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 BATCH_SECONDS = 5
 WAIT_SECONDS = 600
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"""
 
 # Spark's parser stops after the first value and ignores the rest. So the payload is followed by
 # its checksum, which is reached as the second of two parts only if the payload is exactly one value.
@@ -56,7 +58,8 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     given = messages.columns
     bits = F.when(F.expr("problem IS NULL"), valid_hash_bits("hash"))
     return (
-        messages.selectExpr("*", computed_once(_SEALED, "sealed"))
+        spread(messages)
+        .selectExpr("*", computed_once(_SEALED, "sealed"))
         .selectExpr("*", "get(sealed.parts, 0) AS request")
         .selectExpr(*given, computed_once(_FIELDS, "fields"))
         .selectExpr(*given, f"{_PROBLEM} AS problem", "fields")

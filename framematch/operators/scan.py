@@ -9,6 +9,7 @@ is cut into tiles along with the rows, and every task gets one bounded tile of e
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -34,6 +35,9 @@ _VECTORS = ("vector", "query_vector")
 # Up to this many wanted values become a filter that skips files; more become a semi-join.
 _MOST_LISTED_VALUES = 5_000
 
+# Some output rows, as an array for each column name.
+Columns = dict[str, np.ndarray | pa.Array | pa.ChunkedArray]
+
 
 class Block:
     """Some rows or queries: their unit vectors, their hashes, and all columns but the vector."""
@@ -49,7 +53,7 @@ class Block:
     def values(self, name: str) -> np.ndarray:
         return self.table[name].to_numpy()
 
-    def columns_at(self, positions: np.ndarray) -> dict[str, pa.ChunkedArray]:
+    def columns_at(self, positions: np.ndarray) -> Columns:
         return dict(zip(self.table.column_names, self.table.take(positions).columns))
 
 
@@ -65,20 +69,19 @@ def hamming_steps(queries: Block, rows: Block) -> np.ndarray:
     return np.bitwise_count(queries.bits[:, None] ^ rows.bits)
 
 
-class Reducer:
-    """Summarizes, for one block of queries, the blocks of rows that a task sees.
-
-    Both methods give output rows as a mapping from column name to array, or None.
-    """
+class Reducer(ABC):
+    """Summarizes, for one block of queries, the blocks of rows that a task sees."""
 
     def __init__(self, queries: Block):
         self.queries = queries
 
-    def add(self, rows: Block) -> dict | None:
-        raise NotImplementedError
+    @abstractmethod
+    def add(self, rows: Block) -> Iterable[Columns]:
+        """Take in a block of rows, and give any output that is ready."""
 
-    def finish(self) -> dict | None:
-        return None
+    def finish(self) -> Iterable[Columns]:
+        """Give the remaining output."""
+        return ()
 
 
 def carried_schema(*tables: DataFrame) -> str:
@@ -166,8 +169,9 @@ def _reduce(
     query_groups = dict(rows_by_value(queries[on])) if on else {None: np.arange(queries.num_rows)}
     reducers: dict[object, list[Reducer]] = {}
 
-    def emit(found: dict | None) -> list[pa.RecordBatch]:
-        return pa.table({name: found[name] for name in output.names}).cast(output).to_batches() if found else []
+    def emit(pieces: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces:
+            yield from pa.table({name: piece[name] for name in output.names}).cast(output).to_batches()
 
     for batch in batches:
         table = pa.Table.from_batches([batch])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,7 @@ from framematch.functions.vectors import DISTANCE_STEPS, six_decimals
 from framematch.operators.joins import join_lookup
 from framematch.operators.nearest import COSINE, Metric, PairMatrix, nearest
 from framematch.operators.ranking import first_distinct
-from framematch.operators.scan import Block, Reducer, carried_schema, cosine_steps, scan
+from framematch.operators.scan import Block, Columns, Reducer, carried_schema, cosine_steps, scan
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY
 
 # An answer names up to VIDEOS videos, chosen among the CANDIDATES nearest frames.
@@ -91,8 +91,8 @@ def with_hash_distance(pairs: DataFrame) -> DataFrame:
 
 
 class _EveryDistance(Reducer):
-    def add(self, rows: Block) -> dict:
-        steps = cosine_steps(self.queries, rows)
-        query, row = np.divmod(np.arange(steps.size), rows.size)
-        distances = {"cosine_distance": steps.ravel() / DISTANCE_STEPS}
-        return self.queries.columns_at(query) | rows.columns_at(row) | distances
+    def add(self, rows: Block) -> Iterable[Columns]:
+        frames = rows.columns_at(np.arange(rows.size))
+        for query, steps in enumerate(cosine_steps(self.queries, rows)):
+            asking = self.queries.columns_at(np.full(rows.size, query))
+            yield asking | frames | {"cosine_distance": steps / DISTANCE_STEPS}

@@ -65,7 +65,10 @@ def collapse_runs(
         .withColumns({"_opens": _unless(merges), "is_last": F.lead("run").over(lane).isNull() & F.col("_at_border")})
         .withColumn("run", F.sum("_opens").over(lane))
         .groupBy(*key, "_lane", "run")
-        .agg(*(merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()), F.max("is_last").alias("is_last"))
+        .agg(
+            *(merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()),
+            F.max("is_last").alias("is_last"),
+        )
         .drop("_lane", "run")
     )
 
@@ -77,9 +80,8 @@ def number_runs(frames: DataFrame, key: Sequence[str], state: Column, continues:
     """
     columns = [name for name in frames.columns if name != "vector"]
     border_state = F.when(F.col("_at_border"), F.col("_state")).alias("_state")
-    inside = materialize(
-        _runs_inside_stretches(frames, key, state, continues).select(*columns, "_stretch", "position", "run", border_state)
-    )
+    inside = _runs_inside_stretches(frames, key, state, continues)
+    inside = materialize(inside.select(*columns, "_stretch", "position", "run", border_state))
     stretches = inside.filter(F.col("_state").isNotNull()).groupBy(*key, "_stretch")
     across = Window.partitionBy(*key).orderBy("_stretch")
     offsets = (
@@ -106,14 +108,20 @@ def number_runs(frames: DataFrame, key: Sequence[str], state: Column, continues:
     )
 
 
-def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str], stretch: Column, name: str) -> DataFrame:
-    """Add the column ``name``, which numbers the rows of each key from 1. ``stretch`` must rise with ``order``."""
+def with_position(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], stretch: Column, name: str, in_ranges: bool = False
+) -> DataFrame:
+    """Add the column ``name``, which numbers the rows of each key from 1. ``stretch`` must rise with ``order``.
+
+    With ``in_ranges``, the one shuffle that this takes leaves the rows in ranges of key and order.
+    """
     part = [*key, "_stretch"]
     rows = rows.withColumn("_stretch", stretch)
     before = F.sum("count").over(Window.partitionBy(*key).orderBy("_stretch")) - F.col("count")
     offsets = rows.groupBy(*part).count().select(*part, before.alias("_before")).filter("_before > 0")
-    inside = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
-    numbered = join_lookup(rows, offsets, part, "left").withColumn(name, inside + F.coalesce("_before", F.lit(0)))
+    rows = join_lookup(rows, offsets, part, "left")
+    position = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) + F.coalesce("_before", F.lit(0))
+    numbered = (rows.repartitionByRange(*part) if in_ranges else rows).withColumn(name, position)
     return numbered.drop("_stretch", "_before")
 
 

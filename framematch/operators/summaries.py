@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framematch.functions.batches import to_vectors, value_codes
+from framematch.functions.batches import to_vectors
 from framematch.functions.hashes import BAND_SHIFTS, BAND_WIDTHS, HASH_BITS, PIVOT_HASH, SIMILAR_BITS
 from framematch.functions.vectors import DISTANCE_STEPS
-from framematch.operators.scan import Block, Reducer, carried_schema, cosine_steps, hamming_steps, scan
+from framematch.operators.scan import Block, Columns, Reducer, carried_schema, cosine_steps, hamming_steps, scan
 from framematch.workspace import materialize
 
 _HAMMING_VALUES = HASH_BITS + 1
@@ -95,43 +96,51 @@ def smallest_radius(frames: DataFrame, queries: DataFrame, key: Sequence[str], k
 
 
 class _CosineByHamming(Reducer):
+    """Keeps running totals in one cell per query and Hamming distance."""
+
     def __init__(self, queries: Block):
         super().__init__(queries)
         self.cells = queries.size * _HAMMING_VALUES
-        self.frames, self.total = np.zeros(self.cells, np.int64), np.zeros(self.cells)
-        self.low, self.high = np.full(self.cells, np.iinfo(np.int32).max, np.int32), np.zeros(self.cells, np.int32)
+        self.totals = {
+            "frames": np.zeros(self.cells, np.int64),
+            "total": np.zeros(self.cells),
+            "low": np.full(self.cells, np.iinfo(np.int32).max, np.int32),
+            "high": np.zeros(self.cells, np.int32),
+        }
 
-    def add(self, rows: Block) -> None:
+    def add(self, rows: Block) -> Iterable[Columns]:
         cell = (hamming_steps(self.queries, rows) + np.arange(0, self.cells, _HAMMING_VALUES)[:, None]).ravel()
         steps = cosine_steps(self.queries, rows).ravel()
-        self.frames += np.bincount(cell, minlength=self.cells)
-        self.total += np.bincount(cell, steps, self.cells)
-        np.minimum.at(self.low, cell, steps)
-        np.maximum.at(self.high, cell, steps)
+        self.totals["frames"] += np.bincount(cell, minlength=self.cells)
+        self.totals["total"] += np.bincount(cell, steps, self.cells)
+        np.minimum.at(self.totals["low"], cell, steps)
+        np.maximum.at(self.totals["high"], cell, steps)
+        return ()
 
-    def finish(self) -> dict:
-        cell = np.flatnonzero(self.frames)
-        totals = {"frames": self.frames[cell], "low": self.low[cell], "total": self.total[cell], "high": self.high[cell]}
-        return self.queries.columns_at(cell // _HAMMING_VALUES) | {"hamming": cell % _HAMMING_VALUES} | totals
+    def finish(self) -> Iterable[Columns]:
+        used = np.flatnonzero(self.totals["frames"])
+        query, distance = np.divmod(used, _HAMMING_VALUES)
+        totals = {name: values[used] for name, values in self.totals.items()}
+        yield self.queries.columns_at(query) | {"hamming": distance} | totals
 
 
 class _DistancePoints(Reducer):
-    """Emits evenly spaced distances, each with the number of frames that it stands for."""
+    """Gives evenly spaced distances, each with the number of frames that it stands for."""
 
     def __init__(self, queries: Block):
         super().__init__(queries)
         self.steps: list[np.ndarray] = []
         self.frames: list[np.ndarray] = []
 
-    def add(self, rows: Block) -> dict | None:
+    def add(self, rows: Block) -> Iterable[Columns]:
         ranks = _spaced_ranks(rows.size)
         self.steps.append(np.sort(cosine_steps(self.queries, rows), axis=1)[:, ranks - 1])
         self.frames.append(np.diff(ranks, prepend=0))
-        return self.finish() if len(self.steps) == _SUMMARIES_PER_MERGE else None
+        return self.finish() if len(self.steps) == _SUMMARIES_PER_MERGE else ()
 
-    def finish(self) -> dict | None:
+    def finish(self) -> Iterable[Columns]:
         if not self.steps:
-            return None
+            return ()
         steps, frames = np.hstack(self.steps), np.concatenate(self.frames)
         self.steps, self.frames = [], []
         ranks = _spaced_ranks(frames.sum())
@@ -140,36 +149,47 @@ class _DistancePoints(Reducer):
             "steps": to_vectors(np.take_along_axis(steps, np.array(picked), axis=1)),
             "frames": to_vectors(np.tile(np.diff(ranks, prepend=0), (self.queries.size, 1))),
         }
-        return self.queries.columns_at(np.arange(self.queries.size)) | points
+        return [self.queries.columns_at(np.arange(self.queries.size)) | points]
 
 
 def _spaced_ranks(count: int) -> np.ndarray:
-    return np.unique(-(-np.arange(1, _QUANTILE_POINTS + 1) * count // _QUANTILE_POINTS))
+    return np.unique(np.ceil(np.linspace(0, count, _QUANTILE_POINTS + 1)[1:]).astype(np.int64))
 
 
 class _PruningCounts(Reducer):
+    """Adds up, per rule and query, the frames of the hashes that pass the rule."""
+
     def __init__(self, queries: Block, radius: int):
         super().__init__(queries)
         self.radius = radius
-        self.counts = np.zeros((len(_PRUNING_RULES), queries.size), np.int64)
-
-    def add(self, rows: Block) -> None:
-        differing = self.queries.bits[:, None] ^ rows.bits
-        shares_band = np.zeros(differing.shape, bool)
-        for width, shift in zip(BAND_WIDTHS, BAND_SHIFTS):
-            asked, stored = (((side.bits >> shift) % (1 << width)).astype(np.uint8) for side in (self.queries, rows))
-            shares_band |= asked[:, None] == stored
+        self.counts = {rule: np.zeros(queries.size, np.int64) for rule in _PRUNING_RULES}
+
+    def add(self, rows: Block) -> Iterable[Columns]:
+        passes = {
+            "by_ones": self._as_far_from(0, rows),
+            "by_pivot": self._as_far_from(PIVOT_HASH, rows),
+            "by_bands": self._sharing_a_band(rows),
+            "within_radius": hamming_steps(self.queries, rows) <= self.radius,
+        }
         frames = rows.values("frame_count")
-        left = (self._near(rows, 0), self._near(rows, PIVOT_HASH), shares_band, np.bitwise_count(differing) <= self.radius)
-        self.counts[0] += frames.sum()
-        self.counts[1:] += [np.einsum("ij,j->i", passes, frames) for passes in left]
+        self.counts["all_frames"] += frames.sum()
+        for rule, passing in passes.items():
+            self.counts[rule] += np.einsum("ij,j->i", passing, frames)
+        return ()
+
+    def finish(self) -> Iterable[Columns]:
+        yield self.queries.columns_at(np.arange(self.queries.size)) | self.counts
 
-    def finish(self) -> dict:
-        return self.queries.columns_at(np.arange(self.queries.size)) | dict(zip(_PRUNING_RULES, self.counts))
+    def _as_far_from(self, pivot: int, rows: Block) -> np.ndarray:
+        asked, stored = (np.bitwise_count(side.bits ^ np.uint64(pivot)) for side in (self.queries, rows))
+        return np.abs(asked.astype(np.int8)[:, None] - stored.astype(np.int8)) <= self.radius
 
-    def _near(self, rows: Block, pivot: int) -> np.ndarray:
-        asked, stored = (np.bitwise_count(side.bits ^ np.uint64(pivot)).astype(np.int8) for side in (self.queries, rows))
-        return np.abs(asked[:, None] - stored) <= self.radius
+    def _sharing_a_band(self, rows: Block) -> np.ndarray:
+        sharing = np.zeros((self.queries.size, rows.size), bool)
+        for width, shift in zip(BAND_WIDTHS, BAND_SHIFTS):
+            asked, stored = (((side.bits >> shift) % (1 << width)).astype(np.uint8) for side in (self.queries, rows))
+            sharing |= asked[:, None] == stored
+        return sharing
 
 
 class _CloseFrames(Reducer):
@@ -180,12 +200,11 @@ class _CloseFrames(Reducer):
         self.k = k
         self.least = np.full((queries.size, k), HASH_BITS, np.int16)
 
-    def add(self, rows: Block) -> dict:
+    def add(self, rows: Block) -> Iterable[Columns]:
         steps = hamming_steps(self.queries, rows)
         self.least = np.partition(np.hstack([self.least, steps]), self.k - 1, axis=1)[:, : self.k]
         query, row = np.nonzero(steps <= self.least[:, -1:])
-        video, names = value_codes(rows.table["videoname"])
-        shape = (self.queries.size, _HAMMING_VALUES, len(names))
-        cells, frames = np.unique(np.ravel_multi_index((query, steps[query, row], video[row]), shape), return_counts=True)
-        query, distance, video = np.unravel_index(cells, shape)
-        return self.queries.columns_at(query) | {"hamming": distance, "videoname": names.take(video), "frames": frames}
+        close = pa.table({"query": query, "hamming": steps[query, row], "videoname": rows.table["videoname"].take(row)})
+        counts = close.group_by(close.column_names, use_threads=False).aggregate([([], "count_all")])
+        totals = {"hamming": counts["hamming"], "videoname": counts["videoname"], "frames": counts["count_all"]}
+        yield self.queries.columns_at(counts["query"].to_numpy()) | totals

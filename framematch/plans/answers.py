@@ -106,7 +106,7 @@ def answer_uploads(spark: SparkSession, data_dir: str, output: str | None = None
     cached, open_queries = split_by_cache(earliest_rows(uploads, QUERY_KEY, UPLOAD_ORDER).drop(*UPLOAD_ORDER), cache)
 
     found = materialize(search(frames, open_queries))
-    curves = curve_rows(materialize(distance_curves(frames, open_queries, found)))
+    curves = curve_rows(distance_curves(frames, open_queries, found))
     older_curves = read_table_if_present(spark, output, "prior_distances")
     Store(spark, f"{output}/prior_distances", CURVE_LAYOUT).upsert(curves, older_curves)
     Store(spark, f"{output}/prior_matches", CACHE_LAYOUT).upsert(cache_rows(found), cache)
@@ -116,7 +116,8 @@ def answer_uploads(spark: SparkSession, data_dir: str, output: str | None = None
         return with_playback(matches).select("match_rank", *QUERY_KEY, F.lit(from_cache).alias("from_cache"), *match)
 
     answers = playable(cached, True).union(playable(found, False))
-    return join_lookup(uploads.select("upload_id", *QUERY_KEY), answers, QUERY_KEY).select("upload_id", *answers.columns)
+    answered = join_lookup(uploads.select("upload_id", *QUERY_KEY), answers, QUERY_KEY)
+    return answered.select("upload_id", *answers.columns)
 
 
 def upsert_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -59,7 +59,8 @@ def near_duplicate_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(pairs)
     for side in "ab":
         pairs = join_lookup(pairs, hashes.renamed(side, f"frames_{side}"), [side])
-    return pairs.select(hash_text("a").alias("hash_a"), hash_text("b").alias("hash_b"), "hamming", "frames_a", "frames_b")
+    texts = (hash_text(side).alias(f"hash_{side}") for side in "ab")
+    return pairs.select(*texts, "hamming", "frames_a", "frames_b")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def video_families(spark: SparkSession, data_dir: str) -> DataFrame:
     links = materialize(linked_videos(read_hashed(spark, data_dir)))
     videos = read_table(spark, data_dir, "frame_features").selectExpr("videoname AS node", "0L AS links")
     ends = links.selectExpr("explode(array(video_a, video_b))", "1L")
-    members = _with_root(videos.union(ends).groupBy("node").agg(F.sum("links").alias("links")), connected_components(links))
+    nodes = videos.union(ends).groupBy("node").agg(F.sum("links").alias("links"))
+    members = _with_root(nodes, connected_components(links))
     sizes = members.groupBy("root").agg(F.count("*").alias("family_size"))
     return join_lookup(members, sizes, ["root"]).selectExpr(
         "node AS videoname", "root AS family_name", "family_size", "links"

@@ -36,7 +36,8 @@ def embed_frames(spark: SparkSession, data_dir: str, model: ImageModel, output:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar .jpg stills of each query image; the best last."""
-    found = nearest(_jpg_stills(spark, data_dir), _queries(spark, data_dir), ["imagename"], COSINE, SHORTLIST, ["still_path"])
+    stills, queries = _jpg_stills(spark, data_dir), _queries(spark, data_dir)
+    found = nearest(stills, queries, ["imagename"], COSINE, SHORTLIST, ["still_path"])
     return best_last(found, ["imagename"]).select(
         "imagename", "list_position", "still_path", *FRAME_KEY, "cosine_similarity"
     )

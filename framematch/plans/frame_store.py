@@ -66,8 +66,10 @@ def build_search_snapshot(spark: SparkSession, data_dir: str, output: str | None
 
     def write_snapshot() -> Store:
         clean = materialize(scaled.withColumn("shelf", _shelf(F.col("videoname"))))
-        numbered = with_position(clean, ["videoname"], ["framenumber"], frame_stretch(spark), "frame_position")
-        return Store(spark, f"{output}/search_snapshot", SNAPSHOT_LAYOUT).replace(numbered)
+        numbered = with_position(
+            clean, ["shelf", "videoname"], ["framenumber"], frame_stretch(spark), "frame_position", in_ranges=True
+        )
+        return Store(spark, f"{output}/search_snapshot", SNAPSHOT_LAYOUT).replace(numbered, in_ranges=True)
 
     rejected = frames.filter(~is_searchable())
     snapshot, _ = run_together(spark, write_snapshot, lambda: save_table(rejected, f"{output}/unsearchable_frames"))

@@ -110,14 +110,16 @@ def search_band_index(index: DataFrame, queries: DataFrame) -> DataFrame:
 
 def band_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the band index as ``band_index`` and report the frames and hashes in each of its lists."""
-    index = write_band_index(read_table(spark, data_dir, "frame_features"), f"{output_folder(spark, output)}/band_index")
+    frames = read_table(spark, data_dir, "frame_features")
+    index = write_band_index(frames, f"{output_folder(spark, output)}/band_index")
     lists = index.read().groupBy("band", "band_value")
     return lists.agg(F.sum("frame_count").alias("frame_count"), F.count("*").alias("hash_count"))
 
 
 def band_index_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the band index and look up in it the stored hashes within 8 bits of each requested hash."""
-    index = write_band_index(read_table(spark, data_dir, "frame_features"), f"{output_folder(spark, output)}/band_index")
+    frames = read_table(spark, data_dir, "frame_features")
+    index = write_band_index(frames, f"{output_folder(spark, output)}/band_index")
     return search_band_index(index.read(), read_hash_queries(spark, data_dir))
 
 
@@ -171,7 +173,8 @@ def prefix_buckets(hashes: DataFrame, capacity: int = BUCKET_FRAMES) -> DataFram
     coarse = totals(hashes.withColumn("hash_count", F.lit(1)).withColumn("length", strides))
     is_reached = (F.col("above") > capacity) | (F.col("length") == 0)
     between = F.expr(f"explode(sequence(greatest(length - {_STRIDE_BITS - 1}, 0), length))")
-    fine = totals(coarse.withColumn("above", frames_above(_STRIDE_BITS)).filter(is_reached).withColumn("length", between))
+    reached = coarse.withColumn("above", frames_above(_STRIDE_BITS)).filter(is_reached)
+    fine = totals(reached.withColumn("length", between))
     is_final = (F.col("frame_count") <= capacity) | (F.col("length") == HASH_BITS)
     return (
         fine.withColumn("above", frames_above(1))

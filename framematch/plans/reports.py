@@ -67,7 +67,8 @@ def audit_frame_store(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = frames.filter(is_finite("frametime")).select(*FRAME_KEY, "frametime")
     rising = collapse_runs(timed, ["videoname"], F.col("frametime"), lambda before, time: time > before)
     stuck = rising.groupBy("videoname").agg((F.count("*") - 1).alias("stuck_times"))
-    return damage.join(stuck, "videoname", "left").fillna(0).select(*damage.columns[:-1], "stuck_times", "missing_frames")
+    audit = damage.join(stuck, "videoname", "left").fillna(0)
+    return audit.select(*damage.columns[:-1], "stuck_times", "missing_frames")
 
 
 def reconcile_frame_stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,10 @@ def shots(frames: DataFrame) -> DataFrame:
         F.count("*").alias("frame_count"),
         F.expr("(min(position) + max(position)) div 2 AS position"),
     )
-    key_frames = spans.join(numbered, ["videoname", "position"])
-    return key_frames.select(*spans.columns[:-1], F.col("framenumber").alias("key_frame"), hash_text("bits").alias("key_hash"))
+    key_frames = spans.join(numbered, ["videoname", "position"]).withColumn("key_hash", hash_text("bits"))
+    return key_frames.selectExpr(
+        "videoname", "shot_number", "first_frame", "last_frame", "frame_count", "framenumber AS key_frame", "key_hash"
+    )
 
 
 def shot_keyframes(spark: SparkSession, data_dir: str) -> DataFrame:

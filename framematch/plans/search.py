@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import hamming
+from framematch.functions.vectors import vector_digest
 from framematch.operators.joins import join_lookup
 from framematch.operators.nearest import COSINE, HAMMING, nearest
 from framematch.operators.radius import within_radius
@@ -102,17 +103,21 @@ def search_shared_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     Each distinct histogram is searched once. Within a batch, its messages act as one, the earliest
     by id, whose every frame takes up as many candidate places as there are messages.
     """
-    senders = materialize(
+    requests = materialize(
         histogram_requests(read_table(spark, data_dir, "search_requests"))
-        .groupBy(batch_start("arrived_at").alias("batch_start"), "query_vector")
-        .agg(F.min(F.struct("message_id", "imagename")).alias("first"), F.count("*").alias("copies"))
-        .select("batch_start", "query_vector", "first.*", "copies")
+        .withColumns({"batch_start": batch_start("arrived_at"), "digest": vector_digest("query_vector")})
+        .select("batch_start", "message_id", "imagename", "digest.*", "query_vector")
     )
-    # A histogram goes by the id of the first message that sent it.
-    histograms = materialize(senders.groupBy("query_vector").agg(F.min("message_id").alias("histogram")))
+    digest = ["high", "low"]
+    histograms = requests.select(*digest, "query_vector").dropDuplicates(digest)
     frames = read_searchable(spark, data_dir).select(*FRAME_KEY, "vector")
-    found = nearest(frames, histograms, ["histogram"], COSINE, CANDIDATES, FRAME_KEY).drop("rank")
-    pairs = join_lookup(join_lookup(senders, histograms, ["query_vector"]).drop("query_vector"), found, ["histogram"])
+    found = nearest(frames, histograms, digest, COSINE, CANDIDATES, FRAME_KEY)
+    senders = (
+        requests.groupBy("batch_start", *digest)
+        .agg(F.min(F.struct("message_id", "imagename")).alias("first"), F.count("*").alias("copies"))
+        .select("batch_start", *digest, "first.*", "copies")
+    )
+    pairs = join_lookup(senders, found, digest).filter(f"(rank - 1) * copies < {CANDIDATES}")
 
     ranked = first_rows(pairs, ["batch_start"], ["cosine_distance", *FRAME_KEY, "message_id"], CANDIDATES, "frame_rank")
     taken_before = F.sum("copies").over(Window.partitionBy("batch_start").orderBy("frame_rank")) - F.col("copies")

@@ -10,8 +10,7 @@ from framematch.operators.cache import CURVE_LAYOUT, curve_rows, with_distances,
 from framematch.operators.joins import join_lookup
 from framematch.operators.sequences import float_stretch
 from framematch.plans.search import winner_distances
-from framematch.sources.channels import publish_text
-from framematch.sources.store import Store, where_equal
+from framematch.sources.store import Store, save_table, where_equal
 from framematch.sources.tables import FRAME_KEY, SERIES_KEY, read_table
 from framematch.workspace import materialize, output_folder
 
@@ -50,9 +49,9 @@ def series_of(
 
 
 def distance_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each stored curve as three time-ordered arrays, also written as JSON to the folder ``series``."""
+    """Each stored curve as three time-ordered arrays, also saved as JSON lines in ``series``."""
     series = materialize(whole_series(read_table(spark, data_dir, "prior_distances")))
-    publish_text(series.select(F.to_json(F.struct("*"))), f"{output_folder(spark, output)}/series")
+    save_table(series, f"{output_folder(spark, output)}/series", file_format="json")
     return series
 
 

@@ -80,7 +80,8 @@ def features(name: str) -> str:
                ('0x' || unnest(regexp_extract_all(hex(pixels), '......')))::INTEGER AS bgr FROM {name})),
 {name}_coefficients AS (
   SELECT id, 8 * u + v AS place,
-         round(sum(grey * cos(pi() * u * (2 * i + 1) / 64) * cos(pi() * v * (2 * j + 1) / 64)) * 10) / 10000 AS value
+         sum(grey * cos(pi() * u * (2 * i + 1) / 64) * cos(pi() * v * (2 * j + 1) / 64)) AS thousandths,
+         round(round(10 * thousandths, 5)) / 10000 AS value
   FROM (SELECT id, i, j, avg(299 * r + 587 * g + 114 * b) AS grey FROM {name}_pixels GROUP BY ALL),
        range(8) AS us(u), range(8) AS vs(v)
   GROUP BY ALL),

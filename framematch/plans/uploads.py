@@ -62,19 +62,16 @@ def validate_uploads(spark: SparkSession, data_dir: str, output: str | None = No
 
 def upload_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored query images: per safe name its latest upload, and how often it was overwritten."""
-    upload = F.struct(*UPLOAD_ORDER, "size_bytes")
+    latest = F.max(F.struct(*UPLOAD_ORDER, "size_bytes"))
     return (
         _accepted(spark, data_dir)
-        .select("imagename", F.sha2("file_bytes", 256).alias("content"), upload.alias("upload"))
+        .withColumn("content", F.sha2("file_bytes", 256))
         .groupBy("imagename")
         .agg(
-            F.max("upload").alias("latest"),
+            *(latest[name].alias(name) for name in ("upload_id", "uploaded_at", "size_bytes")),
             F.count("*").alias("upload_count"),
             F.countDistinct("content").alias("distinct_contents"),
         )
-        .select(
-            "imagename", "latest.upload_id", "latest.uploaded_at", "latest.size_bytes", "upload_count", "distinct_contents"
-        )
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,15 @@ class Journal:
 
     def append(self, rows: DataFrame, label: str | None = None, **options: object) -> Journal:
         """Add ``rows``, unless an append with the same label, such as a micro-batch's, has finished."""
-        if label is None or not self.parts(f"{label}."):
-            name = f"{label or 'rows'}.{uuid.uuid4().hex}"
-            rows.write.save(f"{self.folder.path}/{name}", self.file_format, **FILE_OPTIONS, **options)
-            self.folder.write_text(f"{name}/{_MARKER}", "")
-        return self
+        label = label or uuid.uuid4().hex
+        # An attempt that was stopped halfway keeps its folder, unmarked. The next takes a new one.
+        for attempt in itertools.count():
+            name = f"{label}.{attempt}"
+            if not self.folder.has(name):
+                rows.write.save(f"{self.folder.path}/{name}", self.file_format, **FILE_OPTIONS, **options)
+                self.folder.write_text(f"{name}/{_MARKER}", "")
+            if self.folder.has(f"{name}/{_MARKER}"):
+                return self
 
     def append_new(self, rows: DataFrame, *key: str) -> Journal:
         """Add those of ``rows``, distinct by ``key``, whose key the journal does not hold yet.
@@ -49,7 +54,6 @@ class Journal:
         known = self.read().filter(F.col(key[0]).between(span["low"], span["high"])).select(*key)
         return self.append(rows.join(known, list(key), "left_anti"))
 
-    def parts(self, prefix: str = "") -> list[str]:
-        """The folders of the finished appends whose label starts with ``prefix``."""
-        names = (name for name in self.folder.names() if name.startswith(prefix))
-        return [f"{self.folder.path}/{name}" for name in names if self.folder.has(f"{name}/{_MARKER}")]
+    def parts(self) -> list[str]:
+        """The folders of the finished appends."""
+        return [f"{self.folder.path}/{name}" for name in self.folder.names() if self.folder.has(f"{name}/{_MARKER}")]

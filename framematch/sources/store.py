@@ -43,6 +43,7 @@ class Layout:
         version: if given, a key keeps the rows that are greatest in these columns, whenever they
             were written. Otherwise the last upsert wins.
         split_by: a column that gets one subfolder per value.
+        file_format: another format than Parquet, for readers outside Spark.
     """
 
     schema: str
@@ -50,6 +51,7 @@ class Layout:
     order: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     split_by: str | None = None
+    file_format: str = "parquet"
 
     @classmethod
     def from_json(cls, text: str) -> Layout:
@@ -97,9 +99,9 @@ class Store:
         """The rows with the given column values. They are bound as literals, so any text is safe."""
         return where_equal(self.read(), **values)
 
-    def replace(self, rows: DataFrame) -> Store:
-        """Make ``rows`` the whole content."""
-        return self._commit(self._conform(rows), first=0, last=self.writes())
+    def replace(self, rows: DataFrame, in_ranges: bool = False) -> Store:
+        """Make ``rows`` the whole content. Rows that are ``in_ranges`` of the store's order are not shuffled again."""
+        return self._commit(self._conform(rows), first=0, last=self.writes(), in_ranges=in_ranges)
 
     def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> Store:
         """Replace the stored rows of every key in ``rows``, which bring one version per key.
@@ -142,15 +144,16 @@ class Store:
 
     def _rows_of(self, commit: _Commit, layout: Layout) -> DataFrame:
         schema = StructType.fromDDL(layout.schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{commit.name}").select(*schema.names)
+        rows = self.spark.read.load(f"{self.folder.path}/{commit.name}", layout.file_format, schema)
+        return rows.select(*schema.names)
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> Store:
+    def _commit(self, rows: DataFrame, first: int, last: int, in_ranges: bool = False) -> Store:
         split = [self.layout.split_by] if self.layout.split_by else []
         order = [*split, *(self.layout.order or self.layout.key)]
         if order:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = (rows if in_ranges else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
         name = f"{last:010d}-{first:010d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(split).parquet(f"{self.folder.path}/{name}")
+        rows.write.partitionBy(split).save(f"{self.folder.path}/{name}", self.layout.file_format)
         self.folder.write_text(f"{name}/{_MARKER}", json.dumps(asdict(self.layout)))
         return self
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from framematch.operators.decoding import Decoder
 from framematch.operators.extraction import FILE_ORDER, extract_frames
@@ -97,7 +98,7 @@ def start_alerts(
 
     def process(batch: DataFrame, label: str) -> None:
         frames = hashed_frames(batch.filter(has_key())).select("write_id", *FRAME_KEY, "written_at", "bits")
-        hits = within_radius(frames, standing).select("write_id", "targetimagehash", *FRAME_KEY, "written_at", "hamming")
+        hits = within_radius(frames, standing).select(*StructType.fromDDL(ALERT_SCHEMA).names)
         hits, span = materialize_with(hits.distinct(), low=F.min("write_id"), high=F.max("write_id"))
         if span["low"] is None:
             return

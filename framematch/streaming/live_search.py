@@ -68,9 +68,9 @@ def stream_search_live_store(spark: SparkSession, data_dir: str, output: str | N
     requests, frames, writes = (
         table_location(spark, data_dir, table) for table in ("search_requests", "frame_features", "frame_writes")
     )
-    stream = stream_requests(spark, requests)
-    start_live_search(stream, frames, writes, f"{folder}/answers", f"{folder}/checkpoint", drain=True).awaitTermination()
-    return Store(spark, f"{folder}/answers", ANSWER_LAYOUT).read().filter("match_rank IS NOT NULL").drop("arrived_at")
+    stream, answers = stream_requests(spark, requests), f"{folder}/answers"
+    start_live_search(stream, frames, writes, answers, f"{folder}/checkpoint", drain=True).awaitTermination()
+    return Store(spark, answers, ANSWER_LAYOUT).read().filter("match_rank IS NOT NULL").drop("arrived_at")
 
 
 def _held_at_arrival(queries: Block, versions: Block) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framematch.operators.frames import hashed_frames, searchable_frames
+from framematch.operators.matrices import pack_vectors
 from framematch.operators.nearest import COSINE, HAMMING, Metric
 from framematch.operators.ranking import latest_rows
 from framematch.operators.requests import ARRIVAL_ORDER, parse_requests, replies, with_histogram
@@ -96,7 +97,9 @@ class FrameSnapshot:
         if self._frames is None or writes != self._writes:
             self.release()
             frames = self.ranking.eligible_frames(read_rows(self.spark, self.location, FRAME_SCHEMA))
-            self._frames, self._writes = frames.persist() if self.cache else frames, writes
+            if self.cache:
+                frames = (pack_vectors(frames) if "vector" in frames.columns else frames).persist()
+            self._frames, self._writes = frames, writes
         return self._frames
 
     def release(self) -> None:
@@ -114,7 +117,8 @@ def answer_batch(messages: DataFrame, label: str, snapshot: FrameSnapshot, sinks
 
     def quarantine() -> None:
         rejected = parsed.filter("problem IS NOT NULL").selectExpr(*messages.columns, "problem AS status")
-        times.run("quarantine", lambda: Journal(spark, sinks.rejected_requests, REJECTED_SCHEMA).append(rejected, label))
+        journal = Journal(spark, sinks.rejected_requests, REJECTED_SCHEMA)
+        times.run("quarantine", lambda: journal.append(rejected, label))
 
     def answer() -> None:
         frames = snapshot.current()

@@ -137,8 +137,9 @@ def _forward(key: tuple[str, str], parts: Iterable[pd.DataFrame], wait: GroupSta
         message_id, arrived, suppressed = wait.get
         place = int(np.searchsorted(times, arrived + _WAIT_MICROS))
         if place:
-            wait.update((message_id, arrived, suppressed + place))
-            yield requests[:1].assign(message_id=message_id, arrived=arrived, suppressed=suppressed + place, payload=None)
+            suppressed += place
+            wait.update((message_id, arrived, suppressed))
+            yield requests[:1].assign(message_id=message_id, arrived=arrived, suppressed=suppressed, payload=None)
 
     opening = []
     while place < len(times):

@@ -80,6 +80,12 @@ def _size_bytes(value: Column, kind: T.DataType) -> Column | int:
     return _SLOT_BYTES
 
 
+def spread(source: DataFrame) -> DataFrame:
+    """Deal the rows of a source out to all cores if it has far fewer partitions, ahead of costly work per row."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if source.isStreaming or 2 * source.rdd.getNumPartitions() < cores else source
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -235,4 +235,5 @@ def _stills(chance: random.Random, frames: list[tuple]) -> list[tuple]:
 
 def _labels(chance: random.Random, frames: list[tuple]) -> list[tuple]:
     keys = [frame[:2] for frame in frames[:40] + frames[::30]] + [frames[0][:2]] * 30 + [(None, 5), ("unknown.mp4", 5)]
-    return [(n - 10, *chance.choice(keys), *chance.choice(keys), chance.choice([True, False, None])) for n in range(150)]
+    verdicts = [True, False, None]
+    return [(n, *chance.choice(keys), *chance.choice(keys), chance.choice(verdicts)) for n in range(-10, 140)]

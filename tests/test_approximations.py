@@ -44,7 +44,8 @@ def queries_of(data_dir):
 
 
 def embeddings_of(data_dir, table, key, pattern="%"):
-    return Points(f"SELECT {key}, embedding FROM {table} WHERE {usable('embedding', 128)} AND {key} LIKE '{pattern}'", data_dir)
+    wanted = f"{usable('embedding', 128)} AND {key} LIKE '{pattern}'"
+    return Points(f"SELECT {key}, embedding FROM {table} WHERE {wanted}", data_dir)
 
 
 def recall(result, queries, candidates, distances, k):

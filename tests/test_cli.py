@@ -24,7 +24,8 @@ def test_an_uploaded_frame_is_found_in_its_video(spark, tmp_path, capsys):
         return capsys.readouterr().out.splitlines()
 
     for pattern in ("one*", "two*"):
-        assert command(f"index --videos @/videos --store @/frame_features --pattern {pattern}")[0].startswith("wrote 30")
+        (report,) = command(f"index --videos @/videos --store @/frame_features --pattern {pattern}")
+        assert report.startswith("wrote 30 frames")
     assert len(command("compact --store @/frame_features")) == 2
 
     command("run publish_upload_requests --data @ --channel @/requests")

@@ -114,7 +114,7 @@ def test_salting_spreads_a_hot_key(tight_spark):
 
 
 def test_measured_size_counts_the_contents(spark):
-    table = measure(spark.range(10).selectExpr("repeat('x', 1000) AS text", "array(struct(repeat('y', 500))) AS nested"))
+    table = measure(spark.range(10).selectExpr("repeat('x', 1000) AS text", "array(struct(repeat('y', 500))) AS deep"))
     assert table.row_count == 10
     assert 15_000 < table.size_bytes < 16_000
 

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from framematch.plans import answers, frame_store, hash_index, hash_log, ingest, reports, series
-from framematch.sources.channels import text_folder
 from framematch.sources.journal import Journal
 from framematch.sources.store import Layout, Store, load_table
 from framematch.sources.tables import SERIES_KEY, read_table
@@ -158,7 +157,7 @@ def test_one_answer_and_one_series_can_be_looked_up(spark, odd_dir, tmp_path):
     assert_same_rows(series.series_of(points, *row[:3]), wanted)
     assert series.series_of(points, *row[:3], between=(1, 2)).first().times == [t for t in row.times if 1 <= t <= 2]
 
-    written = [json.loads(line) for (line,) in text_folder(spark, f"{tmp_path}/series").read().collect()]
+    written = [json.loads(line) for file in tmp_path.glob("series/*/part-*") for line in file.read_text().splitlines()]
     assert len(written) == everything.count()
     (chart,) = (chart for chart in written if tuple(chart[part] for part in SERIES_KEY) == row[:3])
     assert (chart["distances"], chart["cosinedistances"]) == (row.distances, row.cosinedistances)

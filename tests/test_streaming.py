@@ -66,7 +66,8 @@ def test_search_by_histogram(spark, odd_dir, tmp_path, run_in_two_deliveries):
     assert_same_rows(search.BY_HISTOGRAM.curve_store(spark, sinks.distances).read().select(curves.column_names), curves)
 
     rejected = Journal(spark, sinks.rejected_requests, search.REJECTED_SCHEMA).read().select("message_id", "status")
-    assert_same_rows(rejected, run_sql(f"SELECT message_id, status FROM ({DECODE_REQUESTS}) WHERE status != 'ok'", odd_dir))
+    unsearchable = f"SELECT message_id, status FROM ({DECODE_REQUESTS}) WHERE status != 'ok'"
+    assert_same_rows(rejected, run_sql(unsearchable, odd_dir))
 
     firsts = (json.loads(line)[0] for (line,) in text_folder(spark, sinks.replies).read().collect())
     replies = Counter((match["imagename"], match["targetimagehash"]) for match in firsts)
@@ -159,7 +160,8 @@ def test_a_running_service_takes_in_new_frames(spark, tmp_path):
         return tuples(search.BY_HISTOGRAM.match_store(spark, sinks.matches).read(), "match_rank", "videoname")
 
     add_video_and_ask(1, "colourful", colours(1))
-    service = search.start_search(stream_requests(spark, channel.folder.path), snapshot, sinks, f"{tmp_path}/checkpoint")
+    requests = stream_requests(spark, channel.folder.path)
+    service = search.start_search(requests, snapshot, sinks, f"{tmp_path}/checkpoint")
     try:
         assert answer() == [(1, "colourful")]
         first = snapshot.current()
