@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -17,7 +17,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) ->
     """A non-empty column of equally long vectors, packed or not, as a matrix with one row each."""
     vectors = _whole(vectors)
     if pa.types.is_list(vectors.type):
-        entries = vectors.flatten().to_numpy()
+        entries = vectors.flatten().to_numpy(zero_copy_only=False)
     else:
         packed = vectors.cast(pa.binary(vectors[0].as_buffer().size))
         size = packed.type.byte_width
@@ -36,6 +36,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
+def usable_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the rows whose ``vector`` is all zero or has a null, infinite or NaN entry, and empty batches."""
+    for batch in filter(len, batches):
+        if "vector" in batch.column_names:
+            largest = np.abs(to_matrix(batch["vector"], np.float32)).max(axis=1)
+            batch = batch.filter(pa.array(np.isfinite(largest) & (largest > 0)))
+        if len(batch):
+            yield batch
+
+
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of vectors."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -24,6 +24,11 @@ def is_usable(name: str, size: int = HISTOGRAM_SIZE) -> Column:
     )
 
 
+def squared_length(vector: Column | str) -> Column:
+    """The sum of the squared entries, in double precision."""
+    return F.aggregate(vector, F.lit(0.0), _add_square)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product in double precision; null if the lengths differ."""
     products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
@@ -35,7 +40,7 @@ def unit_vector(vector: Column | str) -> Column:
     return F.aggregate(
         vector,
         F.lit(0.0),
-        lambda total, x: total + x.cast("double") * x,
+        _add_square,
         lambda squares: F.transform(vector, lambda x: F.try_divide(x, F.sqrt(squares)).cast("float")),
     )
 
@@ -47,7 +52,7 @@ def six_decimals(value: Column | str) -> Column:
 
 def cosine_similarity(left: Column | str, right: Column | str) -> Column:
     """The cosine of the angle between two vectors; null if one is zero or the lengths differ."""
-    return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
+    return F.try_divide(dot(left, right), F.sqrt(squared_length(left) * squared_length(right)))
 
 
 def cosine_distance(left: Column | str, right: Column | str) -> Column:
@@ -68,3 +73,7 @@ def dominant_entry(vector: Column | str) -> Column:
 def vector_sum(name: str, size: int) -> Column:
     """Aggregate: the entry-wise sum of the array column ``name``, combined before the shuffle."""
     return F.expr("array({})".format(", ".join(f"sum(`{name}`[{place}])" for place in range(size))))
+
+
+def _add_square(total: Column, entry: Column) -> Column:
+    return total + entry.cast("double") * entry

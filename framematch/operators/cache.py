@@ -22,6 +22,7 @@ from framematch.sources.tables import FRAME_KEY, QUERY_KEY, SCHEMAS, SERIES_KEY
 CACHE_LAYOUT = Layout(
     f"{SCHEMAS['prior_matches']}, is_fresh boolean",
     key=("targetimagehash", "imagename"),
+    many_per_key=True,
     order=("targetimagehash", "imagename", "cosinesimilarity"),
 )
 CURVE_LAYOUT = Layout(f"{SCHEMAS['prior_distances']}, is_fresh boolean", key=(*SERIES_KEY, "frametime"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import is_valid_hash, valid_hash_bits
-from framematch.functions.vectors import is_usable
+from framematch.functions.vectors import HISTOGRAM_SIZE, is_usable
 
 
 def is_searchable() -> Column:
@@ -27,6 +27,16 @@ def searchable_frames(frames: DataFrame) -> DataFrame:
     return _with_bits(frames.filter(is_searchable())).withColumnRenamed("histogramvector", "vector")
 
 
+def scannable_frames(frames: DataFrame) -> DataFrame:
+    """Like `searchable_frames`, but of a histogram only the length is tested.
+
+    This is the input for the scan and matrix operators. They skip unusable vectors themselves, for
+    a whole batch at once, so testing every entry beforehand would only cost time.
+    """
+    candidates = frames.filter(is_valid_hash("hashvalue")).filter(f"size(histogramvector) = {HISTOGRAM_SIZE}")
+    return _with_bits(candidates).withColumnRenamed("histogramvector", "vector")
+
+
 def hash_counts(frames: DataFrame) -> DataFrame:
     """The distinct valid hashes of a frame table (``bits``), each with its ``frame_count``."""
     return hashed_frames(frames).groupBy("bits").agg(F.count("*").alias("frame_count"))

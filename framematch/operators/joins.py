@@ -36,6 +36,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str]
     return salted_join(rows, table.rows, on, how)
 
 
+def adaptive_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_lookup`, but lazy: adaptive execution chooses the broadcast and splits the hot keys.
+
+    It can split them only between two plain shuffles. The rebalance keeps an aggregate that ends
+    ``lookup`` from standing in for one of those.
+    """
+    return rows.join(lookup.hint("rebalance"), list(on), how)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

@@ -1,4 +1,7 @@
-"""Linear algebra on the ``vector`` column, a batch of unit vectors at a time."""
+"""Linear algebra on the ``vector`` column, a batch of unit vectors at a time.
+
+The vectors must be equally long. Rows whose vector is otherwise unusable are skipped.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import ddl
-from framematch.functions.batches import sum_by, to_matrix, to_packed, to_vectors, unit_rows, value_codes
+from framematch.functions.batches import sum_by, to_matrix, to_packed, to_vectors, unit_rows, usable_rows, value_codes
 from framematch.functions.vectors import vector_sum
 from framematch.sources.store import load_table, save_table
 
@@ -23,7 +26,7 @@ def pack_vectors(rows: DataFrame) -> DataFrame:
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in usable_rows(batches):
             packed = to_packed(to_matrix(batch["vector"], np.float32))
             yield batch.set_column(batch.schema.get_field_index("vector"), "vector", packed)
 
@@ -37,7 +40,7 @@ def map_vectors(
     carried = {name: kind for name, kind in rows.dtypes if keep_vector or name != "vector"}
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in usable_rows(batches):
             results = compute(unit_rows(to_matrix(batch["vector"])))
             added = {name: to_vectors(values) if values.ndim > 1 else values for name, values in zip(kinds, results)}
             yield pa.record_batch({name: batch[name] for name in carried} | added)
@@ -51,7 +54,9 @@ def sum_over_vectors(
     """The sum over all batches of ``summarize``, which gives an array of a fixed ``shape`` for each."""
 
     def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summarize(unit_rows(to_matrix(batch["vector"]))) for batch in batches), np.zeros(shape))
+        total = np.zeros(shape)
+        for batch in usable_rows(batches):
+            total += summarize(unit_rows(to_matrix(batch["vector"])))
         places = np.flatnonzero(total)
         yield pa.record_batch({"place": places, "value": total.flat[places]})
 
@@ -66,7 +71,7 @@ def sum_unit_vectors(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Per ``key``, the sum of its unit vectors as ``vector``. A batch sends on one row per key."""
 
     def batch_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in usable_rows(batches):
             groups, keys = value_codes(batch[key])
             sums = sum_by(groups, unit_rows(to_matrix(batch["vector"])), len(keys))
             yield pa.record_batch({key: keys, "vector": to_vectors(sums)})

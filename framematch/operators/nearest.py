@@ -63,6 +63,15 @@ def nearest(
     return first_distinct(finalists, key, order, one_per, k, "rank")
 
 
+def nearest_by_each(
+    rows: DataFrame, queries: DataFrame, key: Sequence[str], metrics: Sequence[Metric], k: int, ties: Sequence[str]
+) -> DataFrame:
+    """Like `nearest`, for several metrics in one scan. ``metric`` names each row's ``distance``."""
+    reducer = partial(_NearestByEach, metrics=metrics, k=k, ties=ties)
+    finalists = scan(rows, queries, reducer, f"{carried_schema(queries, rows)}, metric string, distance double")
+    return first_rows(finalists, [*key, "metric"], ["distance", *ties], k, "rank")
+
+
 class _Nearest(Reducer):
     """Keeps the ``k`` nearest rows per query. Their worst distance screens the following blocks."""
 
@@ -72,8 +81,8 @@ class _Nearest(Reducer):
         metric: Metric,
         k: int,
         ties: Sequence[str],
-        one_per: str | None,
-        admit: PairMatrix | None,
+        one_per: str | None = None,
+        admit: PairMatrix | None = None,
     ):
         super().__init__(queries)
         self.metric, self.k, self.ties, self.one_per, self.admit = metric, k, ties, one_per, admit
@@ -132,3 +141,19 @@ class _Nearest(Reducer):
         self.kept = pairs[:, place < self.k]
         used, self.kept[2] = np.unique(self.kept[2], return_inverse=True)
         self.pool = pool.take(used)
+
+
+class _NearestByEach(Reducer):
+    def __init__(self, queries: Block, metrics: Sequence[Metric], k: int, ties: Sequence[str]):
+        super().__init__(queries)
+        self.rankings = {metric.column: _Nearest(queries, metric, k, ties) for metric in metrics}
+
+    def add(self, rows: Block) -> Iterable[Columns]:
+        for ranking in self.rankings.values():
+            ranking.add(rows)
+        return ()
+
+    def finish(self) -> Iterable[Columns]:
+        for name, ranking in self.rankings.items():
+            for found in ranking.finish():
+                yield found | {"metric": pa.repeat(name, len(found[name])), "distance": found[name]}

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from framematch.functions import ddl
-from framematch.functions.batches import rows_by_value, to_matrix, unit_rows
+from framematch.functions.batches import rows_by_value, to_matrix, unit_rows, usable_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BROADCAST_BYTES, BROADCAST_QUERIES, SLICE_ROWS
 from framematch.operators.joins import join_lookup
@@ -100,7 +100,8 @@ def scan(
     """Show every row to a reducer of every query, exactly once, and return what the reducers emit.
 
     Args:
-        rows: distinct stored rows with ``vector``, ``bits`` or both.
+        rows: distinct stored rows with ``vector``, ``bits`` or both. Vectors must be equally long;
+            a row whose vector is otherwise unusable is skipped.
         queries: distinct queries with ``query_vector``, ``query_bits`` or both.
         reducer: makes the `Reducer` for a block of queries. A query has many, in many tasks.
         schema: the reducers' output columns, as DDL.
@@ -173,7 +174,7 @@ def _reduce(
         for piece in pieces:
             yield from pa.table({name: piece[name] for name in output.names}).cast(output).to_batches()
 
-    for batch in batches:
+    for batch in usable_rows(batches):
         table = pa.Table.from_batches([batch])
         for value, positions in rows_by_value(table[on]) if on else [(None, None)]:
             if value not in query_groups:

@@ -21,7 +21,7 @@ from framematch.operators.ranking import earliest_rows, first_distinct
 from framematch.operators.requests import requested_images
 from framematch.operators.search import VIDEOS, distance_curves, search
 from framematch.operators.uploads import UPLOAD_ORDER
-from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_searchable
+from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable
 from framematch.plans.search import search_cosine
 from framematch.plans.uploads import upload_queries
 from framematch.sources.store import Store, where_equal
@@ -78,7 +78,7 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         images.select(*QUERY_KEY, "query_bits", "query_vector"), read_table(spark, data_dir, "prior_matches")
     )
     by_histogram = search(
-        read_searchable(spark, data_dir).select(*FRAME_KEY, "bits", "vector"),
+        read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector"),
         open_queries.filter("query_vector IS NOT NULL"),
     )
     by_hash = search(
@@ -101,7 +101,7 @@ def answer_uploads(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output_folder(spark, output)
     cache = read_table(spark, data_dir, "prior_matches")
-    frames = read_searchable(spark, data_dir)
+    frames = read_scannable(spark, data_dir)
     uploads = upload_queries(read_table(spark, data_dir, "image_uploads"), output)
     cached, open_queries = split_by_cache(earliest_rows(uploads, QUERY_KEY, UPLOAD_ORDER).drop(*UPLOAD_ORDER), cache)
 
@@ -143,7 +143,7 @@ def stale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = measure(read_queries(spark, data_dir))
     cache = join_lookup(read_table(spark, data_dir, "prior_matches"), queries, QUERY_KEY, "left_semi")
     old = materialize(cached_answers(cache).selectExpr(*QUERY_KEY, "videoname", "match_rank AS old_rank"))
-    frames = read_searchable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
+    frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
     new = search(frames, queries.rows.join(old, list(QUERY_KEY), "left_semi"))
     status = "CASE WHEN old_rank IS NULL THEN 'new' WHEN new_rank IS NULL THEN 'dropped' ELSE 'kept' END AS status"
     return (

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import HASH_BITS, hamming
 from framematch.operators.joins import join_lookup
-from framematch.operators.nearest import COSINE, HAMMING, Metric
-from framematch.operators.search import VIDEOS, nearest_frames
+from framematch.operators.nearest import COSINE, HAMMING, Metric, nearest_by_each
+from framematch.operators.search import CANDIDATES, VIDEOS
 from framematch.operators.summaries import cosine_by_hamming, distance_quantiles
-from framematch.plans.inputs import read_hashed, read_queries, read_searchable
+from framematch.plans.inputs import read_hashed, read_queries, read_scannable
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
-from framematch.workspace import materialize, measure
+from framematch.workspace import measure
 
 PERCENTILES = (1, 10, 50, 90)
 
@@ -32,26 +32,26 @@ def with_pair_features(labels: DataFrame, frames: DataFrame, *features: str) ->
 
 def distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested image and Hamming distance, how many frames lie there and how far their colours are."""
-    return cosine_by_hamming(read_searchable(spark, data_dir), read_queries(spark, data_dir), QUERY_KEY)
+    return cosine_by_hamming(read_scannable(spark, data_dir), read_queries(spark, data_dir), QUERY_KEY)
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each image's cosine distance to all frames, to tell whether its best match stands out."""
-    return distance_quantiles(read_searchable(spark, data_dir), read_queries(spark, data_dir), QUERY_KEY, PERCENTILES)
+    return distance_quantiles(read_scannable(spark, data_dir), read_queries(spark, data_dir), QUERY_KEY, PERCENTILES)
 
 
 def metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested image, how many frames and videos the histogram and the hash ranking share."""
-    frames = read_searchable(spark, data_dir)
-    queries = materialize(read_queries(spark, data_dir))
+    frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
+    found = nearest_by_each(frames, read_queries(spark, data_dir), QUERY_KEY, [COSINE, HAMMING], CANDIDATES, FRAME_KEY)
 
-    def ranking(name: str, metric: Metric, *features: str) -> DataFrame:
-        found = nearest_frames(frames.select(*FRAME_KEY, *features), queries, metric)
-        in_order = F.sort_array(F.collect_list(F.struct("frame_rank", F.struct(*FRAME_KEY).alias("frame"))))["frame"]
+    def ranking(metric: Metric) -> Column:
+        entry = F.when(F.col("metric") == metric.column, F.struct("rank", F.struct(*FRAME_KEY).alias("frame")))
+        in_order = F.sort_array(F.collect_list(entry))["frame"]
         videos = F.slice(F.array_distinct(in_order["videoname"]), 1, VIDEOS)
-        return found.groupBy(*QUERY_KEY).agg(F.struct(in_order.alias("frames"), videos.alias("videos")).alias(name))
+        return F.struct(in_order.alias("frames"), videos.alias("videos"))
 
-    both = ranking("colour", COSINE, "bits", "vector").join(ranking("hash", HAMMING, "bits"), list(QUERY_KEY))
+    both = found.groupBy(*QUERY_KEY).agg(ranking(COSINE).alias("colour"), ranking(HAMMING).alias("hash"))
     return both.selectExpr(
         *QUERY_KEY,
         "size(array_intersect(colour.frames, hash.frames)) AS shared_frames",

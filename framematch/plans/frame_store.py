@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import hash_text
-from framematch.operators.frames import is_searchable, searchable_frames
+from framematch.operators.frames import is_searchable, scannable_frames
 from framematch.operators.matrices import map_vectors
 from framematch.operators.sequences import frame_stretch, with_position
 from framematch.operators.writes import WRITTEN_FRAME_LAYOUT, has_key, latest_writes
@@ -61,7 +61,7 @@ def build_search_snapshot(spark: SparkSession, data_dir: str, output: str | None
     output = output_folder(spark, output)
     frames = read_table(spark, data_dir, "frame_features")
     scaled = map_vectors(
-        searchable_frames(frames), lambda unit: [unit.astype("float32")], False, histogramvector="array<float>"
+        scannable_frames(frames), lambda unit: [unit.astype("float32")], False, histogramvector="array<float>"
     ).withColumn("hashvalue", hash_text("bits"))
 
     def write_snapshot() -> Store:

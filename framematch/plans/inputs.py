@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framematch.operators.frames import hashed_frames, searchable_frames
+from framematch.operators.frames import hashed_frames, scannable_frames
 from framematch.operators.requests import hash_queries, histogram_queries
 from framematch.sources.tables import read_table
 
@@ -19,9 +19,9 @@ def read_hash_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_queries(read_table(spark, data_dir, "search_requests"))
 
 
-def read_searchable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored frames that have a valid hash and a usable histogram."""
-    return searchable_frames(read_table(spark, data_dir, "frame_features"))
+def read_scannable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored frames, for operators that go on to skip those without a usable histogram."""
+    return scannable_frames(read_table(spark, data_dir, "frame_features"))
 
 
 def read_hashed(spark: SparkSession, data_dir: str, table: str = "frame_features") -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framematch.functions import is_finite
 from framematch.functions.hashes import HASH_BITS, hamming, hash_text
 from framematch.functions.pixels import pack_bits
 from framematch.functions.vectors import HISTOGRAM_SIZE, cosine_distance
 from framematch.operators.matrices import Projection, map_vectors, principal_components
 from framematch.plans.evaluation import with_pair_features
-from framematch.plans.inputs import read_searchable
+from framematch.plans.inputs import read_scannable
 from framematch.sources.store import load_table, save_table
 from framematch.sources.tables import FRAME_KEY, read_table
 from framematch.workspace import materialize, materialize_with, output_folder
@@ -80,7 +81,7 @@ def learn_pair_similarity(spark: SparkSession, data_dir: str, output: str | None
     """Learn to combine both distances into the probability that frames look alike; saved as ``pair_model``."""
     labels = read_table(spark, data_dir, "pair_labels")
     pairs = materialize(
-        with_pair_features(labels, read_searchable(spark, data_dir), "bits", "vector").select(
+        with_pair_features(labels, read_scannable(spark, data_dir), "bits", "vector").select(
             "label_id",
             hamming("bits_a", "bits_b").alias("hamming"),
             cosine_distance("vector_a", "vector_b").alias("cosine_distance"),
@@ -88,6 +89,8 @@ def learn_pair_similarity(spark: SparkSession, data_dir: str, output: str | None
             "looks_alike",
         )
     )
+    # Only two usable histograms have a distance.
+    pairs = pairs.filter(is_finite("cosine_distance"))
     model = PairModel.fit(pairs.filter("looks_alike IS NOT NULL AND NOT held_out"))
     model.save(spark, f"{output_folder(spark, output)}/pair_model")
     return pairs.drop("looks_alike").withColumn("probability", model.probability())
@@ -112,7 +115,7 @@ def with_colour_code(rows: DataFrame, planes: Projection) -> DataFrame:
 
 def learn_colour_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each frame a 64-bit code of its colours, for Hamming search; the rule is saved as ``colour_code``."""
-    frames = read_searchable(spark, data_dir).select(*FRAME_KEY, "vector")
+    frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "vector")
     planes = fit_colour_code(frames)
     planes.save(spark, f"{output_folder(spark, output)}/colour_code")
     return with_colour_code(frames, planes).select(*FRAME_KEY, hash_text("colour_bits").alias("colour_code"))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import SIMILAR_BITS, hamming, hash_text
-from framematch.functions.vectors import HISTOGRAM_SIZE, cosine_distance, dot, is_usable
+from framematch.functions.vectors import HISTOGRAM_SIZE, cosine_distance, is_usable, squared_length
+from framematch.operators.frames import searchable_frames
 from framematch.operators.radius import within_radius
 from framematch.operators.sequences import collapse_runs, number_runs
 from framematch.operators.thinning import thin
-from framematch.plans.inputs import read_hash_queries, read_hashed, read_searchable
+from framematch.plans.inputs import read_hash_queries, read_hashed
 from framematch.sources.tables import FRAME_KEY, read_table
 
 # Neighbouring frames lie in different shots if their hashes are dissimilar and their colours
@@ -47,7 +48,7 @@ def shots(frames: DataFrame) -> DataFrame:
 
 def shot_keyframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each video into shots, where hash and colour both jump, and name one key frame per shot."""
-    return shots(read_searchable(spark, data_dir))
+    return shots(searchable_frames(read_table(spark, data_dir, "frame_features")))
 
 
 def matching_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +68,15 @@ def matching_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dark_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of black screens and credits in each video, which look alike everywhere."""
-    histogram = F.col("histogramvector")
-    dark_part = F.pow(histogram[0], 2)
-    rest = F.slice(histogram, 2, HISTOGRAM_SIZE)
-    # The first test is implied by the second, but is far cheaper and fails for most frames.
-    is_dark = (dark_part >= F.pow(F.array_max(histogram), 2)) & (dark_part >= DARK_SHARE * dot(histogram, histogram))
+    dark_part = F.pow(F.col("histogramvector")[0], 2)
+    # This follows from the real test, but is far cheaper and fails for most frames.
+    may_be_dark = dark_part >= F.pow(F.array_max("histogramvector"), 2)
+    other_entries = F.slice("histogramvector", 2, HISTOGRAM_SIZE)
     frames = (
         read_table(spark, data_dir, "frame_features")
         .filter(is_usable("histogramvector"))
-        .withColumn("dark", is_dark)
-        .withColumn("black", F.col("dark") & (F.array_max(rest) == 0) & (F.array_min(rest) == 0))
+        .withColumn("dark", may_be_dark & (dark_part >= DARK_SHARE * squared_length("histogramvector")))
+        .withColumn("black", F.col("dark") & (squared_length(other_entries) == 0))
     )
     runs = collapse_runs(
         frames.select(*FRAME_KEY, "dark", "black"),

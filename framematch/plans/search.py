@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import hamming
-from framematch.functions.vectors import vector_digest
+from framematch.functions.vectors import is_usable, vector_digest
 from framematch.operators.joins import join_lookup
 from framematch.operators.nearest import COSINE, HAMMING, nearest
 from framematch.operators.radius import within_radius
@@ -29,7 +29,7 @@ from framematch.operators.search import (
     nearest_frames,
     search,
 )
-from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_searchable
+from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable
 from framematch.sources.channels import publish_text
 from framematch.sources.store import save_table
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
@@ -53,7 +53,7 @@ def decode_requests(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def search_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested image, the best frame of up to three videos by colour histogram."""
-    matches = search(read_searchable(spark, data_dir), read_queries(spark, data_dir))
+    matches = search(read_scannable(spark, data_dir), read_queries(spark, data_dir))
     return matches.select(*QUERY_KEY, *MATCH_COLUMNS, "cosine_distance")
 
 
@@ -65,7 +65,7 @@ def search_hamming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_frames_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 nearest frames of each requested image by histogram, whatever their video."""
-    frames = read_searchable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
+    frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
     found = nearest_frames(frames, read_queries(spark, data_dir))
     return found.select(*QUERY_KEY, "frame_rank", *FRAME_KEY, "hamming", "cosine_distance")
 
@@ -79,7 +79,7 @@ def top_frames_hamming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest videos of each image by their best frame; no video can crowd out another."""
-    frames = read_searchable(spark, data_dir).drop("videolink")
+    frames = read_scannable(spark, data_dir).drop("videolink")
     found = nearest(frames, read_queries(spark, data_dir), QUERY_KEY, COSINE, VIDEOS, FRAME_KEY, one_per="videoname")
     return found.withColumn("hamming", hamming("bits", "query_bits")).selectExpr(
         *QUERY_KEY, "rank AS video_rank", *FRAME_KEY, "frametime", "hamming", "cosine_distance"
@@ -89,8 +89,8 @@ def best_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_both_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search by histogram among only those frames whose hash is within 8 bits of the image's."""
     queries = materialize(read_queries(spark, data_dir))
-    frames = read_searchable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
-    admitted = materialize(within_radius(frames, queries.select("query_bits").distinct()))
+    frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
+    admitted = materialize(within_radius(frames, queries.select("query_bits").distinct())).filter(is_usable("vector"))
     ranked = nearest(admitted, queries, QUERY_KEY, COSINE, CANDIDATES, FRAME_KEY, on="query_bits")
     counts = admitted.groupBy("query_bits").agg(F.count("*").alias("candidates"))
     matches = join_lookup(best_frame_per_video(ranked, QUERY_KEY, "rank"), counts, ["query_bits"])
@@ -110,7 +110,7 @@ def search_shared_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     digest = ["high", "low"]
     histograms = requests.select(*digest, "query_vector").dropDuplicates(digest)
-    frames = read_searchable(spark, data_dir).select(*FRAME_KEY, "vector")
+    frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "vector")
     found = nearest(frames, histograms, digest, COSINE, CANDIDATES, FRAME_KEY)
     senders = (
         requests.groupBy("batch_start", *digest)
@@ -128,7 +128,7 @@ def search_shared_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winner_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both distances of each image to every frame of the videos that it matched."""
-    frames = read_searchable(spark, data_dir).drop("videolink")
+    frames = read_scannable(spark, data_dir).drop("videolink")
     queries = materialize(read_queries(spark, data_dir))
     curves = distance_curves(frames, queries, search(frames, queries))
     return curves.select(*QUERY_KEY, *FRAME_KEY, "frametime", "framehash", "hamming", "cosine_distance", "is_match")
@@ -153,7 +153,7 @@ def winning_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos that the search recommends: for how many images and requests, and how often first."""
     images = requested_images(read_table(spark, data_dir, "search_requests"))
     queries = images.filter("query_vector IS NOT NULL").drop("first_arrival", "last_arrival")
-    frames = read_searchable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
+    frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
     return (
         search(frames, queries)
         .groupBy("videoname")

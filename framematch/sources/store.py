@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any, NamedTuple
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framematch.functions import ddl
+from framematch.operators.joins import adaptive_join, join_lookup
+from framematch.operators.ranking import latest_rows
 from framematch.sources.folders import Folder
 
 _MARKER = "_layout.json"
@@ -38,6 +40,7 @@ class Layout:
     Attributes:
         schema: the columns, as DDL.
         key: non-null columns. An upsert replaces all stored rows of the keys that it brings.
+        many_per_key: whether a key names a group of rows, of any size, instead of a single row.
         order: the files are ranges of these columns, by default of the key. A filter on the
             leading ones skips the other files by their statistics.
         version: if given, a key keeps the rows that are greatest in these columns, whenever they
@@ -48,6 +51,7 @@ class Layout:
 
     schema: str
     key: tuple[str, ...] = ()
+    many_per_key: bool = False
     order: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     split_by: str | None = None
@@ -87,7 +91,8 @@ class Store:
         if not commits:
             return self._conform(self.spark.range(0).drop("id"))
         stored = _layout_of(self.folder, commits[-1])
-        rows = _overlay([self._rows_of(commit, stored) for commit in commits], stored)
+        join = adaptive_join if stored.many_per_key else DataFrame.join
+        rows = _overlay([self._rows_of(commit, stored) for commit in commits], stored, join)
         return rows if stored == self.layout else self._conform(rows)
 
     def writes(self) -> int:
@@ -113,13 +118,14 @@ class Store:
         commits = _live_commits(self.folder)
         if not commits or _layout_of(self.folder, commits[-1]) != self.layout:
             start = self.read() if commits else initial
-            return self.replace(rows if start is None else _overlay([self._conform(start), rows], self.layout))
+            parts = [rows] if start is None else [self._conform(start), rows]
+            return self.replace(_overlay(parts, self.layout, join_lookup))
 
         number, span = commits[-1].last + 1, 1
         while number % (span * _FOLD) == 0:
             span *= _FOLD
         folded = [commit for commit in commits if commit.first > number - span]
-        merged = _overlay([*(self._rows_of(commit, self.layout) for commit in folded), rows], self.layout)
+        merged = _overlay([*(self._rows_of(commit, self.layout) for commit in folded), rows], self.layout, join_lookup)
         return self._commit(merged, first=folded[0].first if folded else number, last=number)
 
     def compact(self) -> Store:
@@ -196,22 +202,23 @@ def _layout_of(folder: Folder, commit: _Commit) -> Layout:
     return Layout.from_json(folder.read_text(f"{commit.name}/{_MARKER}"))
 
 
-def _overlay(parts: Sequence[DataFrame], layout: Layout) -> DataFrame:
-    """Lay later parts over the first and largest one, whose untouched rows are never aggregated.
-
-    The key tables are rebalanced so that, where they are too large to broadcast, both join inputs
-    are plain shuffles. Only then can adaptive execution split a hot key.
-    """
+def _overlay(parts: Sequence[DataFrame], layout: Layout, join: Callable[..., DataFrame]) -> DataFrame:
+    """Lay later parts over the first and largest one, whose untouched rows are never ranked."""
     base, *changes = parts
     if not changes:
         return base
-    key = list(layout.key)
-    rivals = reduce(DataFrame.unionByName, (p.withColumn("_part", F.lit(n)) for n, p in enumerate(changes, 1)))
-    touched = rivals.select(*key).distinct().hint("rebalance")
+    key, version = list(layout.key), [*layout.version, "_part"]
+    rivals = reduce(DataFrame.union, (part.withColumn("_part", F.lit(n)) for n, part in enumerate(changes, 1)))
+    touched = rivals.select(*key).distinct() if layout.many_per_key else rivals.select(*key)
     if layout.version:
-        rivals = rivals.unionByName(base.join(touched, key, "left_semi").withColumn("_part", F.lit(0)))
-    if layout.version or len(changes) > 1:
-        rivals = rivals.withColumn("_part", F.struct(*layout.version, "_part"))
-        newest = rivals.groupBy(*key).agg(F.max("_part").alias("_part")).hint("rebalance")
-        rivals = rivals.join(newest, [*key, "_part"], "left_semi")
-    return base.join(touched, key, "left_anti").unionByName(rivals.drop("_part")).select(*base.columns)
+        rivals = rivals.unionByName(join(base, touched, key, "left_semi").withColumn("_part", F.lit(0)))
+
+    if len(changes) == 1 and not layout.version:
+        winners = rivals
+    elif layout.many_per_key:
+        rivals = rivals.withColumn("_part", F.struct(*version))
+        newest = rivals.groupBy(*key).agg(F.max("_part").alias("_part"))
+        winners = join(rivals, newest, [*key, "_part"], "left_semi")
+    else:
+        winners = latest_rows(rivals, key, version)
+    return join(base, touched, key, "left_anti").unionByName(winners.drop("_part")).select(*base.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from framematch.operators.frames import searchable_frames
+from framematch.operators.frames import scannable_frames
 from framematch.operators.ranking import earliest_rows
 from framematch.operators.requests import ARRIVAL_ORDER, histogram_requests
 from framematch.operators.scan import Block
@@ -24,6 +24,7 @@ ANSWER_LAYOUT = Layout(
     "imagename string, targetimagehash string, match_rank int, message_id bigint, videoname string, "
     "framenumber bigint, write_id bigint, cosine_distance double, arrived_at timestamp",
     key=QUERY_KEY,
+    many_per_key=True,
 )
 
 
@@ -45,7 +46,7 @@ def answer_as_of_arrival(messages: DataFrame, frames: DataFrame, writes: DataFra
     features = (*FRAME_KEY, "hashvalue", "histogramvector")
     visible = writes.filter(F.col("written_at") <= F.timestamp_micros(F.lit(totals["latest"])))
     versions = frame_versions(frames.select(*features), visible.select(*features, "write_id", "written_at"))
-    matches = search(searchable_frames(versions), queries.drop(*ARRIVAL_ORDER), admit=_held_at_arrival)
+    matches = search(scannable_frames(versions), queries.drop(*ARRIVAL_ORDER), admit=_held_at_arrival)
     answers.upsert(materialize(queries.select(*QUERY_KEY, *ARRIVAL_ORDER).join(matches, list(QUERY_KEY), "left")))
 
 

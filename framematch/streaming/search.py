@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from framematch.operators.frames import hashed_frames, searchable_frames
+from framematch.operators.frames import hashed_frames, scannable_frames
 from framematch.operators.matrices import pack_vectors
 from framematch.operators.nearest import COSINE, HAMMING, Metric
 from framematch.operators.ranking import latest_rows
@@ -55,10 +55,11 @@ class Ranking:
     def _layout(self, columns: str, *order: str) -> Layout:
         """A query keeps all the rows of its latest request, in whatever order requests are delivered."""
         cosine = "" if self.metric is HAMMING else ", cosine_distance double"
-        return Layout(f"{_POINT_SCHEMA}{cosine}, {columns}", self.key, (*self.key, *order), ARRIVAL_ORDER)
+        schema = f"{_POINT_SCHEMA}{cosine}, {columns}"
+        return Layout(schema, self.key, many_per_key=True, order=(*self.key, *order), version=ARRIVAL_ORDER)
 
 
-BY_HISTOGRAM = Ranking(COSINE, QUERY_KEY, searchable_frames)
+BY_HISTOGRAM = Ranking(COSINE, QUERY_KEY, scannable_frames)
 BY_HASH = Ranking(HAMMING, ("targetimagehash",), hashed_frames)
 
 

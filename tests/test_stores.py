@@ -18,7 +18,7 @@ from tests.archive import LONG_VIDEO, ODD_NAMES
 from tests.support import assert_same_rows, tuples
 
 SCHEMA = "name string, version int, value string"
-LAST_WINS = Layout(SCHEMA, key=("name",))
+LAST_WINS = Layout(SCHEMA, key=("name",), many_per_key=True)
 NEWEST_WINS = Layout(SCHEMA, key=("name",), version=("version",))
 
 
