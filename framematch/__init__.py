@@ -1,4 +1,4 @@
-"""Scene search for video archives on Apache Spark.
+"""Search by image in video archives on Apache Spark.
 
 Videos are indexed by a perceptual hash and a colour histogram of every fifth frame. An image is
 answered with the videos it most resembles and the place in each where it appears.

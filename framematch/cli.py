@@ -85,7 +85,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="framematch", description="Scene search for video archives.")
+    parser = argparse.ArgumentParser(prog="framematch", description="Search by image in video archives.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that 'run' knows.")
 

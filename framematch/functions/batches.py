@@ -36,6 +36,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch | pa.Table], most_rows: int) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The same rows in pieces of at most ``most_rows``."""
+    return (batch.slice(start, most_rows) for batch in batches for start in range(0, len(batch), most_rows))
+
+
 def usable_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the rows whose ``vector`` is all zero or has a null, infinite or NaN entry, and empty batches."""
     for batch in filter(len, batches):

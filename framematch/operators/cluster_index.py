@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import ddl
-from framematch.functions.batches import to_matrix, to_vectors, unit_rows
+from framematch.functions.batches import in_pieces, to_matrix, to_vectors, unit_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BUCKET_ROWS
 from framematch.operators.clustering import Clustering, closeness, seed_centres, with_cluster
 from framematch.operators.matrices import pack_vectors
-from framematch.operators.nearest import COSINE, nearest
+from framematch.operators.top_k import TopK
 from framematch.sources.store import load_table, save_table
 from framematch.workspace import materialize, measure, run_together
 
@@ -28,6 +28,8 @@ _MOST_CLUSTERS = 4096
 # A query visits clusters until they hold this many rows per neighbour that it wants.
 _ROWS_PER_NEIGHBOUR = 12
 
+_ROUTED_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class ClusterIndex:
@@ -82,21 +84,21 @@ class ClusterIndex:
         choose = partial(_nearest_clusters, clusters=clusters, rows=k * _ROWS_PER_NEIGHBOUR)
         return self._route(queries, choose)
 
-    def exact_visits(self, queries: DataFrame, key: Sequence[str], k: int, ties: Sequence[str]) -> DataFrame:
-        """Like `visits`, but with every cluster that can hold one of a query's true ``k`` nearest rows.
+    def exact_visits(self, queries: DataFrame, top: TopK) -> DataFrame:
+        """Like `visits`, but with every cluster that can hold one of a query's truly nearest rows.
 
         An approximate search tells how far those rows can be at most. A cluster is skipped if even
         the plane that parts it from the query's own cluster is further away than that.
         """
-        last = self.nearest(self.visits(queries, k), key, k, ties).filter(F.col("rank") == k)
-        bounds = last.selectExpr(*key, f"sqrt(2 * (cosine_distance + 1 / {DISTANCE_STEPS})) AS _reach")
-        bounded = queries.join(bounds, list(key), "left").fillna({"_reach": math.inf})
+        last = self.nearest(self.visits(queries, top.k), top).filter(F.col("rank") == top.k)
+        bounds = last.selectExpr(*top.key, f"sqrt(2 * (cosine_distance + 1 / {DISTANCE_STEPS})) AS _reach")
+        bounded = queries.join(bounds, list(top.key), "left").fillna({"_reach": math.inf})
         return self._route(bounded, _clusters_in_reach).drop("_reach")
 
-    def nearest(self, visits: DataFrame, key: Sequence[str], k: int, ties: Sequence[str]) -> DataFrame:
-        """Each query's ``k`` nearest rows within the clusters that it visits. No others are read."""
-        rows = self.rows.select(*ties, "vector", "cluster_id")
-        return nearest(rows, visits.drop("cluster_rows"), key, COSINE, k, ties, on="cluster_id")
+    def nearest(self, visits: DataFrame, top: TopK) -> DataFrame:
+        """Each query's nearest rows within the clusters that it visits. No others are read."""
+        found = top.scan(self.rows.drop("centre_distance"), visits.drop("cluster_rows"), on="cluster_id")
+        return found.drop("cluster_id")
 
     def compared_share(self, visits: DataFrame, key: Sequence[str]) -> DataFrame:
         """Per query: the ``clusters`` and ``compared_rows`` that it visits, and their ``compared_share``."""
@@ -110,7 +112,7 @@ class ClusterIndex:
         clustering = self.clustering
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_pieces(batches, _ROUTED_AT_ONCE):
                 scores = closeness(unit_rows(to_matrix(batch["query_vector"])), clustering.guides)
                 query, cluster = np.nonzero(choose(batch, scores, clustering) & (clustering.sizes > 0))
                 visits = batch.take(query).append_column("cluster_id", pa.array(cluster, pa.int32()))

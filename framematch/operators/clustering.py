@@ -25,6 +25,7 @@ _MIN_SAMPLE = 8192
 _SEEDING_TRIALS = 4
 _SAMPLE_PASSES = 20
 _MOST_PASSES = 50
+_SCORES_AT_ONCE = 1 << 20
 
 # Points whose squared distance is below this are the same point for seeding.
 _SAME_POINT = 1e-5
@@ -75,7 +76,7 @@ def with_cluster(rows: DataFrame, guides: np.ndarray, means: np.ndarray | None =
     """Add ``cluster_id``, the nearest guide, and ``centre_distance``, the squared distance to its mean."""
 
     def assign(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cluster = closeness(points, guides).argmax(axis=1)
+        cluster = nearest_centre(points, guides)
         offsets = points - (guides if means is None else means)[cluster]
         return cluster.astype(np.int32), np.einsum("ij,ij->i", offsets, offsets)
 
@@ -89,6 +90,12 @@ def closeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return scores
 
 
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre, found for a bounded number of points at a time."""
+    pieces = np.array_split(points, 1 + len(points) * len(centres) // _SCORES_AT_ONCE)
+    return np.concatenate([closeness(piece, centres).argmax(axis=1) for piece in pieces])
+
+
 def fit_centres(points: np.ndarray, clusters: int) -> np.ndarray:
     """Greedy k-means++ and Lloyd steps on a sample of unit vectors; few distinct points give fewer centres."""
     points = points.astype(np.float32)
@@ -105,7 +112,7 @@ def fit_centres(points: np.ndarray, clusters: int) -> np.ndarray:
 
     centres, before = points[chosen], None
     for _ in range(_SAMPLE_PASSES):
-        cluster = closeness(points, centres).argmax(axis=1)
+        cluster = nearest_centre(points, centres)
         if np.array_equal(cluster, before):
             break
         sizes, before = np.bincount(cluster, minlength=len(centres))[:, None], cluster
@@ -115,6 +122,6 @@ def fit_centres(points: np.ndarray, clusters: int) -> np.ndarray:
 
 def _cluster_totals(points: np.ndarray, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
     """Per cluster: the sum of its points, their number, and how many the previous centres put elsewhere."""
-    cluster = closeness(points, centres).argmax(axis=1)
-    moved = cluster != closeness(points, previous).argmax(axis=1)
+    cluster = nearest_centre(points, centres)
+    moved = cluster != nearest_centre(points, previous)
     return sum_by(cluster, np.column_stack([points, np.ones(len(points)), moved]), len(centres))

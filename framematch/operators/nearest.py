@@ -1,37 +1,22 @@
-"""Exact nearest neighbours by cosine or Hamming distance."""
+"""Exact nearest neighbours by cosine or Hamming distance, with a plan to suit the number of queries.
+
+For few queries, reading the rows costs more than comparing them, so one scan is best. For many, the
+comparisons would dominate, and each query is shown only the rows that can be among its nearest.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from framematch.functions.batches import value_codes
-from framematch.functions.hashes import HASH_BITS
-from framematch.functions.vectors import DISTANCE_STEPS
-from framematch.operators.ranking import first_distinct, first_rows
-from framematch.operators.scan import Block, Columns, Reducer, carried_schema, cosine_steps, hamming_steps, scan
-
-PairMatrix = Callable[[Block, Block], np.ndarray]
-
-
-class Metric(NamedTuple):
-    """A distance in whole steps, and the output column that shows it."""
-
-    column: str
-    sql_type: str
-    steps: PairMatrix
-    steps_per_unit: int
-    most_steps: int
-
-
-COSINE = Metric("cosine_distance", "double", cosine_steps, DISTANCE_STEPS, 2 * DISTANCE_STEPS)
-HAMMING = Metric("hamming", "int", hamming_steps, 1, HASH_BITS)
+from framematch.operators.cluster_index import ClusterIndex
+from framematch.operators.radius import within_radius
+from framematch.operators.ranking import first_rows
+from framematch.operators.scan import QuerySet
+from framematch.operators.top_k import COSINE, Metric, PairMatrix, TopK
+from framematch.workspace import materialize
 
 
 def nearest(
@@ -42,118 +27,32 @@ def nearest(
     k: int,
     ties: Sequence[str],
     one_per: str | None = None,
-    on: str | None = None,
     admit: PairMatrix | None = None,
 ) -> DataFrame:
     """The ``k`` nearest rows of each query: both sides' columns, the distance and a ``rank`` from 1.
 
-    Args:
-        key: the columns that identify a query.
-        ties: non-null columns of ``rows`` that order equal distances.
-        one_per: a column of ``rows``; only the nearest row of each of its values takes a place.
-        on: a column of both sides; a query sees only the rows that share its value.
-        admit: tells, for each query and row of two blocks, whether the query may see the row.
+    The arguments after ``queries`` are those of `TopK`.
     """
-    reducer = partial(_Nearest, metric=metric, k=k, ties=ties, one_per=one_per, admit=admit)
-    schema = f"{carried_schema(queries, rows)}, {metric.column} {metric.sql_type}"
-    finalists = scan(rows, queries, reducer, schema, on)
-    order = [metric.column, *ties]
-    if one_per is None:
-        return first_rows(finalists, key, order, k, "rank")
-    return first_distinct(finalists, key, order, one_per, k, "rank")
-
-
-def nearest_by_each(
-    rows: DataFrame, queries: DataFrame, key: Sequence[str], metrics: Sequence[Metric], k: int, ties: Sequence[str]
-) -> DataFrame:
-    """Like `nearest`, for several metrics in one scan. ``metric`` names each row's ``distance``."""
-    reducer = partial(_NearestByEach, metrics=metrics, k=k, ties=ties)
-    finalists = scan(rows, queries, reducer, f"{carried_schema(queries, rows)}, metric string, distance double")
-    return first_rows(finalists, [*key, "metric"], ["distance", *ties], k, "rank")
-
-
-class _Nearest(Reducer):
-    """Keeps the ``k`` nearest rows per query. Their worst distance screens the following blocks."""
-
-    def __init__(
-        self,
-        queries: Block,
-        metric: Metric,
-        k: int,
-        ties: Sequence[str],
-        one_per: str | None = None,
-        admit: PairMatrix | None = None,
-    ):
-        super().__init__(queries)
-        self.metric, self.k, self.ties, self.one_per, self.admit = metric, k, ties, one_per, admit
-        self.bound = np.full(queries.size, metric.most_steps)
-        # Each column of `kept` is a query, a distance and a row of `pool`.
-        self.kept = np.empty((3, 0), dtype=np.int64)
-        self.pool: pa.Table | None = None
-
-    def add(self, rows: Block) -> Iterable[Columns]:
-        steps = self.metric.steps(self.queries, rows)
-        if self.admit is not None:
-            steps[~self.admit(self.queries, rows)] = self.metric.most_steps + 1
-        query, row = np.divmod(np.flatnonzero(self._contenders(steps, rows)), rows.size)
-        if len(query):
-            used, place = np.unique(row, return_inverse=True)
-            old = [] if self.pool is None else [self.pool]
-            found = np.stack([query, steps[query, row], place + sum(map(len, old))])
-            self._keep_best(np.hstack([self.kept, found]), pa.concat_tables([*old, rows.table.take(used)]))
-        return ()
-
-    def finish(self) -> Iterable[Columns]:
-        if self.pool is not None:
-            query, steps, row = self.kept
-            distance = {self.metric.column: steps / self.metric.steps_per_unit}
-            yield self.queries.columns_at(query) | Block(self.pool).columns_at(row) | distance
-
-    def _contenders(self, steps: np.ndarray, rows: Block) -> np.ndarray:
-        """Mark the pairs that can still take a place, judged by distance alone."""
-        within = steps <= self.bound.astype(steps.dtype)[:, None]
-        crowded = np.flatnonzero(np.count_nonzero(within, axis=1) > 4 * self.k)
-        if len(crowded) == 0:
-            return within
-        steps = entrants = steps[crowded]
-        if self.one_per is not None:
-            groups, values = value_codes(rows.table[self.one_per])
-            by_group = np.argsort(groups, kind="stable")
-            starts = np.searchsorted(groups[by_group], np.arange(len(values)))
-            entrants = np.minimum.reduceat(steps.take(by_group, axis=1), starts, axis=1)
-            within[crowded] &= steps == entrants.take(groups, axis=1)
-        if entrants.shape[1] > self.k:
-            within[crowded] &= steps <= np.partition(entrants, self.k - 1, axis=1)[:, self.k - 1, None]
-        return within
-
-    def _keep_best(self, pairs: np.ndarray, pool: pa.Table) -> None:
-        """Cut ``pairs`` down to the first ``k`` of each query, and ``pool`` to the rows that they use."""
-        tie_order = pc.sort_indices(pool, [(name, "ascending") for name in self.ties]).to_numpy()
-        query, steps, row = pairs
-        pairs = pairs[:, np.lexsort((np.argsort(tie_order)[row], steps, query))]
-        if self.one_per is not None:
-            groups, values = value_codes(pool[self.one_per])
-            _, leaders = np.unique(pairs[0] * len(values) + groups[pairs[2]], return_index=True)
-            pairs = pairs[:, np.sort(leaders)]
-        place = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0])
-        last = pairs[:, place == self.k - 1]
-        self.bound[last[0]] = last[1]
-        self.kept = pairs[:, place < self.k]
-        used, self.kept[2] = np.unique(self.kept[2], return_inverse=True)
-        self.pool = pool.take(used)
-
-
-class _NearestByEach(Reducer):
-    def __init__(self, queries: Block, metrics: Sequence[Metric], k: int, ties: Sequence[str]):
-        super().__init__(queries)
-        self.rankings = {metric.column: _Nearest(queries, metric, k, ties) for metric in metrics}
-
-    def add(self, rows: Block) -> Iterable[Columns]:
-        for ranking in self.rankings.values():
-            ranking.add(rows)
-        return ()
-
-    def finish(self) -> Iterable[Columns]:
-        for name, ranking in self.rankings.items():
-            for found in ranking.finish():
-                yield found | {"metric": pa.repeat(name, len(found[name])), "distance": found[name]}
+    top = TopK(key, metric, k, ties, one_per, admit)
+    rows, asked = rows if metric is COSINE else rows.drop("vector"), QuerySet.of(queries)
+    if asked.held is None and metric is COSINE:
+        return _through_clusters(rows, asked.rows, top)
+    if asked.held is None and one_per is None and admit is None:
+        return _through_radius_join(rows, asked.rows.drop("query_vector"), top)
+    return top.scan(rows, asked)
+
+
+def _through_clusters(rows: DataFrame, queries: DataFrame, top: TopK) -> DataFrame:
+    size = queries.select(F.size("query_vector")).first()[0]
+    index = ClusterIndex.build(rows, top.ties, size)
+    return index.nearest(index.exact_visits(queries, top), top)
+
+
+def _through_radius_join(rows: DataFrame, queries: DataFrame, top: TopK) -> DataFrame:
+    """A query with ``k`` rows within the join's radius is settled by it. Only the others need a scan."""
+    # Of the rows that share a hash, only the first k can take a place.
+    rows = materialize(first_rows(rows, ["bits"], top.ties, top.k, "rank").drop("rank"))
+    close = materialize(top.rank(within_radius(rows, queries)))
+    last_places = close.filter(F.col("rank") == top.k).select(*top.key)
+    settled = close.join(last_places, list(top.key), "left_semi")
+    return settled.unionByName(top.scan(rows, queries.join(last_places, list(top.key), "left_anti")))

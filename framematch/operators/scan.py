@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from framematch.functions import ddl
-from framematch.functions.batches import rows_by_value, to_matrix, unit_rows, usable_rows
+from framematch.functions.batches import in_pieces, rows_by_value, to_matrix, unit_rows, usable_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BROADCAST_BYTES, BROADCAST_QUERIES, SLICE_ROWS
 from framematch.operators.joins import join_lookup
@@ -84,6 +85,23 @@ class Reducer(ABC):
         return ()
 
 
+class QuerySet(NamedTuple):
+    """Queries that were evaluated once: ``held`` in memory if few enough to broadcast, else materialized."""
+
+    rows: DataFrame
+    held: pa.Table | None
+
+    @classmethod
+    def of(cls, queries: DataFrame | QuerySet) -> QuerySet:
+        if isinstance(queries, QuerySet):
+            return queries
+        most_rows = BROADCAST_QUERIES.get(queries.sparkSession)
+        held = queries.limit(most_rows + 1).toArrow()
+        if held.num_rows <= most_rows and held.nbytes <= BROADCAST_BYTES.get(queries.sparkSession):
+            return cls(queries, held)
+        return cls(materialize(queries), None)
+
+
 def carried_schema(*tables: DataFrame) -> str:
     """DDL for the columns that a `Block` of each table carries; a shared name appears once."""
     return ddl((name, kind) for table in tables for name, kind in table.dtypes if name not in _VECTORS)
@@ -91,7 +109,7 @@ def carried_schema(*tables: DataFrame) -> str:
 
 def scan(
     rows: DataFrame,
-    queries: DataFrame,
+    queries: DataFrame | QuerySet,
     reducer: Callable[[Block], Reducer],
     schema: str,
     on: str | None = None,
@@ -108,14 +126,12 @@ def scan(
         on: a non-null column of both sides; a query then sees only the rows that share its value.
         columns: the columns of ``rows`` that the reducers need, if not all.
     """
-    spark = rows.sparkSession
     columns = list(columns or rows.columns)
     output = to_arrow_schema(StructType.fromDDL(schema))
-    limit = BROADCAST_QUERIES.get(spark)
 
-    held = queries.limit(limit + 1).toArrow()
-    if held.num_rows <= limit and held.nbytes <= BROADCAST_BYTES.get(spark):
-        shared = spark.sparkContext.broadcast(held)
+    queries, held = QuerySet.of(queries)
+    if held is not None:
+        shared = rows.sparkSession.sparkContext.broadcast(held)
         if held.num_rows == 0:
             rows = rows.limit(0)
         elif on is not None:
@@ -129,7 +145,7 @@ def scan(
         return pa.Table.from_batches(_reduce(batches, query_tile, reducer, on, output), output)
 
     tile = ("_group", "_row_tile", "_query_tile")
-    tiled_rows, tiled_queries = _tiles(rows, materialize(queries), on, limit)
+    tiled_rows, tiled_queries = _tiles(rows, queries, on)
     row_groups = tiled_rows.select(*columns, *tile).groupBy(*tile)
     return row_groups.cogroup(tiled_queries.groupBy(*tile)).applyInArrow(reduce_tile, schema)
 
@@ -140,9 +156,9 @@ def _having_values(rows: DataFrame, column: str, values: pa.Array) -> DataFrame:
     return join_lookup(rows, rows.sparkSession.createDataFrame(pa.table({column: values})), [column], "left_semi")
 
 
-def _tiles(rows: DataFrame, queries: DataFrame, on: str | None, tile_queries: int) -> tuple[DataFrame, DataFrame]:
+def _tiles(rows: DataFrame, queries: DataFrame, on: str | None) -> tuple[DataFrame, DataFrame]:
     """Give each side its own tile number and every tile number of the other side, per value of ``on``."""
-    tile_rows = SLICE_ROWS.get(rows.sparkSession)
+    tile_rows, tile_queries = SLICE_ROWS.get(rows.sparkSession), BROADCAST_QUERIES.get(rows.sparkSession)
     sides = {"_row_tiles": (rows, tile_rows), "_query_tiles": (queries, tile_queries)}
     if on is None:
         counts = {name: F.lit(side.count() // size + 1) for name, (side, size) in sides.items()}
@@ -180,16 +196,12 @@ def _reduce(
             if value not in query_groups:
                 continue
             if value not in reducers:
-                pieces = _pieces(queries.take(query_groups[value]), _MATRIX_QUERIES)
+                pieces = in_pieces([queries.take(query_groups[value])], _MATRIX_QUERIES)
                 reducers[value] = [reducer(Block(piece, "query_")) for piece in pieces]
-            for piece in _pieces(table.take(positions) if on else table, _MATRIX_ROWS):
+            for piece in in_pieces([table.take(positions) if on else table], _MATRIX_ROWS):
                 block = Block(piece)
                 for summary in reducers[value]:
                     yield from emit(summary.add(block))
     for group in reducers.values():
         for summary in group:
             yield from emit(summary.finish())
-
-
-def _pieces(table: pa.Table, size: int) -> Iterator[pa.Table]:
-    return (table.slice(start, size) for start in range(0, table.num_rows, size))

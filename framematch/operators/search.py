@@ -1,4 +1,4 @@
-"""The scene search itself: from queries and frames to the best frame of each of the best videos."""
+"""The search itself: from queries and frames to the best frame of each of the best videos."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from framematch.functions.hashes import hamming, hash_text
 from framematch.functions.vectors import DISTANCE_STEPS, six_decimals
 from framematch.operators.joins import join_lookup
-from framematch.operators.nearest import COSINE, Metric, PairMatrix, nearest
+from framematch.operators.nearest import nearest
 from framematch.operators.ranking import first_distinct
 from framematch.operators.scan import Block, Columns, Reducer, carried_schema, cosine_steps, scan
+from framematch.operators.top_k import COSINE, Metric, PairMatrix
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY
 
 # An answer names up to VIDEOS videos, chosen among the CANDIDATES nearest frames.

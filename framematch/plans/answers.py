@@ -16,10 +16,10 @@ from framematch.operators.cache import (
     with_playback,
 )
 from framematch.operators.joins import join_lookup
-from framematch.operators.nearest import HAMMING
 from framematch.operators.ranking import earliest_rows, first_distinct
 from framematch.operators.requests import requested_images
 from framematch.operators.search import VIDEOS, distance_curves, search
+from framematch.operators.top_k import HAMMING
 from framematch.operators.uploads import UPLOAD_ORDER
 from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable
 from framematch.plans.search import search_cosine

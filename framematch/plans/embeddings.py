@@ -11,9 +11,10 @@ from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.image_model import ImageModel, embed_pictures
 from framematch.operators.joins import join_lookup
 from framematch.operators.matrices import Projection, map_vectors, principal_components
-from framematch.operators.nearest import COSINE, nearest
+from framematch.operators.nearest import nearest
 from framematch.operators.pictures import sampled_pictures
 from framematch.operators.search import CANDIDATES, SHORTLIST, best_frame_per_video, best_last
+from framematch.operators.top_k import COSINE, TopK
 from framematch.sources.files import read_video_files
 from framematch.sources.store import Layout, Store
 from framematch.sources.tables import FRAME_KEY, read_table
@@ -60,7 +61,8 @@ def approx_embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar .jpg stills per query image, from only the clusters of stills near it."""
     stills = _jpg_stills(spark, data_dir).select("still_path", "vector")
     index = ClusterIndex.build(stills, ["still_path"], EMBEDDING_SIZE)
-    found = index.nearest(index.visits(_queries(spark, data_dir), SHORTLIST), ["imagename"], SHORTLIST, ["still_path"])
+    visits = index.visits(_queries(spark, data_dir), SHORTLIST)
+    found = index.nearest(visits, TopK(["imagename"], COSINE, SHORTLIST, ["still_path"]))
     return found.selectExpr("imagename", "rank AS still_rank", "still_path", "cosine_distance")
 
 

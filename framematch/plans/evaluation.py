@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from framematch.functions.hashes import HASH_BITS, hamming
 from framematch.operators.joins import join_lookup
-from framematch.operators.nearest import COSINE, HAMMING, Metric, nearest_by_each
 from framematch.operators.search import CANDIDATES, VIDEOS
 from framematch.operators.summaries import cosine_by_hamming, distance_quantiles
+from framematch.operators.top_k import COSINE, HAMMING, Metric, top_k_by_each
 from framematch.plans.inputs import read_hashed, read_queries, read_scannable
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
 from framematch.workspace import measure
@@ -43,7 +43,7 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested image, how many frames and videos the histogram and the hash ranking share."""
     frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
-    found = nearest_by_each(frames, read_queries(spark, data_dir), QUERY_KEY, [COSINE, HAMMING], CANDIDATES, FRAME_KEY)
+    found = top_k_by_each(frames, read_queries(spark, data_dir), QUERY_KEY, [COSINE, HAMMING], CANDIDATES, FRAME_KEY)
 
     def ranking(metric: Metric) -> Column:
         entry = F.when(F.col("metric") == metric.column, F.struct("rank", F.struct(*FRAME_KEY).alias("frame")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framematch.functions.hashes import hamming
 from framematch.functions.vectors import is_usable, vector_digest
 from framematch.operators.joins import join_lookup
-from framematch.operators.nearest import COSINE, HAMMING, nearest
+from framematch.operators.nearest import nearest
 from framematch.operators.radius import within_radius
 from framematch.operators.ranking import first_rows
 from framematch.operators.requests import (
@@ -29,6 +29,7 @@ from framematch.operators.search import (
     nearest_frames,
     search,
 )
+from framematch.operators.top_k import COSINE, HAMMING, TopK
 from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable
 from framematch.sources.channels import publish_text
 from framematch.sources.store import save_table
@@ -91,7 +92,7 @@ def search_both_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = materialize(read_queries(spark, data_dir))
     frames = read_scannable(spark, data_dir).select(*FRAME_KEY, "bits", "vector")
     admitted = materialize(within_radius(frames, queries.select("query_bits").distinct())).filter(is_usable("vector"))
-    ranked = nearest(admitted, queries, QUERY_KEY, COSINE, CANDIDATES, FRAME_KEY, on="query_bits")
+    ranked = TopK(QUERY_KEY, COSINE, CANDIDATES, FRAME_KEY).scan(admitted, queries, on="query_bits")
     counts = admitted.groupBy("query_bits").agg(F.count("*").alias("candidates"))
     matches = join_lookup(best_frame_per_video(ranked, QUERY_KEY, "rank"), counts, ["query_bits"])
     return matches.select(*QUERY_KEY, "match_rank", *FRAME_KEY, "hamming", "cosine_distance", "candidates")

@@ -9,7 +9,7 @@ from framematch.functions.hashes import bits_literal, digit_distance, hamming, h
 from framematch.functions.pixels import FINE_HUE_BINS
 from framematch.functions.vectors import dominant_entry
 from framematch.operators.joins import join_lookup
-from framematch.operators.nearest import COSINE, nearest
+from framematch.operators.nearest import nearest
 from framematch.operators.pictures import (
     COEFFICIENTS,
     HASH,
@@ -23,6 +23,7 @@ from framematch.operators.pictures import (
 from framematch.operators.ranking import latest_rows
 from framematch.operators.requests import request_payload
 from framematch.operators.search import SHORTLIST, best_last
+from framematch.operators.top_k import COSINE
 from framematch.operators.uploads import (
     UPLOAD_ORDER,
     accepted_uploads,

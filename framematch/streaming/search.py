@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framematch.operators.frames import hashed_frames, scannable_frames
 from framematch.operators.matrices import pack_vectors
-from framematch.operators.nearest import COSINE, HAMMING, Metric
 from framematch.operators.ranking import latest_rows
 from framematch.operators.requests import ARRIVAL_ORDER, parse_requests, replies, with_histogram
 from framematch.operators.search import MATCH_COLUMNS, distance_curves, search
+from framematch.operators.top_k import COSINE, HAMMING, Metric
 from framematch.sources.channels import MESSAGE_SCHEMA, publish_text, stream_requests
 from framematch.sources.folders import Folder
 from framematch.sources.journal import Journal

@@ -78,9 +78,9 @@ def test_unit_vector_and_dominant_entry(spark):
 
 def test_video_ids_are_cut_by_length(spark):
     cases = {
-        "in/box/Race_2016--o6Cuy3mXYZ.mp4": "-o6Cuy3mXYZ",
-        "Trailer_-_2015-ABC-Cl0E3sg.mp4.mp4": "ABC-Cl0E3sg",
-        "Cut_2016-FYlhKKefXYZ.mp": "hKKefXYZ.mp",
+        "in/box/Regatta--0123456789.mp4": "-0123456789",
+        "Orchard_-_Teaser-abc-defghij.mp4.mp4": "abc-defghij",
+        "Cut_Suffix-ABCDEFGHIJK.mp": "DEFGHIJK.mp",
         "a.mp4/short.mp4": "short",
     }
     name = names.video_name("path")

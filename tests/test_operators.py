@@ -16,10 +16,11 @@ from framematch.functions.hashes import signed
 from framematch.operators import radius
 from framematch.operators.components import connected_components
 from framematch.operators.joins import join_lookup, salted_join
-from framematch.operators.nearest import COSINE, HAMMING, nearest
+from framematch.operators.nearest import nearest
 from framematch.operators.overlap import similar_videos
 from framematch.operators.sequences import collapse_runs, number_runs, with_next_value
 from framematch.operators.thinning import thin
+from framematch.operators.top_k import COSINE, HAMMING
 from framematch.workspace import measure
 from tests.support import tuples
 
@@ -76,11 +77,14 @@ def test_every_mask_family_finds_each_near_pair_once(tight_spark, hashes, parts,
 
 @pytest.mark.parametrize("one_per", [None, "video"])
 @pytest.mark.parametrize("metric", [COSINE, HAMMING], ids=["cosine", "hamming"])
-def test_nearest_rows_over_many_batches(spark, metric, one_per):
+@pytest.mark.parametrize("broadcast_queries", [1000, 100], ids=["one scan", "pruned"])
+def test_nearest_rows_over_many_batches(spark, metric, one_per, broadcast_queries):
     session = spark.newSession()
+    session.conf.set(limits.BROADCAST_QUERIES.setting, broadcast_queries)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 90)
     chance = np.random.default_rng(5)
     vectors, bits = chance.integers(1, 5, (900, 4)).astype(float), chance.integers(-64, 64, 900)
+    bits[1::7] = chance.integers(1 << 62, size=len(bits[1::7]))
     vectors[::3], bits[::3] = vectors[0], bits[0]
     videos = [f"v{number}" for number in np.minimum(chance.integers(0, 60, 900), 40)]
     rows = zip(videos, range(900), bits.tolist(), vectors.tolist())
@@ -96,6 +100,8 @@ def test_nearest_rows_over_many_batches(spark, metric, one_per):
         for entry in sorted(zip(distances.tolist(), videos, range(900))):
             leaders.setdefault(entry[1] if one_per else entry, entry)
         wanted += [(query, rank, *entry) for rank, entry in enumerate(list(leaders.values())[:4], 1)]
+    if metric is HAMMING:
+        table, queries = table.drop("vector"), queries.drop("query_vector")
     found = nearest(table, queries, ["query"], metric, 4, ["video", "id"], one_per)
     assert tuples(found, "query", "rank", metric.column, "video", "id") == wanted
 
