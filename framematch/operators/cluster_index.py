@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import ddl
-from framematch.functions.batches import in_pieces, to_matrix, to_vectors, unit_rows
+from framematch.functions.batches import in_pieces, to_matrix, to_packed, to_vectors, unit_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BUCKET_ROWS
 from framematch.operators.clustering import Clustering, closeness, seed_centres, with_cluster
 from framematch.operators.matrices import pack_vectors
-from framematch.operators.top_k import TopK
+from framematch.operators.top_k import KNOWN_BOUND, TopK
 from framematch.sources.store import load_table, save_table
 from framematch.workspace import materialize, measure, run_together
 
@@ -90,15 +90,15 @@ class ClusterIndex:
         An approximate search tells how far those rows can be at most. A cluster is skipped if even
         the plane that parts it from the query's own cluster is further away than that.
         """
-        last = self.nearest(self.visits(queries, top.k), top).filter(F.col("rank") == top.k)
-        bounds = last.selectExpr(*top.key, f"sqrt(2 * (cosine_distance + 1 / {DISTANCE_STEPS})) AS _reach")
-        bounded = queries.join(bounds, list(top.key), "left").fillna({"_reach": math.inf})
-        return self._route(bounded, _clusters_in_reach).drop("_reach")
+        first_guess = self.nearest(materialize(self.visits(queries, top.k, clusters=2)), top)
+        last_places = first_guess.filter(F.col("rank") == top.k)
+        bounds = last_places.select(*top.key, F.col("cosine_distance").alias(KNOWN_BOUND))
+        return self._route(queries.join(bounds, list(top.key), "left").fillna({KNOWN_BOUND: 2.0}), _clusters_in_reach)
 
     def nearest(self, visits: DataFrame, top: TopK) -> DataFrame:
         """Each query's nearest rows within the clusters that it visits. No others are read."""
         found = top.scan(self.rows.drop("centre_distance"), visits.drop("cluster_rows"), on="cluster_id")
-        return found.drop("cluster_id")
+        return found.drop("cluster_id", KNOWN_BOUND)
 
     def compared_share(self, visits: DataFrame, key: Sequence[str]) -> DataFrame:
         """Per query: the ``clusters`` and ``compared_rows`` that it visits, and their ``compared_share``."""
@@ -113,12 +113,15 @@ class ClusterIndex:
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_pieces(batches, _ROUTED_AT_ONCE):
-                scores = closeness(unit_rows(to_matrix(batch["query_vector"])), clustering.guides)
+                vectors = to_matrix(batch["query_vector"])
+                scores = closeness(unit_rows(vectors), clustering.guides)
                 query, cluster = np.nonzero(choose(batch, scores, clustering) & (clustering.sizes > 0))
-                visits = batch.take(query).append_column("cluster_id", pa.array(cluster, pa.int32()))
-                yield visits.append_column("cluster_rows", pa.array(clustering.sizes[cluster]))
+                visit = {"cluster_id": cluster.astype(np.int32), "cluster_rows": clustering.sizes[cluster]}
+                asking = {name: batch[name] for name in batch.column_names} | {"query_vector": to_packed(vectors)}
+                yield pa.record_batch({name: column.take(query) for name, column in asking.items()} | visit)
 
-        return queries.mapInArrow(route, f"{ddl(queries.dtypes)}, cluster_id int, cluster_rows bigint")
+        added = {"query_vector": "binary", "cluster_id": "int", "cluster_rows": "bigint"}
+        return queries.mapInArrow(route, ddl(dict(queries.dtypes) | added))
 
 
 def _nearest_clusters(
@@ -131,7 +134,8 @@ def _nearest_clusters(
 
 
 def _clusters_in_reach(queries: pa.RecordBatch, scores: np.ndarray, clustering: Clustering) -> np.ndarray:
+    reach = np.sqrt(2 * (queries[KNOWN_BOUND].to_numpy() + 1 / DISTANCE_STEPS))
     own = clustering.guides[scores.argmax(axis=1)]
     apart = np.sqrt(np.maximum(np.square(own).sum(axis=1)[:, None] - 2 * closeness(own, clustering.guides), 0))
     # The distance to the parting plane is the difference of the scores over the distance of the centres.
-    return scores.max(axis=1)[:, None] - scores <= queries["_reach"].to_numpy()[:, None] * (apart + 1e-6)
+    return scores.max(axis=1)[:, None] - scores <= reach[:, None] * (apart + 1e-6)

@@ -45,7 +45,7 @@ def nearest(
 def _through_clusters(rows: DataFrame, queries: DataFrame, top: TopK) -> DataFrame:
     size = queries.select(F.size("query_vector")).first()[0]
     index = ClusterIndex.build(rows, top.ties, size)
-    return index.nearest(index.exact_visits(queries, top), top)
+    return index.nearest(materialize(index.exact_visits(queries, top)), top)
 
 
 def _through_radius_join(rows: DataFrame, queries: DataFrame, top: TopK) -> DataFrame:

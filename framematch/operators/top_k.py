@@ -29,6 +29,9 @@ from framematch.operators.scan import (
 
 PairMatrix = Callable[[Block, Block], np.ndarray]
 
+# An optional column of the queries: a distance that none of the query's nearest rows exceeds.
+KNOWN_BOUND = "known_bound"
+
 
 class Metric(NamedTuple):
     """A distance in whole steps, and the output column that shows it."""
@@ -94,9 +97,12 @@ class _Nearest(Reducer):
         super().__init__(queries)
         self.top = top
         self.bound = np.full(queries.size, top.metric.most_steps)
-        # Each column of `kept` is a query, a distance and a row of `pool`.
-        self.kept = np.empty((3, 0), dtype=np.int64)
-        self.pool: pa.Table | None = None
+        if KNOWN_BOUND in queries.table.column_names:
+            self.bound[:] = np.rint(queries.values(KNOWN_BOUND) * top.metric.steps_per_unit)
+        # Each column of a matrix in `pairs` is a query, a distance and a row of the concatenated `pools`.
+        self.pairs: list[np.ndarray] = []
+        self.pools: list[pa.Table] = []
+        self.unsorted = 0
 
     def add(self, rows: Block) -> Iterable[Columns]:
         steps = self.top.metric.steps(self.queries, rows)
@@ -105,16 +111,19 @@ class _Nearest(Reducer):
         query, row = np.divmod(np.flatnonzero(self._contenders(steps, rows)), rows.size)
         if len(query):
             used, place = np.unique(row, return_inverse=True)
-            old = [] if self.pool is None else [self.pool]
-            found = np.stack([query, steps[query, row], place + sum(map(len, old))])
-            self._keep_best(np.hstack([self.kept, found]), pa.concat_tables([*old, rows.table.take(used)]))
+            self.pairs.append(np.stack([query, steps[query, row], place + sum(map(len, self.pools))]))
+            self.pools.append(rows.table.take(used))
+            self.unsorted += len(query)
+        if self.unsorted >= self.top.k * self.queries.size:
+            self._keep_best()
         return ()
 
     def finish(self) -> Iterable[Columns]:
-        if self.pool is not None:
-            query, steps, row = self.kept
+        if self.pairs:
+            self._keep_best()
+            query, steps, row = self.pairs[0]
             distance = {self.top.metric.column: steps / self.top.metric.steps_per_unit}
-            yield self.queries.columns_at(query) | Block(self.pool).columns_at(row) | distance
+            yield self.queries.columns_at(query) | Block(self.pools[0]).columns_at(row) | distance
 
     def _contenders(self, steps: np.ndarray, rows: Block) -> np.ndarray:
         """Mark the pairs that can still take a place, judged by distance alone."""
@@ -133,8 +142,9 @@ class _Nearest(Reducer):
             within[crowded] &= steps <= np.partition(entrants, self.top.k - 1, axis=1)[:, self.top.k - 1, None]
         return within
 
-    def _keep_best(self, pairs: np.ndarray, pool: pa.Table) -> None:
-        """Cut ``pairs`` down to the first ``k`` of each query, and ``pool`` to the rows that they use."""
+    def _keep_best(self) -> None:
+        """Cut the pairs down to the first ``k`` of each query, and the pools to the rows that those use."""
+        pairs, pool = np.hstack(self.pairs), pa.concat_tables(self.pools)
         tie_order = pc.sort_indices(pool, [(name, "ascending") for name in self.top.ties]).to_numpy()
         query, steps, row = pairs
         pairs = pairs[:, np.lexsort((np.argsort(tie_order)[row], steps, query))]
@@ -142,12 +152,14 @@ class _Nearest(Reducer):
             groups, values = value_codes(pool[self.top.one_per])
             _, leaders = np.unique(pairs[0] * len(values) + groups[pairs[2]], return_index=True)
             pairs = pairs[:, np.sort(leaders)]
-        place = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0])
-        last = pairs[:, place == self.top.k - 1]
-        self.bound[last[0]] = last[1]
-        self.kept = pairs[:, place < self.top.k]
-        used, self.kept[2] = np.unique(self.kept[2], return_inverse=True)
-        self.pool = pool.take(used)
+
+        query, steps, row = pairs
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        is_last, is_kept = place == self.top.k - 1, place < self.top.k
+        self.bound[query[is_last]] = steps[is_last]
+        used, row = np.unique(row[is_kept], return_inverse=True)
+        self.pairs, self.pools = [np.stack([query[is_kept], steps[is_kept], row])], [pool.take(used)]
+        self.unsorted = 0
 
 
 class _NearestByEach(Reducer):
