@@ -28,7 +28,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job over a data folder."""
     job = all_jobs()[args.job]
     model = ImageModel.load(spark, args.model, side=args.side) if args.model else None
-    given = {"output": args.output, "channel": args.channel, "index": args.index, "decoder": args.decoder}
+    given = {name: getattr(args, name) for name in ("output", "channel", "index", "decoder", "drain")}
     options = {name: value for name, value in (given | {"model": model}).items() if value is not None}
     try:
         inspect.signature(job).bind(spark, args.data, **options)
@@ -105,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'list'")
     running.add_argument("--output", help="the folder for the stores and reports that the job writes")
     running.add_argument("--result", help="save the result as a table here, instead of showing its first rows")
+    running.add_argument("--follow", dest="drain", action="store_const", const=False, help="keep a stream running")
     running.add_argument("--channel", help="where the job sends its messages")
     running.add_argument("--index", help="a saved cluster index to reuse")
     running.add_argument("--model", help="an ONNX image model")

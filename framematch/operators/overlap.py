@@ -110,9 +110,10 @@ def similar_videos(frames: DataFrame, threshold: float) -> DataFrame:
     within = originals.rows.selectExpr(
         "original AS a", "original AS b", "size AS size_a", "size AS size_b", "size AS shared"
     )
-    pairs = between.unionByName(within)
-    for side in "ab":
-        pairs = join_lookup(pairs, copies.renamed(side, f"copy_{side}"), [side])
+    # The pairs of a large group of copies are spelled out by many tasks, one side at a time.
+    halves = join_lookup(copies.rows.toDF("a", "copy_a"), between.unionByName(within), ["a"])
+    tasks = frames.sparkSession.sparkContext.defaultParallelism
+    pairs = join_lookup(halves.repartition(tasks, "copy_a", "b"), copies.renamed("b", "copy_b"), ["b"])
     return pairs.filter("a != b OR copy_a < copy_b").selectExpr(
         "least(copy_a, copy_b) AS video_a",
         "greatest(copy_a, copy_b) AS video_b",

@@ -12,7 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -61,6 +61,17 @@ class Layout:
     def from_json(cls, text: str) -> Layout:
         return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in json.loads(text).items()})
 
+    def columns(self) -> dict[str, str]:
+        """The type of each column."""
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+
+    def including(self, other: Layout) -> Layout:
+        """This layout with the columns of ``other`` as well."""
+        if other.schema == self.schema:
+            return self
+        theirs, ours = other.columns(), self.columns()
+        return replace(self, schema=other.schema if ours.items() <= theirs.items() else ddl(theirs | ours))
+
 
 class _Commit(NamedTuple):
     """A folder with the outcome of writes ``first`` to ``last``. From 0, it is the whole store."""
@@ -112,11 +123,15 @@ class Store:
         """Replace the stored rows of every key in ``rows``, which bring one version per key.
 
         A store that was never written starts as ``initial``. One that was written with another
-        layout is rewritten with this one. Columns that rows lack become null.
+        layout is rewritten with this one, but keeps all its columns. Those that rows lack are null.
         """
-        rows = self._conform(rows)
         commits = _live_commits(self.folder)
-        if not commits or _layout_of(self.folder, commits[-1]) != self.layout:
+        stored = _layout_of(self.folder, commits[-1]) if commits else None
+        if stored and (wider := self.layout.including(stored)) != self.layout:
+            Store(self.spark, self.folder.path, wider).upsert(rows)
+            return self
+        rows = self._conform(rows)
+        if stored != self.layout:
             start = self.read() if commits else initial
             parts = [rows] if start is None else [self._conform(start), rows]
             return self.replace(_overlay(parts, self.layout, join_lookup))
@@ -139,14 +154,9 @@ class Store:
         return [f"{self.folder.path}/{commit.name}" for commit in outdated]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-                f" AS {field.name}"
-                for field in StructType.fromDDL(self.layout.schema)
-            )
-        )
+        present, wanted = set(rows.columns), self.layout.columns().items()
+        casts = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in wanted)
+        return rows.selectExpr(*casts)
 
     def _rows_of(self, commit: _Commit, layout: Layout) -> DataFrame:
         schema = StructType.fromDDL(layout.schema)

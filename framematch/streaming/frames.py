@@ -49,12 +49,14 @@ def start_video_ingest(
     return start_batches(files, process, checkpoint, drain)
 
 
-def stream_ingest_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_videos(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Index the video files as they appear, and return the final frame store."""
     folder = f"{output_folder(spark, output)}/video_ingest"
     files = stream_files(spark, table_location(spark, data_dir, "video_files"))
     sinks = f"{folder}/frames", f"{folder}/unreadable_files"
-    start_video_ingest(files, *sinks, f"{folder}/checkpoint", drain=True).awaitTermination()
+    start_video_ingest(files, *sinks, f"{folder}/checkpoint", drain).awaitTermination()
     return Store(spark, f"{folder}/frames", WATCHED_FRAME_LAYOUT).read().drop("modified_at")
 
 
@@ -78,11 +80,13 @@ def start_frame_upserts(
     return start_batches(writes, process, checkpoint, drain)
 
 
-def stream_frame_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_frame_upserts(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Build a frame store from writes that arrive late, twice or out of order, and return it."""
     folder = f"{output_folder(spark, output)}/frame_upserts"
     sinks = f"{folder}/frames", f"{folder}/rejected_writes"
-    start_frame_upserts(_stream_writes(spark, data_dir), *sinks, f"{folder}/checkpoint", drain=True).awaitTermination()
+    start_frame_upserts(_stream_writes(spark, data_dir), *sinks, f"{folder}/checkpoint", drain).awaitTermination()
     return Store(spark, f"{folder}/frames", WRITTEN_FRAME_LAYOUT).read()
 
 
@@ -110,12 +114,14 @@ def start_alerts(
     return start_batches(writes.drop("histogramvector"), process, checkpoint, drain)
 
 
-def stream_standing_queries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_standing_queries(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Alert once for each written frame that looks like a requested image, and return all alerts."""
     folder = f"{output_folder(spark, output)}/standing_queries"
     queries = hash_queries(read_table(spark, data_dir, "search_requests"))
     writes = _stream_writes(spark, data_dir)
-    start_alerts(writes, queries, f"{folder}/alerts", f"{folder}/checkpoint", drain=True).awaitTermination()
+    start_alerts(writes, queries, f"{folder}/alerts", f"{folder}/checkpoint", drain).awaitTermination()
     return Journal(spark, f"{folder}/alerts", ALERT_SCHEMA).read()
 
 

@@ -63,14 +63,16 @@ def start_live_search(
     return start_batches(requests, process, checkpoint, drain)
 
 
-def stream_search_live_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_search_live_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Answer each streamed image once, from the frames and writes that its first request could see."""
     folder = f"{output_folder(spark, output)}/live_search"
     requests, frames, writes = (
         table_location(spark, data_dir, table) for table in ("search_requests", "frame_features", "frame_writes")
     )
     stream, answers = stream_requests(spark, requests), f"{folder}/answers"
-    start_live_search(stream, frames, writes, answers, f"{folder}/checkpoint", drain=True).awaitTermination()
+    start_live_search(stream, frames, writes, answers, f"{folder}/checkpoint", drain).awaitTermination()
     return Store(spark, answers, ANSWER_LAYOUT).read().filter("match_rank IS NOT NULL").drop("arrived_at")
 
 

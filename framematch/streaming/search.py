@@ -151,21 +151,27 @@ def start_search(
     return start_batches(requests, lambda batch, label: answer_batch(batch, label, snapshot, sinks), checkpoint, drain)
 
 
-def stream_search_cosine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_search_cosine(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Stream the requests through the search by histogram, and return the final match store."""
-    matches = _drain(spark, data_dir, "frame_features", BY_HISTOGRAM, f"{output_folder(spark, output)}/cosine_search")
+    folder = f"{output_folder(spark, output)}/cosine_search"
+    matches = _serve(spark, data_dir, "frame_features", BY_HISTOGRAM, folder, drain)
     return matches.select(*QUERY_KEY, *MATCH_COLUMNS, "cosine_distance")
 
 
-def stream_search_hamming(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_search_hamming(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Stream the requests through the search of the hash-only store, and return the final match store."""
-    matches = _drain(spark, data_dir, "legacy_frames", BY_HASH, f"{output_folder(spark, output)}/hamming_search")
+    folder = f"{output_folder(spark, output)}/hamming_search"
+    matches = _serve(spark, data_dir, "legacy_frames", BY_HASH, folder, drain)
     return matches.select("targetimagehash", "match_rank", "imagename", *MATCH_COLUMNS[1:])
 
 
-def _drain(spark: SparkSession, data_dir: str, table: str, ranking: Ranking, folder: str) -> DataFrame:
+def _serve(spark: SparkSession, data_dir: str, table: str, ranking: Ranking, folder: str, drain: bool) -> DataFrame:
     requests = stream_requests(spark, table_location(spark, data_dir, "search_requests"))
     snapshot = FrameSnapshot(spark, table_location(spark, data_dir, table), ranking)
     sinks = SearchSinks.under(folder)
-    start_search(requests, snapshot, sinks, f"{folder}/checkpoint", drain=True).awaitTermination()
+    start_search(requests, snapshot, sinks, f"{folder}/checkpoint", drain).awaitTermination()
     return ranking.match_store(spark, sinks.matches).read()

@@ -75,11 +75,13 @@ def traffic_report(spark: SparkSession, tallies: str) -> DataFrame:
     )
 
 
-def stream_request_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_request_traffic(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Per 5-second window of the request stream: its volume, its broken and overdue messages, and its images."""
     folder = f"{output_folder(spark, output)}/request_traffic"
     requests = stream_requests(spark, table_location(spark, data_dir, "search_requests"))
-    start_traffic_monitor(requests, f"{folder}/tallies", f"{folder}/checkpoint", drain=True).awaitTermination()
+    start_traffic_monitor(requests, f"{folder}/tallies", f"{folder}/checkpoint", drain).awaitTermination()
     return traffic_report(spark, f"{folder}/tallies")
 
 
@@ -115,12 +117,20 @@ def start_repeat_filter(
     return start_batches(waits, process, checkpoint, drain)
 
 
-def stream_suppress_repeats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the requests in order, forwarding each image at most once per 600 seconds."""
+def stream_suppress_repeats(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
+    """Forward each requested image at most once per 600 seconds, and count the repeats held back.
+
+    Draining replays the stored requests in order. Otherwise their files must appear in order.
+    """
     folder = f"{output_folder(spark, output)}/repeat_filter"
-    requests = replay_requests(read_table(spark, data_dir, "search_requests"), f"{folder}/replay")
+    if drain:
+        requests = replay_requests(read_table(spark, data_dir, "search_requests"), f"{folder}/replay")
+    else:
+        requests = stream_requests(spark, table_location(spark, data_dir, "search_requests"))
     sinks = f"{folder}/requests", f"{folder}/forwarded"
-    start_repeat_filter(requests, *sinks, f"{folder}/checkpoint", drain=True).awaitTermination()
+    start_repeat_filter(requests, *sinks, f"{folder}/checkpoint", drain).awaitTermination()
     return Store(spark, f"{folder}/forwarded", FORWARDED_LAYOUT).read()
 
 

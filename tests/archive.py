@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from framematch.sources.tables import SCHEMAS
 
-LONG_VIDEO = "harbour_cam--q7Zr_Lk2wA.mp4"
+LONG_VIDEO = "harbour_cam--HHHHHHHHHH.mp4"
 BLACK = [1.0] + [0.0] * 95
 
 # The last two sort differently by UTF-8 bytes than by UTF-16 units.
@@ -208,7 +208,7 @@ def _cache(chance: random.Random, frames: list[tuple], picture_hashes: Sequence[
         (*key, distance, chance.choice([3, None]), chance.choice(videos), 5, chance.choice(times), "f", link)
         for key, count in zip(keys, (30, 2, 1, 4, 5))
         for distance in [math.nan, *(n / 2000 for n in range(count))]
-        for link in [chance.choice([None, "short", "www.tube.example/watch?v=-q7Zr_Lk2wA"])]
+        for link in [chance.choice([None, "short", "www.tube.example/watch?v=-HHHHHHHHHH"])]
     ]
     points = [
         (video, *key, number / 25, number, "f", chance.choice([1, None]), chance.choice([0.5, None]))

@@ -128,6 +128,12 @@ def test_frames_get_a_neighbour_even_if_their_own_video_surrounds_them(tight_spa
     check_frame_neighbours(tight_spark, add_rows(tmp_path, frame_features=[*frames, ("b", 5, 0.0, "f", None, BLACK)]))
 
 
+def test_a_shared_histogram_is_not_answered_from_the_frames_own_video(spark, tmp_path):
+    doubled = [2 * x for x in BLACK]
+    frames = [("a", 5, 0.0, "f", None, doubled), ("a", 10, 0.0, "f", None, BLACK), ("b", 5, 0.0, "f", None, BLACK)]
+    check_frame_neighbours(spark, add_rows(tmp_path, frame_features=frames))
+
+
 def converged_kmeans_cost(points, seed):
     chance = np.random.default_rng(seed)
     centres = points[chance.integers(len(points), size=1)]

@@ -66,11 +66,15 @@ def test_readers_see_whole_writes_only(spark, rows, tmp_path):
     assert tuples(before) == [("a", 0, "old")]
 
 
-def test_a_store_can_take_a_wider_layout(spark, rows, tmp_path):
+def test_a_change_of_layout_loses_no_column(spark, rows, tmp_path):
     Store(spark, str(tmp_path), NEWEST_WINS).upsert(rows(("a", 2, "new"))).upsert(rows(("a", 1, "late")))
     wider = Store(spark, str(tmp_path), Layout(f"{SCHEMA}, note string", key=("name",)))
     wider.upsert(rows(("b", 0, "x")).withColumn("note", F.lit("n")))
     assert tuples(wider.read()) == [("a", 2, "new", None), ("b", 0, "x", "n")]
+    narrower = Store(spark, str(tmp_path), Layout("name string", key=("name",)))
+    narrower.upsert(rows(("c", 0, "y")).select("name"))
+    assert tuples(narrower.read()) == [("a",), ("b",), ("c",)]
+    assert tuples(wider.read()) == [("a", 2, "new", None), ("b", 0, "x", "n"), ("c", None, None, None)]
 
 
 def test_lookups_bind_their_values(spark, rows, tmp_path):

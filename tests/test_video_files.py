@@ -5,17 +5,21 @@ from __future__ import annotations
 import bz2
 import gzip
 import hashlib
+import io
 import lzma
 import os
 import struct
+import sys
 import zlib
+from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from framematch.operators import image_model
-from framematch.operators.decoding import archived_raw_decoder
+from framematch.operators.decoding import archived_raw_decoder, container_decoder
 from framematch.operators.extraction import extract_frames
 from framematch.operators.pictures import picture_stretches, sampled_pictures
 from framematch.plans import ingest
@@ -90,6 +94,14 @@ def test_a_failing_decoder_costs_only_the_rest_of_its_file(spark, tmp_path):
     assert unreadable.count() == 2
 
 
+def test_the_container_decoder_asks_for_blue_green_red(monkeypatch):
+    # A made-up stand-in for the optional FFmpeg binding.
+    frame = SimpleNamespace(time=0.5, to_ndarray=lambda format: format)
+    container = SimpleNamespace(decode=lambda video: [frame])
+    monkeypatch.setitem(sys.modules, "av", SimpleNamespace(open=lambda file: nullcontext(container)))
+    assert list(container_decoder(io.BytesIO())) == [(0.5, "bgr24")]
+
+
 def test_an_upload_and_a_frame_of_equal_pixels_get_equal_features(spark, tmp_path):
     video = raw_video([picture(3, 41, 35)] * 5)
     data = add_rows(tmp_path, video_files=[("v", at(0), video)], image_uploads=[(1, at(0), "a.png", video)])
