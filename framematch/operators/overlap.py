@@ -47,30 +47,14 @@ def common_segments(frames: DataFrame, shared_hashes: int = SHARED_HASHES, step:
     Such a run contains a change of hash at the same place in both videos, so only the changes are
     joined. A still scene, in which every frame would match every other, costs one row.
     """
-    frames = frames.select("videoname", "framenumber", "bits", F.pmod("framenumber", F.lit(step)).alias("phase"))
-
-    def same_picture(before: Column, frame: Column) -> Column:
-        return (before["bits"] == frame["bits"]) & (before["framenumber"] + step == frame["framenumber"])
-
-    holds = collapse_runs(
-        frames, ["videoname", "phase"], F.struct("framenumber", "bits"), same_picture, bits=(F.min, F.col("bits"))
-    )
-    shared = hash_owners(frames).filter(F.size("videos") > 1)
-    holds = materialize(join_lookup(holds, shared, ["bits"]))
-
-    before = holds.selectExpr("videoname", f"last_frame + {step} AS at", "first_frame", "bits AS old", "videos AS had")
-    after = holds.selectExpr("videoname", "first_frame AS at", "last_frame", "bits AS new", "videos")
-    changes = before.join(after, ["videoname", "at"])
+    changes = _hash_changes(frames, step)
     # Naming the partner before the join keeps a video from meeting itself, however often it repeats.
-    side_a = changes.selectExpr(
-        "old", "new", "videoname AS video_a", "at AS framenumber", "first_frame", "last_frame",
-        "explode(array_intersect(had, videos)) AS video_b",
-    ).filter("video_a < video_b")
+    side_a = changes.withColumnRenamed("videoname", "video_a").withColumn("video_b", F.explode("videos"))
     side_b = changes.selectExpr(
-        "old", "new", "videoname AS video_b", "at", "first_frame AS first_b", "last_frame AS last_b"
+        "old", "new", "videoname AS video_b", "framenumber AS at", "first_frame AS first_b", "last_frame AS last_b"
     )
     matches = (
-        salted_join(side_a, side_b, ["old", "new", "video_b"])
+        salted_join(side_a.filter("video_a < video_b").drop("videos"), side_b, ["old", "new", "video_b"])
         .withColumn("shift", F.expr("at - framenumber"))
         .withColumn("low", F.expr("greatest(first_frame, first_b - shift)"))
         .withColumn("high", F.expr("least(last_frame, last_b - shift)"))
@@ -91,6 +75,26 @@ def common_segments(frames: DataFrame, shared_hashes: int = SHARED_HASHES, step:
     return segments.filter(F.size("hashes") >= shared_hashes).select("video_a", "video_b", "start_a", "end_a", "shift")
 
 
+def _hash_changes(frames: DataFrame, step: int) -> DataFrame:
+    """Each ``framenumber`` at which a video goes from the hash ``old`` to ``new``, if other ``videos`` have both.
+
+    The old hash has held since ``first_frame``, and the new one holds until ``last_frame``.
+    """
+    shared = measure(hash_owners(frames).filter(F.size("videos") > 1))
+    frames = frames.select("videoname", "framenumber", "bits", F.pmod("framenumber", F.lit(step)).alias("phase"))
+    holds = collapse_runs(
+        join_lookup(frames, shared, ["bits"], "left_semi"),
+        ["videoname", "phase", "bits"],
+        F.col("framenumber"),
+        lambda before, number: before + step == number,
+    )
+    holds = materialize(join_lookup(holds, shared, ["bits"]))
+    before = holds.selectExpr("videoname", f"last_frame + {step} AS at", "first_frame", "bits AS old", "videos AS had")
+    after = holds.selectExpr("videoname", "first_frame AS at", "last_frame", "bits AS new", "videos")
+    changes = before.join(after, ["videoname", "at"]).withColumn("videos", F.array_intersect("had", "videos"))
+    return materialize(changes.filter(F.size("videos") > 1).withColumnRenamed("at", "framenumber").drop("had"))
+
+
 def similar_videos(frames: DataFrame, threshold: float) -> DataFrame:
     """All pairs of videos whose sets of hashes have a Jaccard similarity of at least ``threshold``.
 

@@ -93,13 +93,25 @@ def test_embedding_search_finds_most_of_the_nearest_stills(case):
     assert recall(found, queries.keys, stills.keys, 1 - queries.unit @ stills.unit.T, 5) >= 0.9
 
 
-def test_similar_videos_are_mostly_the_nearest(case):
-    frames = frames_of(case[1])
+def check_similar_videos(spark, data):
+    frames = frames_of(data)
     videos = sorted({key[:1] for key in frames.keys})
     profiles = unit_rows(np.array([frames.unit[frames.group == n].mean(axis=0) for n in range(len(videos))]))
     distances = 1 - profiles @ profiles.T
     np.fill_diagonal(distances, np.inf)
-    assert recall(clusters.approx_similar_videos(*case), videos, videos, distances, 3) >= 0.9
+    assert recall(clusters.approx_similar_videos(spark, data), videos, videos, distances, 3) >= 0.9
+
+
+def test_similar_videos_are_mostly_the_nearest(case):
+    check_similar_videos(*case)
+
+
+def test_similar_videos_among_many_mixtures(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(limits.BUCKET_ROWS.setting, 20)
+    mixtures = np.random.default_rng(0).dirichlet([0.05] * 200, 1500) @ [colours(seed) for seed in range(200)]
+    frames = [(f"v{n}", 5, 0.0, "f", None, vector) for n, vector in enumerate(mixtures.tolist())]
+    check_similar_videos(session, add_rows(tmp_path, frame_features=frames))
 
 
 def check_frame_neighbours(spark, data):
