@@ -6,6 +6,7 @@ best kept.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from framematch.functions import ddl
 from framematch.functions.batches import rows_by_value
 from framematch.limits import WHOLE_FILE_BYTES
 from framematch.sources.channels import file_stream_options, stream_rows
-from framematch.sources.folders import open_in_task
+from framematch.sources.folders import Folder, open_in_task
 from framematch.sources.tables import SCHEMAS, is_parquet, table_location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,6 +26,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _HEAD_BYTES = 1024
 _BATCH_BYTES = 16 << 20
 
+logger = logging.getLogger(__name__)
+
 
 def read_files(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:
     """Every file under a folder: ``file_path``, ``modified_at``, ``size_bytes``, ``file_bytes`` and ``is_whole``.
@@ -35,15 +38,16 @@ def read_files(spark: SparkSession, location: str, name_pattern: str = "*") -> D
     """
     if is_parquet(location):
         return _packed_files(spark.read.schema(SCHEMAS["video_files"]).parquet(location))
-    return _listed_files(spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern))
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return _listed_files(files, location)
 
 
 def stream_files(spark: SparkSession, location: str) -> DataFrame:
     """Like `read_files`, as a stream of the files that appear."""
     if is_parquet(location):
         return _packed_files(stream_rows(spark, location, SCHEMAS["video_files"]))
-    options = file_stream_options(spark)
-    return _listed_files(spark.readStream.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+    files = spark.readStream.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **file_stream_options(spark))
+    return _listed_files(files, location)
 
 
 def read_ranges(ranges: DataFrame, name: str) -> DataFrame:
@@ -84,7 +88,10 @@ def _packed_files(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes", "true AS is_whole")
 
 
-def _listed_files(files: DataFrame) -> DataFrame:
+def _listed_files(files: DataFrame, location: str) -> DataFrame:
+    if Folder(files.sparkSession, location).hides_non_ascii_names():
+        logger.warning("files with non-ASCII names in %s will be missed; start Spark with LC_ALL=C.UTF-8", location)
+
     @F.arrow_udf("binary")
     def head(addresses: pa.Array) -> pa.Array:
         return pa.array([_read(address, [0], [_HEAD_BYTES])[0] for address in addresses.to_pylist()], pa.binary())

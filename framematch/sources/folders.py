@@ -26,6 +26,11 @@ class Folder:
         """The path with its scheme, which means the same folder to tools that do not share Spark's defaults."""
         return self._files.makeQualified(self._root).toString()
 
+    def hides_non_ascii_names(self) -> bool:
+        """True for a mounted folder seen by a JVM without a UTF-8 locale, whose listings leave such names out."""
+        encoding = getattr(self._jvm, "java.lang.System").getProperty("sun.jnu.encoding", "UTF-8")
+        return self.address().startswith("file:") and encoding.upper() != "UTF-8"
+
     def exists(self) -> bool:
         """True if the path is a folder, not a single file or nothing at all."""
         return self._files.isDirectory(self._root)
