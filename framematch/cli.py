@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from framematch.jobs import all_jobs
 from framematch.operators.image_model import ImageModel
 from framematch.plans.answers import playlist_of
-from framematch.plans.ingest import index_videos
+from framematch.plans.ingest import index_video_folder
 from framematch.plans.series import series_of
 from framematch.session import build_session
 from framematch.sources.channels import stream_requests
-from framematch.sources.files import read_files, stream_files
+from framematch.sources.files import stream_files
 from framematch.sources.store import Store, save_table
 from framematch.sources.tables import FRAME_SCHEMA, read_rows, read_table
 from framematch.streaming.frames import start_video_ingest
@@ -44,8 +44,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index a folder of videos into a frame store."""
     initial = read_rows(spark, args.initial, FRAME_SCHEMA) if args.initial else None
-    files = read_files(spark, args.videos, args.pattern)
-    _, written = index_videos(files, args.store, initial, not args.hash_only, args.decoder)
+    options = {"initial": initial, "histograms": not args.hash_only, "decoder": args.decoder}
+    _, written = index_video_folder(spark, args.videos, args.store, args.pattern, **options)
     print(f"wrote {written.count()} frames to {args.store}")
 
 

@@ -53,6 +53,7 @@ def seed_centres(rows: DataFrame, identity: Sequence[str], row_count: int, clust
         yield pa.record_batch({"centre": to_vectors(centres.astype(np.float64))})
 
     sample = rows.filter(in_seeding_sample(identity, F.lit(max(row_count, 1)), F.lit(clusters))).select("vector")
+    # The sample's size depends on the number of clusters alone, so one task can hold it.
     centres = sample.repartition(1).mapInArrow(fit, "centre array<double>").toArrow()["centre"]
     return to_matrix(centres) if len(centres) else np.zeros((1, size))
 

@@ -37,6 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             _local_stars(edges, in_memory), count=F.count("*"), digest=F.bit_xor(F.xxhash64("node", "root"))
         )
         if totals["count"] <= in_memory:
+            # Few enough edges are left, as just counted, for one task to finish.
             return _local_stars(edges.repartition(1), in_memory)
         if totals == previous and _are_stars(edges):
             return edges

@@ -26,13 +26,23 @@ class Extraction(NamedTuple):
 
 
 def extract_frames(files: DataFrame, histograms: bool = True, decoder: Decoder | None = None) -> Extraction:
-    """Sample and describe the videos in ``files``: raw ones, or any that ``decoder`` reads.
+    """The frames of the videos in ``files``: raw ones, or any that ``decoder`` reads."""
+    return frames_of(describe_videos(files, histograms, decoder))
 
-    The features are far smaller than the videos. They are materialized, so no file is decoded twice.
-    """
+
+def describe_videos(files: DataFrame, histograms: bool = True, decoder: Decoder | None = None) -> DataFrame:
+    """The features of each sampled picture, and the problem of each unreadable file. ``files`` may be a stream."""
     pictures = sampled_pictures(files, report_problems=True) if decoder is None else decoded_pictures(files, decoder)
     features = {"bits": HASH, "histogramvector": HISTOGRAM} if histograms else {"bits": HASH}
-    described = materialize(describe_pictures(pictures, **features))
+    return describe_pictures(pictures, **features)
+
+
+def frames_of(described: DataFrame) -> Extraction:
+    """Sort described videos into frames and problems.
+
+    The features are far smaller than the videos. They are materialized, so no file is decoded twice.
+    """
+    described = materialize(described)
     named = described.filter("problem IS NULL").withColumn("videoname", video_name("file_path"))
     frames = latest_rows(named, FRAME_KEY, FILE_ORDER)
     return Extraction(

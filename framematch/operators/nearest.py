@@ -34,11 +34,14 @@ def nearest(
     The arguments after ``queries`` are those of `TopK`.
     """
     top = TopK(key, metric, k, ties, one_per, admit)
-    rows, asked = rows if metric is COSINE else rows.drop("vector"), QuerySet.of(queries)
-    if asked.held is None and metric is COSINE:
-        return _through_clusters(rows, asked.rows, top)
-    if asked.held is None and one_per is None and admit is None:
-        return _through_radius_join(rows, asked.rows.drop("query_vector"), top)
+    if metric is not COSINE:
+        rows, queries = rows.drop("vector"), queries.drop("query_vector")
+    asked = QuerySet.of(queries)
+    if asked.held is None:
+        if metric is COSINE:
+            return _through_clusters(rows, asked.rows, top)
+        if one_per is None and admit is None:
+            return _through_radius_join(rows, asked.rows, top)
     return top.scan(rows, asked)
 
 

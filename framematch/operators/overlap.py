@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framematch.limits import BUCKET_ROWS
 from framematch.operators.joins import join_lookup, salted_join
 from framematch.operators.pictures import SAMPLE_EVERY
 from framematch.operators.ranking import first_rows
@@ -50,11 +51,12 @@ def common_segments(frames: DataFrame, shared_hashes: int = SHARED_HASHES, step:
     changes = _hash_changes(frames, step)
     # Naming the partner before the join keeps a video from meeting itself, however often it repeats.
     side_a = changes.withColumnRenamed("videoname", "video_a").withColumn("video_b", F.explode("videos"))
+    side_a = side_a.filter("video_a < video_b").drop("videos")
     side_b = changes.selectExpr(
         "old", "new", "videoname AS video_b", "framenumber AS at", "first_frame AS first_b", "last_frame AS last_b"
     )
     matches = (
-        salted_join(side_a.filter("video_a < video_b").drop("videos"), side_b, ["old", "new", "video_b"])
+        salted_join(side_a, side_b, ["old", "new", "video_b"], slice_rows=BUCKET_ROWS.get(frames.sparkSession))
         .withColumn("shift", F.expr("at - framenumber"))
         .withColumn("low", F.expr("greatest(first_frame, first_b - shift)"))
         .withColumn("high", F.expr("least(last_frame, last_b - shift)"))
@@ -142,6 +144,7 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     levels = common.groupBy("name", "spread").count().select("name", "spread", behind)
     ranked = join_lookup(common, levels, ["name", "spread"])
 
+    # A similar pair shares at least `needed` times the sum of its sizes. The slack absorbs float error.
     slack = 1e-9
     needed = threshold / (1 + threshold) - slack
     smaller = ranked.filter(F.col("behind") >= 2 * needed * F.col("size"))
@@ -151,6 +154,7 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
             larger.selectExpr("bits", "name AS b", "size AS size_b", "behind AS behind_b"),
             smaller.selectExpr("bits", "name AS a", "size AS size_a", "behind AS behind_a"),
             ["bits"],
+            slice_rows=BUCKET_ROWS.get(sets.sparkSession),
         )
         .filter("size_a < size_b OR size_a = size_b AND a < b")
         .filter(F.least("behind_a", "behind_b") >= needed * (F.col("size_a") + F.col("size_b")))

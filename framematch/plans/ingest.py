@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from framematch.operators.pictures import (
     with_header,
 )
 from framematch.operators.stills import write_stills
-from framematch.sources.files import read_video_files
+from framematch.sources.files import read_files, read_video_files
 from framematch.sources.store import Store, save_table
 from framematch.sources.tables import FRAME_KEY, FRAME_LAYOUT, HASH_FRAME_LAYOUT, read_table
 from framematch.workspace import materialize, output_folder, run_together
@@ -50,6 +52,13 @@ def index_videos(
     return store, frames.select(*FRAME_KEY)
 
 
+def index_video_folder(
+    spark: SparkSession, folder: str, store_path: str, name_pattern: str = "*", **options: Any
+) -> tuple[Store, DataFrame]:
+    """`index_videos`, with its ``options``, for the files under ``folder`` that match ``name_pattern``."""
+    return index_videos(read_files(spark, folder, name_pattern), store_path, **options)
+
+
 def ingest_files(files: DataFrame, indexed: DataFrame, output: str, decoder: Decoder | None = None) -> DataFrame:
     """Index ``files`` on top of the frames ``indexed``, and read back the rows that were written.
 

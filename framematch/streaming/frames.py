@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from framematch.operators.decoding import Decoder
-from framematch.operators.extraction import FILE_ORDER, extract_frames
+from framematch.operators.extraction import FILE_ORDER, describe_videos, frames_of
 from framematch.operators.frames import hashed_frames
 from framematch.operators.radius import within_radius
 from framematch.operators.requests import hash_queries
@@ -39,14 +39,14 @@ def start_video_ingest(
 
     def process(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        frames, unreadable = extract_frames(batch, decoder=decoder)
+        frames, unreadable = frames_of(batch)
         run_together(
             spark,
             lambda: Store(spark, store, WATCHED_FRAME_LAYOUT).upsert(frames),
             lambda: Journal(spark, report, UNREADABLE_SCHEMA).append(unreadable, label),
         )
 
-    return start_batches(files, process, checkpoint, drain)
+    return start_batches(describe_videos(files, decoder=decoder), process, checkpoint, drain)
 
 
 def stream_ingest_videos(

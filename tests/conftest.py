@@ -6,14 +6,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from framematch import limits
 from framematch.functions.pixels import perceptual_hash
 from framematch.session import build_session
 from framematch.sources.tables import SCHEMAS
+from tests import archive
 from tests.archive import add_rows, picture, write_odd_archive
 
+# Some tests make their pictures inside tasks, where this folder may not be importable.
+cloudpickle.register_pickle_by_value(archive)
+
 # Limits so low that a few hundred rows take the plans that are meant for billions.
 TIGHT_LIMITS = {
     limits.BROADCAST_BYTES: 0,
