@@ -9,9 +9,9 @@ from framematch.functions.hashes import flip_sign, hash_text
 from framematch.operators.components import connected_components
 from framematch.operators.frames import hash_counts
 from framematch.operators.joins import join_lookup
-from framematch.operators.overlap import common_segments, hash_owners, linked_videos, similar_videos
+from framematch.operators.overlap import clip_votes, common_segments, linked_videos, similar_videos
 from framematch.operators.pictures import HASH, SAMPLE_EVERY, describe_pictures, sampled_pictures
-from framematch.operators.radius import near_pairs, within_radius
+from framematch.operators.radius import near_pairs
 from framematch.operators.ranking import first_rows
 from framematch.plans.inputs import read_hashed
 from framematch.sources.files import read_video_files
@@ -111,25 +111,14 @@ def video_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locate_clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each video file, the indexed video and the offset in it that most of its frames vote for.
-
-    A sampled picture votes for every stored frame within 8 bits, except stock footage. Only the
-    distinct hashes of both sides are compared.
-    """
+    """For each video file, the indexed video and the offset in it that most of its frames vote for."""
     pictures = sampled_pictures(read_video_files(spark, data_dir))
     pictures = pictures.selectExpr("file_path", "framenumber AS picture", "width", "height", "pixels")
     samples = materialize(describe_pictures(pictures, query_bits=HASH))
-    frames = read_hashed(spark, data_dir).select(*FRAME_KEY, "bits")
-    similar = within_radius(hash_owners(frames).select("bits"), samples.select("query_bits").distinct())
-    places = (
-        join_lookup(frames, join_lookup(samples, similar, ["query_bits"]), ["bits"])
-        .groupBy("file_path", "videoname", F.expr("framenumber - picture AS frame_offset"))
-        .agg(F.count("*").alias("votes"), F.sum("hamming").alias("total_hamming"))
-        .filter(F.col("votes") >= FEWEST_VOTES)
-    )
+    places = clip_votes(read_hashed(spark, data_dir).select(*FRAME_KEY, "bits"), samples)
     order = [F.desc("votes"), "total_hamming", "videoname", "frame_offset"]
-    chosen = first_rows(places, ["file_path"], order, 1, "place").drop("place")
-    return chosen.join(samples.groupBy("file_path").agg(F.count("*").alias("samples")), "file_path")
+    chosen = first_rows(places.filter(F.col("votes") >= FEWEST_VOTES), ["file_path"], order, 1, "place")
+    return chosen.select("file_path", "videoname", "frame_offset", "votes", "total_hamming", "samples")
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from framematch.operators import radius
 from framematch.operators.components import connected_components
 from framematch.operators.joins import join_lookup, salted_join
 from framematch.operators.nearest import nearest
-from framematch.operators.overlap import similar_videos
+from framematch.operators.overlap import clip_votes, common_segments, similar_videos
 from framematch.operators.sequences import collapse_runs, number_runs, with_next_value
 from framematch.operators.thinning import thin
 from framematch.operators.top_k import COSINE, HAMMING
@@ -175,3 +176,34 @@ def test_prefix_filter_loses_no_similar_pair(spark, threshold):
         if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
     ]
     assert tuples(similar_videos(frames, threshold)) == wanted
+
+
+def footage(videoname, *holds):
+    """Frames that hold each numbered picture for a given number of samples."""
+    hashes = [signed(random.Random(number).getrandbits(64)) for number, length in holds for _ in range(length)]
+    return [(videoname, 5 * place, bits) for place, bits in enumerate(hashes, 1)]
+
+
+def test_clips_are_placed_without_a_vote_for_every_still_frame(any_spark):
+    stored = footage("camera", (0, 2), (1, 900), (2, 3), (1, 7), (3, 400))
+    clips = {"inside": [(1, 9)], "entering": [(0, 1), (1, 4)], "leaving": [(1, 8), (2, 2)], "torn": [(3, 2), (9, 3)]}
+    votes = clip_votes(
+        any_spark.createDataFrame(stored, "videoname string, framenumber bigint, bits bigint"),
+        any_spark.createDataFrame(
+            [row for name, holds in clips.items() for row in footage(name, *holds)],
+            "file_path string, picture bigint, query_bits bigint",
+        ),
+    ).collect()
+    assert len(votes) < 200
+    for name, holds in clips.items():
+        pairs = itertools.product(stored, footage(name, *holds))
+        offsets = Counter(frame[1] - sample[1] for frame, sample in pairs if frame[2] == sample[2])
+        best = min((-row.votes, row.frame_offset) for row in votes if row.file_path == name)
+        assert best == min((-count, offset) for offset, count in offsets.items())
+
+
+def test_a_shared_segment_reaches_into_still_scenes(spark):
+    action = [(number, 1) for number in (2, 3, 4)]
+    rows = footage("a", (1, 3000), *action, (5, 10)) + footage("b", (1, 2000), *action, (5, 4000))
+    segments = common_segments(spark.createDataFrame(rows, "videoname string, framenumber bigint, bits bigint"))
+    assert tuples(segments) == [("a", "b", 5 * 1001, 5 * 3013, -5000)]
