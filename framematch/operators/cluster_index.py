@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ from framematch.operators.clustering import Clustering, closeness, seed_centres,
 from framematch.operators.matrices import pack_vectors
 from framematch.operators.top_k import KNOWN_BOUND, TopK
 from framematch.sources.store import load_table, save_table
-from framematch.workspace import materialize, measure, run_together
+from framematch.workspace import materialize, measure
 
 _FEWEST_CLUSTERS = 32
 _MOST_CLUSTERS = 4096
@@ -51,28 +52,30 @@ class ClusterIndex:
         return cls(clustered, Clustering(centres, centres, sizes))
 
     def save(self, path: str, identity: Sequence[str]) -> ClusterIndex:
-        """Write the rows, one subfolder per cluster, and the centres. Returns the index as read back."""
-        spark = self.rows.sparkSession
+        """Write the rows, one subfolder per cluster, and the centres. Returns the index as read back.
+
+        The centres go last and name the folder of their rows, so a rebuilt index replaces the old at once.
+        """
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows = save_table(self.rows, f"{path}/{folder}", key=tuple(identity), split_by="cluster_id").read()
         guides, means, sizes = self.clustering
         centres = {
             "cluster_id": np.arange(len(sizes), dtype=np.int32),
             "centre": to_vectors(means),
             "guide": to_vectors(guides),
             "row_count": sizes,
+            "folder": [folder] * len(sizes),
         }
-        store, _ = run_together(
-            spark,
-            lambda: save_table(self.rows, f"{path}/rows", key=tuple(identity), split_by="cluster_id"),
-            lambda: save_table(spark.createDataFrame(pa.table(centres)).coalesce(1), f"{path}/centres"),
-        )
-        return ClusterIndex(store.read(), self.clustering)
+        save_table(rows.sparkSession.createDataFrame(pa.table(centres)), f"{path}/centres")
+        return ClusterIndex(rows, self.clustering)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterIndex:
-        """The index that was saved at ``path``."""
+        """The index that was last saved at ``path``."""
         centres = load_table(spark, f"{path}/centres").toArrow().sort_by("cluster_id")
+        rows = load_table(spark, f"{path}/{centres['folder'][0].as_py()}")
         guides, means = to_matrix(centres["guide"]), to_matrix(centres["centre"])
-        return cls(load_table(spark, f"{path}/rows"), Clustering(guides, means, centres["row_count"].to_numpy()))
+        return cls(rows, Clustering(guides, means, centres["row_count"].to_numpy()))
 
     def visits(self, queries: DataFrame, k: int, clusters: int | None = None) -> DataFrame:
         """Each query once per cluster that it should search, with ``cluster_id`` and ``cluster_rows``.

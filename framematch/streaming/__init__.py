@@ -3,5 +3,5 @@
 A ``start_...`` function takes a stream, its sinks and a checkpoint folder, and returns the running
 query. A ``stream_...`` function runs the same job over the tables of a data folder until they are
 drained, or without ``drain`` until it is stopped, and returns the final result. Sinks are keyed or
-labelled by batch, so a batch that is replayed after a stop changes nothing.
+labelled by batch, so a batch that is replayed after a stop changes no stored row.
 """

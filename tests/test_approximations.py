@@ -11,7 +11,7 @@ from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.matrices import Projection
 from framematch.plans import clusters, embeddings, evaluation, learning, reports
 from framematch.plans.terms_sql import FRAMES, REQUESTS, normal_hash, statement, usable
-from framematch.sources.store import load_table
+from framematch.sources.store import load_table, save_table
 from tests.archive import BLACK, add_rows, colours
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -80,8 +80,16 @@ def test_clustered_search_finds_most_of_the_nearest_frames(case, tmp_path):
     assert np.mean(shares) < (0.3 if len(frames.keys) > 5000 else 1)
 
 
-def test_a_saved_index_is_reused_without_the_frames(spark, odd_dir, tmp_path):
+def test_a_saved_index_is_reused_and_outlives_a_stopped_rebuild(spark, odd_dir, small_dir, tmp_path, monkeypatch):
+    def stop_before_centres(rows, path, **arrangement):
+        if path.endswith("centres"):
+            raise InterruptedError
+        return save_table(rows, path, **arrangement)
+
     first = clusters.search_clustered(spark, odd_dir, str(tmp_path))
+    monkeypatch.setattr("framematch.operators.cluster_index.save_table", stop_before_centres)
+    with pytest.raises(InterruptedError):
+        clusters.search_clustered(spark, small_dir, str(tmp_path))
     (tmp_path / "search_requests.parquet").symlink_to(f"{odd_dir}/search_requests.parquet")
     assert_same_rows(clusters.search_clustered(spark, str(tmp_path), index=f"{tmp_path}/frame_index"), first)
 
@@ -174,7 +182,7 @@ def test_clusters_are_as_tight_as_converged_kmeans(case, tmp_path):
     np.testing.assert_allclose([row.centre_distance for row in rows], to_own, atol=1e-9)
     assert np.mean(to_own == distances.min(axis=1)) >= 0.95
     assert to_own.sum() <= 1.15 * np.median([converged_kmeans_cost(frames.unit, seed) for seed in range(5)])
-    assert len(list(tmp_path.glob("frame_clusters/rows/*/cluster_id=*"))) == len(used)
+    assert len(list(tmp_path.glob("frame_clusters/rows-*/*/cluster_id=*"))) == len(used)
 
 
 @pytest.mark.parametrize("batch_rows", [50, 2000])
