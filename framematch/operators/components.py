@@ -1,10 +1,10 @@
 """Connected components of a graph of any size.
 
 Every task first reduces its own edges to stars, which leaves at most one edge per node and task.
-While the rest is more than one task should take, it shrinks by large-star and small-star steps
-(Kiveris et al., "Connected components in MapReduce and beyond", 2014). They need a logarithmic
-number of passes even for long chains, and use only aggregates and skew-safe joins, so neither a
-hub nor a giant component ever gathers in one place.
+Stars of different tasks are merged by large-star and small-star steps (Kiveris et al., "Connected
+components in MapReduce and beyond", 2014). They need a logarithmic number of passes even for long
+chains, and use only aggregates and skew-safe joins, so neither a hub nor a giant component ever
+gathers in one place.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from framematch.limits import SLICE_ROWS
 from framematch.operators.joins import join_lookup
-from framematch.workspace import materialize, materialize_with
+from framematch.workspace import materialize
 
 # Edges that a task holds in memory at a time, in slices.
 _SLICES_IN_MEMORY = 5
@@ -31,17 +31,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are left out, like nodes without edges.
     """
     in_memory = _SLICES_IN_MEMORY * SLICE_ROWS.get(edges.sparkSession)
-    edges, previous = edges.toDF("node", "root"), None
+    edges = _local_stars(edges.toDF("node", "root"), in_memory)
     while True:
-        edges, totals = materialize_with(
-            _local_stars(edges, in_memory), count=F.count("*"), digest=F.bit_xor(F.xxhash64("node", "root"))
-        )
-        if totals["count"] <= in_memory:
-            # Few enough edges are left, as just counted, for one task to finish.
-            return _local_stars(edges.repartition(1), in_memory)
-        if totals == previous and _are_stars(edges):
+        edges = materialize(_local_stars(edges.hint("rebalance", "node"), in_memory))
+        if _are_stars(edges):
             return edges
-        edges, previous = _small_star(materialize(_large_star(edges))), totals
+        edges = _small_star(materialize(_large_star(edges)))
+
+
+def smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to ``count - 1``, the smallest that the edges connect it to."""
+    root = np.arange(count)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("node", "1 AS leaves").union(edges.selectExpr("root", "0"))
     roles = ends.groupBy("node").agg(F.sum("leaves").alias("leaves"), F.count("*").alias("edges"))
-    return roles.filter("leaves > 0 AND edges > 1").isEmpty()
+    return roles.filter("leaves > 0 AND edges > 1").count() == 0
 
 
 def _local_stars(edges: DataFrame, in_memory: int) -> DataFrame:
@@ -80,11 +86,6 @@ def _local_stars(edges: DataFrame, in_memory: int) -> DataFrame:
 def _stars(edges: pa.Table) -> pa.RecordBatch:
     nodes = pa.chunked_array([*edges["node"].chunks, *edges["root"].chunks]).unique().sort()
     left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root"))
-    root = np.arange(len(nodes))
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
+    root = smallest_connected(left, right, len(nodes))
     leaves = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
