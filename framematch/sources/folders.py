@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -79,3 +82,22 @@ def open_in_task(address: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     files, path = locate_in_task(address)
     return files.open_input_file(path)
+
+
+def map_in_task(address: str) -> pa.Buffer:
+    """A file's bytes: memory-mapped if its folder is mounted, and otherwise read."""
+    files, path = locate_in_task(address)
+    with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as file:
+        return file.read_buffer()
+
+
+@contextmanager
+def create_in_task(address: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all, even if two attempts of a task write it at once."""
+    files, path = locate_in_task(address)
+    folder = path.rpartition("/")[0]
+    files.create_dir(folder)
+    draft = f"{folder}/_draft{uuid.uuid4().hex}"
+    with files.open_output_stream(draft) as file:
+        yield file
+    files.move(draft, path)
