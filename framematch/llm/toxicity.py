@@ -1,8 +1,9 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. A window slides over each
-document and is compressed with both; it is a *hit* if the toxic dictionary saves enough bytes. That
-threshold, and the curve from hits to a probability, are calibrated by cross-validation.
+document and is compressed with both. It is a *hit* if the toxic dictionary makes it short enough, and
+enough shorter than the ordinary one does. These two thresholds, and the curve from hits to a
+probability, are calibrated by cross-validation.
 
 Even a toxic document is mostly ordinary words, which would drown the few others. So a window is one
 word with the spaces around it, and the toxic dictionary is trained on toxic documents stripped of the
@@ -12,7 +13,7 @@ words that do not set them apart.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,17 +24,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framematch.llm.arrays import Memo, chunks, offsets_of
+from framematch.llm.arrays import Memo, chunks, offsets_of, run_bounds
 from framematch.llm.corpus import texts_of, without_clashes
 from framematch.llm.words import sliding
 
 _DICTIONARY_BYTES = 64 << 10
 # zstandard stores a very short input as it is. With this tail, every window is worth compressing.
 _TAIL = bytes(24)
-_THRESHOLDS = range(1, 9)
 _FOLDS = 4
+# Each class of the sorted sample is dealt to the folds in so many stretches.
+_FOLD_STRETCHES = 61
 # A telling word has at least so many toxic documents for each ordinary one, at equal amounts of text.
 _TELLING_ODDS = 20
+# Words are judged whole, and by stems of so many bytes, which vouch for their rarer forms.
+_STEM_BYTES = (5, 7)
 
 
 class _Windows(NamedTuple):
@@ -59,29 +63,45 @@ class _Windows(NamedTuple):
         return np.log1p(100 * np.bincount(self.owners[hits], minlength=self.count) ** 2 / (lengths + 1))
 
 
+class Thresholds(NamedTuple):
+    """What makes a window a hit: its most bytes under the toxic dictionary, and the fewest that this saves."""
+
+    most_bytes: float
+    least_saving: int
+
+    def hits(self, lengths: np.ndarray) -> np.ndarray:
+        ordinary, toxic = lengths.T
+        return (toxic <= self.most_bytes) & (ordinary - toxic >= self.least_saving)
+
+
+_CANDIDATES = [Thresholds(most, least) for most in (0, 1, 2, 4, np.inf) for least in range(1, 7)]
+
+
 class Dictionaries(NamedTuple):
     """The contents of the two zstandard dictionaries."""
 
     ordinary: bytes
     toxic: bytes
 
-    def savings(self) -> Memo:
-        """A function from windows to the bytes that the toxic dictionary saves over the ordinary one."""
+    def measurer(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from words to the two compressed lengths of their windows, less that of a single match."""
         ordinary, toxic = (_compressor(content).compress for content in self)
+        single_match = len(toxic(self.toxic[-8:] + _TAIL))
 
-        def compare(words: list[bytes]) -> list[int]:
+        def compress(words: list[bytes]) -> list[int]:
             windows = (b" %b %b" % (word, _TAIL) for word in words)
-            return [len(ordinary(window)) - len(toxic(window)) for window in windows]
+            return [len(ordinary(window)) | len(toxic(window)) << 32 for window in windows]
 
-        return Memo(compare, pa.int32())
+        memo = Memo(compress, pa.int64())
+        return lambda words: memo(words).to_numpy().view("<i4").reshape(-1, 2) - single_match
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of 64 kB at most, the saving that makes a hit, and a logistic curve over the hits."""
+    """Two dictionaries of 64 kB at most, the thresholds of a hit, and a logistic curve over the hits."""
 
     dictionaries: Dictionaries
-    threshold: int
+    thresholds: Thresholds
     intercept: float
     slope: float
 
@@ -104,7 +124,7 @@ def fit_toxicity(
     table = sample.toArrow().sort_by("text")
     toxic = table["toxic"].to_numpy()
     if toxic.all() or not toxic.any():
-        return ToxicityModel(Dictionaries(b"", b""), 1, -np.inf, 0.0)
+        return ToxicityModel(Dictionaries(b"", b""), _CANDIDATES[0], -np.inf, 0.0)
     toxic_share = labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     return _calibrated(_Windows.of(table["text"].combine_chunks()), toxic, toxic_share)
 
@@ -125,10 +145,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _with_score(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        savings = model.dictionaries.savings()
+        measure = model.dictionaries.measurer()
         for chunk in chunks(batches):
             windows = _Windows.of(chunk["text"].fill_null(""))
-            evidence = windows.evidence(savings(windows.words).to_numpy() >= model.threshold)
+            evidence = windows.evidence(model.thresholds.hits(measure(windows.words)))
             yield chunk.append_column("score", pa.array(_logistic(model.intercept + model.slope * evidence)))
 
     return rows.mapInArrow(score, rows.withColumn("score", F.lit(None).cast("double")).schema)
@@ -143,36 +163,47 @@ def _calibrated(windows: _Windows, toxic: np.ndarray, toxic_share: float) -> Tox
     """Choose the threshold and curve that best predict each fold from dictionaries trained on the others."""
     rank_in_class = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) - 1
     class_size = np.where(toxic, toxic.sum(), (~toxic).sum())
-    folds = (rank_in_class * _FOLDS**2 // class_size % _FOLDS)[windows.owners]
-    savings = np.zeros(len(folds), np.int32)
+    folds = (rank_in_class * _FOLD_STRETCHES // class_size % _FOLDS)[windows.owners]
+    lengths = np.zeros((len(folds), 2), np.int32)
     for fold in range(_FOLDS):
         held_out = folds == fold
-        savings[held_out] = _train(windows.where(~held_out), toxic).savings()(windows.where(held_out).words)
+        lengths[held_out] = _train(windows.where(~held_out), toxic).measurer()(windows.where(held_out).words)
 
     weights = np.where(toxic, toxic_share, 1 - toxic_share) * len(toxic) / class_size
-    fits = {least: _fit_curve(windows.evidence(savings >= least), toxic, weights) for least in _THRESHOLDS}
-    threshold = min(fits, key=fits.get)
-    return ToxicityModel(_train(windows, toxic), threshold, *fits[threshold][1:])
+    fits = {tried: _fit_curve(windows.evidence(tried.hits(lengths)), toxic, weights) for tried in _CANDIDATES}
+    best = min(fits, key=fits.get)
+    return ToxicityModel(_train(windows, toxic), best, *fits[best][1:])
 
 
 def _train(windows: _Windows, toxic: np.ndarray) -> Dictionaries:
-    in_toxic_text = toxic[windows.owners]
-    telling = windows.where(in_toxic_text & _is_telling(windows, toxic))
-    return Dictionaries(_dictionary(windows.where(~in_toxic_text), 6), _dictionary(telling, 8))
+    telling, in_toxic_text = _is_telling(windows, toxic), toxic[windows.owners]
+    ordinary_text, toxic_text = windows.where(~in_toxic_text & ~telling), windows.where(in_toxic_text & telling)
+    return Dictionaries(_dictionary(ordinary_text, 6), _dictionary(toxic_text, 8))
 
 
 def _is_telling(windows: _Windows, toxic: np.ndarray) -> np.ndarray:
-    """Per window, whether its word leans further to toxic texts than chance would make any word lean."""
+    """Per window, whether its word or a stem of it leans to toxic texts."""
     coded = windows.words.dictionary_encode()
-    words, vocabulary = coded.indices.to_numpy(), max(len(coded.dictionary), 1)
+    words, vocabulary = coded.indices.to_numpy(), len(coded.dictionary)
     # A word counts once between the same neighbours and once per text, so near copies prove nothing.
-    _, fresh = np.unique(sliding(np.pad(words, 1).astype(np.uint64), 3), return_index=True)
-    owners, seen = np.divmod(np.unique(windows.owners[fresh] * vocabulary + words[fresh]), vocabulary)
-    counts = np.array([np.bincount(seen[toxic[owners] == side], minlength=vocabulary) for side in (False, True)])
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    rates = counts / shares
+    contexts = pa.array(sliding(np.pad(words, 1).astype(np.uint64), 3)).dictionary_encode().indices.to_numpy()
+    fresh = np.diff(np.maximum.accumulate(contexts), prepend=-1) > 0
+    pairs = np.sort(windows.owners[fresh] * vocabulary + words[fresh])
+    owners, counted = np.divmod(pairs[run_bounds(pairs)[:-1]], vocabulary)
+    counts = [np.bincount(counted[toxic[owners] == side], minlength=vocabulary) for side in (False, True)]
+
+    telling = _leans_to_toxic(np.array(counts))
+    for size in _STEM_BYTES:
+        stems = pc.binary_slice(coded.dictionary, 0, size).dictionary_encode().indices.to_numpy()
+        telling |= _leans_to_toxic(np.array([np.bincount(stems, side) for side in counts]))[stems]
+    return (telling & (counts[1] > counts[0]))[words]
+
+
+def _leans_to_toxic(counts: np.ndarray) -> np.ndarray:
+    """From each term's ordinary and toxic count: whether it leans strongly, and further than chance would make any."""
+    rates = counts * (counts.sum() + 2) / (counts.sum(axis=1, keepdims=True) + 1)
     log_likelihood_ratio = (counts * np.log(np.maximum(rates, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
-    return ((rates[1] >= _TELLING_ODDS * rates[0]) & (log_likelihood_ratio > np.log(vocabulary)))[words]
+    return (rates[1] >= _TELLING_ODDS * rates[0]) & (log_likelihood_ratio > np.log1p(counts.shape[1]))
 
 
 def _dictionary(windows: _Windows, match_bytes: int) -> bytes:
