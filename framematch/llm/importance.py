@@ -25,7 +25,7 @@ _PRIOR_FEATURES = 20
 _ROW_BITS = 33
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 1 << 16) -> np.ndarray:
+def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 10_000) -> np.ndarray:
     """Per feature bucket, the log of its probability in all of ``target`` over that in all of ``raw``.
 
     Every row counts, repeated or not. Without target text all ratios are 1.
