@@ -37,7 +37,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_text
     holds the rows that chains of links connect. Exactly one row of each is kept, and ``class_id`` is
     its id: the smallest, with null ids last and ties going by digest. Null texts are empty, and alike.
     """
-    texts = texts_of(docs, digest=text_digest())
+    texts = texts_of(docs).withColumn("digest", text_digest())
     signed = materialize(_signed(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
     tiles = _tiles(materialize(_cell_members(signed)), texts, block_texts)
     return _classes(signed, materialize(_verified(tiles, similarity)))

@@ -15,7 +15,7 @@ SOURCE_QUALITY = r"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, doc_id, source AS host, coalesce(text, '') AS content,
            regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(content, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(content, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 placed AS (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (

@@ -135,17 +135,19 @@ def fit_language_model(
             for length in range(2, order + 1):
                 keys = [layout.file_of(ngrams.shards, length), *_path(ngrams.words, length)]
                 files, *words, counts = summed(keys, [np.ones(len(ngrams.shards), np.int64)])
-                yield [files, *(ngrams.ids[column] for column in words), counts]
+                unused = [np.zeros_like(files)] * (order - length)
+                yield [files, *(ngrams.ids[column] for column in words), *unused, counts]
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, matrices in received(batches):
             *paths, counts = _totals(matrices, values=1)
-            write_trie(f"{folder}/{file}.trie", paths, counts, discount)
+            write_trie(f"{folder}/{file}.trie", paths[: 2 + file // shards], counts, discount)
             yield pa.record_batch({"id": [file]})
 
     with short_lived_shuffles(spark):
         layout = _plan_layout(materialize(_word_counts(texts)), order, head_words, shard_tokens)
-        shared, files = spark.sparkContext.broadcast(tuple(layout)), (order - 1) * layout.shards
+        shared, shards = spark.sparkContext.broadcast(tuple(layout)), layout.shards
+        files = (order - 1) * shards
         written = materialize(send(texts, count, files).mapInArrow(build, "id long"))
     empty = spark.range(files).join(written, "id", "left_anti").toArrow()["id"].to_numpy()
     layout._replace(empty_files=empty).write(folder)
