@@ -12,7 +12,6 @@ import base64
 import codecs
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,8 @@ from sentencepiece import SentencePieceProcessor
 
 from framematch.llm.arrays import binaries, chunks, flat_bytes
 from framematch.llm.corpus import texts_of
-from framematch.llm.tokens import ID_TYPE, memoized_encoder
+from framematch.llm.memo import once_per_worker
+from framematch.llm.tokens import ID_TYPE, TOKENIZE_CHUNK_BYTES, memoized_encoder
 
 # The published pre-token pattern of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,19 +79,19 @@ def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 class _Codec:
-    """A model as loaded by one task."""
+    """A model as loaded by one worker."""
 
     def __init__(self, model: bytes):
         processor, pattern = SentencePieceProcessor(model_proto=model), regex.compile(SPLIT_PATTERN)
 
-        def encode_segments(segments: list[str]) -> list[int]:
-            pre_tokens = [_spelled(match.encode()) for segment in segments for match in pattern.findall(segment)]
-            return list(chain.from_iterable(processor.encode(pre_tokens, num_threads=1)))
+        def encode_texts(texts: list[str]) -> list[list[int]]:
+            pre_tokens = [_spelled(match.encode()) for text in texts for match in pattern.findall(text)]
+            return processor.encode(pre_tokens, num_threads=1)
 
         pieces = processor.id_to_piece(list(range(processor.unk_id())))
         bytes_of_letters = codecs.charmap_build(_LETTERS)
         self._tokens = pa.array([codecs.charmap_encode(piece, "strict", bytes_of_letters)[0] for piece in pieces])
-        self._encoder = memoized_encoder(encode_segments, np.array(list(map(len, pieces))), ID_TYPE)
+        self._encoder = memoized_encoder(encode_texts, np.array(list(map(len, pieces))), ID_TYPE)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return binaries(*self._encoder(texts))
@@ -104,13 +104,13 @@ class _Codec:
 
 def _apply(rows: DataFrame, column: str, model: bytes, **steps: Callable[[_Codec, pa.Array], pa.Array]) -> DataFrame:
     """Pass ``column`` through the steps in turn, and keep the result of each under its name."""
+    codec = once_per_worker(rows.sparkSession, lambda: _Codec(model))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(model)
-        for chunk in chunks(batches, column):
+        for chunk in chunks(batches, column, TOKENIZE_CHUNK_BYTES):
             values, results = chunk[column], {"doc_id": chunk["doc_id"]}
             for name, step in steps.items():
-                results[name] = values = step(codec, values)
+                results[name] = values = step(codec(), values)
             yield pa.record_batch(results)
 
     return rows.mapInArrow(run, ", ".join(["doc_id long", *(f"{name} binary" for name in steps)]))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from framematch.llm.arrays import binaries, chunks, flat_bytes, gathered, offsets_of, ranges, sorted_groups
 from framematch.llm.corpus import texts_of
+from framematch.llm.memo import once_per_worker
 from framematch.llm.tokens import ID_TYPE, TOKENIZE_CHUNK_BYTES, Tokenizer
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
@@ -36,13 +37,12 @@ def pack_sequences(
     Every row is packed, also a repeated one or one without an id. A null or empty text is the end id
     alone. Pieces of equal length are used in order of id and start.
     """
-    texts = texts_of(docs)
+    texts, encoder = texts_of(docs), once_per_worker(docs.sparkSession, tokenizer.encoder)
     pools = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // pool_bytes + 1
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder()
         for chunk in chunks(batches, size=TOKENIZE_CHUNK_BYTES):
-            yield _pieces(chunk["doc_id"], *encode(chunk["text"]), capacity)
+            yield _pieces(chunk["doc_id"], *encoder()(chunk["text"]), capacity)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, rows in sorted_groups(batches, "pool"):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from framematch.llm.arrays import CHUNK_BYTES, binaries, chunks, flat_bytes, gathered, run_bounds
 from framematch.llm.corpus import texts_of
+from framematch.llm.memo import once_per_worker
 from framematch.llm.tokens import ID_TYPE, TOKENIZE_CHUNK_BYTES, Tokenizer
 from framematch.sources.folders import Folder, create_in_task, map_in_task
 
@@ -70,11 +71,11 @@ def write_token_files(
     written, in the order of a hash of their texts. An empty table gives an index without files.
     """
     folder = Folder(docs.sparkSession, path).address()
+    encoder = once_per_worker(docs.sparkSession, tokenizer.encoder)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder()
         for chunk in chunks(batches, size=min(file_bytes, TOKENIZE_CHUNK_BYTES)):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": binaries(*encode(chunk["text"]))})
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": binaries(*encoder()(chunk["text"]))})
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, documents in enumerate(gathered(encoded(batches), file_bytes)):

@@ -1,7 +1,7 @@
 """Turning batches of texts into token ids.
 
 A byte-level BPE never merges across the place where white space follows a word. Texts are cut at
-those places into *segments*, and each different segment is encoded once per task. The ids are
+those places into *segments*, and each different segment is encoded once per worker. The ids are
 exactly those of the whole text.
 
 Wherever a column holds ids, it is binary: little-endian unsigned 32-bit integers.
@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tokenizers
 
-from framematch.llm.arrays import Memo, binaries, flat_bytes, offsets_of
+from framematch.llm.arrays import binaries, flat_bytes, offsets_of
+from framematch.llm.memo import Memo
 
 ID_TYPE = np.dtype("<u4")
 TOKENIZE_CHUNK_BYTES = 8 << 20
@@ -31,7 +33,7 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:], "big") for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
-_SEGMENTS_PER_CALL = 1024
+_SEGMENTS_PER_TEXT, _TEXTS_PER_CALL = 64, 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,7 +67,9 @@ class Tokenizer:
         return np.dtype("<u2") if max(self.vocabulary_size - 1, self.end_id) < 1 << 16 else ID_TYPE
 
     def encoder(self) -> Encoder:
-        """An encoder for one task. It adds no special tokens, but puts the end id after each text."""
+        """An encoder for one worker. It adds no special tokens, but puts the end id after each text."""
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = tokenizers.Tokenizer.from_str(self.definition)
         library.no_truncation()
         library.no_padding()
@@ -81,38 +85,41 @@ class Tokenizer:
 
 
 def memoized_encoder(
-    encode_segments: Callable[[list[str]], list[int]], token_bytes: np.ndarray, id_type: np.dtype
+    encode_texts: Callable[[list[str]], Iterable[list[int]]], token_bytes: np.ndarray, id_type: np.dtype
 ) -> Encoder:
-    """An encoder from a function that gives the ids of some segments in one list, and each id's length in bytes."""
+    """An encoder from a function that gives the ids of some texts in order, and each id's length in bytes."""
 
-    def encode_new(segments: list[bytes]) -> np.ndarray:
-        ids: list[int] = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            ids += encode_segments([segment.decode() for segment in segments[start : start + _SEGMENTS_PER_CALL]])
-        flat = np.array(ids, id_type)
-        bounds = np.searchsorted(offsets_of(token_bytes[flat]), offsets_of(list(map(len, segments))))
-        return binaries(flat, bounds).to_numpy(zero_copy_only=False)
+    def encode_new(segments: pa.Array) -> pa.Array:
+        # Libraries are slow on tiny texts, so segments are strung together wherever they stay apart.
+        data, bounds = flat_bytes(segments)
+        breaks = ~_is_cut(data)[bounds] | (np.arange(len(bounds)) % _SEGMENTS_PER_TEXT == 0)
+        texts = binaries(data, bounds[breaks]).cast(pa.string()).to_pylist()
+        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
+        ids = np.concatenate([np.fromiter(chain.from_iterable(encode_texts(call)), id_type) for call in calls])
+        return binaries(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds))
 
     memo = Memo(encode_new, pa.binary())
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
-        cuts = _segment_bounds(data, text_bounds)
+        is_cut = _is_cut(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         ids, bounds = flat_bytes(memo(binaries(data, cuts)))
         return ids.view(id_type), bounds[np.searchsorted(cuts, text_bounds)] // id_type.itemsize
 
     return encode
 
 
-def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _is_cut(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text and for its end, whether ASCII white space follows a word there."""
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = blank[1:] & ~blank[:-1]
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDS)]] = False
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
 
 
 def _keeps_segments_apart(definition: dict) -> bool:
@@ -137,13 +144,13 @@ def _is_plain_token(token: dict) -> bool:
 
 
 def _segment_encoder(library: tokenizers.Tokenizer, id_type: np.dtype) -> Encoder:
-    def encode_segments(segments: list[str]) -> list[int]:
-        return library.encode(segments, is_pretokenized=True, add_special_tokens=False).ids
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
 
     vocabulary = library.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return memoized_encoder(encode_segments, token_bytes, id_type)
+    return memoized_encoder(encode_texts, token_bytes, id_type)
 
 
 def _text_encoder(library: tokenizers.Tokenizer, id_type: np.dtype) -> Encoder:

@@ -24,10 +24,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framematch.llm.arrays import Memo, chunks, offsets_of, run_bounds
+from framematch.llm.arrays import chunks, offsets_of, run_bounds
 from framematch.llm.corpus import texts_of, without_clashes
+from framematch.llm.memo import Memo, once_per_worker
 from framematch.llm.words import sliding
 
+_CHUNK_BYTES = 8 << 20
 _DICTIONARY_BYTES = 64 << 10
 # zstandard stores a very short input as it is. With this tail, every window is worth compressing.
 _TAIL = bytes(24)
@@ -88,9 +90,9 @@ class Dictionaries(NamedTuple):
         ordinary, toxic = (_compressor(content).compress for content in self)
         single_match = len(toxic(self.toxic[-8:] + _TAIL))
 
-        def compress(words: list[bytes]) -> list[int]:
-            windows = (b" %b %b" % (word, _TAIL) for word in words)
-            return [len(ordinary(window)) | len(toxic(window)) << 32 for window in windows]
+        def compress(words: pa.Array) -> pa.Array:
+            windows = (b" %b %b" % (word, _TAIL) for word in words.to_numpy(zero_copy_only=False))
+            return pa.array([len(ordinary(window)) | len(toxic(window)) << 32 for window in windows])
 
         memo = Memo(compress, pa.int64())
         return lambda words: memo(words).to_numpy().view("<i4").reshape(-1, 2) - single_match
@@ -144,11 +146,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _with_score(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    measurer = once_per_worker(rows.sparkSession, model.dictionaries.measurer)
+
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measure = model.dictionaries.measurer()
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, size=_CHUNK_BYTES):
             windows = _Windows.of(chunk["text"].fill_null(""))
-            evidence = windows.evidence(model.thresholds.hits(measure(windows.words)))
+            evidence = windows.evidence(model.thresholds.hits(measurer()(windows.words)))
             yield chunk.append_column("score", pa.array(_logistic(model.intercept + model.slope * evidence)))
 
     return rows.mapInArrow(score, rows.withColumn("score", F.lit(None).cast("double")).schema)

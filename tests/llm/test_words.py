@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from framematch.llm import arrays
+from framematch.llm.memo import Memo
 from framematch.llm.words import Words, sliding
 from tests.llm.support import words_of
 
@@ -43,11 +44,13 @@ def test_chunks_are_bounded_and_lose_no_row():
     assert all(sum(len(text or "") for text in part[1:]) <= 64 for part in parts)
 
 
-def test_a_memo_computes_once_and_forgets_when_full(monkeypatch):
-    asked = []
-    memo = arrays.Memo(lambda keys: asked.extend(keys) or map(len, keys), pa.int64())
+def test_a_memo_computes_once_and_forgets_when_full():
+    def lengths(keys):
+        asked.extend(keys.to_pylist())
+        return pa.array(map(len, keys.to_pylist()))
+
+    asked, memo = [], Memo(lengths, pa.int64(), most_bytes=100)
     assert memo(pa.array([b"aa", b"b", b"aa"])).to_pylist() == [2, 1, 2]
-    assert memo(pa.array([b"b", b""])).to_pylist() == [1, 0]
-    monkeypatch.setattr(arrays, "_MEMO_BYTES", 1)
-    assert memo(pa.array([b"b"])).to_pylist() == [1]
-    assert asked == [b"aa", b"b", b"", b"b"]
+    assert memo(pa.array([b"", b"b", b"x" * 99])).to_pylist() == [0, 1, 99]
+    assert memo(pa.array([b"aa", b"b"])).to_pylist() == [2, 1]
+    assert asked == [b"aa", b"b", b"", b"x" * 99, b"aa"]
