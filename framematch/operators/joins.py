@@ -13,6 +13,9 @@ from framematch.workspace import Measured, measure
 # Key sizes are estimated from a sample in which a key of exactly one slice has this many rows.
 _SAMPLED_PER_SLICE = 32
 
+# Up to this many wanted values are listed in a filter, which lets a scan skip files.
+MOST_LISTED_VALUES = 1_000
+
 
 def broadcast_if_small(table: Measured) -> DataFrame:
     """Mark measured rows for a broadcast join if they fit, and for a shuffled join if they do not."""
@@ -36,6 +39,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str]
     return salted_join(rows, table.rows, on, how)
 
 
+def rows_with_keys(rows: DataFrame, keys: Measured) -> DataFrame:
+    """The ``rows`` that have one of ``keys``. Files that are ranges of the first key column are mostly skipped."""
+    first = keys.rows.columns[0]
+    values = keys.rows.select(first).distinct().limit(MOST_LISTED_VALUES + 1).collect()
+    if len(values) <= MOST_LISTED_VALUES:
+        nearby = F.col(first).isin([value for (value,) in values])
+    else:
+        nearby = F.col(first).between(*keys.rows.agg(F.min(first), F.max(first)).first())
+    return join_lookup(rows.filter(nearby), keys, keys.rows.columns, "left_semi")
+
+
 def adaptive_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `join_lookup`, but lazy: adaptive execution chooses the broadcast and splits the hot keys.
 

@@ -29,7 +29,7 @@ def upsert_frames(spark: SparkSession, data_dir: str, output: str | None = None)
     store = Store(spark, f"{output}/frame_features", WRITTEN_FRAME_LAYOUT)
     run_together(
         spark,
-        lambda: store.upsert(materialize(latest_writes(writes)), read_table(spark, data_dir, "frame_features")),
+        lambda: store.upsert(latest_writes(writes), read_table(spark, data_dir, "frame_features")),
         lambda: save_table(writes.filter(~has_key()), f"{output}/rejected_writes"),
     )
     return store.read().drop("written_at")

@@ -29,11 +29,6 @@ class Folder:
         """The path with its scheme, which means the same folder to tools that do not share Spark's defaults."""
         return self._files.makeQualified(self._root).toString()
 
-    def hides_non_ascii_names(self) -> bool:
-        """True for a mounted folder seen by a JVM without a UTF-8 locale, whose listings leave such names out."""
-        encoding = getattr(self._jvm, "java.lang.System").getProperty("sun.jnu.encoding", "UTF-8")
-        return self.address().startswith("file:") and encoding.upper() != "UTF-8"
-
     def exists(self) -> bool:
         """True if the path is a folder, not a single file or nothing at all."""
         return self._files.isDirectory(self._root)
@@ -62,14 +57,18 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
-        subfolder, slash, file_name = name.rpartition("/")
-        draft = self._child(f"{subfolder}{slash}_draft{file_name}")
-        stream = self._files.create(draft, False)
+        subfolder, slash, _ = name.rpartition("/")
+        draft = f"{subfolder}{slash}_draft{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its real name, which must be free."""
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
 

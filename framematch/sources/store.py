@@ -1,9 +1,11 @@
 """Keyed Parquet tables with upserts that readers see whole or not at all.
 
-Every write goes to a new folder, which counts only once its marker file exists. So a stopped job
-leaves the store as it was, and a reader keeps the state that it started with. An upsert writes
-just its own rows; reading overlays them on the older folders with a join. A store has one writer
-at a time.
+Files hold ranges of the key. An upsert rewrites the files that hold one of its keys, along with its
+own rows, and leaves all others in place. So reading a store is always a plain scan.
+
+Every write goes to a new folder, which counts only once the store's log has a numbered entry that
+names it. So a stopped job leaves the store as it was, and a reader keeps the state that it started
+with. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,25 +13,27 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framematch.functions import ddl
-from framematch.operators.joins import adaptive_join, join_lookup
+from framematch.operators.joins import join_lookup, rows_with_keys
 from framematch.operators.ranking import latest_rows
 from framematch.sources.folders import Folder
+from framematch.workspace import Measured, materialize, measure
 
-_MARKER = "_layout.json"
-_FOLDER_NAME = re.compile(r"(\d{10})-(\d{10})-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"\d{10}-[0-9a-f]+")
+_FILE_NAME = "_metadata.file_name"
 
-# Every 8th upsert folds the last 8 into one folder, every 64th the last 64, and so on. The folders
-# that a reader opens, and the times that a row is rewritten, stay logarithmic in the upserts.
+# Every 8th upsert also folds in what is left of the last 8, every 64th of the last 64, and so on.
+# That keeps the folders that a reader opens, and the small files, logarithmic in the upserts.
 _FOLD = 8
 
 
@@ -57,10 +61,6 @@ class Layout:
     split_by: str | None = None
     file_format: str = "parquet"
 
-    @classmethod
-    def from_json(cls, text: str) -> Layout:
-        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in json.loads(text).items()})
-
     def columns(self) -> dict[str, str]:
         """The type of each column."""
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
@@ -72,13 +72,18 @@ class Layout:
         theirs, ours = other.columns(), self.columns()
         return replace(self, schema=other.schema if ours.items() <= theirs.items() else ddl(theirs | ours))
 
+    def reads_files_of(self, other: Layout) -> bool:
+        """True if files written with ``other`` can stay as they are. Columns that they lack read as null."""
+        same_files = (self.split_by, self.file_format) == (other.split_by, other.file_format)
+        return same_files and other.columns().items() <= self.columns().items()
 
-class _Commit(NamedTuple):
-    """A folder with the outcome of writes ``first`` to ``last``. From 0, it is the whole store."""
 
-    last: int
-    first: int
-    name: str
+class _State(NamedTuple):
+    """A log entry: after so many ``writes``, the store is these ``folders`` less the files listed for each."""
+
+    writes: int
+    layout: Layout
+    folders: dict[str, list[str]]
 
 
 class Store:
@@ -92,24 +97,19 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store | None:
         """The store at ``path`` with the layout it was last written with, or None if there is none."""
-        folder = Folder(spark, path)
-        commits = _live_commits(folder)
-        return cls(spark, path, _layout_of(folder, commits[-1])) if commits else None
+        state = _latest_state(Folder(spark, path))
+        return cls(spark, path, state.layout) if state else None
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        commits = _live_commits(self.folder)
-        if not commits:
-            return self._conform(self.spark.range(0).drop("id"))
-        stored = _layout_of(self.folder, commits[-1])
-        join = adaptive_join if stored.many_per_key else DataFrame.join
-        rows = _overlay([self._rows_of(commit, stored) for commit in commits], stored, join)
-        return rows if stored == self.layout else self._conform(rows)
+        state = _latest_state(self.folder)
+        if not state:
+            return _conform(self.spark.range(0).drop("id"), self.layout)
+        return _conform(reduce(DataFrame.union, (self._live_rows(state, name) for name in state.folders)), self.layout)
 
     def writes(self) -> int:
         """How often the store has been written. It changes whenever the content may have."""
-        commits = _live_commits(self.folder)
-        return commits[-1].last + 1 if commits else 0
+        return _log_length(self.folder)
 
     def lookup(self, **values: Any) -> DataFrame:
         """The rows with the given column values. They are bound as literals, so any text is safe."""
@@ -117,60 +117,91 @@ class Store:
 
     def replace(self, rows: DataFrame, in_ranges: bool = False) -> Store:
         """Make ``rows`` the whole content. Rows that are ``in_ranges`` of the store's order are not shuffled again."""
-        return self._commit(self._conform(rows), first=0, last=self.writes(), in_ranges=in_ranges)
+        return self._commit(_conform(rows, self.layout), _State(self.writes(), self.layout, {}), in_ranges)
 
     def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> Store:
         """Replace the stored rows of every key in ``rows``, which bring one version per key.
 
-        A store that was never written starts as ``initial``. One that was written with another
-        layout is rewritten with this one, but keeps all its columns. Those that rows lack are null.
+        A store that was never written starts as ``initial``. One that was written with other columns
+        keeps them all. Columns that rows lack are null.
         """
-        commits = _live_commits(self.folder)
-        stored = _layout_of(self.folder, commits[-1]) if commits else None
-        if stored and (wider := self.layout.including(stored)) != self.layout:
-            Store(self.spark, self.folder.path, wider).upsert(rows)
-            return self
-        rows = self._conform(rows)
-        if stored != self.layout:
-            start = self.read() if commits else initial
-            parts = [rows] if start is None else [self._conform(start), rows]
-            return self.replace(_overlay(parts, self.layout, join_lookup))
-
-        number, span = commits[-1].last + 1, 1
-        while number % (span * _FOLD) == 0:
-            span *= _FOLD
-        folded = [commit for commit in commits if commit.first > number - span]
-        merged = _overlay([*(self._rows_of(commit, self.layout) for commit in folded), rows], self.layout, join_lookup)
-        return self._commit(merged, first=folded[0].first if folded else number, last=number)
+        state = _latest_state(self.folder)
+        layout = self.layout.including(state.layout) if state else self.layout
+        rows = materialize(_conform(rows, layout))
+        if not state and initial is None:
+            return self.replace(rows)
+
+        keys = rows.select(*layout.key)
+        keys = measure(keys.distinct() if layout.many_per_key else keys)
+        if not state:
+            affected, rest = [initial], {}
+        elif layout.reads_files_of(state.layout):
+            affected, rest = self._take_out(state._replace(layout=layout), keys)
+        else:
+            affected, rest = [self._live_rows(state, name) for name in state.folders], {}
+        if affected:
+            rows = _overlay(_conform(reduce(DataFrame.union, affected), layout), rows, keys, layout)
+        return self._commit(rows, _State(state.writes if state else 0, layout, rest))
 
     def compact(self) -> Store:
-        """Fold all upserts into one ordered folder, which reads without a join."""
-        return self.replace(self.read()) if len(_live_commits(self.folder)) > 1 else self
+        """Fold all folders into one, whose files are disjoint ranges again."""
+        state = _latest_state(self.folder)
+        return self.replace(self.read()) if state and len(state.folders) > 1 else self
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs, for a retention job to expire."""
-        live = _live_commits(self.folder)
-        outdated = [c for c in _all_commits(self.folder) if live and c not in live and c.last <= live[-1].last]
-        return [f"{self.folder.path}/{commit.name}" for commit in outdated]
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        present, wanted = set(rows.columns), self.layout.columns().items()
-        casts = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in wanted)
-        return rows.selectExpr(*casts)
-
-    def _rows_of(self, commit: _Commit, layout: Layout) -> DataFrame:
-        schema = StructType.fromDDL(layout.schema)
-        rows = self.spark.read.load(f"{self.folder.path}/{commit.name}", layout.file_format, schema)
-        return rows.select(*schema.names)
-
-    def _commit(self, rows: DataFrame, first: int, last: int, in_ranges: bool = False) -> Store:
-        split = [self.layout.split_by] if self.layout.split_by else []
-        order = [*split, *(self.layout.order or self.layout.key)]
+        """The folders and files that no new reader needs, for a retention job to expire."""
+        state = _latest_state(self.folder)
+        if not state:
+            return []
+        names = filter(_FOLDER_NAME.fullmatch, self.folder.names())
+        unused = [name for name in names if name not in state.folders and _write_number(name) < state.writes]
+        rewritten = [
+            path
+            for name, dropped in state.folders.items()
+            for path in self._paths(state, name)
+            if path.rpartition("/")[2] in dropped
+        ]
+        return [*(f"{self.folder.address()}/{name}" for name in unused), *rewritten]
+
+    def _live_rows(self, state: _State, name: str) -> DataFrame:
+        rows = self.spark.read.load(f"{self.folder.path}/{name}", state.layout.file_format, state.layout.schema)
+        return rows.filter(~F.col(_FILE_NAME).isin(state.folders[name])) if state.folders[name] else rows
+
+    def _paths(self, state: _State, name: str) -> list[str]:
+        return [unquote(path).replace(":///", ":/", 1) for path in self._live_rows(state, name).inputFiles()]
+
+    def _take_out(self, state: _State, keys: Measured) -> tuple[list[DataFrame], dict[str, list[str]]]:
+        """The rows of the files that an upsert of ``keys`` must rewrite, and the folders that are then left."""
+        span = 1
+        while state.writes % (span * _FOLD) == 0:
+            span *= _FOLD
+        parts = {name: self._live_rows(state, name) for name in state.folders}
+        affected = [parts.pop(name) for name in state.folders if _write_number(name) > state.writes - span]
+        if not parts:
+            return affected, {}
+
+        located = reduce(DataFrame.union, (rows.select(*state.layout.key, _FILE_NAME) for rows in parts.values()))
+        touched = set(rows_with_keys(located, keys).agg(F.collect_set("file_name")).first()[0])
+        rest = {}
+        for name, rows in parts.items():
+            live = {path.rpartition("/")[2] for path in rows.inputFiles()} - set(state.folders[name])
+            if rewritten := sorted(live & touched):
+                affected.append(rows.filter(F.col(_FILE_NAME).isin(rewritten)))
+            if live - touched:
+                rest[name] = state.folders[name] + rewritten
+        return affected, rest
+
+    def _commit(self, rows: DataFrame, rest: _State, in_ranges: bool = False) -> Store:
+        """Write ``rows`` to a new folder, and log that it joins the ``rest`` of the store."""
+        number, layout, folders = rest
+        split = [layout.split_by] if layout.split_by else []
+        order = [*split, *(layout.order or layout.key)]
         if order:
             rows = (rows if in_ranges else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
-        name = f"{last:010d}-{first:010d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(split).save(f"{self.folder.path}/{name}", self.layout.file_format)
-        self.folder.write_text(f"{name}/{_MARKER}", json.dumps(asdict(self.layout)))
+        name = f"{number:010d}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(split).save(f"{self.folder.path}/{name}", layout.file_format)
+        entry = {"layout": asdict(layout), "folders": {**folders, name: []}}
+        self.folder.write_text(_log_entry(number), json.dumps(entry))
         return self
 
 
@@ -194,41 +225,49 @@ def where_equal(rows: DataFrame, **values: Any) -> DataFrame:
     return rows
 
 
-def _all_commits(folder: Folder) -> list[_Commit]:
-    found = filter(None, map(_FOLDER_NAME.fullmatch, folder.names()))
-    return [_Commit(int(match[1]), int(match[2]), match[0]) for match in found]
+def _log_entry(number: int) -> str:
+    return f"_log/{number:010d}.json"
+
+
+def _log_length(folder: Folder) -> int:
+    """Found by doubling and bisection, since the log of a stream is too long to list for every batch."""
+    beyond = 1
+    while folder.has(_log_entry(beyond - 1)):
+        beyond *= 2
+    return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda number: not folder.has(_log_entry(number)))
+
+
+def _latest_state(folder: Folder) -> _State | None:
+    writes = _log_length(folder)
+    if not writes:
+        return None
+    entry = json.loads(folder.read_text(_log_entry(writes - 1)))
+    fields = {name: tuple(value) if isinstance(value, list) else value for name, value in entry["layout"].items()}
+    return _State(writes, Layout(**fields), entry["folders"])
 
 
-def _live_commits(folder: Folder) -> list[_Commit]:
-    """The finished folders that together cover every write, oldest first."""
-    live: list[_Commit] = []
-    for commit in reversed(_all_commits(folder)):
-        if (not live or commit.last < live[-1].first) and folder.has(f"{commit.name}/{_MARKER}"):
-            live.append(commit)
-    return live[::-1]
+def _write_number(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])
 
 
-def _layout_of(folder: Folder, commit: _Commit) -> Layout:
-    return Layout.from_json(folder.read_text(f"{commit.name}/{_MARKER}"))
+def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
+    present, wanted = set(rows.columns), layout.columns().items()
+    return rows.selectExpr(*(f"CAST({name if name in present else 'NULL'} AS {kind}) {name}" for name, kind in wanted))
 
 
-def _overlay(parts: Sequence[DataFrame], layout: Layout, join: Callable[..., DataFrame]) -> DataFrame:
-    """Lay later parts over the first and largest one, whose untouched rows are never ranked."""
-    base, *changes = parts
-    if not changes:
-        return base
-    key, version = list(layout.key), [*layout.version, "_part"]
-    rivals = reduce(DataFrame.union, (part.withColumn("_part", F.lit(n)) for n, part in enumerate(changes, 1)))
-    touched = rivals.select(*key).distinct() if layout.many_per_key else rivals.select(*key)
-    if layout.version:
-        rivals = rivals.unionByName(join(base, touched, key, "left_semi").withColumn("_part", F.lit(0)))
+def _overlay(stored: DataFrame, rows: DataFrame, keys: Measured, layout: Layout) -> DataFrame:
+    """Lay ``rows``, which have ``keys``, over ``stored``. The other stored rows are never ranked."""
+    key, version = list(layout.key), [*layout.version, "_is_new"]
+    untouched = join_lookup(stored, keys, key, "left_anti").select(*stored.columns)
+    if not layout.version:
+        return untouched.union(rows)
 
-    if len(changes) == 1 and not layout.version:
-        winners = rivals
-    elif layout.many_per_key:
-        rivals = rivals.withColumn("_part", F.struct(*version))
-        newest = rivals.groupBy(*key).agg(F.max("_part").alias("_part"))
-        winners = join(rivals, newest, [*key, "_part"], "left_semi")
+    old = join_lookup(stored, keys, key, "left_semi").withColumn("_is_new", F.lit(False))
+    rivals = rows.withColumn("_is_new", F.lit(True)).unionByName(old)
+    if layout.many_per_key:
+        rivals = rivals.withColumn("_version", F.struct(*version))
+        newest = rivals.groupBy(*key).agg(F.max("_version").alias("_version"))
+        winners = join_lookup(rivals, newest, [*key, "_version"], "left_semi")
     else:
         winners = latest_rows(rivals, key, version)
-    return join(base, touched, key, "left_anti").unionByName(winners.drop("_part")).select(*base.columns)
+    return untouched.union(winners.select(*stored.columns))

@@ -7,7 +7,10 @@ folder is the data folder feeds the next job.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framematch.sources.folders import Folder
 from framematch.sources.store import Layout, Store
@@ -74,6 +77,16 @@ def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> Data
     return read_rows(spark, location, SCHEMAS[name]) if present else None
 
 
+def table_version(spark: SparkSession, location: str) -> str:
+    """A short text that changes whenever the table at ``location`` is written, found without reading a row."""
+    if not is_parquet(location) and (store := Store.open(spark, location)):
+        state = store.writes(), max(store.read().inputFiles(), default="")
+    else:
+        files = spark.read.load(location, "binaryFile").select(F.xxhash64("path", "modificationTime", "length"))
+        state = tuple(files.toDF("file").agg(F.bit_xor("file")).first())
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
 def is_parquet(location: str) -> bool:
     """True if the name of a file or folder says that it is a plain Parquet table."""
     return location.rstrip("/").endswith(".parquet")
