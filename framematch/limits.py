@@ -36,7 +36,7 @@ BUCKET_ROWS = Limit("spark.framematch.bucketRows", 2_000)
 # Frame numbers per stretch. Ordered work on a long video runs in parallel over its stretches.
 STRETCH_FRAMES = Limit("spark.framematch.stretchFrames", 50_000)
 
-# A video file above this many bytes has its pictures shared among tasks.
+# A folder's video file above this many bytes has its pictures shared among tasks.
 LONG_FILE_BYTES = Limit("spark.framematch.longFileBytes", 8 << 20)
 
 # A file above this many bytes is never loaded whole. Tasks read the pictures that they need from it.

@@ -60,7 +60,7 @@ def embed_pictures(pictures: DataFrame, model: ImageModel) -> DataFrame:
         batches = (stack[start : start + _BATCH_IMAGES] for start in range(0, len(stack), _BATCH_IMAGES))
         return np.concatenate([_run(shared.value["session"], settings, batch) for batch in batches])
 
-    return describe_pictures(pictures, embedding=Feature("array<float>", embed))
+    return describe_pictures(pictures, embedding=Feature("array<float>", embed, _BATCH_IMAGES))
 
 
 def _start_session(content: bytes) -> Any:

@@ -27,7 +27,6 @@ from framematch.functions.pixels import (
     cosine_coefficients,
     perceptual_hash,
 )
-from framematch.limits import LONG_FILE_BYTES
 from framematch.sources.files import read_ranges
 
 MAGIC = b"RAWV"
@@ -44,10 +43,11 @@ _TASKS_PER_CORE = 4
 
 
 class Feature(NamedTuple):
-    """A column's type, and the function that gives one value or vector per picture of a stack."""
+    """A column's type, the function that gives one value or vector per picture, and how many it wants at once."""
 
     sql_type: str
     compute: Callable[[np.ndarray], np.ndarray]
+    least_pictures: int = 1
 
 
 def histogram_feature(bins: BinLayout) -> Feature:
@@ -125,16 +125,15 @@ def picture_stretches(files: DataFrame, stretch_bytes: int = 1 << 18) -> DataFra
 def _with_pixels(pieces: DataFrame, *columns: str) -> DataFrame:
     """The ``columns`` of each piece of a file, and as ``pixels`` the ``length`` bytes from its picture on.
 
-    Pieces of short files stay where the file was read. Those of long files are spread over the
-    cluster, and those of files too large to load are spread first and fetched where they land. A
-    folder answers the size filters from its listing, so each file is still read only once.
+    Pieces of short files stay where the file was read. Those of other files are spread over the
+    cluster, and those of files too large to load are spread first and fetched where they land. The
+    filters fold away when the query is planned, so each file is read only once.
     """
     spark = pieces.sparkSession
     pieces = pieces.selectExpr("*", f"{HEADER_BYTES} + (framenumber - 1) * picture_bytes AS offset")
-    is_long = f"size_bytes > {LONG_FILE_BYTES.get(spark)}"
     pixels = "substring(file_bytes, int(offset) + 1, int(length)) AS pixels"
-    short = pieces.filter(f"is_whole AND NOT {is_long}").selectExpr(*columns, pixels)
-    long = pieces.filter(f"is_whole AND {is_long}").selectExpr(*columns, pixels).repartition(*_PIECE_KEY)
+    short = pieces.filter("is_short").selectExpr(*columns, pixels)
+    long = pieces.filter("is_whole AND NOT is_short").selectExpr(*columns, pixels).repartition(*_PIECE_KEY)
     ranges = pieces.filter("NOT is_whole").select(*columns, "offset", "length")
     tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     return short.union(long).union(read_ranges(ranges.repartition(tasks, *_PIECE_KEY), "pixels"))
@@ -167,6 +166,6 @@ def _describe_batches(
 
 
 def _compute(feature: Feature, stack: np.ndarray) -> pa.Array:
-    step = max(1, _STACK_PIXELS // (stack.shape[1] * stack.shape[2]))
+    step = max(feature.least_pictures, _STACK_PIXELS // (stack.shape[1] * stack.shape[2]))
     values = np.concatenate([feature.compute(stack[start : start + step]) for start in range(0, len(stack), step)])
     return to_vectors(values) if values.ndim > 1 else pa.array(values)

@@ -98,8 +98,8 @@ def video_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         .when((F.col("size_bytes") - HEADER_BYTES) % F.col("picture_bytes") != 0, "cut_off")
         .otherwise("ok")
     )
-    files = with_header(read_video_files(spark, data_dir)).withColumn("videoname", video_name("file_path"))
-    listing = files.select(
+    files = with_header(read_video_files(spark, data_dir, heads_only=True))
+    listing = files.withColumn("videoname", video_name("file_path")).select(
         "file_path",
         "videoname",
         video_id("videoname").alias("video_id"),

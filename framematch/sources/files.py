@@ -1,53 +1,93 @@
 """Folders of videos, images and logs as tables.
 
 Each reader also takes a Parquet table with the same rows, which is how very many small files are
-best kept.
+best kept. Folders of videos are listed and read by tasks through Arrow, because Spark's own file
+source passes over empty files and names that start with a dot or an underscore.
 """
 
 from __future__ import annotations
 
-import logging
+import re
 from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
+from functools import partial, reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import ddl
 from framematch.functions.batches import rows_by_value
-from framematch.limits import WHOLE_FILE_BYTES
-from framematch.sources.channels import file_stream_options, stream_rows
-from framematch.sources.folders import Folder, open_in_task
+from framematch.limits import LONG_FILE_BYTES, WHOLE_FILE_BYTES
+from framematch.sources.channels import stream_rows
+from framematch.sources.folders import Folder, locate_in_task, open_in_task
 from framematch.sources.tables import SCHEMAS, is_parquet, table_location
+from framematch.workspace import materialize_with
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The marker, checksum and half-copied files that Hadoop itself leaves in a folder.
+_HADOOP_FILE = re.compile(r"_SUCCESS|\..+\.crc|.+\._COPYING_", re.DOTALL)
+
+# A folder is an entry without a size.
+_ENTRY = pa.schema({"file_path": pa.string(), "modified": pa.int64(), "size_bytes": pa.int64()})
+# A task goes on into subfolders while it has at most this many waiting; more are shared out anew.
+_WAITING_FOLDERS = 64
 
 _HEAD_BYTES = 1024
 _BATCH_BYTES = 16 << 20
+_TASK_BYTES = 128 << 20
+# Opening a file takes about as long as reading this much.
+_OPEN_COST_BYTES = 256 << 10
+
 
-logger = logging.getLogger(__name__)
+def list_files(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``size_bytes`` of the files under a folder whose name matches a glob."""
+    folders, waiting, found = spark.range(1).select(F.lit(Folder(spark, location).address())), 1, []
+    while waiting:
+        tasks = min(waiting, spark.sparkContext.defaultParallelism + waiting // _WAITING_FOLDERS)
+        walked = folders.repartition(tasks).mapInArrow(
+            partial(_walk, name_pattern=name_pattern), "file_path string, modified bigint, size_bytes bigint"
+        )
+        entries, totals = materialize_with(walked, folders=F.count_if(F.isnull("size_bytes")))
+        found.append(entries.filter("size_bytes IS NOT NULL"))
+        folders, waiting = entries.filter("size_bytes IS NULL").select("file_path"), totals["folders"]
+    files = reduce(DataFrame.union, found)
+    return files.select("file_path", F.timestamp_micros("modified").alias("modified_at"), "size_bytes")
 
 
-def read_files(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:
-    """Every file under a folder: ``file_path``, ``modified_at``, ``size_bytes``, ``file_bytes`` and ``is_whole``.
+def load_files(listing: DataFrame, heads_only: bool = False) -> DataFrame:
+    """Add ``file_bytes``, ``is_whole`` and ``is_short`` to listed files.
 
     A file too large for a row is not whole: ``file_bytes`` holds just its head, and jobs fetch the
-    parts that they need with `read_ranges`. Only files whose name matches the glob ``name_pattern``
-    are opened. Spark passes over empty files and names that start with a dot or an underscore.
+    parts that they need with `read_ranges`. A short file is not worth sharing among tasks.
     """
+    spark = listing.sparkSession
+    is_whole = F.lit(False) if heads_only else F.col("size_bytes") <= WHOLE_FILE_BYTES.get(spark)
+    is_short = is_whole & (F.col("size_bytes") <= LONG_FILE_BYTES.get(spark))
+    length = F.when(is_whole, F.col("size_bytes")).otherwise(F.least("size_bytes", F.lit(_HEAD_BYTES)))
+    work = listing.agg(F.sum(length + _OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    ranges = listing.withColumns({"offset": F.lit(0), "length": length})
+
+    # The flags are constants in each part, so a reader of one kind of file does not load the others.
+    parts = (
+        read_ranges(ranges.filter((is_whole == whole) & (is_short == short)).repartition(tasks), "file_bytes")
+        .withColumns({"is_whole": F.lit(whole), "is_short": F.lit(short)})
+        for whole, short in ((True, True), (True, False), (False, False))
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def read_files(spark: SparkSession, location: str, name_pattern: str = "*", heads_only: bool = False) -> DataFrame:
+    """Every file under a folder, or in a Parquet table of files, with the columns of `load_files`."""
     if is_parquet(location):
         return _packed_files(spark.read.schema(SCHEMAS["video_files"]).parquet(location))
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return _listed_files(files, location)
+    return load_files(list_files(spark, location, name_pattern), heads_only)
 
 
-def stream_files(spark: SparkSession, location: str) -> DataFrame:
-    """Like `read_files`, as a stream of the files that appear."""
-    if is_parquet(location):
-        return _packed_files(stream_rows(spark, location, SCHEMAS["video_files"]))
-    files = spark.readStream.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **file_stream_options(spark))
-    return _listed_files(files, location)
+def stream_packed_files(spark: SparkSession, location: str) -> DataFrame:
+    """Like `read_files` for a Parquet table, as a stream of the rows that appear."""
+    return _packed_files(stream_rows(spark, location, SCHEMAS["video_files"]))
 
 
 def read_ranges(ranges: DataFrame, name: str) -> DataFrame:
@@ -56,12 +96,9 @@ def read_ranges(ranges: DataFrame, name: str) -> DataFrame:
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for address, positions in rows_by_value(batch["file_path"]):
-                step = max(1, _BATCH_BYTES // (pc.max(batch["length"].take(positions)).as_py() or 1))
-                for start in range(0, len(positions), step):
-                    rows = batch.take(positions[start : start + step])
-                    contents = _read(address, rows["offset"].to_pylist(), rows["length"].to_pylist())
-                    yield rows.drop_columns(["offset", "length"]).append_column(name, pa.array(contents, pa.binary()))
+            for contents in _contents(batch):
+                rows = batch.drop_columns(["offset", "length"]).take(list(contents))
+                yield rows.append_column(name, pa.array(contents.values(), pa.binary()))
 
     return ranges.mapInArrow(fetch, f"{ddl(carried)}, {name} binary")
 
@@ -74,9 +111,9 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("log_line"))
 
 
-def read_video_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_video_files(spark: SparkSession, data_dir: str, heads_only: bool = False) -> DataFrame:
     """The video files of a data folder."""
-    return read_files(spark, table_location(spark, data_dir, "video_files"))
+    return read_files(spark, table_location(spark, data_dir, "video_files"), heads_only=heads_only)
 
 
 def read_hash_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +122,47 @@ def read_hash_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _packed_files(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes", "true AS is_whole")
-
-
-def _listed_files(files: DataFrame, location: str) -> DataFrame:
-    if Folder(files.sparkSession, location).hides_non_ascii_names():
-        logger.warning("files with non-ASCII names in %s will be missed; start Spark with LC_ALL=C.UTF-8", location)
-
-    @F.arrow_udf("binary")
-    def head(addresses: pa.Array) -> pa.Array:
-        return pa.array([_read(address, [0], [_HEAD_BYTES])[0] for address in addresses.to_pylist()], pa.binary())
-
-    def listed(which: Column, content: Column, is_whole: bool) -> DataFrame:
-        names = {"path": "file_path", "modificationTime": "modified_at", "length": "size_bytes"}
-        chosen = files.filter(which).select(*names, content.alias("file_bytes"), F.lit(is_whole).alias("is_whole"))
-        return chosen.withColumnsRenamed(names)
-
-    fits = F.col("length") <= WHOLE_FILE_BYTES.get(files.sparkSession)
-    return listed(fits, F.col("content"), True).union(listed(~fits, head("path"), False))
-
-
-def _read(address: str, offsets: list[int | None], lengths: list[int | None]) -> list[bytes | None]:
-    with open_in_task(address) as file:
-        return [None if length is None else file.read_at(length, offset) for offset, length in zip(offsets, lengths)]
+    # Telling the short files apart would take a scan of its own.
+    return files.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes", "true AS is_whole", "false AS is_short")
+
+
+def _walk(batches: Iterable[pa.RecordBatch], name_pattern: str) -> Iterator[pa.RecordBatch]:
+    for start in (address for batch in batches for address in batch.column(0).to_pylist()):
+        waiting = [start]
+        while 0 < len(waiting) <= _WAITING_FOLDERS:
+            found = []
+            for address, entry in _entries(waiting.pop()):
+                if entry.type == fs.FileType.Directory:
+                    waiting.append(address)
+                elif entry.is_file and _is_wanted(entry.base_name, name_pattern):
+                    found.append({"file_path": address, "modified": entry.mtime_ns // 1000, "size_bytes": entry.size})
+            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+        yield pa.RecordBatch.from_pylist([{"file_path": address} for address in waiting], _ENTRY)
+
+
+def _entries(address: str) -> list[tuple[str, fs.FileInfo]]:
+    """What a folder holds, by address. A file stands for itself."""
+    files, path = locate_in_task(address)
+    if (itself := files.get_file_info(path)).is_file:
+        return [(address, itself)]
+    return [(f"{address}/{entry.base_name}", entry) for entry in files.get_file_info(fs.FileSelector(path))]
+
+
+def _is_wanted(name: str, pattern: str) -> bool:
+    return fnmatchcase(name, pattern) and not _HADOOP_FILE.fullmatch(name)
+
+
+def _contents(ranges: pa.RecordBatch) -> Iterator[dict[int, bytes | None]]:
+    """The bytes of each row's range, by row number, a bounded amount at a time. Each file is opened once."""
+    offsets, lengths = ranges["offset"].to_pylist(), ranges["length"].to_pylist()
+    held, held_bytes = {}, 0
+    for address, rows in rows_by_value(ranges["file_path"]):
+        with open_in_task(address) as file:
+            for row in rows.tolist():
+                held[row] = None if lengths[row] is None else file.read_at(lengths[row], offsets[row])
+                held_bytes += lengths[row] or 0
+                if held_bytes >= _BATCH_BYTES:
+                    yield held
+                    held, held_bytes = {}, 0
+    if held:
+        yield held

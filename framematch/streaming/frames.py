@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from framematch.limits import BATCH_BYTES
 from framematch.operators.decoding import Decoder
 from framematch.operators.extraction import FILE_ORDER, describe_videos, frames_of
 from framematch.operators.frames import hashed_frames
@@ -14,10 +15,10 @@ from framematch.operators.radius import within_radius
 from framematch.operators.requests import hash_queries
 from framematch.operators.writes import WRITTEN_FRAME_LAYOUT, has_key, latest_writes
 from framematch.sources.channels import stream_rows
-from framematch.sources.files import stream_files
+from framematch.sources.files import list_files, load_files, stream_packed_files
 from framematch.sources.journal import Journal
 from framematch.sources.store import Layout, Store
-from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, SCHEMAS, read_table, table_location
+from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, SCHEMAS, is_parquet, read_table, table_location
 from framematch.streaming.batches import start_batches
 from framematch.workspace import materialize_with, measure, output_folder, run_together
 
@@ -30,23 +31,49 @@ ALERT_SCHEMA = (
     "write_id bigint, targetimagehash string, videoname string, framenumber bigint, written_at timestamp, hamming int"
 )
 _ALERTED_LAYOUT = Layout("write_id bigint", key=("write_id",))
+_DONE_FILE_LAYOUT = Layout("file_path string, modified_at timestamp, size_bytes bigint", key=("file_path",))
 
 
 def start_video_ingest(
-    files: DataFrame, store: str, report: str, checkpoint: str, drain: bool = False, decoder: Decoder | None = None
+    spark: SparkSession,
+    videos: str,
+    store: str,
+    report: str,
+    checkpoint: str,
+    drain: bool = False,
+    decoder: Decoder | None = None,
 ) -> StreamingQuery:
-    """Start indexing a stream of video files into ``store``. Unreadable ones are listed in ``report``."""
+    """Start indexing the files that appear in ``videos`` into ``store``. Unreadable ones are listed in ``report``.
 
-    def process(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        frames, unreadable = frames_of(batch)
+    A folder is listed for every micro-batch and held against the files that are done, which are kept
+    beside the checkpoint. So a file is indexed whatever its name and age, and again if it changes.
+    """
+
+    def ingest(described: DataFrame) -> None:
+        frames, unreadable = frames_of(described)
         run_together(
             spark,
             lambda: Store(spark, store, WATCHED_FRAME_LAYOUT).upsert(frames),
-            lambda: Journal(spark, report, UNREADABLE_SCHEMA).append(unreadable, label),
+            lambda: Journal(spark, report, UNREADABLE_SCHEMA).append_new(unreadable, "file_path", "problem"),
         )
 
-    return start_batches(describe_videos(files, decoder=decoder), process, checkpoint, drain)
+    def ingest_new_files(_tick: DataFrame, _label: str) -> None:
+        done = Store(spark, f"{checkpoint}/done", _DONE_FILE_LAYOUT)
+        listing = list_files(spark, videos)
+        unseen = listing.join(done.read(), listing.columns, "left_anti")
+        new, totals = materialize_with(unseen, size=F.sum("size_bytes"))
+        parts = (totals["size"] or 0) // BATCH_BYTES.get(spark) + 1
+        new = new.withColumn("part", F.pmod(F.xxhash64("file_path"), F.lit(parts)))
+        for (part,) in new.select("part").distinct().collect():
+            files = new.filter(F.col("part") == part).drop("part")
+            ingest(describe_videos(load_files(files), decoder=decoder))
+            done.upsert(files)
+
+    if is_parquet(videos):
+        described = describe_videos(stream_packed_files(spark, videos), decoder=decoder)
+        return start_batches(described, lambda batch, _: ingest(batch), checkpoint, drain)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start_batches(ticks, ingest_new_files, checkpoint, drain)
 
 
 def stream_ingest_videos(
@@ -54,9 +81,9 @@ def stream_ingest_videos(
 ) -> DataFrame:
     """Index the video files as they appear, and return the final frame store."""
     folder = f"{output_folder(spark, output)}/video_ingest"
-    files = stream_files(spark, table_location(spark, data_dir, "video_files"))
+    videos = table_location(spark, data_dir, "video_files")
     sinks = f"{folder}/frames", f"{folder}/unreadable_files"
-    start_video_ingest(files, *sinks, f"{folder}/checkpoint", drain).awaitTermination()
+    start_video_ingest(spark, videos, *sinks, f"{folder}/checkpoint", drain).awaitTermination()
     return Store(spark, f"{folder}/frames", WATCHED_FRAME_LAYOUT).read().drop("modified_at")
 
 

@@ -27,8 +27,10 @@ from framematch.plans.embeddings import embed_frames
 from framematch.plans.hash_log import hash_histogram
 from framematch.plans.uploads import image_hashes, image_histograms
 from framematch.sources.files import read_files, read_hash_log, read_video_files
+from framematch.sources.journal import Journal
 from framematch.sources.store import load_table
 from framematch.sources.tables import read_table
+from framematch.streaming.frames import UNREADABLE_SCHEMA, stream_ingest_videos
 from tests.archive import add_rows, at, picture, raw_video
 from tests.support import assert_same_rows, tuples
 
@@ -48,7 +50,25 @@ def test_a_folder_is_indexed_like_the_table(any_spark, odd_dir, tmp_path):
     written = ingest.ingest_videos(any_spark, data, str(tmp_path)).drop("replaced")
     assert_same_rows(written, ingest.ingest_videos(any_spark, odd_dir).drop("replaced"))
     unreadable = load_table(any_spark, f"{tmp_path}/frame_features/unreadable_files")
-    assert {Path(row.file_path).name for row in unreadable.collect()} == {"cut.mp4", "narrow.mp4", "no-rate.mp4"}
+    names = {Path(row.file_path).name for row in unreadable.collect()}
+    assert names == {"cut.mp4", "empty.mp4", "narrow.mp4", "no-rate.mp4"}
+
+
+def test_no_file_is_lost_for_its_name_or_size(spark, tmp_path):
+    names = ["_a.mp4", ".b.mp4", "_new/c.mp4", "día/[d]*é.mp4", *(f"wide/{n}/deep/{n}.mp4" for n in range(70))]
+    contents = dict.fromkeys(names, raw_video([picture(1)] * 5)) | {"empty.mp4": b"", "_SUCCESS": b"", ".x.crc": b"?"}
+    for name, content in contents.items():
+        (tmp_path / "video_files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "video_files" / name).write_bytes(content)
+    data, videos = add_rows(tmp_path, frame_features=[]), sorted((Path(name).name,) for name in names)
+
+    assert tuples(ingest.ingest_videos(spark, data, data), "videoname") == videos
+    assert tuples(stream_ingest_videos(spark, data, data), "videoname") == videos
+    streamed = Journal(spark, f"{data}/video_ingest/unreadable_files", UNREADABLE_SCHEMA).read()
+    for report in (load_table(spark, f"{data}/frame_features/unreadable_files"), streamed):
+        assert [Path(row.file_path).name for row in report.collect()] == ["empty.mp4"]
+    inventory = tuples(ingest.video_file_inventory(spark, data), "videoname", "pictures")
+    assert inventory == sorted([("empty.mp4", None), *((name, 5) for (name,) in videos)])
 
 
 def test_files_too_large_to_load_are_read_in_parts(tight_spark, odd_dir, tmp_path):
