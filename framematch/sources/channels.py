@@ -6,12 +6,16 @@ ends in ``.parquet``. Requests have the columns of the ``search_requests`` table
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framematch.limits import BATCH_BYTES, BATCH_REQUESTS
 from framematch.sources.folders import Folder
 from framematch.sources.journal import FILE_OPTIONS, Journal
 from framematch.sources.tables import SCHEMAS, is_parquet
+from framematch.workspace import materialize_with
 
 MESSAGE_SCHEMA = SCHEMAS["search_requests"]
 
@@ -27,17 +31,12 @@ _FILES_PER_BATCH = 16
 _ANY_AGE = "36500d"
 
 
-def file_stream_options(spark: SparkSession, batch_bytes: int | None = None) -> dict[str, object]:
-    """Options for watching a folder: bounded batches, and no file is too old to be picked up."""
-    batch_bytes = batch_bytes or BATCH_BYTES.get(spark)
-    return {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": _ANY_AGE}
-
-
 def stream_rows(spark: SparkSession, location: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """The rows of a file, or of the files that appear under a folder, as a stream."""
+    """The rows of a file, or of the files that appear under a folder however old, as a stream of bounded batches."""
     # A file stream takes a single file only in the form of a glob.
     parent, slash, name = location.rstrip("/").rpartition("/")
-    options = file_stream_options(spark, batch_bytes) | FILE_OPTIONS
+    batch_bytes = batch_bytes or BATCH_BYTES.get(spark)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": _ANY_AGE, **FILE_OPTIONS}
     return spark.readStream.load(f"{parent}{slash}{{{name}}}", _file_format(location), schema, **options)
 
 
@@ -53,18 +52,25 @@ def stream_requests(spark: SparkSession, location: str) -> DataFrame:
 def replay_requests(messages: DataFrame, folder: str) -> DataFrame:
     """Stored messages as a stream of bounded micro-batches, in the order in which they once arrived.
 
-    They are sorted into files under ``folder`` once, so a stopped replay resumes on the same files.
+    Those that ``folder`` does not hold yet are sorted into new files there. So a stopped replay
+    resumes on the same files, and goes on with the messages that were stored in the meantime.
     """
-    spark = messages.sparkSession
+    spark, target = messages.sparkSession, Folder(messages.sparkSession, folder)
+    parts = [f"{target.path}/{name}" for name in target.names() if not name.startswith("_")]
+    known = spark.read.load(parts, "parquet", MESSAGE_SCHEMA)
+    new = messages.join(known, "message_id", "left_anti") if parts else messages
+
+    # A file stream ignores names that start with an underscore, and takes files by their modification time.
+    draft = f"_draft{uuid.uuid4().hex}"
+    files = Folder(spark, f"{target.path}/{draft}")
     per_file = max(1, BATCH_REQUESTS.get(spark) // _FILES_PER_BATCH)
-    ordered = messages.orderBy("arrived_at", "message_id")
-    journal = Journal(spark, folder, MESSAGE_SCHEMA).append(ordered, "sorted", maxRecordsPerFile=per_file)
-    files = Folder(spark, journal.parts()[0])
-    # A file stream takes files by their modification time.
-    for second, name in enumerate(files.names(), 1):
+    new.orderBy("arrived_at", "message_id").write.save(files.path, "parquet", maxRecordsPerFile=per_file)
+    for second, name in enumerate((name for name in files.names() if is_parquet(name)), len(known.inputFiles()) + 1):
         files.set_modified(name, second)
-    options = {"maxFilesPerTrigger": _FILES_PER_BATCH, "maxFileAge": _ANY_AGE}
-    return spark.readStream.load(files.path, "parquet", MESSAGE_SCHEMA, **options)
+    target.publish(draft, f"{len(parts):010d}")
+
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": _FILES_PER_BATCH, "maxFileAge": _ANY_AGE}
+    return spark.readStream.load(target.path, "parquet", MESSAGE_SCHEMA, **options)
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
@@ -87,6 +93,12 @@ def text_folder(spark: SparkSession, location: str) -> Journal:
     return Journal(spark, location, "value string", "text")
 
 
+def with_content_label(messages: DataFrame) -> tuple[DataFrame, str]:
+    """Materialize the messages of a batch job, with a label that is the same if the job is run again on them."""
+    messages, totals = materialize_with(messages, digest=F.sum(F.xxhash64(*messages.columns).cast("decimal(28,0)")))
+    return messages, f"content{totals['digest'] or 0}"
+
+
 def publish_requests(messages: DataFrame, location: str, label: str | None = None) -> None:
     """Send request messages. A folder takes each ``label`` once; Kafka may get a batch twice."""
     if location.startswith(_KAFKA):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
+from framematch.operators.joins import join_lookup
 from framematch.operators.requests import WAIT_SECONDS, batch_start, parse_requests, valid_requests, with_histogram
 from framematch.sources.channels import publish_requests, replay_requests, stream_requests
 from framematch.sources.store import Layout, Store
@@ -31,7 +32,7 @@ FORWARDED_LAYOUT = Layout(
 
 _WAIT_MICROS = WAIT_SECONDS * 1_000_000
 _WAIT_SCHEMA = "message_id bigint, arrived bigint, suppressed bigint"
-_FORWARD_SCHEMA = f"{_WAIT_SCHEMA}, imagename string, targetimagehash string, topic_partition int, payload string"
+_FORWARD_SCHEMA = f"{_WAIT_SCHEMA}, imagename string, targetimagehash string, opens boolean"
 
 
 def start_traffic_monitor(requests: DataFrame, tallies: str, checkpoint: str, drain: bool = False) -> StreamingQuery:
@@ -86,35 +87,37 @@ def stream_request_traffic(
 
 
 def start_repeat_filter(
-    requests: DataFrame, channel: str, store: str, checkpoint: str, drain: bool = False, max_delay: str = "1 day"
+    requests: DataFrame, channel: str, store: str, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
     """Start forwarding to ``channel`` the requests whose image is not already being waited for.
 
-    Micro-batches must follow the order of arrival. ``store`` lists the forwarded requests with the
-    repeats that each held back. The state is one open wait per image; it is dropped once the stream
-    is ``max_delay`` past its end, as is a message that comes later than that. A task holds at most
-    one micro-batch's requests for an image, which the sources bound.
+    ``store`` lists the forwarded requests with the repeats that each held back. The state is the last
+    wait of each image. There is no watermark, so no request is ever dropped: one that is delivered
+    after a later one of its image counts as a repeat of that last wait.
+
+    Only ids and times are grouped by image, at most a micro-batch of them, which the sources bound.
+    The payloads pass by unshuffled and are joined to the few requests that are forwarded.
     """
     waits = (
         valid_requests(requests)
-        .select(*requests.columns, *QUERY_KEY, F.unix_micros("arrived_at").alias("arrived"))
-        .withWatermark("arrived_at", max_delay)
+        .select(*QUERY_KEY, "message_id", F.unix_micros("arrived_at").alias("arrived"))
         .groupBy(*QUERY_KEY)
-        .applyInPandasWithState(_forward, _FORWARD_SCHEMA, _WAIT_SCHEMA, "append", "EventTimeTimeout")
+        .applyInPandasWithState(_forward, _FORWARD_SCHEMA, _WAIT_SCHEMA, "append", "NoTimeout")
         .withColumn("arrived_at", F.timestamp_micros("arrived"))
     )
 
     def process(batch: DataFrame, label: str) -> None:
-        changed, totals = materialize_with(batch, rows=F.count("*"))
-        if totals["rows"]:
-            forwarded = changed.filter("payload IS NOT NULL").select(*requests.columns)
+        rows, totals = materialize_with(batch, waits=F.count("opens"))
+        if totals["waits"]:
+            messages, opening = rows.filter("opens IS NULL"), rows.filter("opens").select("message_id")
+            forwarded = join_lookup(messages, opening, ["message_id"], "left_semi").select(*requests.columns)
             run_together(
                 batch.sparkSession,
                 lambda: publish_requests(forwarded, channel, label),
-                lambda: Store(batch.sparkSession, store, FORWARDED_LAYOUT).upsert(changed),
+                lambda: Store(batch.sparkSession, store, FORWARDED_LAYOUT).upsert(rows.filter("opens IS NOT NULL")),
             )
 
-    return start_batches(waits, process, checkpoint, drain)
+    return start_batches(waits.unionByName(requests, allowMissingColumns=True), process, checkpoint, drain)
 
 
 def stream_suppress_repeats(
@@ -135,11 +138,8 @@ def stream_suppress_repeats(
 
 
 def _forward(key: tuple[str, str], parts: Iterable[pd.DataFrame], wait: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the waits of one image that open in this batch, and, without payload, an older one that grows."""
-    if wait.hasTimedOut:
-        wait.remove()
-        return
-    requests = pd.concat(parts).sort_values(["arrived", "message_id"]).drop(columns="arrived_at")
+    """Emit the waits of one image that open in this batch, and an older one that grows."""
+    requests = pd.concat(parts).sort_values(["arrived", "message_id"])
     times = requests["arrived"].to_numpy()
 
     place = 0
@@ -149,14 +149,13 @@ def _forward(key: tuple[str, str], parts: Iterable[pd.DataFrame], wait: GroupSta
         if place:
             suppressed += place
             wait.update((message_id, arrived, suppressed))
-            yield requests[:1].assign(message_id=message_id, arrived=arrived, suppressed=suppressed, payload=None)
+            yield requests[:1].assign(message_id=message_id, arrived=arrived, suppressed=suppressed, opens=False)
 
     opening = []
     while place < len(times):
         opening.append(place)
         place = np.searchsorted(times, times[place] + _WAIT_MICROS)
     if opening:
-        forwarded = requests.iloc[opening].assign(suppressed=np.diff(opening, append=len(times)) - 1)
+        forwarded = requests.iloc[opening].assign(suppressed=np.diff(opening, append=len(times)) - 1, opens=True)
         wait.update(tuple(int(forwarded[name].iloc[-1]) for name in ("message_id", "arrived", "suppressed")))
         yield forwarded
-    wait.setTimeoutTimestamp(max((wait.get[1] + _WAIT_MICROS) // 1000, wait.getCurrentWatermarkMs()) + 1)
