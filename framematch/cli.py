@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.jobs import all_jobs
+from framematch.operators.cache import AnswerCache
 from framematch.operators.image_model import ImageModel
 from framematch.plans.answers import playlist_of
 from framematch.plans.ingest import index_video_folder
 from framematch.plans.series import series_of
 from framematch.session import build_session
 from framematch.sources.channels import stream_requests
-from framematch.sources.files import stream_files
 from framematch.sources.store import Store, save_table
 from framematch.sources.tables import FRAME_SCHEMA, read_rows, read_table
 from framematch.streaming.frames import start_video_ingest
@@ -51,14 +51,15 @@ def index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index the videos that appear in a folder, until stopped."""
-    files, report = stream_files(spark, args.videos), f"{args.store}/unreadable_arrivals"
-    start_video_ingest(files, args.store, report, args.checkpoint, args.drain, args.decoder).awaitTermination()
+    sinks = args.store, f"{args.store}/unreadable_arrivals"
+    start_video_ingest(spark, args.videos, *sinks, args.checkpoint, args.drain, args.decoder).awaitTermination()
 
 
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer the search requests on a channel, until stopped."""
+    """Answer the search requests on a channel, until stopped. Answers by histogram go into the output's cache."""
     snapshot = FrameSnapshot(spark, args.frames, BY_HASH if args.hash_only else BY_HISTOGRAM, not args.no_cache)
-    requests, sinks = stream_requests(spark, args.requests), SearchSinks.under(args.output, args.replies)
+    cache = None if args.hash_only else AnswerCache(args.output, args.output)
+    requests, sinks = stream_requests(spark, args.requests), SearchSinks.under(args.output, args.replies, cache)
     try:
         start_search(requests, snapshot, sinks, args.checkpoint, args.drain).awaitTermination()
     finally:
@@ -77,7 +78,7 @@ def series(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold a store's upserts into one folder, and print the folders that can then be expired."""
+    """Fold a store's upserts into one folder, and print the folders and files that can then be expired."""
     store = Store.open(spark, args.store)
     if store is None:
         raise SystemExit(f"no store has been written at {args.store}")
@@ -107,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--result", help="save the result as a table here, instead of showing its first rows")
     running.add_argument("--follow", dest="drain", action="store_const", const=False, help="keep a stream running")
     running.add_argument("--channel", help="where the job sends its messages")
-    running.add_argument("--index", help="a saved cluster index to reuse")
+    running.add_argument("--index", help="a saved cluster index, band index or bucket table to reuse")
     running.add_argument("--model", help="an ONNX image model")
     running.add_argument("--side", type=int, default=ImageModel.side, help="the side of the model's input")
 
@@ -123,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     serving.add_argument("--no-cache", action="store_true", help="read the frames anew for each batch")
 
     for subparser in (running, indexing, watching):
-        subparser.add_argument("--decoder", type=pkgutil.resolve_name, help="a video decoder, as module:function")
+        subparser.add_argument("--decoder", type=pkgutil.resolve_name, help="a file decoder, as module:function")
     for subparser in (indexing, serving):
         subparser.add_argument("--hash-only", action="store_true", help="use hashes only, without histograms")
     for subparser in (watching, serving):

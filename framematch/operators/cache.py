@@ -6,6 +6,8 @@ their readers expect. Rows that a search of this library wrote are marked ``is_f
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from framematch.functions.vectors import six_decimals
 from framematch.operators.ranking import first_rows, latest_rows
 from framematch.operators.search import VIDEOS
 from framematch.operators.sequences import float_stretch, with_position
-from framematch.sources.store import Layout
-from framematch.sources.tables import FRAME_KEY, QUERY_KEY, SCHEMAS, SERIES_KEY
+from framematch.sources.store import Layout, Store
+from framematch.sources.tables import FRAME_KEY, QUERY_KEY, SCHEMAS, SERIES_KEY, read_table_if_present
 
 # An answer is replaced as a whole, so matches at equal distances do not overwrite each other.
 CACHE_LAYOUT = Layout(
@@ -31,6 +33,29 @@ _MATCH_ORDER = ("cosinesimilarity", *FRAME_KEY)
 _STORED_NAMES = {"cosine_distance": "cosinesimilarity", "hamming": "hammingdistance"}
 
 
+@dataclass(frozen=True)
+class AnswerCache:
+    """The two stores in ``output``. When first written, each starts as the table of ``data_dir``, if that has one."""
+
+    data_dir: str
+    output: str
+
+    def put(self, matches: DataFrame, curves: DataFrame) -> None:
+        """Store answers. Curves go first, so that whoever finds a match also finds its curve."""
+        self.put_curves(curves)
+        self.put_matches(matches)
+
+    def put_matches(self, matches: DataFrame) -> Store:
+        return self._upsert("prior_matches", CACHE_LAYOUT, cache_rows(matches))
+
+    def put_curves(self, curves: DataFrame) -> Store:
+        return self._upsert("prior_distances", CURVE_LAYOUT, curve_rows(curves))
+
+    def _upsert(self, table: str, layout: Layout, rows: DataFrame) -> Store:
+        store = Store(rows.sparkSession, f"{self.output}/{table}", layout)
+        return store.upsert(rows, None if store.writes() else read_table_if_present(store.spark, self.data_dir, table))
+
+
 def cache_rows(matches: DataFrame) -> DataFrame:
     """Matches as rows of the answer cache."""
     return matches.withColumnsRenamed(_STORED_NAMES).withColumn("is_fresh", F.lit(True))

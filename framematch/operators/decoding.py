@@ -1,4 +1,4 @@
-"""Pictures from compressed video files, through a decoder of the user's choice.
+"""Pictures from compressed video and image files, through a decoder of the user's choice.
 
 A decoder takes an open binary file and yields, for every picture in order, its time in seconds and its
 pixels as a (row, column, channel) array of bytes with the channels blue, green, red.
@@ -18,7 +18,8 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from framematch.functions.pixels import GRID
 from framematch.operators.pictures import HEADER_BYTES, MAGIC, SAMPLE_EVERY
@@ -42,6 +43,8 @@ _PICTURE_FIELDS = (
 # Decoded pictures leave the task in batches of about this size, however long the video.
 _BATCH_BYTES = 16 << 20
 
+_HEADER = ">4sHHII"
+
 # The first bytes of a gzip, bzip2 and xz stream.
 _ARCHIVE_OPENERS = {b"\x1f\x8b": gzip.open, b"BZh": bz2.open, b"\xfd7zXZ": lzma.open}
 
@@ -55,6 +58,26 @@ def decoded_pictures(files: DataFrame, decoder: Decoder, every: int = SAMPLE_EVE
     return files.select("file_path", "modified_at", "file_bytes", "is_whole").mapInArrow(decode, _PICTURE_SCHEMA)
 
 
+def as_raw_image(content: Column, decoder: Decoder) -> Column:
+    """A file's first picture as a raw file, or null if ``decoder`` finds none. A tiny picture is enlarged."""
+
+    def convert(encoded: bytes | None) -> bytes | None:
+        first = next(_samples(io.BytesIO(encoded), decoder, every=1), {}) if encoded else {}
+        if "pixels" not in first:
+            return None
+        picture = np.frombuffer(first["pixels"], np.uint8).reshape(first["height"], first["width"], 3)
+        for axis in (0, 1):
+            picture = picture.repeat(-(-GRID // picture.shape[axis]), axis)
+        return struct.pack(_HEADER, MAGIC, picture.shape[1], picture.shape[0], 1, 1) + picture.tobytes()
+
+    @F.arrow_udf("binary")
+    def converted(files: pa.Array) -> pa.Array:
+        return pa.array(map(convert, files.to_pylist()), pa.binary())
+
+    # Marked so that filters on the result do not make Spark decode twice.
+    return converted.asNondeterministic()(content)
+
+
 def archived_raw_decoder(stream: BinaryIO) -> Iterator[tuple[float, np.ndarray]]:
     """Decode a raw video that is plain or compressed with gzip, bzip2 or xz, a picture at a time."""
     start = stream.read(HEADER_BYTES)
@@ -63,7 +86,7 @@ def archived_raw_decoder(stream: BinaryIO) -> Iterator[tuple[float, np.ndarray]]
         if start.startswith(magic):
             stream = opener(stream)
     header = stream.read(HEADER_BYTES)
-    magic, width, height, frames, seconds = struct.unpack(">4sHHII", header.ljust(HEADER_BYTES))
+    magic, width, height, frames, seconds = struct.unpack(_HEADER, header.ljust(HEADER_BYTES))
     if len(header) < HEADER_BYTES or magic != MAGIC or min(width, height) < GRID or min(frames, seconds) == 0:
         raise ValueError("no readable header")
     for number in itertools.count(1):

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framematch.functions.names import is_allowed_name, safe_name
+from framematch.operators.decoding import Decoder, as_raw_image
 from framematch.operators.pictures import HEADER_BYTES, Feature, describe_pictures, with_header
 
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 
+def decoded_uploads(uploads: DataFrame, decoder: Decoder) -> DataFrame:
+    """Turn the files with an allowed name that ``decoder`` can read into raw images. Others stay as they came."""
+    image = as_raw_image(F.when(is_allowed_name("file_name"), F.col("file_bytes")), decoder)
+    return uploads.withColumn("file_bytes", F.coalesce(image, "file_bytes"))
+
+
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Add ``size_bytes``, the header's columns, the safe ``imagename`` and a ``status``.
 

@@ -5,27 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framematch.operators.cache import (
-    CACHE_LAYOUT,
-    CURVE_LAYOUT,
-    cache_rows,
-    cached_answers,
-    curve_rows,
-    with_distances,
-    with_match_rank,
-    with_playback,
-)
+from framematch.operators.cache import AnswerCache, cached_answers, with_distances, with_match_rank, with_playback
+from framematch.operators.decoding import Decoder
 from framematch.operators.joins import join_lookup
 from framematch.operators.ranking import earliest_rows, first_distinct
 from framematch.operators.requests import requested_images
 from framematch.operators.search import VIDEOS, distance_curves, search
 from framematch.operators.top_k import HAMMING
 from framematch.operators.uploads import UPLOAD_ORDER
-from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable
+from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable, read_uploads
 from framematch.plans.search import search_cosine
 from framematch.plans.uploads import upload_queries
-from framematch.sources.store import Store, where_equal
-from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table, read_table_if_present
+from framematch.sources.store import where_equal
+from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
 from framematch.workspace import materialize, measure, output_folder
 
 
@@ -94,22 +86,18 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered(cached, "cache").union(answered(by_histogram, "cosine")).union(answered(by_hash, "hamming"))
 
 
-def answer_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give each accepted upload a playable answer, from the cache or from a search that is then cached.
-
-    Curves are stored before matches, so whoever finds a new answer also finds its curves.
-    """
+def answer_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, decoder: Decoder | None = None
+) -> DataFrame:
+    """Give each accepted upload a playable answer, from the cache or from a search that is then cached."""
     output = output_folder(spark, output)
     cache = read_table(spark, data_dir, "prior_matches")
     frames = read_scannable(spark, data_dir)
-    uploads = upload_queries(read_table(spark, data_dir, "image_uploads"), output)
+    uploads = upload_queries(read_uploads(spark, data_dir, decoder), output)
     cached, open_queries = split_by_cache(earliest_rows(uploads, QUERY_KEY, UPLOAD_ORDER).drop(*UPLOAD_ORDER), cache)
 
     found = materialize(search(frames, open_queries))
-    curves = curve_rows(distance_curves(frames, open_queries, found))
-    older_curves = read_table_if_present(spark, output, "prior_distances")
-    Store(spark, f"{output}/prior_distances", CURVE_LAYOUT).upsert(curves, older_curves)
-    Store(spark, f"{output}/prior_matches", CACHE_LAYOUT).upsert(cache_rows(found), cache)
+    AnswerCache(data_dir, output).put(found, distance_curves(frames, open_queries, found))
 
     def playable(matches: DataFrame, from_cache: bool) -> DataFrame:
         match = (*FRAME_KEY, "cosine_distance", "video_id", "start_second")
@@ -122,8 +110,7 @@ def answer_uploads(spark: SparkSession, data_dir: str, output: str | None = None
 
 def upsert_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search all requested images, let the answers replace their cached ones, and return the cache."""
-    store = Store(spark, f"{output_folder(spark, output)}/prior_matches", CACHE_LAYOUT)
-    store.upsert(materialize(cache_rows(search_cosine(spark, data_dir))), read_table(spark, data_dir, "prior_matches"))
+    store = AnswerCache(data_dir, output_folder(spark, output)).put_matches(search_cosine(spark, data_dir))
     cache = with_match_rank(with_distances(store.read()))
     return cache.select(*QUERY_KEY, "match_rank", *FRAME_KEY, "frametime", "hamming", "cosine_distance", "is_fresh")
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framematch.operators.decoding import Decoder
 from framematch.operators.frames import hashed_frames, scannable_frames
 from framematch.operators.requests import hash_queries, histogram_queries
+from framematch.operators.uploads import decoded_uploads
 from framematch.sources.tables import read_table
 
 
@@ -19,6 +21,12 @@ def read_hash_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_queries(read_table(spark, data_dir, "search_requests"))
 
 
+def read_uploads(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
+    """The uploaded files: raw images, or any that ``decoder`` reads."""
+    uploads = read_table(spark, data_dir, "image_uploads")
+    return uploads if decoder is None else decoded_uploads(uploads, decoder)
+
+
 def read_scannable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored frames, for operators that go on to skip those without a usable histogram."""
     return scannable_frames(read_table(spark, data_dir, "frame_features"))

@@ -31,7 +31,7 @@ from framematch.operators.search import (
 )
 from framematch.operators.top_k import COSINE, HAMMING, TopK
 from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable
-from framematch.sources.channels import publish_text
+from framematch.sources.channels import publish_text, with_content_label
 from framematch.sources.store import save_table
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
 from framematch.workspace import materialize, output_folder
@@ -139,8 +139,8 @@ def reply_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, channel: str | None = None
 ) -> DataFrame:
     """Send each image's matches as one JSON array to ``channel``, by default the folder ``replies``."""
-    answers = materialize(replies(search_cosine(spark, data_dir)))
-    publish_text(answers.select("reply"), channel or f"{output_folder(spark, output)}/replies")
+    answers, label = with_content_label(replies(search_cosine(spark, data_dir)))
+    publish_text(answers.select("reply"), channel or f"{output_folder(spark, output)}/replies", label)
     return answers.selectExpr(
         *QUERY_KEY,
         "matches.videoname AS videonames",

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import is_finite
-from framematch.operators.cache import CURVE_LAYOUT, curve_rows, with_distances, with_match_rank
+from framematch.operators.cache import CURVE_LAYOUT, AnswerCache, with_distances, with_match_rank
 from framematch.operators.joins import join_lookup
 from framematch.operators.sequences import float_stretch
 from framematch.plans.search import winner_distances
-from framematch.sources.store import Store, save_table, where_equal
+from framematch.sources.store import save_table, where_equal
 from framematch.sources.tables import FRAME_KEY, SERIES_KEY, read_table
 from framematch.workspace import materialize, output_folder
 
@@ -116,7 +116,6 @@ def incomplete_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_distances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the curves of each image's winning videos into the curve store, and return the store."""
-    store = Store(spark, f"{output_folder(spark, output)}/prior_distances", CURVE_LAYOUT)
-    fresh = materialize(curve_rows(winner_distances(spark, data_dir)))
-    curves = with_distances(store.upsert(fresh, read_table(spark, data_dir, "prior_distances")).read())
+    store = AnswerCache(data_dir, output_folder(spark, output)).put_curves(winner_distances(spark, data_dir))
+    curves = with_distances(store.read())
     return curves.select(*CURVE_LAYOUT.key, "framenumber", "hamming", "cosine_distance", "is_fresh")

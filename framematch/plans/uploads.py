@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from framematch.functions.hashes import bits_literal, digit_distance, hamming, hash_text
 from framematch.functions.pixels import FINE_HUE_BINS
 from framematch.functions.vectors import dominant_entry
+from framematch.operators.decoding import Decoder
 from framematch.operators.joins import join_lookup
 from framematch.operators.nearest import nearest
 from framematch.operators.pictures import (
@@ -31,7 +32,8 @@ from framematch.operators.uploads import (
     describe_uploads,
     rejected_uploads,
 )
-from framematch.sources.channels import publish_requests
+from framematch.plans.inputs import read_uploads
+from framematch.sources.channels import publish_requests, with_content_label
 from framematch.sources.files import read_video_files
 from framematch.sources.store import save_table
 from framematch.sources.tables import QUERY_KEY, read_table
@@ -53,19 +55,21 @@ def upload_queries(uploads: DataFrame, output: str) -> DataFrame:
     return queries
 
 
-def validate_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, decoder: Decoder | None = None
+) -> DataFrame:
     """Check each upload's name and content and give it a safe name; quarantine those that fail."""
-    uploads = read_table(spark, data_dir, "image_uploads")
+    uploads = read_uploads(spark, data_dir, decoder)
     save_table(rejected_uploads(uploads), f"{output_folder(spark, output)}/rejected_uploads")
     size = (f"IF(status = 'accepted', {side}, NULL) AS {side}" for side in ("width", "height"))
     return check_uploads(uploads).selectExpr("upload_id", "status", "imagename", *size)
 
 
-def upload_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_gallery(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """The stored query images: per safe name its latest upload, and how often it was overwritten."""
     latest = F.max(F.struct(*UPLOAD_ORDER, "size_bytes"))
     return (
-        _accepted(spark, data_dir)
+        _accepted(spark, data_dir, decoder)
         .withColumn("content", F.sha2("file_bytes", 256))
         .groupBy("imagename")
         .agg(
@@ -76,22 +80,22 @@ def upload_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def image_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_histograms(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """The joint hue, saturation and value histogram of each accepted upload, raw and at length 1."""
     features = {"pixel_counts": PIXEL_COUNTS, "histogramvector": HISTOGRAM}
-    described = describe_uploads(_accepted(spark, data_dir), "upload_id", **features)
+    described = describe_uploads(_accepted(spark, data_dir, decoder), "upload_id", **features)
     return described.withColumn("dominant_bin", dominant_entry("pixel_counts"))
 
 
-def image_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_hashes(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """The perceptual hash of each accepted upload, with the cosine coefficients behind its bits."""
-    described = describe_uploads(_accepted(spark, data_dir), "upload_id", coefficients=COEFFICIENTS, bits=HASH)
+    described = describe_uploads(_accepted(spark, data_dir, decoder), "upload_id", coefficients=COEFFICIENTS, bits=HASH)
     return described.select("upload_id", "coefficients", hash_text("bits").alias("hashvalue"))
 
 
-def hex_digit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def hex_digit_distances(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """How many hash digits and bits set each .jpg upload apart from the earliest accepted upload."""
-    hashed = materialize(describe_uploads(_accepted(spark, data_dir), "imagename", *UPLOAD_ORDER, bits=HASH))
+    hashed = materialize(describe_uploads(_accepted(spark, data_dir, decoder), "imagename", *UPLOAD_ORDER, bits=HASH))
     earliest = hashed.orderBy(*UPLOAD_ORDER).select("bits").first()
     target = bits_literal(earliest["bits"] if earliest else 0)
     return hashed.filter(F.col("imagename").endswith(".jpg")).select(
@@ -104,15 +108,19 @@ def hex_digit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_upload_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, channel: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    channel: str | None = None,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Send a search request for each accepted upload that has no cached answer.
 
     The requests go to ``channel``, by default the folder ``requests``, where the streaming search
-    can read them.
+    can read them. A folder does not take the same requests again when the job is retried.
     """
     output = output_folder(spark, output)
-    uploads = upload_queries(read_table(spark, data_dir, "image_uploads"), output)
+    uploads = upload_queries(read_uploads(spark, data_dir, decoder), output)
     cached = read_table(spark, data_dir, "prior_matches").select(*QUERY_KEY).distinct()
     requests = join_lookup(uploads, cached, QUERY_KEY, "left_anti").select(
         "upload_id",
@@ -121,8 +129,9 @@ def publish_upload_requests(
         F.col("query_vector").alias("histogramvector"),
         request_payload(*QUERY_KEY, "uploaded_at", "query_vector").alias("payload"),
     )
+    requests, label = with_content_label(requests)
     envelope = ("upload_id AS message_id", "0 AS topic_partition", "sent_at AS arrived_at", "payload")
-    publish_requests(requests.selectExpr(*envelope), channel or f"{output}/requests")
+    publish_requests(requests.selectExpr(*envelope), channel or f"{output}/requests", label)
     return requests
 
 
@@ -152,8 +161,8 @@ def compare_bin_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists[0].join(lists[1], ["imagename", *_PICTURE_KEY], "full").groupBy("imagename").agg(*best, shared)
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_uploads(read_table(spark, data_dir, "image_uploads"))
+def _accepted(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
+    return accepted_uploads(read_uploads(spark, data_dir, decoder))
 
 
 def _gallery_and_pictures(spark: SparkSession, data_dir: str, **features: Feature) -> tuple[DataFrame, DataFrame]:

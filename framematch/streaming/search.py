@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from framematch.operators.cache import AnswerCache
 from framematch.operators.frames import hashed_frames, scannable_frames
+from framematch.operators.joins import rows_with_keys
 from framematch.operators.matrices import pack_vectors
 from framematch.operators.ranking import latest_rows
 from framematch.operators.requests import ARRIVAL_ORDER, parse_requests, replies, with_histogram
@@ -19,9 +21,9 @@ from framematch.sources.channels import MESSAGE_SCHEMA, publish_text, stream_req
 from framematch.sources.folders import Folder
 from framematch.sources.journal import Journal
 from framematch.sources.store import Layout, Store
-from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, QUERY_KEY, read_rows, table_location
+from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, QUERY_KEY, read_rows, table_location, table_version
 from framematch.streaming.batches import StageTimes, start_batches
-from framematch.workspace import materialize, materialize_with, output_folder, run_together
+from framematch.workspace import materialize, materialize_with, measure, output_folder, run_together
 
 REJECTED_SCHEMA = f"{MESSAGE_SCHEMA}, status string"
 
@@ -47,7 +49,7 @@ class Ranking:
         return with_histogram(parse_requests(messages)).withColumn("problem", problem)
 
     def match_store(self, spark: SparkSession, path: str) -> Store:
-        return Store(spark, path, self._layout("videolink string, match_rank int", "match_rank"))
+        return Store(spark, path, self._layout("videolink string, match_rank int, basis bigint", "match_rank"))
 
     def curve_store(self, spark: SparkSession, path: str) -> Store:
         return Store(spark, path, self._layout("is_match boolean", *FRAME_KEY))
@@ -65,19 +67,20 @@ BY_HASH = Ranking(HAMMING, ("targetimagehash",), hashed_frames)
 
 @dataclass(frozen=True)
 class SearchSinks:
-    """Where a search service writes. ``replies`` is a channel; the others are folders."""
+    """Where a search service writes: the channel ``replies``, its own folders, and a ``cache`` for lookups."""
 
     matches: str
     distances: str
     replies: str
     rejected_requests: str
     stage_times: str
+    cache: AnswerCache | None = None
 
     @classmethod
-    def under(cls, folder: str, replies: str | None = None) -> SearchSinks:
+    def under(cls, folder: str, replies: str | None = None, cache: AnswerCache | None = None) -> SearchSinks:
         """Subfolders of ``folder`` that are named like the sinks."""
         paths = {name: f"{folder}/{name}" for name in ("matches", "distances", "rejected_requests", "stage_times")}
-        return cls(replies=replies or f"{folder}/replies", **paths)
+        return cls(replies=replies or f"{folder}/replies", cache=cache, **paths)
 
 
 class FrameSnapshot:
@@ -90,17 +93,16 @@ class FrameSnapshot:
     def __init__(self, spark: SparkSession, location: str, ranking: Ranking = BY_HISTOGRAM, cache: bool = False):
         self.spark, self.location, self.ranking, self.cache = spark, location, ranking, cache
         self._frames: DataFrame | None = None
-        self._writes = 0
+        self.version: str | None = None
 
     def current(self) -> DataFrame:
-        store = Store.open(self.spark, self.location)
-        writes = store.writes() if store else 0
-        if self._frames is None or writes != self._writes:
+        version = table_version(self.spark, self.location)
+        if self._frames is None or version != self.version:
             self.release()
             frames = self.ranking.eligible_frames(read_rows(self.spark, self.location, FRAME_SCHEMA))
             if self.cache:
                 frames = (pack_vectors(frames) if "vector" in frames.columns else frames).persist()
-            self._frames, self._writes = frames, writes
+            self._frames, self.version = frames, version
         return self._frames
 
     def release(self) -> None:
@@ -111,7 +113,12 @@ class FrameSnapshot:
 
 
 def answer_batch(messages: DataFrame, label: str, snapshot: FrameSnapshot, sinks: SearchSinks) -> None:
-    """Answer one batch of raw messages. Each query is searched once, for its latest request."""
+    """Answer one batch of raw messages. Each query is answered once, for its latest request.
+
+    A match's ``basis`` stands for the request's content and the state of the frames. While both stay
+    the same, a repeat is answered from the stored matches. A request that a later one has already
+    superseded gets no reply.
+    """
     spark, ranking, times = messages.sparkSession, snapshot.ranking, StageTimes(label)
     counts = {"rejected": F.count("problem"), "usable": F.count_if(F.col("problem").isNull())}
     parsed, totals = times.run("decode", lambda: materialize_with(ranking.parse(messages), **counts))
@@ -122,16 +129,23 @@ def answer_batch(messages: DataFrame, label: str, snapshot: FrameSnapshot, sinks
         times.run("quarantine", lambda: journal.append(rejected, label))
 
     def answer() -> None:
-        frames = snapshot.current()
+        frames, answered = snapshot.current(), ranking.match_store(spark, sinks.matches)
         requests = parsed.filter("problem IS NULL").drop("payload", "topic_partition", "problem", "sent_time")
-        queries = times.run("select", lambda: materialize(latest_rows(requests, ranking.key, ARRIVAL_ORDER)))
-        matches = times.run("search", lambda: materialize(search(frames, queries, ranking.metric, ranking.key)))
+        basis = F.xxhash64(F.lit(snapshot.version), *requests.drop(*ARRIVAL_ORDER).columns)
+        latest = latest_rows(requests, ranking.key, ARRIVAL_ORDER).withColumn("basis", basis)
+        queries, repeated = times.run("select", lambda: _split_by_history(materialize(latest), answered))
+        found = times.run("search", lambda: measure(search(frames, queries, ranking.metric, ranking.key)))
+        matches = found.rows.select(*repeated.columns).union(repeated)
 
         def store() -> None:
-            # Curves go first, so that whoever finds a match also finds its curve.
-            curves = times.run("curves", lambda: materialize(distance_curves(frames, queries, matches, ranking.key)))
-            times.run("store curves", lambda: ranking.curve_store(spark, sinks.distances).upsert(curves))
-            times.run("store matches", lambda: ranking.match_store(spark, sinks.matches).upsert(matches))
+            # Matches go last, so that whoever finds one also finds its curve, and a replay redoes the rest.
+            if found.row_count:
+                points = distance_curves(frames, queries, found.rows, ranking.key)
+                if sinks.cache:
+                    points = times.run("curves", lambda: materialize(points))
+                    times.run("store in cache", lambda: sinks.cache.put(found.rows, points))
+                times.run("store curves", lambda: ranking.curve_store(spark, sinks.distances).upsert(points))
+            times.run("store matches", lambda: answered.upsert(matches))
 
         def reply() -> None:
             times.run("reply", lambda: publish_text(replies(matches).select("reply"), sinks.replies, label))
@@ -144,6 +158,19 @@ def answer_batch(messages: DataFrame, label: str, snapshot: FrameSnapshot, sinks
         times.save(Folder(spark, sinks.stage_times))
 
 
+def _split_by_history(queries: DataFrame, answered: Store) -> tuple[DataFrame, DataFrame]:
+    """The queries that need a search, and the stored matches that answer repeats, booked to the new request."""
+    if not answered.writes():
+        return queries, answered.read()
+    key, arrival = list(answered.layout.key), F.struct(*ARRIVAL_ORDER)
+    stored = materialize(rows_with_keys(answered.read(), measure(queries.select(*key))))
+    before = stored.filter("match_rank = 1").select(*key, arrival.alias("answered"), F.col("basis").alias("known"))
+    current = queries.join(before, key, "left").filter(F.isnull("answered") | (arrival >= F.col("answered")))
+    repeats = current.filter("basis = known").select(*key, *ARRIVAL_ORDER)
+    changed = current.filter("NOT basis <=> known").select(*queries.columns)
+    return materialize(changed), materialize(stored.drop(*ARRIVAL_ORDER).join(repeats, key))
+
+
 def start_search(
     requests: DataFrame, snapshot: FrameSnapshot, sinks: SearchSinks, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
@@ -154,9 +181,12 @@ def start_search(
 def stream_search_cosine(
     spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
 ) -> DataFrame:
-    """Stream the requests through the search by histogram, and return the final match store."""
-    folder = f"{output_folder(spark, output)}/cosine_search"
-    matches = _serve(spark, data_dir, "frame_features", BY_HISTOGRAM, folder, drain)
+    """Stream the requests through the search by histogram, and return the final match store.
+
+    If ``output`` is given, the answers also go into its answer cache, where lookups find them.
+    """
+    folder, cache = f"{output_folder(spark, output)}/cosine_search", AnswerCache(data_dir, output) if output else None
+    matches = _serve(spark, data_dir, "frame_features", BY_HISTOGRAM, folder, drain, cache)
     return matches.select(*QUERY_KEY, *MATCH_COLUMNS, "cosine_distance")
 
 
@@ -169,9 +199,17 @@ def stream_search_hamming(
     return matches.select("targetimagehash", "match_rank", "imagename", *MATCH_COLUMNS[1:])
 
 
-def _serve(spark: SparkSession, data_dir: str, table: str, ranking: Ranking, folder: str, drain: bool) -> DataFrame:
+def _serve(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    ranking: Ranking,
+    folder: str,
+    drain: bool,
+    cache: AnswerCache | None = None,
+) -> DataFrame:
     requests = stream_requests(spark, table_location(spark, data_dir, "search_requests"))
     snapshot = FrameSnapshot(spark, table_location(spark, data_dir, table), ranking)
-    sinks = SearchSinks.under(folder)
+    sinks = SearchSinks.under(folder, cache=cache)
     start_search(requests, snapshot, sinks, f"{folder}/checkpoint", drain).awaitTermination()
     return ranking.match_store(spark, sinks.matches).read()

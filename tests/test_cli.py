@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
 
 from framematch.cli import main
 from framematch.jobs import all_jobs
+from framematch.sources.channels import request_folder
 from framematch.sources.store import load_table
 from tests.archive import add_rows, at, picture, raw_video
 
@@ -16,7 +18,7 @@ def test_an_uploaded_frame_is_found_in_its_video(spark, tmp_path, capsys):
     (tmp_path / "videos").mkdir()
     for first, name in ((0, "one-AAAAAAAAAAA.mp4"), (200, "two-BBBBBBBBBBB.mp4")):
         (tmp_path / "videos" / name).write_bytes(raw_video([picture(first + n) for n in range(1, 151)]))
-    upload = (1, at(0), "it's.png", raw_video([picture(325)]))
+    upload = (1, at(0), "it's.png", gzip.compress(raw_video([picture(325)])))
     data = add_rows(tmp_path, image_uploads=[upload], prior_matches=[])
 
     def command(line):
@@ -28,12 +30,19 @@ def test_an_uploaded_frame_is_found_in_its_video(spark, tmp_path, capsys):
         assert report.startswith("wrote 30 frames")
     assert len(command("compact --store @/frame_features")) == 2
 
-    command("run publish_upload_requests --data @ --channel @/requests")
-    command("serve --requests @/requests --frames @/frame_features --output @/out --checkpoint @/checkpoint --drain")
-    best = load_table(spark, f"{data}/out/matches").filter("match_rank = 1").first()
+    def publish(channel):
+        decoder = "framematch.operators.decoding:archived_raw_decoder"
+        command(f"run publish_upload_requests --data @ --channel @/{channel} --decoder {decoder}")
+        return request_folder(spark, f"{data}/{channel}").read().count()
+
+    assert publish("requests") == publish("requests") == 1
+    command("serve --requests @/requests --frames @/frame_features --output @ --checkpoint @/checkpoint --drain")
+    assert publish("later_requests") == 0
+    best = load_table(spark, f"{data}/matches").filter("match_rank = 1").first()
     assert (best.videoname, best.framenumber, best.hamming, best.cosine_distance) == ("two-BBBBBBBBBBB.mp4", 125, 0, 0)
 
-    command("run answer_uploads --data @ --output @ --result @/answers")
+    command("run result_playlist --data @ --result @/playlists")
+    assert load_table(spark, f"{data}/playlists").filter("match_rank = 1").first().videoname == best.videoname
     image = f"--data @ --hash {best.targetimagehash} --image it_s.png"
     entry = json.loads(command(f"playlist {image}")[0])
     assert (entry["video_id"], entry["start_second"]) == ("BBBBBBBBBBB", 2)

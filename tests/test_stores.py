@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from framematch.plans import answers, frame_store, hash_index, hash_log, ingest,
 from framematch.sources.journal import Journal
 from framematch.sources.store import Layout, Store, load_table
 from framematch.sources.tables import SERIES_KEY, read_table
-from tests.archive import LONG_VIDEO, ODD_NAMES
+from tests.archive import BLACK, LONG_VIDEO, ODD_NAMES, add_rows, at, picture, raw_video
 from tests.support import assert_same_rows, tuples
 
 SCHEMA = "name string, version int, value string"
@@ -50,9 +51,33 @@ def test_many_upserts_equal_a_dictionary(spark, rows, tmp_path, layout):
         store.upsert(rows(*batch))
         wanted |= {row[0]: row for row in batch if not layout.version or row[1] >= wanted.get(row[0], row)[1]}
     assert tuples(load_table(spark, str(tmp_path))) == sorted(wanted.values())
-    assert len(store.superseded()) == 7
+    assert len({Path(file).parent for file in store.read().inputFiles()}) <= 4
     assert tuples(store.compact().read()) == sorted(wanted.values())
-    assert len(store.superseded()) == 11
+    assert len(store.superseded()) == len(list(tmp_path.glob("0*"))) - 1 == store.writes() - 1
+
+
+def test_upserts_of_any_layout_leave_untouched_files_in_place(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    frames = [(f"v{video}.mp4", 5 * n, 0.0, "f", None, BLACK) for video in range(9) for n in range(1, 11)]
+    data = add_rows(
+        tmp_path,
+        frame_features=frames,
+        video_files=[("v2.mp4", at(0), raw_video([picture(1)] * 10))],
+        frame_writes=[(1, at(0), "v6.mp4", 5, 0.0, "a", None, BLACK)],
+    )
+    for job in (ingest.ingest_videos, frame_store.upsert_frames) * 2:
+        job(session, data, data)
+    store = Store.open(session, f"{data}/frame_features")
+    folders = sorted(tmp_path.glob("frame_features/0*"))
+    assert [pq.read_table(folder).num_rows for folder in folders] == [90, 10, 10, 10]
+
+    before = store.read().toArrow()
+    expired = [Path(path.removeprefix("file:")) for path in store.superseded()]
+    assert [path.is_dir() for path in expired] == [True, False, False]
+    kept = shutil.copytree(store.folder.path, tmp_path / "kept", ignore=lambda *_: [path.name for path in expired])
+    assert_same_rows(load_table(session, str(kept)), before)
+    assert before.num_rows == 90
 
 
 def test_readers_see_whole_writes_only(spark, rows, tmp_path):
@@ -60,7 +85,7 @@ def test_readers_see_whole_writes_only(spark, rows, tmp_path):
     before = store.read()
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         store.replace(failing(rows(("a", 1, "half"), ("z", 1, "half"))))
-    assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.glob("0*"))) == 2
     assert tuples(store.read()) == [("a", 0, "old")]
     assert tuples(store.replace(rows(("a", 2, "new"))).read()) == [("a", 2, "new")]
     assert tuples(before) == [("a", 0, "old")]
@@ -126,6 +151,13 @@ def test_jobs_feed_each_other_through_the_data_folder(spark, odd_dir, tmp_path):
     assert_same_rows(*(run.drop("from_cache", "cosine_distance") for run in (second, first)))
 
 
+def test_a_new_output_starts_with_both_the_answers_and_the_curves(spark, odd_dir, tmp_path):
+    answers.answer_uploads(spark, odd_dir, str(tmp_path))
+    for table in ("prior_matches", "prior_distances"):
+        before, after = (read_table(spark, folder, table).select(*SERIES_KEY) for folder in (odd_dir, str(tmp_path)))
+        assert before.exceptAll(after).isEmpty()
+
+
 def test_snapshot_is_ordered_and_complete(tight_spark, odd_dir, tmp_path):
     snapshot = frame_store.build_search_snapshot(tight_spark, odd_dir, str(tmp_path))
     rejected = load_table(tight_spark, f"{tmp_path}/unsearchable_frames")
