@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framematch.operators.joins import join_lookup
+from framematch.operators.joins import join_lookup, rows_with_keys
 from framematch.operators.ranking import latest_rows
 from framematch.operators.sequences import with_next_value
 from framematch.sources.store import Layout
 from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA
-from framematch.workspace import materialize
+from framematch.workspace import materialize, measure
 
 WRITE_ORDER = ("written_at", "write_id")
 
@@ -44,3 +44,12 @@ def frame_versions(frames: DataFrame, writes: DataFrame) -> DataFrame:
     written = with_next_value(changes, FRAME_KEY, "valid_from", _MINUTE_MICROS, "valid_to")
     versions = join_lookup(frames, first_change, FRAME_KEY, "left").unionByName(written, allowMissingColumns=True)
     return versions.fillna({"valid_from": -_FOREVER, "valid_to": _FOREVER})
+
+
+def revised_versions(versions: DataFrame, writes: DataFrame) -> DataFrame:
+    """All states of just the frames that further ``writes`` touch, given the `frame_versions` so far."""
+    touched = measure(writes.filter(has_key()).select(*FRAME_KEY).distinct())
+    known, is_original = materialize(rows_with_keys(versions, touched)), F.col("valid_from") == -_FOREVER
+    earlier = known.filter(~is_original).withColumn("written_at", F.timestamp_micros("valid_from"))
+    originals = known.filter(is_original).drop("write_id", "valid_from", "valid_to")
+    return frame_versions(originals, earlier.select(*writes.columns).union(writes))

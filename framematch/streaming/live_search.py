@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framematch.operators.frames import scannable_frames
+from framematch.operators.joins import rows_with_keys
 from framematch.operators.ranking import earliest_rows
 from framematch.operators.requests import ARRIVAL_ORDER, histogram_requests
 from framematch.operators.scan import Block
 from framematch.operators.search import search
-from framematch.operators.writes import frame_versions
+from framematch.operators.writes import WRITE_ORDER, frame_versions, revised_versions
 from framematch.sources.channels import stream_requests
+from framematch.sources.folders import Folder
 from framematch.sources.store import Layout, Store
-from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, QUERY_KEY, SCHEMAS, read_rows, table_location
+from framematch.sources.tables import (
+    FRAME_KEY,
+    FRAME_SCHEMA,
+    QUERY_KEY,
+    SCHEMAS,
+    read_rows,
+    table_location,
+    table_version,
+)
 from framematch.streaming.batches import start_batches
-from framematch.workspace import materialize, materialize_with, output_folder
+from framematch.workspace import materialize_with, measure, output_folder
 
 # A query that found nothing keeps one row without a match, so that it still counts as answered.
 ANSWER_LAYOUT = Layout(
@@ -27,8 +37,46 @@ ANSWER_LAYOUT = Layout(
     many_per_key=True,
 )
 
+_FEATURES = (*FRAME_KEY, "hashvalue", "histogramvector")
+_VERSION_LAYOUT = Layout(
+    "videoname string, framenumber bigint, hashvalue string, histogramvector array<float>, "
+    "write_id bigint, valid_from bigint, valid_to bigint",
+    key=FRAME_KEY,
+    many_per_key=True,
+    order=(*FRAME_KEY, "valid_from"),
+)
+_APPLIED_LAYOUT = Layout("write_id bigint", key=("write_id",))
+
+
+class FrameHistory:
+    """Every state of the table ``frames`` under the table ``writes``, kept in ``folder`` from batch to batch.
+
+    New writes, however late, revise only the frames that they touch. The history is built anew only
+    if the table of frames itself is rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, frames: str, writes: str, folder: str):
+        self.spark, self.frames, self.writes, self.folder = spark, frames, writes, folder
+
+    def current(self) -> DataFrame:
+        folder = Folder(self.spark, f"{self.folder}/{table_version(self.spark, self.frames)}")
+        versions = Store(self.spark, f"{folder.path}/versions", _VERSION_LAYOUT)
+        if not folder.has(caught_up := f"caught_up/{table_version(self.spark, self.writes)}"):
+            self._apply_new_writes(versions, Store(self.spark, f"{folder.path}/applied", _APPLIED_LAYOUT))
+            folder.write_text(caught_up, "")
+        return versions.read()
+
+    def _apply_new_writes(self, versions: Store, applied: Store) -> None:
+        writes = read_rows(self.spark, self.writes, SCHEMAS["frame_writes"]).select(*_FEATURES, *WRITE_ORDER)
+        new_ids = measure(writes.select("write_id").distinct().join(applied.read(), "write_id", "left_anti"))
+        if not versions.writes():
+            versions.upsert(frame_versions(read_rows(self.spark, self.frames, FRAME_SCHEMA).select(*_FEATURES), writes))
+        elif new_ids.row_count:
+            versions.upsert(revised_versions(versions.read(), rows_with_keys(writes, new_ids)))
+        applied.upsert(new_ids.rows)
+
 
-def answer_as_of_arrival(messages: DataFrame, frames: DataFrame, writes: DataFrame, answers: Store) -> None:
+def answer_as_of_arrival(messages: DataFrame, history: FrameHistory, answers: Store) -> None:
     """Answer the queries of a batch that are new, or whose earliest request has only now been delivered."""
     requests = histogram_requests(messages).select(*QUERY_KEY, "query_bits", "query_vector", *ARRIVAL_ORDER)
     arrival = F.struct(*ARRIVAL_ORDER)
@@ -38,27 +86,26 @@ def answer_as_of_arrival(messages: DataFrame, frames: DataFrame, writes: DataFra
         .join(answered, list(QUERY_KEY), "left")
         .filter(F.col("answered").isNull() | (arrival < F.col("answered")))
         .select(*requests.columns, F.unix_micros("arrived_at").alias("as_of")),
+        earliest=F.min("as_of"),
         latest=F.max("as_of"),
     )
     if totals["latest"] is None:
         return
 
-    features = (*FRAME_KEY, "hashvalue", "histogramvector")
-    visible = writes.filter(F.col("written_at") <= F.timestamp_micros(F.lit(totals["latest"])))
-    versions = frame_versions(frames.select(*features), visible.select(*features, "write_id", "written_at"))
+    versions = history.current().filter(f"valid_from <= {totals['latest']} AND valid_to > {totals['earliest']}")
     matches = search(scannable_frames(versions), queries.drop(*ARRIVAL_ORDER), admit=_held_at_arrival)
-    answers.upsert(materialize(queries.select(*QUERY_KEY, *ARRIVAL_ORDER).join(matches, list(QUERY_KEY), "left")))
+    answers.upsert(queries.select(*QUERY_KEY, *ARRIVAL_ORDER).join(matches, list(QUERY_KEY), "left"))
 
 
 def start_live_search(
     requests: DataFrame, frames: str, writes: str, answers: str, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
-    """Start answering requests. The tables at ``frames`` and ``writes`` are read anew for each batch."""
+    """Start answering requests. Each batch sees the tables at ``frames`` and ``writes`` as they then are."""
 
     def process(batch: DataFrame, _label: str) -> None:
         spark = batch.sparkSession
-        tables = read_rows(spark, frames, FRAME_SCHEMA), read_rows(spark, writes, SCHEMAS["frame_writes"])
-        answer_as_of_arrival(batch, *tables, Store(spark, answers, ANSWER_LAYOUT))
+        history = FrameHistory(spark, frames, writes, f"{checkpoint}/history")
+        answer_as_of_arrival(batch, history, Store(spark, answers, ANSWER_LAYOUT))
 
     return start_batches(requests, process, checkpoint, drain)
 

@@ -109,6 +109,53 @@ def test_standing_queries(run_in_two_deliveries):
     run_in_two_deliveries(frames.stream_standing_queries, "frame_writes")
 
 
+def test_repeat_filter(spark, tmp_path, run_in_two_deliveries):
+    arrival = [("arrived_at", "ascending"), ("message_id", "ascending")]
+    forwarded = run_in_two_deliveries(traffic.stream_suppress_repeats, "search_requests", arrival)
+    sent = request_folder(spark, f"{tmp_path}/repeat_filter/requests").read().filter("payload IS NOT NULL")
+    assert tuples(sent, "message_id") == tuples(forwarded, "message_id")
+
+
+def test_requests_that_are_days_late_are_forwarded_or_counted(spark, tmp_path):
+    def deliver(*requests):
+        add_rows(tmp_path, search_requests=[(n, 0, at(time), request(name, "f")) for n, time, name in requests])
+        return tuples(traffic.stream_suppress_repeats(spark, str(tmp_path), str(tmp_path)), "message_id", "suppressed")
+
+    assert deliver((1, 500_000, "a")) == [(1, 0)]
+    assert deliver((2, 0, "a"), (3, 0, "b"), (4, 500_600, "a")) == [(1, 1), (3, 0), (4, 0)]
+
+
+def test_a_repeat_is_not_searched_and_a_superseded_request_not_answered(spark, tmp_path):
+    def ask(number, histogram):
+        add_rows(tmp_path, search_requests=[(number, 0, at(number), request("a.png", "f", histogram))])
+        best = search.stream_search_cosine(spark, data, data).filter("match_rank = 1").first().videoname
+        replies = text_folder(spark, f"{data}/cosine_search/replies").read().count()
+        return best, replies, Store.open(spark, f"{data}/cosine_search/distances").writes()
+
+    stored = [("dark", 5, 0.2, "f", None, BLACK), ("colourful", 5, 0.2, "f", None, colours(1))]
+    data = add_rows(tmp_path, frame_features=stored)
+    assert ask(2, BLACK) == ("dark", 1, 1)
+    assert ask(4, BLACK) == ("dark", 2, 1)
+    assert ask(3, colours(1)) == ("dark", 2, 1)
+    assert ask(5, colours(1)) == ("colourful", 3, 2)
+
+
+def test_the_live_search_revises_its_history_only_for_new_writes(spark, tmp_path):
+    def ask(second, writes=()):
+        add_rows(tmp_path, search_requests=[(second, 0, at(second), request(str(second), "f", BLACK))])
+        if writes:
+            add_rows(tmp_path, frame_writes=[(n, at(n), "v", 5, 0.2, "f", None, colours(n)) for n in writes])
+        answers = live_search.stream_search_live_store(spark, data, data)
+        (history,) = tmp_path.glob("live_search/checkpoint/history/*/versions")
+        return answers.filter(f"message_id = {second}").first().write_id, Store.open(spark, str(history)).writes()
+
+    data = add_rows(tmp_path, frame_features=[("v", 5, 0.2, "f", None, BLACK)])
+    assert ask(5, writes=[10, 30]) == (None, 1)
+    assert ask(35) == (30, 1)
+    assert ask(25, writes=[20]) == (20, 2)
+    assert ask(15) == (10, 2)
+
+
 def test_open_waits_survive_a_restart(spark, tmp_path, monkeypatch):
     def drain():
         requests = stream_requests(spark, f"{tmp_path}/search_requests.parquet")
