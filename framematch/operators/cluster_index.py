@@ -17,14 +17,13 @@ from framematch.functions import ddl
 from framematch.functions.batches import in_pieces, to_matrix, to_packed, to_vectors, unit_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BUCKET_ROWS
-from framematch.operators.clustering import Clustering, closeness, seed_centres, with_cluster
+from framematch.operators.clustering import Clustering, closeness, fit_centres, with_cluster
 from framematch.operators.matrices import pack_vectors
 from framematch.operators.top_k import KNOWN_BOUND, TopK
 from framematch.sources.store import load_table, save_table
 from framematch.workspace import materialize, measure
 
 _FEWEST_CLUSTERS = 32
-_MOST_CLUSTERS = 4096
 
 # A query visits clusters until they hold this many rows per neighbour that it wants.
 _ROWS_PER_NEIGHBOUR = 12
@@ -40,11 +39,11 @@ class ClusterIndex:
     clustering: Clustering
 
     @classmethod
-    def build(cls, rows: DataFrame, identity: Sequence[str], size: int) -> ClusterIndex:
-        """Cluster ``rows``, whose vectors have ``size`` entries. More rows get more clusters."""
+    def build(cls, rows: DataFrame, size: int) -> ClusterIndex:
+        """Cluster ``rows``, whose vectors have ``size`` entries. Clusters grow in number with the root of the rows."""
         rows, row_count, _ = measure(pack_vectors(rows))
-        clusters = min(max(row_count // BUCKET_ROWS.get(rows.sparkSession), _FEWEST_CLUSTERS), _MOST_CLUSTERS)
-        centres = seed_centres(rows, identity, row_count, clusters, size)
+        clusters = max(min(row_count // BUCKET_ROWS.get(rows.sparkSession), math.isqrt(row_count)), _FEWEST_CLUSTERS)
+        centres = fit_centres(rows, clusters, size)
         clustered = materialize(with_cluster(rows, centres))
         sizes = np.zeros(len(centres), np.int64)
         counts = clustered.groupBy("cluster_id").count().toArrow()

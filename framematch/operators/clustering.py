@@ -1,35 +1,25 @@
 """k-means over unit vectors.
 
-Centres are seeded from a bounded sample and then refined by Lloyd passes over all rows. A pass is
-one scan: tasks add up their rows per cluster, and only those sums are shuffled.
+Spark ML fits the centres to all rows. Further Lloyd passes, one scan each, then measure the clusters
+and go on until they have settled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
-from framematch.functions.batches import sum_by, to_matrix, to_vectors, unit_rows
+from framematch.functions.batches import sum_by
 from framematch.operators.matrices import map_vectors, sum_over_vectors
+from framematch.workspace import materialize
 
-# A seeding sample has this many rows per centre, and no fewer than the minimum.
-_SAMPLE_PER_CENTRE = 32
-_MIN_SAMPLE = 8192
-
-_SEEDING_TRIALS = 4
-_SAMPLE_PASSES = 20
-_MOST_PASSES = 50
 _SCORES_AT_ONCE = 1 << 20
 
-# Points whose squared distance is below this are the same point for seeding.
-_SAME_POINT = 1e-5
-
 
 class Clustering(NamedTuple):
     """Rows belong to the nearest of ``guides``; ``means`` and ``sizes`` describe those clusters."""
@@ -39,38 +29,29 @@ class Clustering(NamedTuple):
     sizes: np.ndarray
 
 
-def in_seeding_sample(identity: Sequence[str], rows: Column, clusters: Column) -> Column:
-    """True for an even, repeatable choice among ``rows`` rows, large enough to seed ``clusters`` centres."""
-    return F.pmod(F.xxhash64(*identity), rows) < F.greatest(clusters * _SAMPLE_PER_CENTRE, F.lit(_MIN_SAMPLE))
-
-
-def seed_centres(rows: DataFrame, identity: Sequence[str], row_count: int, clusters: int, size: int) -> np.ndarray:
-    """Up to ``clusters`` centres for the ``vector`` column of ``row_count`` rows; always at least one."""
-
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = [to_matrix(batch["vector"]) for batch in batches]
-        centres = fit_centres(unit_rows(np.vstack(points)), clusters) if points else np.zeros((1, size))
-        yield pa.record_batch({"centre": to_vectors(centres.astype(np.float64))})
-
-    sample = rows.filter(in_seeding_sample(identity, F.lit(max(row_count, 1)), F.lit(clusters))).select("vector")
-    # The sample's size depends on the number of clusters alone, so one task can hold it.
-    centres = sample.repartition(1).mapInArrow(fit, "centre array<double>").toArrow()["centre"]
-    return to_matrix(centres) if len(centres) else np.zeros((1, size))
+def fit_centres(rows: DataFrame, clusters: int, size: int, effort: int = 1) -> np.ndarray:
+    """Up to ``clusters`` centres for the ``vector`` column, and at least one. ``effort`` multiplies the passes."""
+    if clusters < 2 or rows.isEmpty():
+        return np.zeros((1, size))
+    points = map_vectors(rows.select("vector"), lambda unit: [unit], False, features="array<double>")
+    points = materialize(points).select(array_to_vector("features").alias("features"))
+    # The block solver fails when there are fewer different points than clusters.
+    fitted = KMeans(k=clusters, seed=0, solver="row", initSteps=2 * effort, maxIter=5 * effort).fit(points)
+    return np.array(fitted.clusterCenters())
 
 
 def refine(rows: DataFrame, centres: np.ndarray, most_moving: float = 0.02) -> Clustering:
     """Run Lloyd passes until at most the share ``most_moving`` of rows is nearer to another cluster's mean."""
     settled = None
-    for _ in range(_MOST_PASSES):
+    while True:
         previous = centres if settled is None else settled.guides
         shape = (len(centres), centres.shape[1] + 2)
         totals = sum_over_vectors(rows, partial(_cluster_totals, centres=centres, previous=previous), shape)
         sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[:, -1]
         if settled is not None and moved.sum() <= most_moving * sizes.sum():
-            break
+            return settled
         means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
         settled, centres = Clustering(centres, means, sizes.astype(np.int64)), means
-    return settled
 
 
 def with_cluster(rows: DataFrame, guides: np.ndarray, means: np.ndarray | None = None) -> DataFrame:
@@ -97,30 +78,6 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([closeness(piece, centres).argmax(axis=1) for piece in pieces])
 
 
-def fit_centres(points: np.ndarray, clusters: int) -> np.ndarray:
-    """Greedy k-means++ and Lloyd steps on a sample of unit vectors; few distinct points give fewer centres."""
-    points = points.astype(np.float32)
-    chance = np.random.default_rng(0)
-    chosen = [chance.integers(len(points))]
-    gaps = 2 - 2 * (points @ points[chosen[0]])
-    while len(chosen) < clusters and gaps.max() > _SAME_POINT:
-        odds = np.cumsum(np.where(gaps > _SAME_POINT, gaps, 0), dtype=np.float64)
-        trials = np.searchsorted(odds, chance.random(_SEEDING_TRIALS) * odds[-1], side="right")
-        outcomes = np.minimum(gaps, 2 - 2 * (points[trials] @ points.T))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(trials[best])
-        gaps = outcomes[best]
-
-    centres, before = points[chosen], None
-    for _ in range(_SAMPLE_PASSES):
-        cluster = nearest_centre(points, centres)
-        if np.array_equal(cluster, before):
-            break
-        sizes, before = np.bincount(cluster, minlength=len(centres))[:, None], cluster
-        np.divide(sum_by(cluster, points, len(centres)), sizes, out=centres, where=sizes > 0)
-    return centres
-
-
 def _cluster_totals(points: np.ndarray, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
     """Per cluster: the sum of its points, their number, and how many the previous centres put elsewhere."""
     cluster = nearest_centre(points, centres)

@@ -47,7 +47,7 @@ def nearest(
 
 def _through_clusters(rows: DataFrame, queries: DataFrame, top: TopK) -> DataFrame:
     size = queries.select(F.size("query_vector")).first()[0]
-    index = ClusterIndex.build(rows, top.ties, size)
+    index = ClusterIndex.build(rows, size)
     return index.nearest(materialize(index.exact_visits(queries, top)), top)
 
 

@@ -60,7 +60,7 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar .jpg stills per query image, from only the clusters of stills near it."""
     stills = _jpg_stills(spark, data_dir).select("still_path", "vector")
-    index = ClusterIndex.build(stills, ["still_path"], EMBEDDING_SIZE)
+    index = ClusterIndex.build(stills, EMBEDDING_SIZE)
     visits = index.visits(_queries(spark, data_dir), SHORTLIST)
     found = index.nearest(visits, TopK(["imagename"], COSINE, SHORTLIST, ["still_path"]))
     return found.selectExpr("imagename", "rank AS still_rank", "still_path", "cosine_distance")
