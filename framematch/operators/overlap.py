@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from framematch.limits import BUCKET_ROWS
 from framematch.operators.joins import join_lookup, salted_join
 from framematch.operators.pictures import SAMPLE_EVERY
-from framematch.operators.radius import within_radius
 from framematch.operators.ranking import first_rows
 from framematch.operators.sequences import collapse_runs
 from framematch.workspace import materialize, measure
@@ -38,30 +37,6 @@ def held_hashes(frames: DataFrame, step: int = SAMPLE_EVERY) -> DataFrame:
     return runs.select("videoname", "bits", "first_frame", "last_frame")
 
 
-def clip_votes(frames: DataFrame, samples: DataFrame, step: int = SAMPLE_EVERY) -> DataFrame:
-    """For each clip, the ``votes`` and ``total_hamming`` of the places (``videoname``, ``frame_offset``) it may fit.
-
-    ``samples`` has each clip's ``file_path`` with its pictures (``picture``, ``query_bits``), taken
-    every ``step``. A picture votes for every frame within 8 bits, except stock footage.
-
-    All places deep inside a still scene tie with the first one in it. Frames further than the clip's
-    length from both ends of such a scene are passed over, which lowers only those later places.
-    """
-    counts = samples.groupBy("file_path").agg(F.count("*").alias("samples"))
-    similar = within_radius(hash_owners(frames).select("bits"), samples.select("query_bits").distinct())
-    voters = measure(join_lookup(join_lookup(samples, counts, ["file_path"]), similar, ["query_bits"]))
-    holds = held_hashes(join_lookup(frames, voters.rows.select("bits").distinct(), ["bits"], "left_semi"), step)
-    near_an_end = f"""explode(array_union(
-        sequence(first_frame, least(last_frame, first_frame + {step} * samples), {step}L),
-        sequence(greatest(first_frame, last_frame - {step} * samples), last_frame, {step}L))) AS framenumber"""
-    return (
-        join_lookup(holds, voters, ["bits"])
-        .selectExpr("*", near_an_end)
-        .groupBy("file_path", "samples", "videoname", F.expr("framenumber - picture AS frame_offset"))
-        .agg(F.count("*").alias("votes"), F.sum("hamming").alias("total_hamming"))
-    )
-
-
 def linked_videos(frames: DataFrame, shared_hashes: int = SHARED_HASHES) -> DataFrame:
     """The pairs ``video_a`` < ``video_b`` with at least ``shared_hashes`` common hashes besides stock."""
     pairs = (

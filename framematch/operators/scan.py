@@ -24,7 +24,7 @@ from framematch.functions import ddl
 from framematch.functions.batches import in_pieces, rows_by_value, to_matrix, unit_rows, usable_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BROADCAST_BYTES, BROADCAST_QUERIES, SLICE_ROWS
-from framematch.operators.joins import join_lookup
+from framematch.operators.joins import MOST_LISTED_VALUES, join_lookup
 from framematch.workspace import materialize, measure
 
 # A distance matrix has at most this many queries and rows, which keeps it within 16 MB.
@@ -33,8 +33,8 @@ _MATRIX_ROWS = 10_000
 
 _VECTORS = ("vector", "query_vector")
 
-# Up to this many wanted values become a filter that skips files; more become a semi-join.
-_MOST_LISTED_VALUES = 5_000
+# Where every pair gives an output row, a tile has about this many slices of them.
+_OUTPUT_SLICES = 5
 
 # Some output rows, as an array for each column name.
 Columns = dict[str, np.ndarray | pa.Array | pa.ChunkedArray]
@@ -114,6 +114,7 @@ def scan(
     schema: str,
     on: str | None = None,
     columns: Sequence[str] | None = None,
+    emits_pairs: bool = False,
 ) -> DataFrame:
     """Show every row to a reducer of every query, exactly once, and return what the reducers emit.
 
@@ -125,6 +126,7 @@ def scan(
         schema: the reducers' output columns, as DDL.
         on: a non-null column of both sides; a query then sees only the rows that share its value.
         columns: the columns of ``rows`` that the reducers need, if not all.
+        emits_pairs: whether the reducers give a row for every pair. Tiles are then bounded by their pairs.
     """
     columns = list(columns or rows.columns)
     output = to_arrow_schema(StructType.fromDDL(schema))
@@ -145,20 +147,23 @@ def scan(
         return pa.Table.from_batches(_reduce(batches, query_tile, reducer, on, output), output)
 
     tile = ("_group", "_row_tile", "_query_tile")
-    tiled_rows, tiled_queries = _tiles(rows, queries, on)
+    tiled_rows, tiled_queries = _tiles(rows, queries, on, emits_pairs)
     row_groups = tiled_rows.select(*columns, *tile).groupBy(*tile)
     return row_groups.cogroup(tiled_queries.groupBy(*tile)).applyInArrow(reduce_tile, schema)
 
 
 def _having_values(rows: DataFrame, column: str, values: pa.Array) -> DataFrame:
-    if len(values) <= _MOST_LISTED_VALUES:
+    if len(values) <= MOST_LISTED_VALUES:
         return rows.filter(F.col(column).isin(values.to_pylist()))
     return join_lookup(rows, rows.sparkSession.createDataFrame(pa.table({column: values})), [column], "left_semi")
 
 
-def _tiles(rows: DataFrame, queries: DataFrame, on: str | None) -> tuple[DataFrame, DataFrame]:
+def _tiles(rows: DataFrame, queries: DataFrame, on: str | None, emits_pairs: bool) -> tuple[DataFrame, DataFrame]:
     """Give each side its own tile number and every tile number of the other side, per value of ``on``."""
     tile_rows, tile_queries = SLICE_ROWS.get(rows.sparkSession), BROADCAST_QUERIES.get(rows.sparkSession)
+    if emits_pairs:
+        tile_queries = min(tile_queries, _MATRIX_QUERIES)
+        tile_rows = max(1, _OUTPUT_SLICES * tile_rows // tile_queries)
     sides = {"_row_tiles": (rows, tile_rows), "_query_tiles": (queries, tile_queries)}
     if on is None:
         counts = {name: F.lit(side.count() // size + 1) for name, (side, size) in sides.items()}

@@ -72,7 +72,7 @@ def distance_curves(
     frames = frames.drop("videolink")
     if "query_vector" in queries.columns:
         schema = f"{carried_schema(winners, frames)}, cosine_distance double"
-        points = scan(frames, winners, _EveryDistance, schema, on="videoname")
+        points = scan(frames, winners, _EveryDistance, schema, on="videoname", emits_pairs=True)
     else:
         points = join_lookup(frames, winners, ["videoname"])
     is_match = F.col("framenumber") == F.col("matched_frame")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import flip_sign, hash_text
+from framematch.operators.clips import clip_votes
 from framematch.operators.components import connected_components
 from framematch.operators.frames import hash_counts
 from framematch.operators.joins import join_lookup
-from framematch.operators.overlap import clip_votes, common_segments, linked_videos, similar_videos
+from framematch.operators.overlap import common_segments, linked_videos, similar_videos
 from framematch.operators.pictures import HASH, SAMPLE_EVERY, describe_pictures, sampled_pictures
 from framematch.operators.radius import near_pairs
 from framematch.operators.ranking import first_rows

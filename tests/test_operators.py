@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from framematch import limits
 from framematch.functions.hashes import signed
-from framematch.operators import radius
+from framematch.operators import radius, scan
+from framematch.operators.clips import clip_votes
 from framematch.operators.components import connected_components
 from framematch.operators.joins import join_lookup, salted_join
 from framematch.operators.nearest import nearest
-from framematch.operators.overlap import clip_votes, common_segments, similar_videos
+from framematch.operators.overlap import common_segments, similar_videos
+from framematch.operators.search import distance_curves
 from framematch.operators.sequences import collapse_runs, number_runs, with_next_value
 from framematch.operators.thinning import thin
 from framematch.operators.top_k import COSINE, HAMMING
@@ -202,6 +204,35 @@ def test_clips_are_placed_without_a_vote_for_every_still_frame(any_spark):
         assert best == min((-count, offset) for offset, count in offsets.items())
 
 
+@pytest.mark.parametrize(("length", "most_places"), [(100, 700), (600, 21_000)], ids=["one block", "three blocks"])
+def test_a_noisy_still_scene_gives_places_not_pairs(spark, length, most_places):
+    chance = np.random.default_rng(0)
+    stored, shown = (1 << chance.integers(0, 63, size) for size in (20_000, length))
+    frames, samples = ([("v", 5 * n, bits) for n, bits in enumerate(side.tolist(), 1)] for side in (stored, shown))
+    places = clip_votes(
+        spark.createDataFrame(frames, "videoname string, framenumber bigint, bits bigint"),
+        spark.createDataFrame(samples, "file_path string, picture bigint, query_bits bigint"),
+    ).collect()
+    totals = np.bitwise_count(np.lib.stride_tricks.sliding_window_view(stored, length) ^ shown).sum(axis=1)
+    best = min((-row.votes, row.total_hamming, row.frame_offset) for row in places)
+    assert best == (-length, totals.min(), 5 * totals.argmin())
+    assert len(places) < most_places
+
+
+def test_curves_of_many_queries_on_one_long_video_come_from_bounded_tiles(spark, monkeypatch):
+    session, make_tiles, tiled = spark.newSession(), scan._tiles, []
+    session.conf.set(limits.BROADCAST_QUERIES.setting, 50)
+    session.conf.set(limits.SLICE_ROWS.setting, 1000)
+    monkeypatch.setattr(scan, "_tiles", lambda *sides: tiled.extend(make_tiles(*sides)) or tiled)
+
+    frames = session.range(2000).selectExpr("'v' videoname", "id framenumber", "id bits", "array(1F, float(id)) vector")
+    queries = session.range(120).selectExpr("id query", "id query_bits", "array(float(id), 1F) query_vector")
+    matches = queries.selectExpr("query", "'v' videoname", "query framenumber")
+    assert distance_curves(frames, queries, matches, ["query"]).distinct().count() == 2000 * 120
+    frames_in, queries_in = (Counter(side.select("_row_tile", "_query_tile").collect()) for side in tiled)
+    assert max(frames_in[tile] * queries_in[tile] for tile in frames_in) < 7500
+
+
 def test_a_shared_segment_reaches_into_still_scenes(spark):
     action = [(number, 1) for number in (2, 3, 4)]
     rows = footage("a", (1, 3000), *action, (5, 10)) + footage("b", (1, 2000), *action, (5, 4000))
