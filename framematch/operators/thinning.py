@@ -8,21 +8,16 @@ passes usually settle a video of any length. The outcome is always that of one s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from framematch.functions import computed_once
 from framematch.functions.hashes import SIMILAR_BITS
 from framematch.operators.joins import join_lookup
 from framematch.operators.sequences import frame_stretch
 from framematch.workspace import materialize, materialize_with
 
 _STRETCH = ["videoname", "_stretch"]
-_WALK_SCHEMA = "videoname string, _stretch bigint, framenumber bigint, bits bigint, covers bigint, last_covered bigint"
 
 
 def thin(frames: DataFrame, radius: int = SIMILAR_BITS) -> DataFrame:
@@ -68,26 +63,28 @@ def _settled_anchors(stretches: DataFrame, radius: int) -> DataFrame:
 
 def _walk(stretches: DataFrame, radius: int) -> DataFrame:
     """Per stretch, the frames that it keeps and its anchor, each with the frames covered there."""
-    frames = F.when(F.col("anchor").isNull(), F.col("frames")).otherwise(F.concat(F.array("anchor"), "frames"))
-    inputs = stretches.select(*_STRETCH, frames.alias("frames"), F.col("anchor").isNotNull().alias("anchored"))
-    return inputs.mapInArrow(partial(_walk_batches, radius=radius), _WALK_SCHEMA)
-
-
-def _walk_batches(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        frames = batch["frames"].flatten()
-        numbers, hashes = frames.field("framenumber"), frames.field("bits")
-        stretch = batch["frames"].value_parent_indices().to_numpy()
-        opens = np.diff(stretch, prepend=-1) > 0
-
-        kept, leader = [], 0
-        for place, (bits, first) in enumerate(zip(hashes.to_numpy().view(np.uint64).tolist(), opens.tolist())):
-            if first or (bits ^ leader).bit_count() > radius:
-                kept.append(place)
-                leader = bits
-
-        ends = np.append(kept[1:], len(frames)).astype(np.int64)
-        is_anchor = opens[kept] & batch["anchored"].to_numpy(zero_copy_only=False)[stretch[kept]]
-        columns = {name: batch[name].take(stretch[kept]) for name in _STRETCH}
-        covered = {"covers": ends - kept - is_anchor, "last_covered": numbers.take(ends - 1)}
-        yield pa.record_batch(columns | {"framenumber": numbers.take(kept), "bits": hashes.take(kept)} | covered)
+    anchored = "IF(anchor IS NULL, frames, concat(array(anchor), frames))"
+    # Appending to an array copies it, so the fold notes the kept frames as bits, 64 to an entry.
+    fold = f"""aggregate(
+        sequence(0, size(frames) - 1, 64),
+        CAST(array() AS array<struct<leader: bigint, kept: bigint>>),
+        (entries, start) -> array_append(entries, aggregate(
+            sequence(start, least(start + 63, size(frames) - 1)),
+            named_struct('leader', try_element_at(entries, -1).leader, 'kept', 0L),
+            (entry, place) -> IF(
+                bit_count(entry.leader ^ frames[place].bits) <= {radius},
+                entry,
+                named_struct('leader', frames[place].bits, 'kept', entry.kept | shiftleft(1L, place - start))))))"""
+    kept = "filter(sequence(0, size(frames) - 1), place -> bit_get(entries[int(place div 64)].kept, place % 64) = 1)"
+    stop = "coalesce(get(kept, rank + 1), size(frames))"
+    covering = f"""transform(kept, (place, rank) -> named_struct(
+        'framenumber', frames[place].framenumber,
+        'bits', frames[place].bits,
+        'covers', {stop} - place - int(place = 0 AND anchor IS NOT NULL),
+        'last_covered', frames[{stop} - 1].framenumber))"""
+    return (
+        stretches.selectExpr(*_STRETCH, "anchor", computed_once(anchored, "frames"))
+        .selectExpr("*", computed_once(fold, "entries"))
+        .selectExpr("*", computed_once(kept, "kept"))
+        .selectExpr(*_STRETCH, f"inline({covering})")
+    )
