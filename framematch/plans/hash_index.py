@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from framematch.functions.hashes import (
     is_valid_hash,
     pivot_bucket,
     signed,
+    valid_hash_bits,
 )
 from framematch.operators.frames import hash_counts, hashed_frames
 from framematch.operators.joins import join_lookup
@@ -25,7 +28,7 @@ from framematch.operators.radius import within_radius
 from framematch.operators.search import CANDIDATES
 from framematch.operators.summaries import pruning_counts, smallest_radius
 from framematch.plans.inputs import read_hash_queries, read_hashed
-from framematch.sources.store import Layout, Store, save_table
+from framematch.sources.store import Layout, Store, load_table, save_table
 from framematch.sources.tables import FRAME_KEY, HASH_FRAME_SCHEMA, read_table
 from framematch.workspace import materialize, measure, output_folder, run_together
 
@@ -79,19 +82,30 @@ def hash_bucket_table(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def search_buckets(table: DataFrame, queries: DataFrame, radius: int = SIMILAR_BITS) -> DataFrame:
-    """An exact radius search in a bucket table that opens only the buckets some query can reach.
+    """An exact radius search in a bucket table, in which each query meets only the buckets that it can reach.
 
     By the triangle inequality, a hit's distance to the pivot is within ``radius`` of the query's.
+    Buckets that no query reaches are not opened.
     """
-    asked = measure(queries)
-    own_buckets = asked.rows.agg(F.collect_set(pivot_bucket("query_bits"))).first()[0]
-    reachable = sorted({bucket + step for bucket in own_buckets for step in range(-radius, radius + 1)})
-    return _hits(within_radius(hashed_frames(table.filter(F.col("pivot_bucket").isin(reachable))), asked, radius))
-
-
-def bucket_table_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the bucket table and find in it every hash-only frame within 8 bits of each requested hash."""
-    return search_buckets(hash_bucket_table(spark, data_dir, output), read_hash_queries(spark, data_dir))
+    own = pivot_bucket("query_bits")
+    reach = F.sequence(F.greatest(own - radius, F.lit(0)), F.least(own + radius, F.lit(HASH_BITS)))
+    probes = measure(queries.withColumn("pivot_bucket", F.explode(reach)))
+    opened = table.filter(F.col("pivot_bucket").isin(probes.rows.agg(F.collect_set("pivot_bucket")).first()[0]))
+    # Coming out of a generator, a hash is parsed once and not for each query that it meets.
+    frames = opened.select("*", F.explode(F.array(valid_hash_bits("hashvalue"))).alias("bits"))
+    met = join_lookup(frames, probes, ["pivot_bucket"]).withColumn("hamming", hamming("bits", "query_bits"))
+    return _hits(met.filter(F.col("hamming") <= radius))
+
+
+def bucket_table_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, index: str | None = None
+) -> DataFrame:
+    """Find in the bucket table every hash-only frame within 8 bits of each requested hash.
+
+    ``index`` names a saved bucket table. Without it, one is built and saved as ``hash_buckets``.
+    """
+    table = hash_bucket_table(spark, data_dir, output) if index is None else load_table(spark, index)
+    return search_buckets(table, read_hash_queries(spark, data_dir))
 
 
 def write_band_index(frames: DataFrame, path: str) -> Store:
@@ -101,26 +115,37 @@ def write_band_index(frames: DataFrame, path: str) -> Store:
 
 
 def search_band_index(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """The indexed hashes within 8 bits of each query, without reading any frame."""
-    probes = queries.select("*", F.posexplode(band_values("query_bits")).alias("band", "band_value"))
-    met = join_lookup(index, probes, ["band", "band_value"]).withColumn("hamming", hamming("bits", "query_bits"))
+    """The indexed hashes within 8 bits of each query. No frame is read, and only the lists that are probed."""
+    probes = measure(queries.select("*", F.posexplode(band_values("query_bits")).alias("band", "band_value")))
+    # A band has 256 values at most.
+    probed = probes.rows.groupBy("band").agg(F.collect_set("band_value")).collect()
+    lists = (index.filter((F.col("band") == band) & F.col("band_value").isin(values)) for band, values in probed)
+    entries = reduce(DataFrame.union, lists, index.limit(0))
+    met = join_lookup(entries, probes, ["band", "band_value"]).withColumn("hamming", hamming("bits", "query_bits"))
     close = met.filter(F.col("hamming") <= SIMILAR_BITS)
     return close.select("targetimagehash", hash_text("bits").alias("framehash"), "hamming", "frame_count").distinct()
 
 
 def band_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the band index as ``band_index`` and report the frames and hashes in each of its lists."""
-    frames = read_table(spark, data_dir, "frame_features")
-    index = write_band_index(frames, f"{output_folder(spark, output)}/band_index")
-    lists = index.read().groupBy("band", "band_value")
+    lists = _new_band_index(spark, data_dir, output).groupBy("band", "band_value")
     return lists.agg(F.sum("frame_count").alias("frame_count"), F.count("*").alias("hash_count"))
 
 
-def band_index_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the band index and look up in it the stored hashes within 8 bits of each requested hash."""
+def band_index_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, index: str | None = None
+) -> DataFrame:
+    """Look up in the band index the stored hashes within 8 bits of each requested hash.
+
+    ``index`` names a saved band index. Without it, one is built and saved as ``band_index``.
+    """
+    entries = _new_band_index(spark, data_dir, output) if index is None else load_table(spark, index)
+    return search_band_index(entries, read_hash_queries(spark, data_dir))
+
+
+def _new_band_index(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     frames = read_table(spark, data_dir, "frame_features")
-    index = write_band_index(frames, f"{output_folder(spark, output)}/band_index")
-    return search_band_index(index.read(), read_hash_queries(spark, data_dir))
+    return write_band_index(frames, f"{output_folder(spark, output)}/band_index").read()
 
 
 def bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+import shutil
 from types import SimpleNamespace
 
 import pytest
 
-from framematch.plans import frame_store, hash_index, scenes, search, series
+from framematch.operators.pictures import picture_stretches, sampled_pictures
+from framematch.plans import frame_store, hash_index, ingest, scenes, search, series
+from framematch.sources.files import read_video_files
 from framematch.sources.tables import read_table
 from framematch.workspace import materialize, shared_folder
+from tests.support import assert_same_rows
 
 
 def plan_of(rows) -> str:
@@ -28,6 +32,41 @@ def test_the_search_shuffles_only_each_tasks_finalists(spark, odd_dir):
     assert not any("Join" in step or "Cartesian" in step for step in steps)
 
 
+def test_a_much_written_store_is_searched_without_a_shuffle(spark, odd_dir, tmp_path):
+    session, data = spark.newSession(), str(shutil.copytree(odd_dir, tmp_path / "data"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 50)
+    for job in (ingest.ingest_videos, frame_store.upsert_frames, ingest.ingest_videos):
+        job(session, data, data)
+    steps = operators(search.search_cosine(session, data))
+    assert steps.count("Scan") > 1 and steps.index("MapInArrow") < steps.index("Exchange")
+    assert not any("Join" in step for step in steps)
+
+
+@pytest.mark.parametrize(
+    ("job", "index", "expected"),
+    [
+        (hash_index.band_index_search, "band_index", r"band#\d+ = 8\)\]\nPushedFilters: \[In\(band_value"),
+        (hash_index.bucket_table_search, "hash_buckets", r"Left keys \[1\]: \[pivot_bucket"),
+    ],
+)
+def test_a_saved_hash_index_is_searched_without_frames(spark, odd_dir, tmp_path, job, index, expected):
+    built = job(spark, odd_dir, str(tmp_path))
+    (tmp_path / "search_requests.parquet").symlink_to(f"{odd_dir}/search_requests.parquet")
+    reused = job(spark, str(tmp_path), index=f"{tmp_path}/{index}")
+    assert re.search(expected, plan_of(reused))
+    assert_same_rows(reused, built)
+
+
+@pytest.mark.parametrize("cut", [sampled_pictures, picture_stretches])
+def test_video_bytes_are_scanned_once(spark, odd_dir, cut):
+    assert operators(cut(read_video_files(spark, odd_dir))).count("Scan") == 1
+
+
+def test_frames_are_thinned_without_python(spark, odd_dir):
+    assert not re.search("Arrow|Python|Pandas", " ".join(operators(scenes.thin_frames(spark, odd_dir))))
+
+
 def test_hash_searches_do_not_read_histograms(spark, odd_dir):
     for job in (search.search_hamming, hash_index.radius_search):
         assert "histogramvector" not in plan_of(job(spark, odd_dir))
