@@ -33,6 +33,8 @@ _CHUNK_BYTES = 8 << 20
 _DICTIONARY_BYTES = 64 << 10
 # zstandard stores a very short input as it is. With this tail, every window is worth compressing.
 _TAIL = bytes(24)
+# Hits are also counted within so many words, so that no amount of ordinary text hides a toxic passage.
+_PASSAGE_WORDS = 256
 _FOLDS = 4
 # Each class of the sorted sample is dealt to the folds in so many stretches.
 _FOLD_STRETCHES = 61
@@ -60,9 +62,14 @@ class _Windows(NamedTuple):
         return _Windows(self.words.filter(chosen), self.owners[chosen], self.count)
 
     def evidence(self, hits: np.ndarray) -> np.ndarray:
-        """Per text, its hits against the root of its length, which is how chance hits scatter."""
+        """Per text, how far the hits of its worst passage, or of all of it, exceed chance for so many words."""
+        places, owners = np.flatnonzero(hits), self.owners[hits]
         lengths = np.bincount(self.owners, minlength=self.count)
-        return np.log1p(100 * np.bincount(self.owners[hits], minlength=self.count) ** 2 / (lengths + 1))
+        passage_ends = np.minimum(places + _PASSAGE_WORDS, lengths.cumsum()[owners])
+        in_passage = np.zeros(self.count)
+        np.maximum.at(in_passage, owners, np.searchsorted(places, passage_ends) - np.arange(len(places)))
+        passage = in_passage**2 / (np.minimum(lengths, _PASSAGE_WORDS) + 1)
+        return np.log1p(100 * np.maximum(passage, np.bincount(owners, minlength=self.count) ** 2 / (lengths + 1)))
 
 
 class Thresholds(NamedTuple):

@@ -35,7 +35,7 @@ def test_unseen_documents_are_classified(spark, model):
 
 
 def test_the_end_of_a_long_text_counts_and_odd_rows_stay(spark, model):
-    late = (8, f"{prose(1, 20_000, vocabulary=2000)} {'SNARG! Mudwit, ' * 100}")
+    late = (8, f"{prose(1, 20_000, vocabulary=2000)} SNARG! w1 w2 Mudwit, w3 zorkface")
     docs = documents(spark, [*ODD_ROWS, late, late])
     assert ids_and_texts(drop_toxic(docs, model)) == in_order(ODD_ROWS)
     scores = score_toxicity(docs, model).collect()
