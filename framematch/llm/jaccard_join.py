@@ -3,10 +3,12 @@
 1. Band hashes are shuffled without their texts. A *bucket* is a hash that different texts share.
 2. Buckets with the same first member form a *cell*. Two texts that collide in many bands therefore
    travel once, and identical texts travel as one.
-3. A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size.
-4. A tile verifies its colliding pairs on the full n-gram sets. A pair belongs to the first band in
+3. The members of a large cell are compared with its first one. Those very close to it form a *core*.
+   By the triangle inequality they are all alike, so their links are counted without comparing them.
+4. The cell is cut into blocks. Each pair of blocks, unless both are core, is a *tile* of bounded size.
+5. A tile verifies its colliding pairs on the full n-gram sets. A pair belongs to the first band in
    which it collides, so it is counted once. Out comes one row per linked text, never one per pair.
-5. The classes are the connected components of the links.
+6. The classes are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framematch.functions.batches import rows_by_value
 from framematch.llm.arrays import CHUNK_BYTES, chunks, gathered, sorted_groups
 from framematch.llm.corpus import keep_winners, suspects, text_digest, texts_of
 from framematch.llm.minhash import Similarity, jaccard_matrix
@@ -26,26 +29,42 @@ from framematch.operators.joins import adaptive_join
 from framematch.workspace import materialize
 
 NEAR_COPY = Similarity()
+BLOCK_TEXTS = 256
 
 _RESULT_BATCH_BYTES = 64 << 10
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_texts: int = 512) -> DataFrame:
+def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Per row: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``kept`` and the text's ``digest``.
 
     ``n_links`` counts the other rows that are alike, identical and repeated ones included. A class
     holds the rows that chains of links connect. Exactly one row of each is kept, and ``class_id`` is
     its id: the smallest, with null ids last and ties going by digest. Null texts are empty, and alike.
     """
-    texts = texts_of(docs).withColumn("digest", text_digest())
-    signed = materialize(_signed(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
-    tiles = _tiles(materialize(_cell_members(signed)), texts, block_texts)
-    return _classes(signed, materialize(_verified(tiles, similarity)))
+    return _join(docs, similarity, (1 + similarity.threshold) / 2, block_texts)
+
+
+def jaccard_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """`jaccard_join` without ``n_links``. A core then only has to be connected, so it spares more comparisons."""
+    return _join(docs, similarity, similarity.threshold, block_texts).drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
-    """The rows that `jaccard_join` keeps, one of each class, with all their columns."""
-    return keep_winners(docs, jaccard_join(docs, similarity).filter("class_size > 1"))
+    """The rows that the join keeps, one of each class, with all their columns."""
+    return keep_winners(docs, jaccard_classes(docs, similarity).filter("class_size > 1"))
+
+
+def _join(docs: DataFrame, similarity: Similarity, core_threshold: float, block_texts: int) -> DataFrame:
+    texts = texts_of(docs).withColumn("digest", text_digest())
+    signed = materialize(_signed(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
+    members = materialize(_cell_members(signed))
+    candidates = materialize(suspects(texts.drop("doc_id"), members, "digest").dropDuplicates(["digest"]))
+
+    cores = materialize(_cores(members, candidates, similarity, core_threshold, block_texts))
+    tiles = _tiles(_in_blocks(members, cores, block_texts).join(candidates, "digest"))
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("core_copies"))
+    core_links = adaptive_join(cores, totals, ["core"]).selectExpr("digest", "root", "core_copies - copies AS links")
+    return _classes(signed, materialize(_verified(tiles, similarity).union(core_links)))
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,16 +94,64 @@ def _cell_members(signed: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
-    """The members with their texts, once per tile. ``side`` is 0 where a block meets itself, else -1 or 1."""
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / CHUNK_BYTES))
-    cells = members.groupBy("cell").agg(F.least(needed, F.count("*")).alias("blocks"))
-    candidates = suspects(texts.drop("doc_id"), members, "digest").dropDuplicates(["digest"])
-    placed = adaptive_join(members, cells, ["cell"]).join(candidates, "digest")
-    block, other = F.pmod(F.hash("digest"), F.col("blocks")), F.col("other")
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+def _blocks(chosen: Column, block_texts: int) -> Column:
+    """Aggregate: the blocks that the chosen members of a cell need."""
+    count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+    return F.least(F.ceil(F.greatest(count / block_texts, size / CHUNK_BYTES)), count)
+
+
+def _cores(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, threshold: float, block_texts: int
+) -> DataFrame:
+    """Each text that is close to the first member of a large cell, with one such cell and member (``root``)."""
+
+    def close_to_root(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            for _, places in rows_by_value(chunk["cell"]):
+                rows = chunk.take(places)
+                ngrams, bounds = similarity.ngrams(pa.concat_arrays([rows["text"], rows["root_text"][:1]]))
+                (alike,) = jaccard_matrix(ngrams, np.diff(bounds), np.array([len(rows)]), np.arange(len(rows)))
+                yield rows.select(["digest", "copies", "cell", "root"]).filter(alike >= threshold)
+
+    large = members.groupBy("cell").agg(_blocks(F.lit(True), block_texts).alias("blocks")).filter("blocks > 1")
+    crowded = adaptive_join(members, large, ["cell"], "left_semi")
+    crowded = crowded.join(suspects(texts, crowded, "digest"), "digest")
+    firsts = crowded.filter("xxhash64(digest) = cell").selectExpr("cell", "digest AS root", "text AS root_text")
+    close = adaptive_join(crowded, firsts, ["cell"]).mapInArrow(
+        close_to_root, "digest binary, copies long, cell long, root binary"
+    )
+    return close.groupBy("digest", "copies").agg(F.min("cell").alias("core"), F.min_by("root", "cell").alias("root"))
+
+
+def _in_blocks(members: DataFrame, cores: DataFrame, block_texts: int) -> DataFrame:
+    """Add each member's ``core``, its ``block``, and how many blocks from 0 on are its ``partners``.
+
+    The largest core of a cell gets the last blocks, which do not meet each other.
+    """
+    members = members.join(cores.select("digest", "core"), "digest", "left")
+    largest = members.filter("core IS NOT NULL").groupBy("cell").agg(F.mode("core", True).alias("largest"))
+    members = adaptive_join(members, largest, ["cell"], "left")
+    spared = F.coalesce(F.col("core") == F.col("largest"), F.lit(False))
+    cells = members.groupBy("cell").agg(
+        _blocks(~spared, block_texts).alias("open_blocks"), _blocks(spared, block_texts).alias("core_blocks")
+    )
+    open_blocks, core_blocks, lot = F.col("open_blocks"), F.col("core_blocks"), F.hash("digest")
+    return adaptive_join(members, cells, ["cell"]).withColumns(
+        {
+            "block": F.when(spared, open_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, open_blocks)),
+            "partners": F.when(spared, open_blocks).otherwise(open_blocks + core_blocks),
+        }
+    )
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """The members once per tile. ``side`` is 0 where a block meets itself, else -1 or 1."""
+    block, other = F.col("block"), F.col("other")
+    meetings = members.filter("partners > 0").selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
+    return meetings.select(
         F.xxhash64("cell", F.least(block, other), F.greatest(block, other)).alias("tile"),
         F.signum(block - other).cast("int").alias("side"),
+        F.coalesce("core", F.xxhash64("digest")).alias("core"),
         "digest",
         "copies",
         "home_bands",
@@ -110,11 +177,12 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tile_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """Each linked text of a tile, with the rows that it is linked to there and a text of its component."""
-    side, copies, home_bands = (tile[name].to_numpy() for name in ("side", "copies", "home_bands"))
+    side, core, copies, home_bands = (tile[name].to_numpy() for name in ("side", "core", "copies", "home_bands"))
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
     collides = bands[left, None] == bands[right]
     candidate = collides.any(axis=2) & (home_bands[left, None] >> collides.argmax(axis=2) & 1 == 1)
+    candidate &= core[left, None] != core[right]
     if not side.any():
         candidate &= left[:, None] < right
 

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from framematch.llm import jaccard_join as joining
 from framematch.llm import minhash
-from framematch.llm.jaccard_join import drop_near_copies, jaccard_join
+from framematch.llm.jaccard_join import drop_near_copies, jaccard_classes, jaccard_join
 from framematch.llm.minhash import Similarity, jaccard_matrix
 from tests.llm.support import ODD_ROWS, components, documents, edited, ids_and_texts, in_order, jaccard, prose
 
@@ -48,6 +49,18 @@ def test_links_and_classes_equal_brute_force(request, session, block_texts, brut
     assert len(kept) == round(sum(1 / row[3] for row in brute_force))
 
 
+def test_classes_alone_equal_brute_force(spark, brute_force):
+    found = jaccard_classes(documents(spark, ROWS), block_texts=3).collect()
+    assert in_order(row[:3] for row in found) == in_order((*row[:2], row[3]) for row in brute_force)
+
+
+def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    verify, tiled = joining._verified, []
+    monkeypatch.setattr(joining, "_verified", lambda tiles, alike: tiled.append(tiles.count()) or verify(tiles, alike))
+    found = jaccard_join(documents(spark, [(n, f"{BASE} stamp{n}") for n in range(3000)])).collect()
+    assert {row[1:4] for row in found} == {(0, 2999, 3000)} and tiled == [0]
+
+
 def test_one_row_of_each_class_stays(spark, brute_force):
     kept = ids_and_texts(drop_near_copies(documents(spark, ROWS)))
     assert set(kept) <= set(ROWS) and len(kept) == len(set(kept))
