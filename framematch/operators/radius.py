@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from framematch.functions.hashes import HASH_BITS, SIMILAR_BITS, hamming, signed
 from framematch.limits import BUCKET_ROWS, SLICE_ROWS
 from framematch.operators.joins import fits_broadcast, join_lookup, salted_join
-from framematch.workspace import Measured, measure
+from framematch.workspace import Measured, materialize, measure, short_lived_shuffles
 
 # The cost of one more masked row, counted in checks of a pair: a hash-table lookup, or a shuffle.
 _LOOKUP_COST = 2
@@ -57,14 +57,23 @@ def _hash_pairs(left: Measured, right: Measured, radius: int, wanted: Column | N
     spark = left.rows.sparkSession
     total = left.row_count + right.row_count
     masks = cheapest_masks(radius, left.row_count * right.row_count / max(total, 1), _SHUFFLE_COST)
-    tasks = max(spark.sparkContext.defaultParallelism, total * len(masks) // (20 * SLICE_ROWS.default))
 
-    def masked(side: Measured) -> DataFrame:
-        return _masked(side.rows.select("bits").repartition(tasks, "bits"), "bits", masks)
+    def joined(some_masks: Sequence[int]) -> DataFrame:
+        tasks = max(spark.sparkContext.defaultParallelism, total * len(some_masks) // (20 * SLICE_ROWS.default))
+        rows, others = (
+            _masked(side.rows.select("bits").repartition(tasks, "bits"), "bits", some_masks) for side in (left, right)
+        )
+        others = others.select("_bucket", F.col("bits").alias("other_bits"))
+        met = salted_join(rows, others, ["_bucket"], slice_rows=BUCKET_ROWS.get(spark), partitions=tasks)
+        return _close_pairs(met if wanted is None else met.filter(wanted), "bits", "other_bits", some_masks, radius)
 
-    others = masked(right).select("_bucket", F.col("bits").alias("other_bits"))
-    met = salted_join(masked(left), others, ["_bucket"], slice_rows=BUCKET_ROWS.get(spark), partitions=tasks)
-    return _close_pairs(met if wanted is None else met.filter(wanted), "bits", "other_bits", masks, radius)
+    if len(masks) <= _MOST_COMPILED_MASKS:
+        return joined(masks)
+    # A large family is joined in turns, so that the shuffle disks hold only one turn's copies at a time.
+    with short_lived_shuffles(spark):
+        starts = range(0, len(masks), _MOST_COMPILED_MASKS)
+        turns = [materialize(joined(masks[start : start + _MOST_COMPILED_MASKS])) for start in starts]
+    return reduce(DataFrame.union, turns).distinct()
 
 
 def _masked(rows: DataFrame, bits: str, masks: Sequence[int]) -> DataFrame:
@@ -76,8 +85,6 @@ def _masked(rows: DataFrame, bits: str, masks: Sequence[int]) -> DataFrame:
 def _close_pairs(met: DataFrame, left: str, right: str, masks: Sequence[int], radius: int) -> DataFrame:
     """Of the pairs that met in a bucket, keep the close ones, once each."""
     close = met.withColumn("hamming", hamming(left, right)).filter(F.col("hamming") <= radius)
-    if len(masks) > _MOST_COMPILED_MASKS:
-        return close.drop("_mask", "_bucket").distinct()
     cases = " ".join(f"WHEN ({left} ^ {right}) & {signed(mask)}L = 0 THEN {signed(mask)}L" for mask in masks)
     return close.filter(f"_mask = CASE {cases} END").drop("_mask", "_bucket")
 
