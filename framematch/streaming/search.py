@@ -209,7 +209,11 @@ def _serve(
     cache: AnswerCache | None = None,
 ) -> DataFrame:
     requests = stream_requests(spark, table_location(spark, data_dir, "search_requests"))
-    snapshot = FrameSnapshot(spark, table_location(spark, data_dir, table), ranking)
+    # Frames without their histograms are small enough to be worth holding.
+    snapshot = FrameSnapshot(spark, table_location(spark, data_dir, table), ranking, cache=ranking is BY_HASH)
     sinks = SearchSinks.under(folder, cache=cache)
-    start_search(requests, snapshot, sinks, f"{folder}/checkpoint", drain).awaitTermination()
+    try:
+        start_search(requests, snapshot, sinks, f"{folder}/checkpoint", drain).awaitTermination()
+    finally:
+        snapshot.release()
     return ranking.match_store(spark, sinks.matches).read()

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framematch.plans import answers, frame_store, hash_index, hash_log, ingest, reports, series
+from framematch.sources.folders import create_in_task, map_in_task
 from framematch.sources.journal import Journal
 from framematch.sources.store import Layout, Store, load_table
 from framematch.sources.tables import SERIES_KEY, read_table
@@ -91,6 +92,18 @@ def test_readers_see_whole_writes_only(spark, rows, tmp_path):
     assert tuples(before) == [("a", 0, "old")]
 
 
+def test_a_file_of_a_task_appears_whole_or_not_at_all(tmp_path):
+    address = f"file:{tmp_path}/new folder/file"
+    with pytest.raises(InterruptedError), create_in_task(address) as file:
+        file.write(b"half")
+        raise InterruptedError
+    assert not (tmp_path / "new folder" / "file").exists()
+    with create_in_task(address) as first, create_in_task(address) as second:
+        first.write(b"whole")
+        second.write(b"whole")
+    assert map_in_task(address).to_pybytes() == b"whole"
+
+
 def test_a_change_of_layout_loses_no_column(spark, rows, tmp_path):
     Store(spark, str(tmp_path), NEWEST_WINS).upsert(rows(("a", 2, "new"))).upsert(rows(("a", 1, "late")))
     wider = Store(spark, str(tmp_path), Layout(f"{SCHEMA}, note string", key=("name",)))
