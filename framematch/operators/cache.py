@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import is_finite
@@ -40,6 +40,12 @@ class AnswerCache:
     data_dir: str
     output: str
 
+    def matches(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, "prior_matches", CACHE_LAYOUT)
+
+    def curves(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, "prior_distances", CURVE_LAYOUT)
+
     def put(self, matches: DataFrame, curves: DataFrame) -> None:
         """Store answers. Curves go first, so that whoever finds a match also finds its curve."""
         self.put_curves(curves)
@@ -51,6 +57,11 @@ class AnswerCache:
     def put_curves(self, curves: DataFrame) -> Store:
         return self._upsert("prior_distances", CURVE_LAYOUT, curve_rows(curves))
 
+    def _read(self, spark: SparkSession, table: str, layout: Layout) -> DataFrame:
+        store = Store(spark, f"{self.output}/{table}", layout)
+        initial = None if store.writes() else read_table_if_present(spark, self.data_dir, table)
+        return store.read() if initial is None else initial.withColumn("is_fresh", F.lit(False))
+
     def _upsert(self, table: str, layout: Layout, rows: DataFrame) -> Store:
         store = Store(rows.sparkSession, f"{self.output}/{table}", layout)
         return store.upsert(rows, None if store.writes() else read_table_if_present(store.spark, self.data_dir, table))

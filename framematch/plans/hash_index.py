@@ -38,9 +38,11 @@ BUCKET_LAYOUT = Layout(
     order=("hashvalue", *FRAME_KEY),
     split_by="pivot_bucket",
 )
+# Each revision after the first holds changes to the counts, so an update rewrites no list.
 BAND_LAYOUT = Layout(
-    "band int, band_value int, bits bigint, frame_count bigint",
-    key=("band", "bits"),
+    "band int, band_value int, bits bigint, frame_count bigint, revision bigint",
+    key=("revision",),
+    many_per_key=True,
     order=("band_value", "bits"),
     split_by="band",
 )
@@ -108,10 +110,15 @@ def bucket_table_search(
     return search_buckets(table, read_hash_queries(spark, data_dir))
 
 
+def band_entries(counts: DataFrame, revision: int = 0) -> DataFrame:
+    """The rows of the band index for hashes (``bits``) with their ``frame_count``."""
+    bands = F.posexplode(band_values("bits")).alias("band", "band_value")
+    return counts.select(bands, "*", F.lit(revision).alias("revision"))
+
+
 def write_band_index(frames: DataFrame, path: str) -> Store:
     """Write the index that leads from each value of each band to the distinct hashes that have it."""
-    entries = hash_counts(frames).select(F.posexplode(band_values("bits")).alias("band", "band_value"), "*")
-    return Store(frames.sparkSession, path, BAND_LAYOUT).replace(entries)
+    return Store(frames.sparkSession, path, BAND_LAYOUT).replace(band_entries(hash_counts(frames)))
 
 
 def search_band_index(index: DataFrame, queries: DataFrame) -> DataFrame:
@@ -122,7 +129,8 @@ def search_band_index(index: DataFrame, queries: DataFrame) -> DataFrame:
     lists = (index.filter((F.col("band") == band) & F.col("band_value").isin(values)) for band, values in probed)
     entries = reduce(DataFrame.union, lists, index.limit(0))
     met = join_lookup(entries, probes, ["band", "band_value"]).withColumn("hamming", hamming("bits", "query_bits"))
-    close = met.filter(F.col("hamming") <= SIMILAR_BITS)
+    by_list = met.filter(F.col("hamming") <= SIMILAR_BITS).groupBy("targetimagehash", "bits", "hamming", "band")
+    close = by_list.agg(F.sum("frame_count").alias("frame_count")).filter("frame_count > 0")
     return close.select("targetimagehash", hash_text("bits").alias("framehash"), "hamming", "frame_count").distinct()
 
 

@@ -3,7 +3,7 @@
 from framematch.plans.terms_sql import FRAMES, HAMMING, LEGACY, PIVOT, REQUESTS, hamming, statement
 
 
-def _bands(bits: str) -> str:
+def bands(bits: str) -> str:
     return f"list_transform(range(9), lambda b: ({bits} >> (56 - 7 * b)::UBIGINT) % IF(b = 0, 256, 128))"
 
 
@@ -42,7 +42,7 @@ BAND_INDEX = statement(
     FRAMES,
     f"""SELECT band::INTEGER AS band, band_value::INTEGER AS band_value, count(*) AS frame_count,
        count(DISTINCT bits) AS hash_count
-FROM (SELECT bits, unnest(range(9)) AS band, unnest({_bands("bits")}) AS band_value FROM hashed) GROUP BY ALL""",
+FROM (SELECT bits, unnest(range(9)) AS band, unnest({bands("bits")}) AS band_value FROM hashed) GROUP BY ALL""",
 )
 
 BUCKET_BALANCE = statement(
@@ -60,7 +60,7 @@ PRUNING_SELECTIVITY = statement(
     f"""SELECT targetimagehash, count(bits) AS all_frames,
        count(*) FILTER (abs(bit_count(bits) - bit_count(query_bits)) <= 8) AS by_ones,
        count(*) FILTER (abs({hamming("bits", PIVOT)} - {hamming("query_bits", PIVOT)}) <= 8) AS by_pivot,
-       count(*) FILTER (list_contains({_bands("xor(bits, query_bits)")}, 0)) AS by_bands,
+       count(*) FILTER (list_contains({bands("xor(bits, query_bits)")}, 0)) AS by_bands,
        count(*) FILTER ({hamming("bits", "query_bits")} <= 8) AS within_radius
 FROM asked LEFT JOIN hashed ON true GROUP BY targetimagehash""",
 )

@@ -90,9 +90,13 @@ def series_around_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cached matches whose curve is missing or partial, and curves that no match points to."""
-    points = read_table(spark, data_dir, "prior_distances")
-    frames = read_table(spark, data_dir, "frame_features").select(*FRAME_KEY)
-    matches = read_table(spark, data_dir, "prior_matches").filter("videoname IS NOT NULL")
+    tables = (read_table(spark, data_dir, name) for name in ("prior_distances", "frame_features", "prior_matches"))
+    return series_damage(*tables)
+
+
+def series_damage(points: DataFrame, frames: DataFrame, matches: DataFrame) -> DataFrame:
+    """The series that are missing, partial or orphaned, with their ``points`` and ``missing_frames``."""
+    frames, matches = frames.select(*FRAME_KEY), matches.filter("videoname IS NOT NULL")
     by_frame = points.groupBy(*SERIES_KEY, "framenumber").agg(F.count("*").alias("points"))
     series = (
         by_frame.join(frames.withColumn("covered", F.lit(True)), list(FRAME_KEY), "left")

@@ -1,93 +1,151 @@
-"""Jobs that mend the answer cache and the curve store without searching everything again."""
+"""Jobs that bring answers, curves and indexes up to date without computing them all again."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framematch.operators.cache import AnswerCache
-from framematch.operators.frames import scannable_frames
+from framematch.functions.hashes import band_values, hash_text, is_valid_hash, pivot_bucket, valid_hash_bits
+from framematch.operators.cache import CURVE_LAYOUT, AnswerCache, with_distances
+from framematch.operators.frames import hashed_frames, scannable_frames, searchable_frames
 from framematch.operators.joins import join_lookup, rows_with_keys
-from framematch.operators.ranking import first_rows
-from framematch.operators.search import CANDIDATES, MATCH_COLUMNS, best_frame_per_video, distance_curves, nearest_frames
-from framematch.operators.writes import latest_writes
-from framematch.plans.inputs import read_queries, read_scannable
-from framematch.plans.series import incomplete_series
-from framematch.sources.store import Layout, Store
-from framematch.sources.tables import FRAME_KEY, QUERY_KEY, SERIES_KEY, read_table, table_location, table_version
-from framematch.workspace import materialize, materialize_with, measure, output_folder
-
-# Each image's nearest frames in the frame store. ``basis`` stands for its histogram and the store's state.
-SHORTLIST_LAYOUT = Layout(
-    "imagename string, targetimagehash string, basis bigint, frame_rank int, videoname string, framenumber bigint, "
-    "frametime float, videolink string, framehash string, hamming int, cosine_distance double",
-    key=QUERY_KEY,
-    many_per_key=True,
+from framematch.operators.pictures import HASH, HISTOGRAM
+from framematch.operators.ranking import earliest_rows, latest_rows
+from framematch.operators.search import distance_curves
+from framematch.operators.standing_answers import StandingAnswers
+from framematch.operators.uploads import UPLOAD_ORDER, accepted_uploads, describe_uploads
+from framematch.operators.writes import WRITE_ORDER, latest_writes
+from framematch.plans.hash_index import BAND_LAYOUT, band_entries, write_band_index
+from framematch.plans.inputs import read_queries, read_uploads
+from framematch.plans.series import incomplete_series, series_damage
+from framematch.sources.store import Layout, Store, load_table, save_table
+from framematch.sources.tables import FRAME_KEY, HASH_FRAME_SCHEMA, QUERY_KEY, SERIES_KEY, read_table
+from framematch.workspace import materialize, measure, output_folder
+
+# A bucket table that takes writes. A frame whose hash a write has spoiled lies in a bucket that no search opens.
+LIVE_BUCKET_LAYOUT = Layout(
+    f"{HASH_FRAME_SCHEMA}, pivot_bucket int, write_id bigint, written_at timestamp",
+    key=FRAME_KEY,
+    version=WRITE_ORDER,
+    split_by="pivot_bucket",
 )
+_NO_BUCKET = -1
 
-_FRAME_ORDER = ("cosine_distance", *FRAME_KEY)
 
+def refresh_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Update the saved answers of the requested images from the frame writes alone, and return them.
+
+    The result is that of a full search after the writes. Images that ``standing_answers`` does not
+    hold yet are searched first.
+    """
+    folder = f"{output_folder(spark, output)}/standing_answers"
+    answers = StandingAnswers(spark, folder, read_table(spark, data_dir, "frame_features"))
+    answers.add(read_queries(spark, data_dir))
+    answers.refresh(read_table(spark, data_dir, "frame_writes"))
+    match = (*FRAME_KEY, "frametime", "hamming", "cosine_distance", "write_id", "old_rank")
+    return answers.matches().select(*QUERY_KEY, "match_rank", *match)
 
-def refresh_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None, spare_frames: int = CANDIDATES
-) -> DataFrame:
-    """Bring the cached answers of the requested images up to date with the frame writes, and return them.
 
-    The result is that of a full search after the writes, but only the written frames are compared. For
-    the others, ``shortlists`` keeps each image's candidates and some spare frames. The frame store is
-    read only for an image that has no shortlist yet, or whose shortlist the writes have used up.
+def repair_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compute the missing and partial curves of cached matches anew, and return those curves as then stored.
+
+    Only their videos are read. An image's histogram comes from its latest request, or else its first
+    upload. Without one, only the gaps are filled, with Hamming distances. ``unrepaired_series`` lists
+    the curves that lack a histogram or still miss frames.
     """
     output = output_folder(spark, output)
-    frames, listed = read_table(spark, data_dir, "frame_features"), CANDIDATES + spare_frames
-    version = table_version(spark, table_location(spark, data_dir, "frame_features"))
-    queries = read_queries(spark, data_dir).select(*QUERY_KEY, "query_bits", "query_vector")
-    queries = materialize(queries.withColumn("basis", F.xxhash64(F.lit(f"{version} {listed}"), "query_vector")))
-    shortlists = _shortlists(Store(spark, f"{output}/shortlists", SHORTLIST_LAYOUT), frames, queries, listed)
-
-    written = materialize(latest_writes(read_table(spark, data_dir, "frame_writes")).select(*frames.columns))
-    overwritten = measure(written.select(*FRAME_KEY))
-    newcomers = materialize(nearest_frames(scannable_frames(written), queries))
-
-    def merged(older: DataFrame) -> DataFrame:
-        return first_rows(older.unionByName(newcomers.select(*older.columns)), QUERY_KEY, _FRAME_ORDER, CANDIDATES, "n")
-
-    # A full shortlist vouches for all frames up to its last one, and a shorter one for all frames.
-    place = F.struct(*_FRAME_ORDER)
-    candidates = materialize(merged(join_lookup(shortlists, overwritten, FRAME_KEY, "left_anti")))
-    horizons = shortlists.filter(F.col("frame_rank") == listed).select(*QUERY_KEY, place.alias("horizon"))
-    reached = candidates.filter(F.col("n") == CANDIDATES).select(*QUERY_KEY, place.alias("reached"))
-    used_up = horizons.join(reached, list(QUERY_KEY), "left").filter("reached IS NULL OR reached > horizon")
-    doubtful, totals = materialize_with(queries.join(used_up, list(QUERY_KEY), "left_semi"), rows=F.count("*"))
-    if totals["rows"]:
-        remaining = scannable_frames(join_lookup(frames, overwritten, FRAME_KEY, "left_anti"))
-        searched = merged(nearest_frames(remaining, doubtful).select(*shortlists.columns))
-        sound = candidates.join(doubtful, list(QUERY_KEY), "left_anti")
-        candidates = sound.unionByName(searched.join(doubtful, list(QUERY_KEY), "left_semi"))
-
-    matches = materialize(best_frame_per_video(candidates, QUERY_KEY, "n"))
-    AnswerCache(data_dir, output).put_matches(matches)
-    return matches.select(*QUERY_KEY, *MATCH_COLUMNS, "cosine_distance")
+    cache, frames = AnswerCache(data_dir, output), read_table(spark, data_dir, "frame_features")
+    gapped = incomplete_series(spark, data_dir).filter("status != 'orphan' AND missing_frames > 0")
+    damaged = measure(gapped.filter(is_valid_hash("targetimagehash")).select(*SERIES_KEY))
+    queries = materialize(_with_histogram(damaged.rows.select(*QUERY_KEY).distinct(), data_dir))
+    hash_only = queries.filter("query_vector IS NULL").drop("query_vector")
 
+    frames = rows_with_keys(frames, measure(damaged.rows.select("videoname").distinct()))
+    videos = damaged.rows.withColumn("framenumber", F.lit(None).cast("long"))
+    whole = distance_curves(scannable_frames(frames), queries.filter("query_vector IS NOT NULL"), videos)
+    stored = rows_with_keys(cache.curves(spark), damaged)
+    fills = distance_curves(searchable_frames(frames), hash_only, videos).join(stored, [*CURVE_LAYOUT.key], "left_anti")
+    store = cache.put_curves(whole.unionByName(fills, allowMissingColumns=True))
 
-def repair_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compute the missing and partial curves of cached matches anew, and report the fresh points of each.
+    repaired = rows_with_keys(store.read(), damaged)
+    gaps = series_damage(repaired, frames, damaged.rows).select(*SERIES_KEY, "missing_frames")
+    blind = damaged.rows.join(hash_only, list(QUERY_KEY), "left_semi").withColumn("lacks_histogram", F.lit(True))
+    save_table(gaps.join(blind, list(SERIES_KEY), "full").fillna(0).fillna(False), f"{output}/unrepaired_series")
+    return with_distances(repaired).select(*CURVE_LAYOUT.key, "framenumber", "hamming", "cosine_distance", "is_fresh")
+
+
+def save_hash_indexes(frames: DataFrame, folder: str) -> None:
+    """Write ``band_index`` and ``frame_buckets``, the bucket table, such that `apply_to_hash_indexes` can follow."""
+    write_band_index(frames, f"{folder}/band_index")
+    Store(frames.sparkSession, f"{folder}/frame_buckets", LIVE_BUCKET_LAYOUT).replace(_bucketed(frames))
+
+
+def apply_to_hash_indexes(writes: DataFrame, folder: str) -> None:
+    """Take writes into the two indexes in ``folder``, in any order and however often.
 
-    Only their videos are read. A curve can be repaired if its image was requested with a histogram, and
-    only at frames that are searchable and have a time; other curves get no points.
+    The bucket table tells which hashes the writes replace. The band index only gets a revision with
+    the changes of their counts. That goes first: after a stop, the next run overwrites it.
     """
-    damaged = materialize(incomplete_series(spark, data_dir).filter("status != 'orphan'").select(*SERIES_KEY, "status"))
-    videos = damaged.withColumn("framenumber", F.lit(None).cast("long"))
-    curves = distance_curves(read_scannable(spark, data_dir), read_queries(spark, data_dir), videos)
-    store = AnswerCache(data_dir, output_folder(spark, output)).put_curves(curves)
-    fresh = rows_with_keys(store.read().filter("is_fresh"), measure(damaged.select(*SERIES_KEY)))
-    counts = fresh.groupBy(*SERIES_KEY).agg(F.count("*").alias("fresh_points"))
-    return damaged.join(counts, list(SERIES_KEY), "left").fillna(0)
-
-
-def _shortlists(store: Store, frames: DataFrame, queries: DataFrame, listed: int) -> DataFrame:
-    """The shortlist of every query, after searching for those that the store lacks or has on another basis."""
-    key = [*QUERY_KEY, "basis"]
-    lacking, totals = materialize_with(queries.join(store.read(), key, "left_anti"), rows=F.count("*"))
-    if totals["rows"]:
-        store.upsert(nearest_frames(scannable_frames(frames), lacking, candidates=listed))
-    return materialize(store.read().join(queries, key, "left_semi"))
+    buckets = Store(writes.sparkSession, f"{folder}/frame_buckets", LIVE_BUCKET_LAYOUT)
+    latest = materialize(latest_writes(writes.drop("histogramvector")))
+    touched = measure(latest.select(*FRAME_KEY))
+    if not touched.row_count:
+        return
+    spoiled = latest.filter(~is_valid_hash("hashvalue")).withColumn("pivot_bucket", F.lit(_NO_BUCKET))
+    old = materialize(rows_with_keys(buckets.read(), touched))
+    new = materialize(latest_rows(old.unionByName(_bucketed(latest)).unionByName(spoiled), FRAME_KEY, WRITE_ORDER))
+
+    moves = hashed_frames(new).selectExpr("bits", "1 AS change").union(hashed_frames(old).selectExpr("bits", "-1"))
+    changes = moves.groupBy("bits").agg(F.sum("change").alias("frame_count"))
+    Store(writes.sparkSession, f"{folder}/band_index", BAND_LAYOUT).upsert(band_entries(changes, buckets.writes()))
+    buckets.upsert(new)
+
+
+def update_hash_indexes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take the frame writes into the saved band index and bucket table, and report how each list has changed."""
+    folder, frames = output_folder(spark, output), read_table(spark, data_dir, "frame_features")
+    if not Store.open(spark, f"{folder}/frame_buckets"):
+        save_hash_indexes(frames, folder)
+    apply_to_hash_indexes(read_table(spark, data_dir, "frame_writes"), folder)
+    buckets, bands = (load_table(spark, f"{folder}/{name}") for name in ("frame_buckets", "band_index"))
+
+    lists = ["list_kind", "list_value"]
+    banded = bands.selectExpr("concat('band', band) AS list_kind", "band_value AS list_value", "bits", "frame_count")
+    entries = banded.union(hashed_frames(buckets).selectExpr("'pivot'", "pivot_bucket", "bits", "1"))
+    hashes = entries.groupBy(*lists, "bits").agg(F.sum("frame_count").alias("frames")).filter("frames > 0")
+    sizes = hashes.groupBy(*lists).agg(F.sum("frames").alias("frame_count"), F.count("*").alias("hash_count"))
+
+    written = buckets.filter("write_id IS NOT NULL")
+    replaced = rows_with_keys(frames, measure(written.select(*FRAME_KEY)))
+    entered, left = (
+        hashed_frames(side).select(*FRAME_KEY, F.lit(change).alias("change"), F.inline(_lists_of("bits")))
+        for side, change in ((written, 1), (replaced, -1))
+    )
+    moves = entered.union(left).groupBy(*FRAME_KEY, *lists).agg(F.sum("change").alias("net"))
+    flows = moves.groupBy(*lists).agg(F.expr("count_if(net > 0) frames_in"), F.expr("count_if(net < 0) frames_out"))
+    return sizes.join(flows, lists, "full").fillna(0)
+
+
+def _with_histogram(images: DataFrame, data_dir: str) -> DataFrame:
+    spark, key = images.sparkSession, list(QUERY_KEY)
+    requested = read_queries(spark, data_dir).selectExpr(*key, "query_vector AS requested")
+    names = images.select("imagename").distinct()
+    uploads = join_lookup(accepted_uploads(read_uploads(spark, data_dir)), names, ["imagename"], "left_semi")
+    uploads = describe_uploads(uploads, "imagename", *UPLOAD_ORDER, bits=HASH, uploaded=HISTOGRAM)
+    uploaded = earliest_rows(uploads.withColumn("targetimagehash", hash_text("bits")), key, UPLOAD_ORDER)
+    bits, vector = valid_hash_bits("targetimagehash"), F.coalesce("requested", "uploaded")
+    known = images.join(requested, key, "left").join(uploaded, key, "left")
+    return known.select(*key, bits.alias("query_bits"), vector.alias("query_vector"))
+
+
+def _bucketed(frames: DataFrame) -> DataFrame:
+    placed = hashed_frames(frames).withColumns({"hashvalue": hash_text("bits"), "pivot_bucket": pivot_bucket("bits")})
+    return placed.drop("bits")
+
+
+def _lists_of(bits: str) -> Column:
+    def named(kind: Column, value: Column) -> Column:
+        return F.struct(kind.alias("list_kind"), value.cast("int").alias("list_value"))
+
+    bands = F.transform(band_values(bits), lambda value, band: named(F.concat(F.lit("band"), band), value))
+    return F.concat(bands, F.array(named(F.lit("pivot"), pivot_bucket(bits))))

@@ -1,15 +1,15 @@
-"""Mending the answer cache and the curve store."""
+"""Bringing answers, curves and indexes up to date."""
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
 
-from framematch.plans import series, upkeep
-from framematch.plans.search_sql import SEARCH_COSINE
-from framematch.plans.upkeep_sql import REFRESH_ANSWERS
-from framematch.sources.store import Store
+from framematch.operators.standing_answers import StandingAnswers
+from framematch.plans import hash_index, hash_index_sql, series, upkeep
+from framematch.plans.frame_store_sql import UPSERT_FRAMES
+from framematch.plans.inputs import read_queries
+from framematch.plans.upkeep_sql import REFRESH_ANSWERS, UPDATE_HASH_INDEXES
+from framematch.sources.store import Store, load_table
 from framematch.sources.tables import read_table
 from tests.archive import BLACK, add_rows, at, colours, request
 from tests.support import assert_same_rows, run_sql, tuples
@@ -17,35 +17,77 @@ from tests.support import assert_same_rows, run_sql, tuples
 HASH = "000000000000000f"
 
 
-@pytest.mark.parametrize("spare_frames", [0, 30])
-def test_a_refresh_equals_a_full_search_after_the_matched_frames_are_overwritten(
-    spark, odd_dir, tmp_path, spare_frames
-):
-    data = shutil.copytree(odd_dir, tmp_path / "data")
-    upkeep.refresh_answers(spark, str(data), str(data), spare_frames)
-    matched = sorted({(row["videoname"], row["framenumber"]) for row in run_sql(SEARCH_COSINE, odd_dir).to_pylist()})
-    writes = [(10**6 + n, at(10**6), *frame, 0.0, "f", None, colours(900 + n)) for n, frame in enumerate(matched)]
-    add_rows(data, frame_writes=writes)
+def newest_first(writes):
+    """The writes in two batches, the later half first."""
+    middle = writes.selectExpr("percentile_approx(written_at, 0.5)").first()[0]
+    return writes.filter(writes.written_at >= middle), writes.filter(writes.written_at <= middle)
+
+
+def check_answers(answers, data_dir):
+    expected = run_sql(REFRESH_ANSWERS, data_dir)
+    assert_same_rows(answers.matches().select(expected.column_names), expected)
+
 
-    refreshed = upkeep.refresh_answers(spark, str(data), str(data), spare_frames)
-    assert_same_rows(refreshed, run_sql(REFRESH_ANSWERS, str(data)))
-    assert Store.open(spark, f"{data}/shortlists").writes() == 1
-    match = ["imagename", "targetimagehash", "videoname", "framenumber"]
-    cached = read_table(spark, str(data), "prior_matches").join(refreshed, match[:2], "left_semi")
-    assert tuples(cached, *match) == tuples(refreshed, *match)
+def test_refreshing_in_any_order_equals_a_full_search(spark, odd_dir, tmp_path):
+    answers = StandingAnswers(spark, str(tmp_path), read_table(spark, odd_dir, "frame_features"))
+    answers.add(read_queries(spark, odd_dir))
+    for batch in newest_first(read_table(spark, odd_dir, "frame_writes")):
+        answers.refresh(batch)
+    check_answers(answers, odd_dir)
 
 
-def test_a_repair_leaves_only_what_cannot_be_repaired(spark, tmp_path):
+@pytest.mark.parametrize(("overwritten", "searched_again"), [(30, 0), (31, 1)])
+def test_the_store_is_searched_only_once_the_spare_frames_are_used_up(spark, tmp_path, overwritten, searched_again):
+    frames = [(f"v{n // 8}", n, 0.0, "f", None, [100.0, float(n), *[0.0] * 94]) for n in range(80)]
+    data = add_rows(
+        tmp_path,
+        frame_features=frames,
+        frame_writes=[(n, at(0), *frames[n][:5], None) for n in range(overwritten)],
+        search_requests=[(1, 0, at(0), request("a", HASH, frames[0][5]))],
+    )
+    answers = StandingAnswers(spark, f"{data}/answers", read_table(spark, data, "frame_features"))
+    answers.add(read_queries(spark, data))
+    assert answers.refresh(read_table(spark, data, "frame_writes")) == searched_again
+    check_answers(answers, data)
+
+
+def test_a_repair_completes_the_curves_and_reports_the_rest(spark, tmp_path):
     data = add_rows(
         tmp_path,
         frame_features=[(video, 5 * n, n / 5, "f", None, colours(n)) for video in "uv" for n in range(1, 5)],
         search_requests=[(1, 0, at(0), request("asked", HASH, BLACK))],
+        image_uploads=[],
         prior_matches=[
             (HASH, image, distance, 0, video, 5, 0.2, HASH, None)
             for image, distance, video in (("asked", 0.1, "u"), ("asked", 0.2, "v"), ("never asked", 0.1, "u"))
         ],
         prior_distances=[("v", HASH, "asked", 0.2, 5, HASH, 0, 0.2)],
     )
-    report = tuples(upkeep.repair_series(spark, data, data), "imagename", "status", "fresh_points")
-    assert report == [("asked", "missing", 4), ("asked", "partial", 4), ("never asked", "missing", 0)]
-    assert tuples(series.incomplete_series(spark, data), "imagename") == [("never asked",)]
+    repaired = upkeep.repair_series(spark, data, data)
+    assert (repaired.count(), repaired.filter("cosine_distance IS NULL").count()) == (12, 4)
+    assert tuples(load_table(spark, f"{data}/unrepaired_series")) == [("u", HASH, "never asked", 0, True)]
+    assert series.incomplete_series(spark, data).isEmpty()
+
+
+def test_updated_hash_indexes_find_the_written_frames_despite_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    def stopping(*args):
+        upsert(*args)
+        raise InterruptedError
+
+    folder, upsert = str(tmp_path), Store.upsert
+    upkeep.save_hash_indexes(read_table(spark, odd_dir, "frame_features"), folder)
+    later, earlier = newest_first(read_table(spark, odd_dir, "frame_writes"))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Store, "upsert", stopping)
+        upkeep.apply_to_hash_indexes(earlier, folder)
+    for batch in (later, earlier):
+        upkeep.apply_to_hash_indexes(batch, folder)
+
+    (tmp_path / "search_requests.parquet").symlink_to(f"{odd_dir}/search_requests.parquet")
+    for job, index, sql in (
+        (hash_index.band_index_search, "band_index", hash_index_sql.BAND_INDEX_SEARCH),
+        (hash_index.bucket_table_search, "frame_buckets", hash_index_sql.RADIUS_SEARCH),
+    ):
+        after_writes = f"WITH written AS ({UPSERT_FRAMES}) FROM ({sql.replace('frame_features', 'written')})"
+        assert_same_rows(job(spark, folder, index=f"{folder}/{index}"), run_sql(after_writes, odd_dir))
+    assert_same_rows(upkeep.update_hash_indexes(spark, odd_dir, folder), run_sql(UPDATE_HASH_INDEXES, odd_dir))
