@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,10 +20,11 @@ from framematch.limits import BUCKET_ROWS
 from framematch.operators.clustering import Clustering, closeness, fit_centres, with_cluster
 from framematch.operators.matrices import pack_vectors
 from framematch.operators.top_k import KNOWN_BOUND, TopK
-from framematch.sources.store import load_table, save_table
+from framematch.sources.store import Store, load_table, save_table
 from framematch.workspace import materialize, measure
 
 _FEWEST_CLUSTERS = 32
+_NO_CLUSTER = -1
 
 # A query visits clusters until they hold this many rows per neighbour that it wants.
 _ROWS_PER_NEIGHBOUR = 12
@@ -45,10 +46,7 @@ class ClusterIndex:
         clusters = max(min(row_count // BUCKET_ROWS.get(rows.sparkSession), math.isqrt(row_count)), _FEWEST_CLUSTERS)
         centres = fit_centres(rows, clusters, size)
         clustered = materialize(with_cluster(rows, centres))
-        sizes = np.zeros(len(centres), np.int64)
-        counts = clustered.groupBy("cluster_id").count().toArrow()
-        sizes[counts["cluster_id"].to_numpy()] = counts["count"].to_numpy()
-        return cls(clustered, Clustering(centres, centres, sizes))
+        return cls(clustered, Clustering(centres, centres, _sizes(clustered, len(centres))))
 
     def save(self, path: str, identity: Sequence[str]) -> ClusterIndex:
         """Write the rows, one subfolder per cluster, and the centres. Returns the index as read back.
@@ -57,24 +55,35 @@ class ClusterIndex:
         """
         folder = f"rows-{uuid.uuid4().hex}"
         rows = save_table(self.rows, f"{path}/{folder}", key=tuple(identity), split_by="cluster_id").read()
-        guides, means, sizes = self.clustering
-        centres = {
-            "cluster_id": np.arange(len(sizes), dtype=np.int32),
-            "centre": to_vectors(means),
-            "guide": to_vectors(guides),
-            "row_count": sizes,
-            "folder": [folder] * len(sizes),
-        }
-        save_table(rows.sparkSession.createDataFrame(pa.table(centres)), f"{path}/centres")
+        _save_centres(rows.sparkSession, path, self.clustering, folder)
         return ClusterIndex(rows, self.clustering)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return Store.open(spark, f"{path}/centres") is not None
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterIndex:
         """The index that was last saved at ``path``."""
-        centres = load_table(spark, f"{path}/centres").toArrow().sort_by("cluster_id")
-        rows = load_table(spark, f"{path}/{centres['folder'][0].as_py()}")
-        guides, means = to_matrix(centres["guide"]), to_matrix(centres["centre"])
-        return cls(rows, Clustering(guides, means, centres["row_count"].to_numpy()))
+        clustering, folder = _load_centres(spark, path)
+        store = Store.open(spark, f"{path}/{folder}")
+        return cls(store.read().drop(*store.layout.version), clustering)
+
+    @staticmethod
+    def upsert(path: str, changes: DataFrame, vectors: DataFrame, version: Sequence[str]) -> None:
+        """Update a saved index, whose centres stay. Of several changes to a row, the greatest ``version`` holds.
+
+        ``changes`` has the identity and version of the rows that change. Those without a usable vector
+        in ``vectors`` go to a cluster that no query visits.
+        """
+        spark = changes.sparkSession
+        clustering, folder = _load_centres(spark, path)
+        layout = Store.open(spark, f"{path}/{folder}").layout
+        placed = with_cluster(pack_vectors(vectors), clustering.guides, clustering.means)
+        rows = changes.join(placed, list(layout.key), "left").fillna({"cluster_id": _NO_CLUSTER})
+        store = Store(spark, f"{path}/{folder}", replace(layout, schema=ddl(rows.dtypes), version=tuple(version)))
+        sizes = _sizes(store.upsert(rows).read(), len(clustering.sizes))
+        _save_centres(spark, path, clustering._replace(sizes=sizes), folder)
 
     def visits(self, queries: DataFrame, k: int, clusters: int | None = None) -> DataFrame:
         """Each query once per cluster that it should search, with ``cluster_id`` and ``cluster_rows``.
@@ -126,6 +135,31 @@ class ClusterIndex:
         return queries.mapInArrow(route, ddl(dict(queries.dtypes) | added))
 
 
+def _sizes(rows: DataFrame, clusters: int) -> np.ndarray:
+    sizes = np.zeros(clusters, np.int64)
+    counts = rows.filter(F.col("cluster_id") != _NO_CLUSTER).groupBy("cluster_id").count().toArrow()
+    sizes[counts["cluster_id"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
+def _save_centres(spark: SparkSession, path: str, clustering: Clustering, folder: str) -> None:
+    guides, means, sizes = clustering
+    centres = {
+        "cluster_id": np.arange(len(sizes), dtype=np.int32),
+        "centre": to_vectors(means),
+        "guide": to_vectors(guides),
+        "row_count": sizes,
+        "folder": [folder] * len(sizes),
+    }
+    save_table(spark.createDataFrame(pa.table(centres)), f"{path}/centres")
+
+
+def _load_centres(spark: SparkSession, path: str) -> tuple[Clustering, str]:
+    centres = load_table(spark, f"{path}/centres").toArrow().sort_by("cluster_id")
+    guides, means = to_matrix(centres["guide"]), to_matrix(centres["centre"])
+    return Clustering(guides, means, centres["row_count"].to_numpy()), centres["folder"][0].as_py()
+
+
 def _nearest_clusters(
     _queries: pa.RecordBatch, scores: np.ndarray, clustering: Clustering, clusters: int, rows: int
 ) -> np.ndarray:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framematch.functions.hashes import hash_text
 from framematch.functions.names import is_allowed_name, safe_name
 from framematch.operators.decoding import Decoder, as_raw_image
-from framematch.operators.pictures import HEADER_BYTES, Feature, describe_pictures, with_header
+from framematch.operators.pictures import HASH, HEADER_BYTES, HISTOGRAM, Feature, describe_pictures, with_header
+from framematch.operators.requests import request_payload
 
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
@@ -49,3 +51,17 @@ def describe_uploads(accepted: DataFrame, *carried: str, **features: Feature) ->
     """The ``carried`` columns of accepted uploads, with the named features of their first picture."""
     pixels = f"substring(file_bytes, {HEADER_BYTES + 1}, int(picture_bytes)) AS pixels"
     return describe_pictures(accepted.selectExpr(*carried, "width", "height", pixels), **features)
+
+
+def query_images(uploads: DataFrame) -> DataFrame:
+    """Each accepted upload with the key and the features of a query."""
+    features = {"query_bits": HASH, "query_vector": HISTOGRAM}
+    described = describe_uploads(accepted_uploads(uploads), "imagename", *UPLOAD_ORDER, **features)
+    return described.withColumn("targetimagehash", hash_text("query_bits"))
+
+
+def upload_requests(images: DataFrame) -> DataFrame:
+    """The request message for each of some `query_images`."""
+    payload = request_payload("imagename", "targetimagehash", "uploaded_at", "query_vector")
+    envelope = "upload_id AS message_id", "0 AS topic_partition", "uploaded_at AS arrived_at"
+    return images.select(*map(F.expr, envelope), payload.alias("payload"))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.operators.joins import join_lookup, rows_with_keys
 from framematch.operators.ranking import latest_rows
 from framematch.operators.sequences import with_next_value
-from framematch.sources.store import Layout
-from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA
+from framematch.sources.folders import Folder
+from framematch.sources.store import Layout, Store
+from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, SCHEMAS, read_rows, table_version
 from framematch.workspace import materialize, measure
 
 WRITE_ORDER = ("written_at", "write_id")
@@ -19,6 +22,7 @@ WRITTEN_FRAME_LAYOUT = Layout(
     f"{FRAME_SCHEMA}, write_id bigint, written_at timestamp", key=FRAME_KEY, version=WRITE_ORDER
 )
 
+_APPLIED_LAYOUT = Layout("write_id bigint", key=("write_id",))
 _MINUTE_MICROS = 60_000_000
 _FOREVER = (1 << 63) - 1
 
@@ -33,6 +37,21 @@ def latest_writes(writes: DataFrame) -> DataFrame:
     return latest_rows(writes.filter(has_key()), FRAME_KEY, WRITE_ORDER)
 
 
+def apply_new_writes(spark: SparkSession, location: str, folder: str, apply: Callable[[DataFrame], object]) -> None:
+    """Call ``apply`` with the writes at ``location`` that it has not had yet, as recorded in ``folder``.
+
+    No row is read while the table is unchanged. After a stop, ``apply`` may get the same writes again.
+    """
+    records, marker = Folder(spark, folder), f"caught_up/{table_version(spark, location)}"
+    if not records.has(marker):
+        writes = read_rows(spark, location, SCHEMAS["frame_writes"])
+        applied = Store(spark, f"{folder}/applied_writes", _APPLIED_LAYOUT)
+        new_ids = measure(writes.select("write_id").distinct().join(applied.read(), "write_id", "left_anti"))
+        apply(rows_with_keys(writes, new_ids))
+        applied.upsert(new_ids.rows)
+        records.write_text(marker, "")
+
+
 def frame_versions(frames: DataFrame, writes: DataFrame) -> DataFrame:
     """Every state that a frame has had, with the ``write_id`` that caused it, or null.
 

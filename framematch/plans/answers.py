@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.operators.cache import AnswerCache, cached_answers, with_distances, with_match_rank, with_playback
-from framematch.operators.decoding import Decoder
+from framematch.operators.decoding import Decoder, archived_raw_decoder
 from framematch.operators.joins import join_lookup
 from framematch.operators.ranking import earliest_rows, first_distinct
 from framematch.operators.requests import requested_images
 from framematch.operators.search import VIDEOS, distance_curves, search
 from framematch.operators.top_k import HAMMING
-from framematch.operators.uploads import UPLOAD_ORDER
+from framematch.operators.uploads import UPLOAD_ORDER, decoded_uploads
 from framematch.plans.inputs import read_hash_queries, read_hashed, read_queries, read_scannable, read_uploads
 from framematch.plans.search import search_cosine
-from framematch.plans.uploads import upload_queries
+from framematch.plans.uploads import publish_uncached, upload_queries
 from framematch.sources.store import where_equal
 from framematch.sources.tables import FRAME_KEY, QUERY_KEY, read_table
 from framematch.workspace import materialize, measure, output_folder
@@ -91,9 +91,26 @@ def answer_uploads(
 ) -> DataFrame:
     """Give each accepted upload a playable answer, from the cache or from a search that is then cached."""
     output = output_folder(spark, output)
-    cache = read_table(spark, data_dir, "prior_matches")
-    frames = read_scannable(spark, data_dir)
-    uploads = upload_queries(read_uploads(spark, data_dir, decoder), output)
+    return _answered(upload_queries(read_uploads(spark, data_dir, decoder), output), data_dir, output)
+
+
+def answer_image_files(files: DataFrame, decoder: Decoder, data_dir: str, output: str) -> DataFrame:
+    """Decode uploaded ``files``, publish the uncached ones to ``requests``, and answer all that are accepted."""
+    uploads = upload_queries(decoded_uploads(files, decoder), output)
+    publish_uncached(uploads, read_table(files.sparkSession, data_dir, "prior_matches"), f"{output}/requests")
+    return _answered(uploads, data_dir, output)
+
+
+def answer_compressed_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, decoder: Decoder = archived_raw_decoder
+) -> DataFrame:
+    """Take the uploads through a decoder, then check, publish and answer them like raw ones."""
+    return answer_image_files(read_uploads(spark, data_dir), decoder, data_dir, output_folder(spark, output))
+
+
+def _answered(uploads: DataFrame, data_dir: str, output: str) -> DataFrame:
+    cache = read_table(uploads.sparkSession, data_dir, "prior_matches")
+    frames = read_scannable(uploads.sparkSession, data_dir)
     cached, open_queries = split_by_cache(earliest_rows(uploads, QUERY_KEY, UPLOAD_ORDER).drop(*UPLOAD_ORDER), cache)
 
     found = materialize(search(frames, open_queries))

@@ -30,7 +30,9 @@ from framematch.operators.uploads import (
     accepted_uploads,
     check_uploads,
     describe_uploads,
+    query_images,
     rejected_uploads,
+    upload_requests,
 )
 from framematch.plans.inputs import read_uploads
 from framematch.sources.channels import publish_requests, with_content_label
@@ -44,17 +46,22 @@ _PICTURE_KEY = ("file_path", "framenumber")
 
 def upload_queries(uploads: DataFrame, output: str) -> DataFrame:
     """Each accepted upload with its features as a query. The others go to ``rejected_uploads``."""
-    described = describe_uploads(
-        accepted_uploads(uploads), "imagename", *UPLOAD_ORDER, query_bits=HASH, query_vector=HISTOGRAM
-    )
     queries, _ = run_together(
         uploads.sparkSession,
-        lambda: materialize(described.withColumn("targetimagehash", hash_text("query_bits"))),
+        lambda: materialize(query_images(uploads)),
         lambda: save_table(rejected_uploads(uploads), f"{output}/rejected_uploads"),
     )
     return queries
 
 
+def publish_uncached(uploads: DataFrame, cache: DataFrame, channel: str) -> DataFrame:
+    """Send a request for each of some `upload_queries` that has no cached answer, and return those."""
+    cached = cache.select(*QUERY_KEY).distinct()
+    uncached, label = with_content_label(join_lookup(uploads, cached, QUERY_KEY, "left_anti"))
+    publish_requests(upload_requests(uncached), channel, label)
+    return uncached
+
+
 def validate_uploads(
     spark: SparkSession, data_dir: str, output: str | None = None, decoder: Decoder | None = None
 ) -> DataFrame:
@@ -121,18 +128,14 @@ def publish_upload_requests(
     """
     output = output_folder(spark, output)
     uploads = upload_queries(read_uploads(spark, data_dir, decoder), output)
-    cached = read_table(spark, data_dir, "prior_matches").select(*QUERY_KEY).distinct()
-    requests = join_lookup(uploads, cached, QUERY_KEY, "left_anti").select(
+    sent = publish_uncached(uploads, read_table(spark, data_dir, "prior_matches"), channel or f"{output}/requests")
+    return sent.select(
         "upload_id",
         *QUERY_KEY,
         F.col("uploaded_at").alias("sent_at"),
         F.col("query_vector").alias("histogramvector"),
         request_payload(*QUERY_KEY, "uploaded_at", "query_vector").alias("payload"),
     )
-    requests, label = with_content_label(requests)
-    envelope = ("upload_id AS message_id", "0 AS topic_partition", "sent_at AS arrived_at", "payload")
-    publish_requests(requests.selectExpr(*envelope), channel or f"{output}/requests", label)
-    return requests
 
 
 def nearest_raw_frames(spark: SparkSession, data_dir: str) -> DataFrame:

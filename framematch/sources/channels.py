@@ -7,6 +7,7 @@ ends in ``.parquet``. Requests have the columns of the ``search_requests`` table
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,28 +50,28 @@ def stream_requests(spark: SparkSession, location: str) -> DataFrame:
     return kafka_messages(spark.readStream.load(format="kafka", **options, **_kafka_options(location, "subscribe")))
 
 
-def replay_requests(messages: DataFrame, folder: str) -> DataFrame:
-    """Stored messages as a stream of bounded micro-batches, in the order in which they once arrived.
+def replay(messages: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
+    """Stored messages as a stream of bounded micro-batches, in an ``order`` that ends with their id.
 
     Those that ``folder`` does not hold yet are sorted into new files there. So a stopped replay
     resumes on the same files, and goes on with the messages that were stored in the meantime.
     """
     spark, target = messages.sparkSession, Folder(messages.sparkSession, folder)
     parts = [f"{target.path}/{name}" for name in target.names() if not name.startswith("_")]
-    known = spark.read.load(parts, "parquet", MESSAGE_SCHEMA)
-    new = messages.join(known, "message_id", "left_anti") if parts else messages
+    known = spark.read.load(parts, "parquet", messages.schema)
+    new = messages.join(known, order[-1], "left_anti") if parts else messages
 
     # A file stream ignores names that start with an underscore, and takes files by their modification time.
     draft = f"_draft{uuid.uuid4().hex}"
     files = Folder(spark, f"{target.path}/{draft}")
     per_file = max(1, BATCH_REQUESTS.get(spark) // _FILES_PER_BATCH)
-    new.orderBy("arrived_at", "message_id").write.save(files.path, "parquet", maxRecordsPerFile=per_file)
+    new.orderBy(*order).write.save(files.path, "parquet", maxRecordsPerFile=per_file)
     for second, name in enumerate((name for name in files.names() if is_parquet(name)), len(known.inputFiles()) + 1):
         files.set_modified(name, second)
     target.publish(draft, f"{len(parts):010d}")
 
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": _FILES_PER_BATCH, "maxFileAge": _ANY_AGE}
-    return spark.readStream.load(target.path, "parquet", MESSAGE_SCHEMA, **options)
+    return spark.readStream.load(target.path, "parquet", messages.schema, **options)
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

@@ -8,26 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framematch.operators.frames import scannable_frames
-from framematch.operators.joins import rows_with_keys
 from framematch.operators.ranking import earliest_rows
 from framematch.operators.requests import ARRIVAL_ORDER, histogram_requests
 from framematch.operators.scan import Block
 from framematch.operators.search import search
-from framematch.operators.writes import WRITE_ORDER, frame_versions, revised_versions
+from framematch.operators.writes import WRITE_ORDER, apply_new_writes, frame_versions, revised_versions
 from framematch.sources.channels import stream_requests
-from framematch.sources.folders import Folder
 from framematch.sources.store import Layout, Store
-from framematch.sources.tables import (
-    FRAME_KEY,
-    FRAME_SCHEMA,
-    QUERY_KEY,
-    SCHEMAS,
-    read_rows,
-    table_location,
-    table_version,
-)
+from framematch.sources.tables import FRAME_KEY, FRAME_SCHEMA, QUERY_KEY, read_rows, table_location, table_version
 from framematch.streaming.batches import start_batches
-from framematch.workspace import materialize_with, measure, output_folder
+from framematch.workspace import materialize_with, output_folder
 
 # A query that found nothing keeps one row without a match, so that it still counts as answered.
 ANSWER_LAYOUT = Layout(
@@ -45,7 +35,6 @@ _VERSION_LAYOUT = Layout(
     many_per_key=True,
     order=(*FRAME_KEY, "valid_from"),
 )
-_APPLIED_LAYOUT = Layout("write_id bigint", key=("write_id",))
 
 
 class FrameHistory:
@@ -59,21 +48,17 @@ class FrameHistory:
         self.spark, self.frames, self.writes, self.folder = spark, frames, writes, folder
 
     def current(self) -> DataFrame:
-        folder = Folder(self.spark, f"{self.folder}/{table_version(self.spark, self.frames)}")
-        versions = Store(self.spark, f"{folder.path}/versions", _VERSION_LAYOUT)
-        if not folder.has(caught_up := f"caught_up/{table_version(self.spark, self.writes)}"):
-            self._apply_new_writes(versions, Store(self.spark, f"{folder.path}/applied", _APPLIED_LAYOUT))
-            folder.write_text(caught_up, "")
-        return versions.read()
+        folder = f"{self.folder}/{table_version(self.spark, self.frames)}"
+        versions = Store(self.spark, f"{folder}/versions", _VERSION_LAYOUT)
 
-    def _apply_new_writes(self, versions: Store, applied: Store) -> None:
-        writes = read_rows(self.spark, self.writes, SCHEMAS["frame_writes"]).select(*_FEATURES, *WRITE_ORDER)
-        new_ids = measure(writes.select("write_id").distinct().join(applied.read(), "write_id", "left_anti"))
-        if not versions.writes():
-            versions.upsert(frame_versions(read_rows(self.spark, self.frames, FRAME_SCHEMA).select(*_FEATURES), writes))
-        elif new_ids.row_count:
-            versions.upsert(revised_versions(versions.read(), rows_with_keys(writes, new_ids)))
-        applied.upsert(new_ids.rows)
+        def revise(writes: DataFrame) -> None:
+            writes = writes.select(*_FEATURES, *WRITE_ORDER)
+            frames = read_rows(self.spark, self.frames, FRAME_SCHEMA).select(*_FEATURES)
+            is_first = not versions.writes()
+            versions.upsert(frame_versions(frames, writes) if is_first else revised_versions(versions.read(), writes))
+
+        apply_new_writes(self.spark, self.writes, folder, revise)
+        return versions.read()
 
 
 def answer_as_of_arrival(messages: DataFrame, history: FrameHistory, answers: Store) -> None:

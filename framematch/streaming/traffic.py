@@ -12,8 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from framematch.operators.joins import join_lookup
-from framematch.operators.requests import WAIT_SECONDS, batch_start, parse_requests, valid_requests, with_histogram
-from framematch.sources.channels import publish_requests, replay_requests, stream_requests
+from framematch.operators.requests import (
+    ARRIVAL_ORDER,
+    WAIT_SECONDS,
+    batch_start,
+    parse_requests,
+    valid_requests,
+    with_histogram,
+)
+from framematch.sources.channels import publish_requests, replay, stream_requests
 from framematch.sources.store import Layout, Store
 from framematch.sources.tables import QUERY_KEY, read_table, table_location
 from framematch.streaming.batches import start_batches
@@ -129,7 +136,7 @@ def stream_suppress_repeats(
     """
     folder = f"{output_folder(spark, output)}/repeat_filter"
     if drain:
-        requests = replay_requests(read_table(spark, data_dir, "search_requests"), f"{folder}/replay")
+        requests = replay(read_table(spark, data_dir, "search_requests"), f"{folder}/replay", ARRIVAL_ORDER)
     else:
         requests = stream_requests(spark, table_location(spark, data_dir, "search_requests"))
     sinks = f"{folder}/requests", f"{folder}/forwarded"

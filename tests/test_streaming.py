@@ -12,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from framematch.operators.uploads import rejected_uploads
 from framematch.plans.search_sql import DECODE_REQUESTS, WINNER_DISTANCES
 from framematch.sources.channels import request_folder, stream_requests, text_folder
 from framematch.sources.journal import Journal
 from framematch.sources.store import Store
 from framematch.sources.tables import FRAME_LAYOUT, FRAME_SCHEMA, SCHEMAS, read_table
-from framematch.streaming import frames, live_search, search, traffic
+from framematch.streaming import frames, indexed_search, live_search, search, traffic, uploads
 from tests.archive import BLACK, add_rows, at, colours, picture, raw_video, request
 from tests.support import assert_same_rows, run_sql, statement_of, tuples
 
@@ -90,6 +91,23 @@ def test_live_search(run_in_two_deliveries):
     run_in_two_deliveries(live_search.stream_search_live_store, "search_requests")
 
 
+def test_indexed_search(spark, tmp_path, run_in_two_deliveries):
+    run_in_two_deliveries(indexed_search.stream_search_indexed, "search_requests")
+    (rows,) = tmp_path.glob("indexed_search/index/rows-*")
+    assert Store.open(spark, str(rows)).writes() == 2
+    shares = tuples(Store.open(spark, f"{tmp_path}/indexed_search/answers").read(), "compared_share")
+    assert 0 < shares[0][0] < 0.9
+
+
+def test_serving_uploads(spark, odd_dir, tmp_path, run_in_two_deliveries):
+    arrival = [("uploaded_at", "ascending"), ("upload_id", "ascending")]
+    served = run_in_two_deliveries(uploads.stream_serve_uploads, "image_uploads", arrival)
+    sent = request_folder(spark, f"{tmp_path}/serving/requests").read()
+    assert tuples(sent, "message_id") == tuples(served.select("sent_upload").dropna().distinct())
+    rejected = Journal(spark, f"{tmp_path}/serving/rejected_uploads", uploads.REJECTED_SCHEMA).read()
+    assert_same_rows(rejected, rejected_uploads(read_table(spark, odd_dir, "image_uploads")))
+
+
 def test_request_traffic(run_in_two_deliveries):
     run_in_two_deliveries(traffic.stream_request_traffic, "search_requests")
 
