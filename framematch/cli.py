@@ -108,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--result", help="save the result as a table here, instead of showing its first rows")
     running.add_argument("--follow", dest="drain", action="store_const", const=False, help="keep a stream running")
     running.add_argument("--channel", help="where the job sends its messages")
-    running.add_argument("--index", help="a saved cluster index, band index or bucket table to reuse")
+    running.add_argument("--index", help="a saved index or learned model to reuse")
     running.add_argument("--model", help="an ONNX image model")
     running.add_argument("--side", type=int, default=ImageModel.side, help="the side of the model's input")
 

@@ -149,7 +149,9 @@ def scan(
     tile = ("_group", "_row_tile", "_query_tile")
     tiled_rows, tiled_queries = _tiles(rows, queries, on, emits_pairs)
     row_groups = tiled_rows.select(*columns, *tile).groupBy(*tile)
-    return row_groups.cogroup(tiled_queries.groupBy(*tile)).applyInArrow(reduce_tile, schema)
+    # Renaming gives the queries columns of their own, in case both sides come from one table.
+    query_groups = tiled_queries.toDF(*tiled_queries.columns).groupBy(*tile)
+    return row_groups.cogroup(query_groups).applyInArrow(reduce_tile, schema)
 
 
 def _having_values(rows: DataFrame, column: str, values: pa.Array) -> DataFrame:

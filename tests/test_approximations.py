@@ -7,12 +7,13 @@ import pytest
 
 from framematch import limits
 from framematch.functions.batches import to_matrix, unit_rows
+from framematch.functions.pixels import colour_counts, perceptual_hash
 from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.matrices import Projection
-from framematch.plans import clusters, embeddings, evaluation, learning, reports
-from framematch.plans.terms_sql import FRAMES, REQUESTS, normal_hash, statement, usable
+from framematch.plans import clusters, embeddings, evaluation, learned_search, learning, reports, robustness
+from framematch.plans.terms_sql import FRAMES, QUERY, REQUESTS, SEARCH, normal_hash, statement, usable
 from framematch.sources.store import load_table, save_table
-from tests.archive import BLACK, add_rows, colours
+from tests.archive import BLACK, add_rows, at, colours, picture, raw_video
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -266,6 +267,56 @@ def test_colour_codes_are_close_only_for_close_colours(case, tmp_path):
     assert np.packbits(saved.apply(frames.unit[:1]) > 0).tobytes().hex() == rows[0].colour_code
 
 
+def test_the_code_search_ranks_the_frames_with_the_nearest_codes(case, tmp_path):
+    spark, data = case
+    frames, queries = frames_of(data), queries_of(data)
+    found = learned_search.search_colour_codes(spark, data, str(tmp_path))
+    codes = np.array([int(row[2], 16) for row in frames.in_order(load_table(spark, f"{tmp_path}/frame_codes"))], "u8")
+    rows, close = tuples(found), 0
+    assert len(rows) == 30 * len(queries.keys)
+    for listed in (rows[start : start + 30] for start in range(0, len(rows), 30)):
+        true = 1 - frames.unit @ queries.unit[queries.place[listed[0][:2]]]
+        apart = np.bitwise_count(codes ^ np.uint64(int(listed[0][5], 16)))
+        places = [frames.place[row[3:5]] for row in listed]
+        assert sorted(places) == sorted(np.argsort(apart, kind="stable")[:30])
+        assert [row[7] for row in listed] == apart[places].tolist()
+        np.testing.assert_allclose([row[8] for row in listed], np.sort(true[places]), atol=5.1e-7)
+        close += np.sum(true[places] <= np.sort(true)[29] + 0.1)
+    assert close >= 0.75 * len(rows) or len(frames.keys) < 5000
+    assert_same_rows(learned_search.search_colour_codes(spark, data, index=str(tmp_path)), found)
+
+
+def test_the_model_search_equals_scoring_every_pair(case, tmp_path):
+    found = learned_search.search_pair_model(*case, str(tmp_path))
+    intercept, per_bit, per_gap = learning.PairModel.load(case[0], f"{tmp_path}/pair_model")
+    score = f"'{intercept}'::DOUBLE + '{per_bit}'::DOUBLE * hamming + '{per_gap}'::DOUBLE * sqrt(cosine_distance)"
+    order = "ORDER BY probability DESC, cosine_distance, hamming, videoname, framenumber"
+    every_pair = f"""
+        SELECT {QUERY}, row_number() OVER (PARTITION BY {QUERY} {order})::INTEGER AS match_rank,
+               videoname, framenumber, hamming, cosine_distance, probability
+        FROM (SELECT *, 1 / (1 + exp(-({score}))) AS probability FROM scored
+              QUALIFY row_number() OVER (PARTITION BY {QUERY}, videoname {order}) = 1)
+        QUALIFY match_rank <= 3"""
+    assert_same_rows(found, run_sql(statement(SEARCH, every_pair), case[1]))
+
+
+def test_shrunk_copies_are_ranked_as_by_brute_force(any_spark, tmp_path):
+    samples = {"odd": [picture(seed % 9, 33, 35) for seed in range(20)], "even": [picture(3), picture(4)]}
+    files = [(path, at(0), raw_video([shown for shown in stack for _ in range(5)])) for path, stack in samples.items()]
+    expected = []
+    for path, stack in samples.items():
+        stack, copies = np.stack(stack), np.stack(stack)
+        for top, left in np.ndindex(*stack.shape[1:3]):
+            copies[:, top, left] = stack[:, top & ~1 : (top | 1) + 1, left & ~1 : (left | 1) + 1].mean(axis=(1, 2))
+        cosine = np.round(1 - unit_rows(1.0 * colour_counts(copies)) @ unit_rows(1.0 * colour_counts(stack)).T, 6)
+        bits = np.bitwise_count((perceptual_hash(copies)[:, None] ^ perceptual_hash(stack)).view(np.uint64))
+        for n, rows in enumerate(zip(cosine, bits)):
+            outcomes = [(row[n], 1 + np.sum(row < row[n]), 5 + 5 * row.argmin()) for row in rows]
+            expected.append((path, 5 + 5 * n, *outcomes[0], *outcomes[1]))
+    found = robustness.shrunk_frame_recall(any_spark, add_rows(tmp_path, video_files=[*files, ("bad", at(0), b"")]))
+    assert tuples(found) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -277,6 +328,9 @@ def test_colour_codes_are_close_only_for_close_colours(case, tmp_path):
         evaluation.approx_distance_quantiles,
         learning.learn_pair_similarity,
         learning.learn_colour_codes,
+        learned_search.search_colour_codes,
+        learned_search.search_pair_model,
+        robustness.shrunk_frame_recall,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
