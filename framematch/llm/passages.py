@@ -17,12 +17,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framematch.llm.arrays import chunks, offsets_of, run_bounds
+from framematch.llm.arrays import binaries, chunks, flat_bytes, offsets_of, ranges, run_bounds
 from framematch.llm.corpus import mark_suspects, suspects, texts_of, without_clashes
-from framematch.llm.jaccard_join import jaccard_join
+from framematch.llm.jaccard_join import jaccard_classes
 from framematch.llm.minhash import Similarity
 from framematch.llm.words import Words, hash_pairs, ngram_starts, sliding
 from framematch.operators.joins import adaptive_join
@@ -34,8 +35,6 @@ NEAR_PARAGRAPH = Similarity(recall=0.999, most_hashes=96)
 # A *mark* names a part of a known document: an anchor, a window's hash or the start of a paragraph's digest.
 _DIGEST_MARK_BYTES = 7
 _CUT = "struct<text: string, removed_words: long, removed_spans: array<struct<start: long, end: long>>>"
-_SPAN_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_CUT_TYPE = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed_spans": pa.list_(_SPAN_TYPE)})
 
 
 def repeated_passages(
@@ -88,7 +87,7 @@ def _later_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity)
     lines = texts.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
     paragraphs = lines.filter(F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S"))
     mark = F.conv(F.hex(F.substring("digest", 1, _DIGEST_MARK_BYTES)), 16, 10).cast("long")
-    return jaccard_join(paragraphs, similarity).filter("doc_id > class_id").select("doc_id", mark.alias("mark"))
+    return jaccard_classes(paragraphs, similarity).filter("doc_id > class_id").select("doc_id", mark.alias("mark"))
 
 
 def _later_windows(texts: DataFrame, min_words: int) -> DataFrame:
@@ -134,40 +133,61 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _cut(text: Column, marks: Column, min_words: int) -> Column:
-    def cut_texts(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), marks.to_pylist())
-        return pa.array([_cut_text(*row, min_words) if all(row) else (row[0], 0, []) for row in rows], _CUT_TYPE)
+    def cut_batch(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts, "marks": marks})])
+        return pa.concat_arrays([_cut_texts(part["text"], part["marks"], min_words) for part in parts])
 
     # Marked so that a filter on the result does not make Spark evaluate it twice.
-    return F.arrow_udf(cut_texts, _CUT).asNondeterministic()(text, marks)
-
-
-def _cut_text(text: str, marks: list[int], min_words: int) -> tuple[str, int, list[tuple[int, int]]]:
-    words = Words.of(pa.array([text]))
-    removed = _marked_words(words, marks, min_words)
-    characters_before = offsets_of(words.data & 0xC0 != 0x80)
-    # Gap i is the white space in front of word i.
-    gap_starts = np.append(0, characters_before[words.ends])
-    gap_ends = np.append(characters_before[words.starts], len(text))
-
-    spans = []
-    for first, stop in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2):
-        # One of the two gaps around a passage goes with it, such that no lines are merged.
-        opens_line = first == 0 or (stop < len(removed) and "\n" in text[gap_starts[first] : gap_ends[first]])
-        edges = gap_ends if opens_line else gap_starts
-        spans.append((int(edges[first]), int(edges[stop])))
-    kept = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)])
-    return "".join(text[start:end] for start, end in kept), int(removed.sum()), spans
-
-
-def _marked_words(words: Words, marks: list[int], min_words: int) -> np.ndarray:
-    """Which words of a single text lie in a marked window or paragraph."""
-    _, anchors, windows = _windows(words, min_words)
-    firsts = np.flatnonzero(np.isin(anchors, marks) | np.isin(windows, marks))
-    places = np.arange(len(words.starts))
-    in_window = np.searchsorted(firsts, places, "right") > np.searchsorted(firsts, places - min_words, "right")
-
-    lines = words.data.tobytes().split(b"\n")
-    line_marks = [int.from_bytes(hashlib.sha256(line).digest()[:_DIGEST_MARK_BYTES], "big") for line in lines]
-    line_of_word = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
-    return in_window | np.isin(line_marks, marks)[line_of_word]
+    return F.arrow_udf(cut_batch, _CUT).asNondeterministic()(text, marks)
+
+
+def _cut_texts(texts: pa.Array, marks: pa.ListArray, min_words: int) -> pa.StructArray:
+    filled = texts.fill_null("")
+    words, (data, text_bounds) = Words.of(filled), flat_bytes(filled)
+    owners = np.repeat(np.arange(len(texts)), words.counts())
+    lines = owners + np.searchsorted(np.flatnonzero(data == ord("\n")), words.starts)
+    removed = _in_marked_window(words, marks, min_words) | _marked_lines(filled, marks)[lines]
+
+    runs = run_bounds(owners, removed)
+    firsts, stops = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]
+    owner = owners[firsts]
+    # The white space on one side of a passage goes with it, such that no lines are merged.
+    has_more = stops < words.bounds[owner + 1]
+    opens_line = (firsts == words.bounds[owner]) | (has_more & (lines[firsts] != lines[firsts - 1]))
+    next_start = np.where(has_more, words.starts[stops * has_more], text_bounds[owner + 1])
+    starts = np.where(opens_line, words.starts[firsts], words.ends[firsts - 1])
+    ends = np.where(opens_line, next_start, words.ends[stops - 1])
+
+    span_bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    rest_bounds = text_bounds - offsets_of(ends - starts)[span_bounds]
+    rest = binaries(np.delete(data, ranges(starts, ends - starts)), rest_bounds)
+    characters = offsets_of(data & 0xC0 != 0x80)
+    edges = (characters[edge] - characters[text_bounds[owner]] for edge in (starts, ends))
+    return pc.make_struct(
+        pc.if_else(texts.is_valid(), rest.cast(pa.string()), None),
+        np.diff(offsets_of(stops - firsts)[span_bounds]),
+        pa.ListArray.from_arrays(span_bounds, pc.make_struct(*edges, field_names=["start", "end"])),
+        field_names=["text", "removed_words", "removed_spans"],
+    )
+
+
+def _in_marked_window(words: Words, marks: pa.ListArray, width: int) -> np.ndarray:
+    owners, anchors, windows = _windows(words, width)
+    marked = _is_marked(owners, anchors, marks) | _is_marked(owners, windows, marks)
+    firsts = ngram_starts(words.bounds, width)[0][marked]
+    opened, closed = (np.bincount(places, minlength=len(words.starts) + 1) for places in (firsts, firsts + width))
+    return (opened - closed).cumsum()[:-1] > 0
+
+
+def _marked_lines(texts: pa.Array, marks: pa.ListArray) -> np.ndarray:
+    lines = pc.split_pattern(texts.cast(pa.binary()), b"\n")
+    digests = (hashlib.sha256(line).digest() for line in lines.flatten().to_numpy(zero_copy_only=False))
+    names = np.fromiter((int.from_bytes(digest[:_DIGEST_MARK_BYTES], "big") for digest in digests), np.int64)
+    return _is_marked(lines.value_parent_indices().to_numpy(), names, marks)
+
+
+def _is_marked(owners: np.ndarray, names: np.ndarray, marks: pa.ListArray) -> np.ndarray:
+    """Whether each name is among the marks of its own text."""
+    known = hash_pairs(*(side.to_numpy().view(np.uint64) for side in (marks.value_parent_indices(), marks.flatten())))
+    asked = hash_pairs(owners.view(np.uint64), names.view(np.uint64))
+    return pc.is_in(asked, pa.array(known)).to_numpy(zero_copy_only=False)

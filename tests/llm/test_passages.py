@@ -54,7 +54,7 @@ def test_cuts_leave_the_lines_around_them_intact(spark):
         1: (f"{prose(24, 30)} {PASSAGE} holder\n{PARAGRAPH}",) * 2,
         2: (f"é🙂 {PASSAGE} b", "é🙂 b"),
         3: (f"c\n{edited(PARAGRAPH, 45)}\nd", "c\nd"),
-        4: (f"e {PASSAGE}\nf", "e\nf"),
+        4: (f"{prose(25, 30)} {PASSAGE}\nf", f"{prose(25, 30)}\nf"),
         5: (f"g\n{PASSAGE}", "g"),
         6: (PASSAGE.replace(" ", "\n") + " h", "h"),
         7: (f"i\n{almost}\nj",) * 2,
