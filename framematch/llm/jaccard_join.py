@@ -94,10 +94,9 @@ def _cell_members(signed: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(chosen: Column, block_texts: int) -> Column:
-    """Aggregate: the blocks that the chosen members of a cell need."""
-    count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
-    return F.least(F.ceil(F.greatest(count / block_texts, size / CHUNK_BYTES)), count)
+def _blocks(texts: Column, size: Column, block_texts: int) -> Column:
+    """The blocks that so many texts of a total size need."""
+    return F.least(F.ceil(F.greatest(texts / block_texts, size / CHUNK_BYTES)), texts)
 
 
 def _cores(
@@ -113,7 +112,8 @@ def _cores(
                 (alike,) = jaccard_matrix(ngrams, np.diff(bounds), np.array([len(rows)]), np.arange(len(rows)))
                 yield rows.select(["digest", "copies", "cell", "root"]).filter(alike >= threshold)
 
-    large = members.groupBy("cell").agg(_blocks(F.lit(True), block_texts).alias("blocks")).filter("blocks > 1")
+    blocks = _blocks(F.count("*"), F.sum("size"), block_texts)
+    large = members.groupBy("cell").agg(blocks.alias("blocks")).filter("blocks > 1")
     crowded = adaptive_join(members, large, ["cell"], "left_semi")
     crowded = crowded.join(suspects(texts, crowded, "digest"), "digest")
     firsts = crowded.filter("xxhash64(digest) = cell").selectExpr("cell", "digest AS root", "text AS root_text")
@@ -129,12 +129,15 @@ def _in_blocks(members: DataFrame, cores: DataFrame, block_texts: int) -> DataFr
     The largest core of a cell gets the last blocks, which do not meet each other.
     """
     members = members.join(cores.select("digest", "core"), "digest", "left")
-    largest = members.filter("core IS NOT NULL").groupBy("cell").agg(F.mode("core", True).alias("largest"))
-    members = adaptive_join(members, largest, ["cell"], "left")
-    spared = F.coalesce(F.col("core") == F.col("largest"), F.lit(False))
-    cells = members.groupBy("cell").agg(
-        _blocks(~spared, block_texts).alias("open_blocks"), _blocks(spared, block_texts).alias("core_blocks")
+    parts = members.groupBy("cell", "core").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("texts", "size", "core")))
+    core_texts, core_size = (F.coalesce(largest[name], F.lit(0)) for name in ("texts", "size"))
+    cells = parts.groupBy("cell").agg(
+        largest["core"].alias("largest"),
+        _blocks(core_texts, core_size, block_texts).alias("core_blocks"),
+        _blocks(F.sum("texts") - core_texts, F.sum("size") - core_size, block_texts).alias("open_blocks"),
     )
+    spared = F.col("core") == F.col("largest")
     open_blocks, core_blocks, lot = F.col("open_blocks"), F.col("core_blocks"), F.hash("digest")
     return adaptive_join(members, cells, ["cell"]).withColumns(
         {
