@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
 
+_TABLE_SIZE = 1 << 21
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and then where the last one ends."""
@@ -32,6 +34,32 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def ascending_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit integers. If their places fit beside them, a plain sort does it far faster."""
+    bits = len(values).bit_length()
+    if values.view(np.uint64).max(initial=0) >> 63 - bits:
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different 64-bit integers in order, and each value's place among them. Small ones need no sorting."""
+    slots = np.minimum(values.view(np.uint64), _TABLE_SIZE).view(np.int64)
+    others = np.flatnonzero(slots == _TABLE_SIZE)
+    others = others[ascending_order(values[others])]
+    runs = run_bounds(values[others])
+    rest = values[others[runs[:-1]]]
+
+    present = np.zeros(slots.max(initial=0) + 1, bool)
+    present[slots] = True
+    small, negative = np.flatnonzero(present[:_TABLE_SIZE]), np.count_nonzero(rest < 0)
+    table = np.empty(len(present), np.int32)
+    table[small] = negative + np.arange(len(small))
+    places = table[slots].astype(np.int64)
+    places[others] = np.repeat(np.arange(len(rest)) + len(small) * (rest >= 0), np.diff(runs))
+    return np.concatenate([rest[:negative], small, rest[negative:]]), places
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, not copied, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-# A value must fit into eight bytes that start up to seven bits before it.
-_WIDEST = 56
-# Row b lists the places of the set bits of byte b.
-_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), kind="stable")
+from framematch.llm.arrays import ranges, ranked
+
+_BLOCK_BITS = 7
+_BLOCK = 1 << _BLOCK_BITS
 
 
 def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
@@ -17,72 +17,71 @@ def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def read_bits(packed: np.ndarray, width: int, places: np.ndarray) -> np.ndarray:
-    """The values that `pack_bits` put at ``places``."""
-    eight_bytes_at = np.ndarray(packed.nbytes - 7, "<i8", packed, strides=(1,))
+    """The values that `pack_bits` put at ``places``, from each row of ``packed`` if it has several."""
     first_bits = places * width
-    return eight_bytes_at[first_bits >> 3] >> (first_bits & 7) & (1 << width) - 1
+    lower, upper = (packed.take((first_bits >> 6) + step, axis=-1, mode="clip") for step in (0, 1))
+    shifts = (first_bits & 63).view(np.uint64)
+    return ((lower >> shifts | upper << 64 - shifts) & (1 << width) - 1).view(np.int64)
 
 
 def _words(bits: np.ndarray) -> np.ndarray:
     packed = np.packbits(bits, bitorder="little")
-    return np.pad(packed, (0, 8 + -len(packed) % 8)).view("<u8")
+    return np.pad(packed, (0, -len(packed) % 8)).view("<u8")
 
 
 class EliasFano:
-    """An ascending sequence of n numbers below u, in about ``2 + log2(u / n)`` bits each.
+    """An ascending sequence of n numbers below u, in about ``2 + log2(u / n)`` bits each, and skip pointers.
 
-    The low bits of the numbers are packed side by side. The high parts are a bit vector in which
-    every possible part is a zero, followed by a one for each number that has it.
+    The low bits of the numbers are packed side by side. The high parts are a bit vector with a one
+    for each number, after a zero for each step from the part before. The first number of every
+    block of 128 is also kept plain. It tells where the block's bits are, so a query reads one block.
     """
 
     def __init__(self, stored: np.ndarray):
-        self._low_width, self._last_part, low_words = map(int, stored[:3])
-        self._low, self._high = stored[3 : 3 + low_words], stored[3 + low_words :]
-        ones = np.bitwise_count(self._high)
-        self._ones_before = ones.cumsum(dtype=np.int64) - ones
-        self._zeros_before = 64 * np.arange(len(ones)) - self._ones_before
+        self._size, self._low_width = map(int, stored[:2])
+        blocks = -(-self._size // _BLOCK)
+        skips, low, high = np.split(stored[2:], np.cumsum([blocks + 1, blocks * _BLOCK * self._low_width // 64]))
+        self._skips, self._low, self._high = skips.view(np.int64), low.reshape(blocks, -1), high.view(np.uint8)
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
         """The 64-bit words that store one or more ascending numbers, none negative."""
-        low_width = min(max(int(values[-1] // len(values)).bit_length() - 1, 0), _WIDEST)
-        parts = values >> low_width
-        high = np.zeros(parts[-1] + len(values) + 3, bool)
-        high[parts + np.arange(1, len(values) + 1)] = True
-        low = pack_bits(values, low_width)
-        return np.concatenate([np.array([low_width, parts[-1], len(low)], "<u8"), low, _words(high)])
+        low_width = max(int(values[-1] // len(values)).bit_length() - 1, 1)
+        blocks = np.pad(values, (0, -len(values) % _BLOCK), "edge").reshape(-1, _BLOCK)
+        skips, parts = np.append(blocks[:, 0], values[-1]), blocks >> low_width
+        starts = 8 * _first_bytes(skips >> low_width, np.arange(len(skips)))
+        high = np.zeros(starts[-1], bool)
+        high[parts + (starts[:-1, None] - parts[:, :1]) + np.arange(_BLOCK)] = True
+        header = np.array([len(values), low_width], "<u8")
+        return np.concatenate([header, skips.view("<u8"), pack_bits(blocks.ravel(), low_width), _words(high)])
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        parts = self._select(places, ones=True) - places - 1
-        return parts << self._low_width | read_bits(self._low, self._low_width, places)
+        blocks, rows = ranked(places.ravel() >> _BLOCK_BITS)
+        return self._decode(blocks)[rows.reshape(places.shape) << _BLOCK_BITS | places & _BLOCK - 1]
 
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first number that is not below each target, and whether it equals the target."""
-        parts = np.minimum(targets >> self._low_width, self._last_part + 1)
-        lows = targets & (1 << self._low_width) - 1
-        first, stop = (self._select(part, ones=False) - part for part in (parts, parts + 1))
-        equal = np.zeros(len(targets), bool)
-        searching = np.flatnonzero(first < stop)
-        while searching.size:
-            middle = (first[searching] + stop[searching]) >> 1
-            excess = read_bits(self._low, self._low_width, middle) - lows[searching]
-            equal[searching[excess == 0]] = True
-            below = excess < 0
-            first[searching[below]], stop[searching[~below]] = middle[below] + 1, middle[~below]
-            searching = searching[first[searching] < stop[searching]]
-        return first, equal
-
-    def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """Where in the bit vector the ones, or the zeros, of the given ranks are."""
-        before = self._ones_before if ones else self._zeros_before
-        word_places = np.searchsorted(before, ranks, "right") - 1
-        words = self._high[word_places] if ones else ~self._high[word_places]
-        ranks, skipped = (ranks - before[word_places]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
-        for width in (32, 16, 8):
-            in_lower_half = np.bitwise_count(words & (1 << width) - 1)
-            beyond = ranks >= in_lower_half
-            shift = beyond * np.uint8(width)
-            words >>= shift
-            skipped += shift
-            ranks -= beyond * in_lower_half
-        return 64 * word_places + skipped + _SET_BITS[words.astype(np.uint8), ranks]
+        block = np.searchsorted(self._skips[1:-1], targets)
+        blocks, rows = ranked(block)
+        values = self._decode(blocks)
+        found = np.minimum(np.searchsorted(values, targets), rows + 1 << _BLOCK_BITS)
+        within = found - (rows << _BLOCK_BITS)
+        successor = np.where(within < _BLOCK, values.take(found, mode="clip"), self._skips[block + 1])
+        return np.minimum((block << _BLOCK_BITS) + within, self._size), successor == targets
+
+    def _decode(self, blocks: np.ndarray) -> np.ndarray:
+        first_parts = self._skips[blocks] >> self._low_width
+        starts = _first_bytes(first_parts, blocks)
+        stops = _first_bytes(self._skips[blocks + 1] >> self._low_width, blocks + 1)
+        bits = np.unpackbits(self._high[ranges(starts, stops - starts)], bitorder="little")
+        values = np.flatnonzero(bits.view(bool)).reshape(-1, _BLOCK)
+        values += first_parts[:, None] - values[:, :1]
+        values -= np.arange(_BLOCK)
+        values <<= self._low_width
+        values |= read_bits(self._low[blocks], self._low_width, np.arange(_BLOCK))
+        return values.ravel()
+
+
+def _first_bytes(first_parts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Where the high bits of blocks start. Each block has a spare byte, so that it can start at a whole one."""
+    return (first_parts + blocks * _BLOCK) // 8 + blocks

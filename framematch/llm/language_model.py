@@ -114,7 +114,7 @@ def fit_language_model(
     order: int = 3,
     discount: float = 0.9,
     head_words: int = 1 << 20,
-    shard_tokens: int = 1 << 20,
+    shard_tokens: int = 1 << 21,
 ) -> None:
     """Count all n-grams of all rows and write the model to the new folder ``path``.
 

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from framematch.limits import Limit
-from framematch.llm.arrays import run_bounds, sorted_groups
+from framematch.llm.arrays import ascending_order, ranked, run_bounds, sorted_groups
 
 Records = Sequence[np.ndarray]
 
@@ -26,7 +26,9 @@ FAN_OUT = Limit("spark.framematch.llm.fanOut", 512)
 _SCHEMA = "address long, count long, small binary, large binary"
 _SMALL_BYTES = 3
 _LARGE = (1 << 8 * _SMALL_BYTES) - 1
-_RECORDS_AT_A_TIME = 1 << 19
+# Word ids hardly repeat in sequence, so zstandard should spend little on looking for matches.
+_ENTROPY_CODING = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 8, "min_match": 7}
+_RECORDS_AT_A_TIME = 1 << 20
 
 
 def send(
@@ -37,15 +39,16 @@ def send(
 ) -> DataFrame:
     """Bring the records that tasks make of ``rows`` to their addresses; `received` reads the result.
 
-    The records of an address meet in one task, unless they are ``divisible`` and too many for one.
+    Each address gets one task, unless its records are ``divisible`` among tasks of even size.
     """
     fan_out, width = FAN_OUT.get(rows.sparkSession), 1
     while width * fan_out < addresses:
         width *= fan_out
     while width > 1:
-        rows = _hop(rows, make_records, width, divisible=True)
+        rows = _shared_out(_wrapped(rows, make_records, width))
         make_records, width = _forwarded, width // fan_out
-    return _hop(rows, make_records, 1, divisible)
+    parcels = _wrapped(rows, make_records, 1)
+    return _shared_out(parcels) if divisible else parcels.repartitionById(addresses, parcels["address"].cast("int"))
 
 
 def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
@@ -59,10 +62,10 @@ def sort_order(columns: Records) -> np.ndarray:
     key = np.zeros(len(columns[0]), np.int64)
     for column in columns:
         if column.min(initial=0) < 0 or column.max(initial=0) >> 31:
-            column = np.unique(column, return_inverse=True)[1]
+            column = ranked(column)[1]
         span = int(column.max(initial=0)) + 1
         if (int(key.max(initial=0)) + 1) * span >> 63:
-            key = np.unique(key, return_inverse=True)[1]
+            key = ranked(key)[1]
         key = key * span + column
     return np.argsort(key)
 
@@ -75,22 +78,27 @@ def summed(keys: Records, values: Records) -> list[np.ndarray]:
     return [column[firsts] for column in keys] + [np.add.reduceat(column[order], firsts) for column in values]
 
 
-def _hop(rows: DataFrame, make_records: Callable, width: int, divisible: bool) -> DataFrame:
+def _wrapped(rows: DataFrame, make_records: Callable, width: int) -> DataFrame:
+    """Parcels whose address stands for ``width`` consecutive addresses of their records."""
+
     def wrap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=1)
+        compressor = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_ENTROPY_CODING))
         for records in make_records(batches):
-            count = len(records[0])
-            destinations, order = np.divmod(np.sort(records[0] // width * count + np.arange(count)), max(count, 1))
+            order = ascending_order(records[0] // width)
+            records = [column.take(order) for column in records]
+            destinations = records[0] // width
             parcels = [
-                _parcel(destinations[start], np.stack([column[order[start:stop]] for column in records]), compressor)
+                _parcel(destinations[start], np.stack([column[start:stop] for column in records]), compressor)
                 for start, stop in pairwise(run_bounds(destinations))
             ]
             if parcels:
                 yield pa.RecordBatch.from_pylist(parcels)
 
-    parcels = rows.mapInArrow(wrap, _SCHEMA)
-    shuffled = parcels.hint("rebalance", "address") if divisible else parcels.repartition("address")
-    return shuffled.sortWithinPartitions("address")
+    return rows.mapInArrow(wrap, _SCHEMA)
+
+
+def _shared_out(parcels: DataFrame) -> DataFrame:
+    return parcels.hint("rebalance", "address").sortWithinPartitions("address")
 
 
 def _forwarded(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:

@@ -14,14 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from framematch.llm.arrays import offsets_of, run_bounds
+from framematch.llm.arrays import offsets_of, ranked, run_bounds
 from framematch.llm.elias_fano import EliasFano, pack_bits, read_bits
-from framematch.llm.parcels import sort_order
-from framematch.llm.words import mix
 from framematch.sources.folders import create_in_task, map_in_task
 
 STEPS_PER_DECADE = 64
 _CODE_BITS = 10
+_SHORT_IDS = 1 << 32
 
 
 class Estimates(NamedTuple):
@@ -33,14 +32,13 @@ class Estimates(NamedTuple):
 
 
 def write_trie(address: str, paths: Sequence[np.ndarray], counts: np.ndarray, discount: float) -> None:
-    """Store different n-grams, given as one column of word ids per level, with how often each occurs."""
-    coded = [_distinct(column) for column in paths]
-    vocabulary = np.unique(_scattered(np.concatenate([ids for ids, _ in coded])))
-    paths = [np.searchsorted(vocabulary, _scattered(ids)).astype(np.int32)[places] for ids, places in coded]
-    order = sort_order(paths)
-    paths, counts_before = [column[order] for column in paths], offsets_of(counts[order])
-
-    arrays = {"vocabulary": EliasFano.encode(vocabulary)}
+    """Store different n-grams, sorted and given as one column of word ids per level, with how often each occurs."""
+    vocabulary, words = ranked(np.concatenate(paths))
+    paths, counts_before = words.reshape(len(paths), -1), offsets_of(counts)
+
+    # Short ids and hashes differ far too much in density for one sequence.
+    short_ids, hashes = vocabulary[vocabulary < _SHORT_IDS], vocabulary[vocabulary >= _SHORT_IDS]
+    arrays = {name: EliasFano.encode(ids) for name, ids in (("short_ids", short_ids), ("hashes", hashes)) if len(ids)}
     nodes = np.array([0, len(counts)])
     for level, column in enumerate(paths):
         parents, nodes = nodes, run_bounds(*paths[: level + 1])
@@ -75,41 +73,37 @@ class Trie:
         rows, nodes, places = np.arange(count), np.zeros(1, np.int64), np.zeros(count, np.int64)
         for level, column in enumerate(paths):
             if level == len(paths) - 1:
-                counts = self._sequences["counts"]
+                before, after = self._sequences["counts"][np.array([nodes, nodes + 1])]
                 found.backoff[rows] = _probabilities(self._backoffs, nodes)[places]
-                found.context_count[rows] = (counts[nodes + 1] - counts[nodes])[places]
+                found.context_count[rows] = (after - before)[places]
             goes_on, nodes, places = self._descend(level, nodes, places, column[rows])
             rows = rows[goes_on]
         found.share[rows] = _probabilities(self._shares, nodes)[places]
         return found
 
+    def _local_words(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each id among the file's words, and whether it is one of them."""
+        parts = (self._sequences[name].successors(ids) for name in ("short_ids", "hashes") if name in self._sequences)
+        places, known = zip(*parts)
+        return np.sum(places, axis=0), np.any(known, axis=0)
+
     def _descend(
         self, level: int, parents: np.ndarray, parent_places: np.ndarray, ids: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which queries have a child for their word, the different children, and each query's place among them."""
-        ids, id_places = _distinct(ids)
-        words, known = self._sequences["vocabulary"].successors(_scattered(ids))
-        steps, step_places = np.unique(parent_places * len(ids) + id_places, return_inverse=True)
+        ids, id_places = ranked(ids)
+        words, known = self._local_words(ids)
+        steps, step_places = ranked(parent_places * len(ids) + id_places)
         parent, word = np.divmod(steps, max(len(ids), 1))
 
         pointers, children = self._sequences[f"pointers{level}"], self._sequences[f"words{level}"]
-        bases, stops = children[pointers[parents]], pointers[parents + 1]
-        places, equal = children.successors(bases[parent] + words[word] + 1)
+        starts, stops = pointers[np.array([parents, parents + 1])]
+        places, equal = children.successors(children[starts][parent] + words[word] + 1)
         exists = known[word] & equal & (places <= stops[parent])
         goes_on = exists[step_places]
         return goes_on, places[exists] - 1, offsets_of(exists)[step_places[goes_on]]
 
 
-def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    coded = pa.array(ids).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
-
-
-def _scattered(ids: np.ndarray) -> np.ndarray:
-    """Spread ids evenly over 63 bits, so that few of them share a high part."""
-    return (mix(ids.view(np.uint64)) >> 1).view(np.int64)
-
-
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     codes = np.rint(-STEPS_PER_DECADE * np.log10(probabilities))
     return pack_bits(np.minimum(codes, (1 << _CODE_BITS) - 1), _CODE_BITS)

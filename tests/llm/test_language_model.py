@@ -108,7 +108,8 @@ def test_elias_fano_equals_a_sorted_array(numbers, absent):
 
 def test_elias_fano_is_as_small_as_promised():
     values = np.sort(np.random.default_rng(0).integers(0, 1 << 26, 1 << 16))
-    assert 8 * EliasFano.encode(values).nbytes / len(values) < 12.1
+    skip_pointer_bits = (64 + 8) / 128
+    assert 8 * EliasFano.encode(values).nbytes / len(values) < 12.1 + skip_pointer_bits
 
 
 @settings(deadline=None)
