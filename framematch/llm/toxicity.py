@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framematch.llm.arrays import chunks, offsets_of, run_bounds
+from framematch.llm.arrays import chunks, offsets_of, run_bounds, sorted_groups
 from framematch.llm.corpus import texts_of, without_clashes
 from framematch.llm.memo import Memo, once_per_worker
 from framematch.llm.words import sliding
@@ -129,13 +129,17 @@ def fit_toxicity(
     chosen = _first_of_each_class(labels, "doc_id", sample_rows)
     texts = texts_of(docs).join(F.broadcast(chosen), "doc_id").filter(F.octet_length("text") <= sample_text_bytes)
     sample = _first_of_each_class(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "text", sample_rows)
-    # In this order, near copies mostly fall into the same fold.
-    table = sample.toArrow().sort_by("text")
-    toxic = table["toxic"].to_numpy()
+    *trials, final = sorted(_trials(sample).collect()) or [None]
+    toxic = np.array([label for trial in trials for label in trial.toxic], bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(Dictionaries(b"", b""), _CANDIDATES[0], -np.inf, 0.0)
-    toxic_share = labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    return _calibrated(_Windows.of(table["text"].combine_chunks()), toxic, toxic_share)
+
+    # Weights restore the share of each class among all labels.
+    share = labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    weights = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    fits = [_fit_curve(evidence, toxic, weights) for evidence in np.hstack([trial.evidence for trial in trials])]
+    best = fits.index(min(fits))
+    return ToxicityModel(Dictionaries(*map(bytes, final.dictionaries)), _CANDIDATES[best], *fits[best][1:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -169,20 +173,31 @@ def _first_of_each_class(rows: DataFrame, key: str, count: int) -> DataFrame:
     return toxic.union(ordinary)
 
 
-def _calibrated(windows: _Windows, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    """Choose the threshold and curve that best predict each fold from dictionaries trained on the others."""
-    rank_in_class = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) - 1
-    class_size = np.where(toxic, toxic.sum(), (~toxic).sum())
-    folds = (rank_in_class * _FOLD_STRETCHES // class_size % _FOLDS)[windows.owners]
-    lengths = np.zeros((len(folds), 2), np.int32)
-    for fold in range(_FOLDS):
-        held_out = folds == fold
-        lengths[held_out] = _train(windows.where(~held_out), toxic).measurer()(windows.where(held_out).words)
-
-    weights = np.where(toxic, toxic_share, 1 - toxic_share) * len(toxic) / class_size
-    fits = {tried: _fit_curve(windows.evidence(tried.hits(lengths)), toxic, weights) for tried in _CANDIDATES}
-    best = min(fits, key=fits.get)
-    return ToxicityModel(_train(windows, toxic), best, *fits[best][1:])
+def _trials(sample: DataFrame) -> DataFrame:
+    """One task per fold trains on the others, and gives the fold's labels and its evidence under all candidates.
+
+    A further task holds nothing out. Its dictionaries are those of the model.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold, rows in sorted_groups(batches, "fold"):
+            # In this order, near copies mostly fall into the same fold.
+            table = pa.Table.from_batches(rows).sort_by("text")
+            toxic, windows = table["toxic"].to_numpy(), _Windows.of(table["text"].combine_chunks())
+            rank_in_class = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) - 1
+            held_out = rank_in_class * _FOLD_STRETCHES // np.where(toxic, toxic.sum(), (~toxic).sum()) % _FOLDS == fold
+
+            dictionaries = _train(windows.where(~held_out[windows.owners]), toxic)
+            tested = windows.where(held_out[windows.owners])
+            lengths = dictionaries.measurer()(tested.words)
+            evidence = [tested.evidence(candidate.hits(lengths))[held_out] for candidate in _CANDIDATES]
+            yield pa.record_batch(
+                {"fold": [fold], "toxic": [toxic[held_out]], "evidence": [evidence], "dictionaries": [[*dictionaries]]}
+            )
+
+    dealt = sample.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+    schema = "fold long, toxic array<boolean>, evidence array<array<double>>, dictionaries array<binary>"
+    return dealt.repartitionById(_FOLDS + 1, "fold").mapInArrow(run, schema)
 
 
 def _train(windows: _Windows, toxic: np.ndarray) -> Dictionaries:
