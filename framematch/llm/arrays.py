@@ -44,20 +44,23 @@ def ascending_order(values: np.ndarray) -> np.ndarray:
 
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different 64-bit integers in order, and each value's place among them. Small ones need no sorting."""
-    slots = np.minimum(values.view(np.uint64), _TABLE_SIZE).view(np.int64)
-    others = np.flatnonzero(slots == _TABLE_SIZE)
-    others = others[ascending_order(values[others])]
-    runs = run_bounds(values[others])
-    rest = values[others[runs[:-1]]]
-
-    present = np.zeros(slots.max(initial=0) + 1, bool)
+    is_small = values.view(np.uint64) < _TABLE_SIZE
+    if 2 * np.count_nonzero(is_small) <= len(values) or values.min() < 0:
+        order, places = ascending_order(values), np.empty(len(values), np.int64)
+        ascending = values[order]
+        is_new = np.diff(ascending, prepend=~ascending[:1]) != 0
+        places[order] = is_new.cumsum() - 1
+        return ascending[is_new], places
+
+    others, slots = np.flatnonzero(~is_small), np.where(is_small, values, values.min())
+    present = np.zeros(slots.max() + 1, bool)
     present[slots] = True
-    small, negative = np.flatnonzero(present[:_TABLE_SIZE]), np.count_nonzero(rest < 0)
+    small, (large, large_places) = np.flatnonzero(present), ranked(values[others])
     table = np.empty(len(present), np.int32)
-    table[small] = negative + np.arange(len(small))
+    table[small] = np.arange(len(small))
     places = table[slots].astype(np.int64)
-    places[others] = np.repeat(np.arange(len(rest)) + len(small) * (rest >= 0), np.diff(runs))
-    return np.concatenate([rest[:negative], small, rest[negative:]]), places
+    places[others] = len(small) + large_places
+    return np.concatenate([small, large]), places
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ model those words are quantised to their mean count.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framematch.llm.arrays import chunks, offsets_of, ranges, run_bounds
+from framematch.llm.arrays import chunks, offsets_of, ranges, ranked, run_bounds
 from framematch.llm.corpus import texts_of
 from framematch.llm.parcels import Records, received, send, summed
 from framematch.llm.trie import Trie, write_trie
@@ -98,7 +98,9 @@ class _Ngrams(NamedTuple):
         words = [coded.indices.to_numpy()]
         words += [np.where(places < back, words[0][-1], np.roll(words[0], back)) for back in range(1, layout.order)]
 
-        nearest = np.searchsorted(layout.head_hashes[:-1], hashes)
+        # Searching in order keeps the head in the processor's cache.
+        nearest, in_order = np.empty_like(hashes), np.argsort(hashes)
+        nearest[in_order] = np.searchsorted(layout.head_hashes[:-1], hashes[in_order])
         ids = np.where(layout.head_hashes[nearest] == hashes, layout.head_ids[nearest], hashes)
         group = hashes % (len(layout.groups) - 1)
         shards = layout.groups[group][words[1]]
@@ -213,7 +215,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, words.bounds[1:], _END), words.counts() + 1
 
 
-def _path(words: Records, order: int) -> list[np.ndarray]:
+def _path(words: Sequence, order: int) -> list:
     return [*words[1:order], words[0]]
 
 
@@ -275,11 +277,13 @@ def _token_figures(words: Records, tries: dict[int, Trie], layout: _Layout) -> l
     Only a word's own shard knows its exact count. But a text's tokens are, in another order, also
     the last words of its contexts, so all that hangs on that count is booked for the context's word.
     """
-    in_head = words[0] < len(layout.head_counts)
-    probability = layout.unigram(np.where(in_head, layout.head_counts[words[0] * in_head], layout.tail_count))
+    columns = list(map(ranked, words))
+    ids, places = columns[0]
+    in_head = ids < len(layout.head_counts)
+    probability = layout.unigram(np.where(in_head, layout.head_counts[ids * in_head], layout.tail_count))[places]
     counts = np.zeros(len(probability), np.int64)
     for order, trie in tries.items():
-        found = trie.estimates(_path(words, order))
+        found = trie.estimates(_path(columns, order))
         probability = found.share + found.backoff * probability
         if order == 2:
             counts = found.context_count

@@ -33,8 +33,10 @@ class Estimates(NamedTuple):
 
 def write_trie(address: str, paths: Sequence[np.ndarray], counts: np.ndarray, discount: float) -> None:
     """Store different n-grams, sorted and given as one column of word ids per level, with how often each occurs."""
-    vocabulary, words = ranked(np.concatenate(paths))
-    paths, counts_before = words.reshape(len(paths), -1), offsets_of(counts)
+    columns = [(ids, places.astype(np.int32)) for ids, places in map(ranked, paths)]
+    vocabulary, _ = ranked(np.concatenate([ids for ids, _ in columns]))
+    paths = [np.searchsorted(vocabulary, ids).astype(np.int32)[places] for ids, places in columns]
+    counts_before = offsets_of(counts)
 
     # Short ids and hashes differ far too much in density for one sequence.
     short_ids, hashes = vocabulary[vocabulary < _SHORT_IDS], vocabulary[vocabulary >= _SHORT_IDS]
@@ -65,21 +67,22 @@ class Trie:
         self._backoffs, self._shares = arrays.pop("backoffs"), arrays.pop("shares")
         self._sequences = {name: EliasFano(stored) for name, stored in arrays.items()}
 
-    def estimates(self, paths: Sequence[np.ndarray]) -> Estimates:
-        """Look up n-grams. An unknown context has the count 0 and a backoff of 1; an unknown n-gram has no share."""
-        count = len(paths[0])
-        found = Estimates(np.zeros(count), np.ones(count), np.zeros(count, np.int64))
-        # The queries in ``rows`` are still on a path: row i has reached ``nodes[places[i]]``.
-        rows, nodes, places = np.arange(count), np.zeros(1, np.int64), np.zeros(count, np.int64)
-        for level, column in enumerate(paths):
-            if level == len(paths) - 1:
-                before, after = self._sequences["counts"][np.array([nodes, nodes + 1])]
-                found.backoff[rows] = _probabilities(self._backoffs, nodes)[places]
-                found.context_count[rows] = (after - before)[places]
-            goes_on, nodes, places = self._descend(level, nodes, places, column[rows])
-            rows = rows[goes_on]
-        found.share[rows] = _probabilities(self._shares, nodes)[places]
-        return found
+    def estimates(self, paths: Sequence[tuple[np.ndarray, np.ndarray]]) -> Estimates:
+        """Look up n-grams, given as the `ranked` word ids of each level.
+
+        An unknown context has the count 0 and a backoff of 1, and an unknown n-gram has no share.
+        """
+        # Query i has reached ``nodes[places[i]]``. One that has left the trie has the place behind the last node.
+        nodes, places = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        for level, column in enumerate(paths[:-1]):
+            nodes, places = self._descend(level, nodes, places, *column)
+        leaves, leaf_places = self._descend(len(paths) - 1, nodes, places, *paths[-1])
+        before, after = self._sequences["counts"][np.array([nodes, nodes + 1])]
+        return Estimates(
+            np.append(_probabilities(self._shares, leaves), 0)[leaf_places],
+            np.append(_probabilities(self._backoffs, nodes), 1)[places],
+            np.append(after - before, 0)[places],
+        )
 
     def _local_words(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each id among the file's words, and whether it is one of them."""
@@ -88,20 +91,21 @@ class Trie:
         return np.sum(places, axis=0), np.any(known, axis=0)
 
     def _descend(
-        self, level: int, parents: np.ndarray, parent_places: np.ndarray, ids: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which queries have a child for their word, the different children, and each query's place among them."""
-        ids, id_places = ranked(ids)
-        words, known = self._local_words(ids)
+        self, level: int, parents: np.ndarray, parent_places: np.ndarray, ids: np.ndarray, id_places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The different children that the queries reach by their words, and each query's place among them."""
         steps, step_places = ranked(parent_places * len(ids) + id_places)
-        parent, word = np.divmod(steps, max(len(ids), 1))
+        parent = steps[: np.searchsorted(steps, len(parents) * len(ids))] // len(ids)
+        word = steps[: len(parent)] - parent * len(ids)
+        words, known = self._local_words(ids)
 
         pointers, children = self._sequences[f"pointers{level}"], self._sequences[f"words{level}"]
         starts, stops = pointers[np.array([parents, parents + 1])]
         places, equal = children.successors(children[starts][parent] + words[word] + 1)
-        exists = known[word] & equal & (places <= stops[parent])
-        goes_on = exists[step_places]
-        return goes_on, places[exists] - 1, offsets_of(exists)[step_places[goes_on]]
+        existing = np.flatnonzero(known[word] & equal & (places <= stops[parent]))
+        child_of_step = np.full(len(steps), len(existing))
+        child_of_step[existing] = np.arange(len(existing))
+        return places[existing] - 1, child_of_step[step_places]
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:

@@ -37,6 +37,14 @@ def test_sliding_covers_exactly_its_width(values, width):
     assert len(set(windows)) == len(set(hashes)) == len(set(zip(windows, hashes)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**22) | st.sampled_from([2**62, 2**63 - 1, -1, -(2**63)])))
+def test_ranking_equals_numpy(values):
+    array = np.array(values, np.int64)
+    for found, expected in zip(arrays.ranked(array), np.unique(array, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
 def test_chunks_are_bounded_and_lose_no_row():
     texts = [None, "", *("x" * size for size in (5, 500, 30, 30, 30, 30, 1))]
     parts = [part["text"].to_pylist() for part in arrays.chunks([pa.record_batch({"text": texts})], size=64)]
