@@ -81,7 +81,7 @@ def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Slice batches so that ``column`` holds at most ``size`` bytes beyond its first value."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)[1:]
         for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)
@@ -91,7 +91,7 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple
     """Each value of the whole-number column ``key``, by which the batches are sorted, with a stream of its rows."""
 
     def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             keys = batch[key].to_numpy()
             for start, stop in pairwise(run_bounds(keys)):
                 yield int(keys[start]), batch.slice(start, stop - start)
@@ -111,3 +111,15 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]
             held, held_bytes = [], 0
     if held:
         yield pa.Table.from_batches(held)
+
+
+def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Workers are reused, and the allocators of Arrow and of NumPy would each keep the peak of all past tasks."""
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    release()
+    yield from batches
+    release()

@@ -24,7 +24,7 @@ from framematch.llm.arrays import binaries, flat_bytes, offsets_of
 from framematch.llm.memo import Memo
 
 ID_TYPE = np.dtype("<u4")
-TOKENIZE_CHUNK_BYTES = 8 << 20
+TOKENIZE_CHUNK_BYTES = 4 << 20
 
 # From texts to all their ids, and the bounds of each text's among them.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
