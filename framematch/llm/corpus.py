@@ -62,12 +62,11 @@ def keep_winners(docs: DataFrame, contested: DataFrame) -> DataFrame:
 
     Rows with the same id and text are rivals, and one of them stays if any is kept.
     """
-    verdicts = materialize(contested.groupBy("doc_id", "digest").agg(F.max("kept").alias("kept")))
-    plain = without_clashes(docs)
-    rows = mark_suspects(
-        plain.withColumn("id", F.col("doc_id").cast("long")), verdicts.withColumnRenamed("doc_id", "id"), "id"
-    )
-    losers = verdicts.filter("NOT kept").select(_row_key(F.col("digest")))
+    # Grouping by the digest itself would keep all copies of a text in the task that joined them.
+    same_rows = contested.groupBy(F.col("doc_id").alias("id"), _row_key(F.col("digest")))
+    verdicts, plain = materialize(same_rows.agg(F.max("kept").alias("kept"))), without_clashes(docs)
+    rows = mark_suspects(plain.withColumn("id", F.col("doc_id").cast("long")), verdicts, "id")
+    losers = verdicts.filter("NOT kept").select("row_key")
     rivals = rows.filter("suspect").select("*", _row_key(text_digest())).dropDuplicates(["row_key"])
     winners = rivals.join(losers, "row_key", "left_anti").select(*plain.columns)
     return rows.filter("NOT suspect").select(*plain.columns).union(winners).toDF(*docs.columns)
