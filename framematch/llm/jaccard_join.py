@@ -64,7 +64,7 @@ def _join(docs: DataFrame, similarity: Similarity, core_threshold: float, block_
     tiles = _tiles(_in_blocks(members, cores, block_texts).join(candidates, "digest"))
     totals = cores.groupBy("core").agg(F.sum("copies").alias("core_copies"))
     core_links = adaptive_join(cores, totals, ["core"]).selectExpr("digest", "root", "core_copies - copies AS links")
-    return _classes(signed, materialize(_verified(tiles, similarity).union(core_links)))
+    return _classes(signed, materialize(_verified(tiles, similarity)).union(materialize(core_links)))
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
