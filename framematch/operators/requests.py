@@ -27,26 +27,51 @@ WAIT_SECONDS = 600
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"""
 
-# Spark's parser stops after the first value and ignores the rest. So the payload is followed by
-# its checksum, which is reached as the second of two parts only if the payload is exactly one value.
-_SEALED = f"""from_json(
-    concat('{{"parts":[', payload, ',{{"seal":', crc32(payload), '}}]}}'),
-    'parts array<struct<imgName variant, hash variant, time variant, seal variant>>, error string',
-    {_STRICT_JSON})"""
+# The parser refuses numbers of over 1,000 digits. Outside strings, this cuts each run of digits to 330,
+# which is more than the range or the precision of a double.
+_SHORTENED = r"""regexp_replace(payload, r'("(?:[^"\\]++|\\.)*+"?)|(\d{330})\d++', '$1$2')"""
+
+
+def _parsed(text: str, fields: str) -> str:
+    return f"from_json({text}, '{fields}, error string', {_STRICT_JSON})"
+
+
+def _sealed(text: str, *fields: str) -> str:
+    """Spark's parser stops after the first value and ignores the rest. So the text is followed by
+    a checksum, which is reached as the second of two parts only if the text is exactly one value.
+    """
+    part = ", ".join([*(f"{field} variant" for field in fields), "seal string"])
+    both = f"""concat('{{"parts":[', {text}, ',{{"seal":', crc32(payload), '}}]}}')"""
+    return _parsed(both, f"parts array<struct<{part}>>")
+
+
+def _is_one_object(sealed: str) -> str:
+    return f"""({sealed}.error IS NULL AND size({sealed}.parts) = 2 AND get({sealed}.parts, 0) IS NOT NULL
+                AND get({sealed}.parts, 1).seal = string(crc32(payload))) IS TRUE"""
+
+
+def _value(field: str) -> str:
+    """A variant cannot hold an object with a repeated key. Where the whole was refused, each field is read alone."""
+    alone = f"transform(array({_parsed(_SHORTENED, f'{field} variant')}), it -> IF(it.error IS NULL, it.{field}, NULL))"
+    return f"IF(sealed.error IS NULL, get(sealed.parts, 0).{field}, {alone}[0]) AS {field}_value"
+
+
+_REQUEST_FIELDS = ("imgName", "hash", "time")
 
 # Variants keep the JSON type, so that the number 12 does not pass for the hash "12".
-_FIELDS = """named_struct(
-    'well_formed', (sealed.error IS NULL AND size(sealed.parts) = 2 AND request IS NOT NULL
-                    AND try_cast(get(sealed.parts, 1).seal AS bigint) = crc32(payload)) IS TRUE,
-    'name', IF(schema_of_variant(request.imgName) = 'STRING', string(request.imgName), ''),
-    'hash', IF(schema_of_variant(request.hash) = 'STRING', string(request.hash), ''),
-    'time', IF(schema_of_variant(request.time) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double(request.time), NULL))"""
+_FIELDS = f"""named_struct(
+    'well_formed', IF(sealed.error IS NULL, {_is_one_object("sealed")},
+                      exists(array({_sealed(_SHORTENED)}), it -> {_is_one_object("it")})),
+    'name', IF(schema_of_variant(imgName_value) = 'STRING', string(imgName_value), ''),
+    'hash', IF(schema_of_variant(hash_value) = 'STRING', string(hash_value), ''),
+    'time', IF(schema_of_variant(time_value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double(time_value), NULL))"""
 
 _PROBLEM = f"""CASE WHEN NOT fields.well_formed THEN 'malformed' WHEN fields.name = '' THEN 'bad_name'
     WHEN fields.hash NOT RLIKE r'{HASH_PATTERN}' THEN 'bad_hash' END"""
 
-_HISTOGRAM = f"""from_json(
-    IF(problem IS NULL, payload, NULL), 'histogramvector array<float>, error string', {_STRICT_JSON}).histogramvector"""
+_HISTOGRAM = f"""IF(problem IS NULL, coalesce(
+    {_parsed("payload", "histogramvector array<float>")}.histogramvector,
+    {_parsed(_SHORTENED, "histogramvector array<float>")}.histogramvector), NULL)"""
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:
@@ -59,8 +84,8 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     bits = F.when(F.expr("problem IS NULL"), valid_hash_bits("hash"))
     return (
         spread(messages)
-        .selectExpr("*", computed_once(_SEALED, "sealed"))
-        .selectExpr("*", "get(sealed.parts, 0) AS request")
+        .selectExpr("*", computed_once(_sealed("payload", *_REQUEST_FIELDS), "sealed"))
+        .selectExpr("*", *map(_value, _REQUEST_FIELDS))
         .selectExpr(*given, computed_once(_FIELDS, "fields"))
         .selectExpr(*given, f"{_PROBLEM} AS problem", "fields")
         .selectExpr(
