@@ -6,6 +6,10 @@ given, extra ones included. A null text counts as empty and an empty table passe
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from framematch.llm import jobs
@@ -13,6 +17,8 @@ from framematch.llm.exact_dedup import drop_exact_copies
 from framematch.llm.jaccard_join import drop_near_copies
 from framematch.llm.passages import drop_repeated_passages
 from framematch.llm.toxicity import drop_toxic
+from framematch.session import build_session
+from framematch.sources.folders import Folder
 from framematch.workspace import output_folder
 
 
@@ -50,10 +56,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written as Parquet under its name and read again."""
-    folder, docs = output_folder(spark, output), jobs.load_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each is written as Parquet under its name and read again.
+
+    With ``resume``, the stages that an earlier run over the same documents finished in ``output`` are
+    not run again. Nothing is overwritten: a stage that was cut short is written anew as ``NAME-2``.
+    """
+    folder, docs = Folder(spark, output_folder(spark, output)), jobs.load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempt, finished = _latest_attempt(folder, name) if resume else (name, False)
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{attempt}")
+        docs = spark.read.parquet(f"{folder.path}/{attempt}")
     return docs
+
+
+def _latest_attempt(folder: Folder, name: str) -> tuple[str, bool]:
+    """The stage's finished subfolder, or else its first free one, and whether it is finished."""
+    for number in count(1):
+        attempt = name if number == 1 else f"{name}-{number}"
+        if (finished := folder.has(f"{attempt}/_SUCCESS")) or not folder.has(attempt):
+            return attempt, finished
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets a table for each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
+    args = parser.parse_args(argv)
+    pieces = run(build_session(), args.data, args.output, args.resume)
+    print(f"packed {pieces.filter('offset = 0').count()} sequences under {args.output}")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from framematch.llm.tokens import ID_TYPE
@@ -49,5 +50,27 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plai
     assert in_order((doc_id, ids) for (doc_id, _), ids in packed.items()) == expected
 
 
+def test_a_resumed_run_keeps_finished_stages_and_skips_half_written_ones(spark, tmp_path, monkeypatch, capsys):
+    data = write_corpus(spark, tmp_path, [(1, "same"), (2, "same"), (3, "other")], [])
+    output, packing = f"{tmp_path}/out", corpus_pipeline.STAGES[-1]
+
+    def cut_short(spark, docs, data_dir):
+        (tmp_path / "out/packing").mkdir()
+        (tmp_path / "out/packing/part-0.parquet").write_text("half a file, made up for the test")
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[1], ("packing", cut_short)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", None), packing])
+    corpus_pipeline.main(["--data", data, "--output", output, "--resume"])
+    assert "packed 1 sequences" in capsys.readouterr().out
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", None), ("packing", None)])
+    assert sorted(piece.doc_id for piece in corpus_pipeline.run(spark, data, output, resume=True).collect()) == [2, 3]
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["exact_dedup", "packing", "packing-2"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
