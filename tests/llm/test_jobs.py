@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from framematch.llm import jobs, jobs_sql
+from framematch.llm.__main__ import main
 from framematch.llm.tokens import ID_TYPE
 from tests.llm.support import ODD_ROWS
 from tests.support import assert_same_rows
@@ -82,3 +83,11 @@ def test_checksums_are_those_of_the_plain_ids(spark, small_dir, plain_ids):
 
     decoded = {row.doc_id: row.decoded_sha256 for row in jobs.bpe_round_trip(spark, small_dir).collect()}
     assert decoded == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
+
+
+def test_the_command_line_runs_a_job_with_its_options(spark, small_dir, tmp_path):
+    main(["token_file_checksums", "--data", small_dir, "--output", str(tmp_path), "--result", f"{tmp_path}/result"])
+    assert sorted(pd.read_parquet(tmp_path / "result").doc_id) == sorted(table(small_dir, "documents").doc_id)
+    assert list(tmp_path.glob("tokens/*.arrows"))
+    with pytest.raises(SystemExit):
+        main(["exact_copy_groups", "--data", small_dir, "--output", str(tmp_path)])
