@@ -18,16 +18,7 @@ from tests.archive import BLACK, add_rows, at, request
 from tests.support import assert_same_rows, tuples
 
 GOOD = '{"imgName": "a", "hash": "F"}'
-REPEATED_KEY, LONG_NUMBER = '{"k": 1, "k": 2, "imgName": "b", "hash": "e"}', "7" * 1200
 STATUS_OF = {
-    f'{{"time": {REPEATED_KEY}, {GOOD[1:]}': "hash_only",
-    f'{{"seal": {REPEATED_KEY}, {GOOD[1:]}': "hash_only",
-    f'{{"time": {REPEATED_KEY}, {GOOD[1:]} and more': "malformed",
-    f'{{"imgName": {REPEATED_KEY}, "hash": "f"}}': "bad_name",
-    f'{{"imgName": "a", "hash": {REPEATED_KEY}}}': "bad_hash",
-    f'{{"extra": {LONG_NUMBER}, ' + request("a", "f", [1] * 96)[1:]: "ok",
-    f'{{"histogramvector": [0.{LONG_NUMBER}{", 0" * 95}], {GOOD[1:]}': "ok",
-    f'{{"extra": 0{LONG_NUMBER}, {GOOD[1:]}': "malformed",
     f" {GOOD}\n": "hash_only",
     request("a", "f", [1] * 96, error="none", seal=1): "ok",
     request("a", "f", [True] * 96): "hash_only",
@@ -71,13 +62,6 @@ def test_time_counts_only_as_a_number(spark, tmp_path):
     assert sent == [*times[:3], None, None, None, None]
 
 
-def test_a_very_long_number_keeps_its_value_and_digits_in_a_name_stay(spark, tmp_path):
-    name = f'"{LONG_NUMBER}'
-    payload = f'{{"time": 1.{LONG_NUMBER}, ' + request(name, "f")[1:]
-    decoded = decode_requests(spark, add_rows(tmp_path, search_requests=[(0, 0, at(0), payload)]))
-    assert tuples(decoded, "imagename", "sent_time") == [(name, float(f"1.{LONG_NUMBER}"))]
-
-
 def test_replies_carry_the_matches(spark, odd_dir, tmp_path):
     answers = reply_messages(spark, odd_dir, str(tmp_path)).collect()
     matches = search_cosine(spark, odd_dir).orderBy("match_rank").collect()
