@@ -17,7 +17,7 @@ from framematch.functions import ddl
 from framematch.functions.batches import in_pieces, to_matrix, to_packed, to_vectors, unit_rows
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BUCKET_ROWS
-from framematch.operators.clustering import Clustering, closeness, fit_centres, with_cluster
+from framematch.operators.clustering import Clustering, closeness, fit_centres, fit_centres_to_sample, with_cluster
 from framematch.operators.matrices import pack_vectors
 from framematch.operators.top_k import KNOWN_BOUND, TopK
 from framematch.sources.store import Store, load_table, save_table
@@ -41,11 +41,17 @@ class ClusterIndex:
 
     @classmethod
     def build(cls, rows: DataFrame, size: int) -> ClusterIndex:
-        """Cluster ``rows``, whose vectors have ``size`` entries. Clusters grow in number with the root of the rows."""
-        rows, row_count, _ = measure(pack_vectors(rows))
-        clusters = max(min(row_count // BUCKET_ROWS.get(rows.sparkSession), math.isqrt(row_count)), _FEWEST_CLUSTERS)
-        centres = fit_centres(rows, clusters, size)
-        clustered = materialize(with_cluster(rows, centres))
+        """Cluster ``rows``, whose vectors have ``size`` entries. Clusters grow in number with the root of the rows.
+
+        Once they do, their centres are fitted to a sample. Every row still goes to its nearest centre.
+        """
+        packed = measure(pack_vectors(rows))
+        clusters = min(packed.row_count // BUCKET_ROWS.get(rows.sparkSession), math.isqrt(packed.row_count))
+        if clusters > _FEWEST_CLUSTERS:
+            centres = fit_centres_to_sample(packed, clusters)
+        else:
+            centres = fit_centres(packed.rows, _FEWEST_CLUSTERS, size)
+        clustered = materialize(with_cluster(packed.rows, centres))
         return cls(clustered, Clustering(centres, centres, _sizes(clustered, len(centres))))
 
     def save(self, path: str, identity: Sequence[str]) -> ClusterIndex:
