@@ -11,7 +11,9 @@ from framematch.functions.batches import unit_rows
 from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.matrices import sum_over_vectors
 from framematch.plans import clusters
+from framematch.plans.clusters_sql import SEARCH_CLUSTERED_EXACT
 from tests.archive import add_rows, colours, request
+from tests.support import assert_same_rows, run_sql
 
 
 def limited(spark, settings):
@@ -54,3 +56,9 @@ def test_an_index_of_many_clusters_is_fitted_to_a_sample_and_holds_every_frame(s
     queries, frames = (unit_rows(histograms(count).astype(float)) for count in (20, 8000))
     last = np.sort(1 - queries @ frames.T)[:, 29]
     assert np.mean([row.cosine_distance <= last[int(row.imagename[5:])] + 1e-6 for row in found]) >= 0.9
+
+
+def test_exact_search_misses_no_frame_outside_the_sample(spark, archive, fitted):
+    found = clusters.search_clustered_exact(limited(spark, {limits.BUCKET_ROWS: 200}), archive)
+    assert max(rows.count() for rows in fitted) < 3000
+    assert_same_rows(found, run_sql(SEARCH_CLUSTERED_EXACT, archive))
