@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from framematch import limits
 from framematch.functions.batches import unit_rows
@@ -62,3 +63,10 @@ def test_exact_search_misses_no_frame_outside_the_sample(spark, archive, fitted)
     found = clusters.search_clustered_exact(limited(spark, {limits.BUCKET_ROWS: 200}), archive)
     assert max(rows.count() for rows in fitted) < 3000
     assert_same_rows(found, run_sql(SEARCH_CLUSTERED_EXACT, archive))
+
+
+def test_frames_of_one_file_are_clustered_in_bounded_partitions(spark, archive, fitted):
+    assert clusters.cluster_frames(limited(spark, {limits.SLICE_ROWS: 2000}), archive).count() == 8000
+    for rows in fitted:
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 2200
