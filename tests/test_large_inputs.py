@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from framematch import limits
-from framematch.functions.batches import unit_rows
+from framematch.functions.batches import to_packed, unit_rows
 from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.matrices import sum_over_vectors
+from framematch.operators.neighbours import approximate_neighbours
 from framematch.plans import clusters
 from framematch.plans.clusters_sql import SEARCH_CLUSTERED_EXACT
+from framematch.workspace import measure
 from tests.archive import add_rows, colours, request
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def limited(spark, settings):
@@ -70,3 +73,20 @@ def test_frames_of_one_file_are_clustered_in_bounded_partitions(spark, archive,
     for rows in fitted:
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 8000 and max(sizes) < 2200
+
+
+def test_a_point_travels_once_for_cells_that_lie_together(spark, monkeypatch):
+    session, vectors, numbers = limited(spark, {limits.BUCKET_ROWS: 60}), histograms(4000), np.arange(4000)
+    points = measure(session.createDataFrame(pa.table({"id": numbers, "owner": numbers, "vector": to_packed(vectors)})))
+    shipped, group = [], type(points.rows).groupBy
+
+    def counted(rows, *key):
+        if "vector" in rows.columns and "_slice" in key:
+            shipped.append(rows.count())
+        return group(rows, *key)
+
+    monkeypatch.setattr(type(points.rows), "groupBy", counted)
+    found = tuples(approximate_neighbours(points, ["id"], 1), "id", "neighbour_id")
+    assert 4000 <= sum(shipped) < 4 * 4000
+    similarity = unit_rows(vectors) @ unit_rows(vectors).T - np.eye(4000)
+    assert np.mean([other for _, other in found] == similarity.argmax(axis=1)) >= 0.9
