@@ -5,29 +5,38 @@ mask. Joining on the masked hashes therefore misses nothing, and the long masks
 (Pagh, "Locality-sensitive hashing without false negatives", 2016) let very few distant pairs meet.
 For 8 bits the families run from 9 masks of 7 bits to 511 masks of 32 bits. More masks cost more
 rows but leave fewer pairs to check, so the family is chosen by the size of the input.
+
+A join of two large sides uses two families. The smallest whose buckets fit a task is shuffled. Within
+a bucket, a second family on the remaining bits finds the pairs, and its copies never leave the task.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
-from functools import cache, reduce
+from collections.abc import Iterator, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framematch.functions.hashes import HASH_BITS, SIMILAR_BITS, hamming, signed
-from framematch.limits import BUCKET_ROWS, SLICE_ROWS
-from framematch.operators.joins import fits_broadcast, join_lookup, salted_join
-from framematch.workspace import Measured, materialize, measure, short_lived_shuffles
+from framematch.limits import SLICE_ROWS
+from framematch.operators.joins import fits_broadcast, join_lookup
+from framematch.workspace import Measured, measure, spread
 
-# The cost of one more masked row, counted in checks of a pair: a hash-table lookup, or a shuffle.
+# The cost of one more masked row, counted in checks of a pair: a hash-table lookup, or a sort.
 _LOOKUP_COST = 2
-_SHUFFLE_COST = 40
+_SORT_COST = 20
 
 # Up to this many masks, a compiled test keeps each pair once. Beyond, the test would be too long.
 _MOST_COMPILED_MASKS = 64
 
+_TILE = ("_mask", "_bucket", "_left_slice", "_right_slice")
+_SLICES_PER_TASK = 5
+_PAIRS_AT_ONCE = 1 << 16
+
 
 def within_radius(rows: DataFrame, queries: DataFrame | Measured, radius: int = SIMILAR_BITS) -> DataFrame:
     """Every pair of a row (``bits``) and a query (``query_bits``) within ``radius``, with ``hamming``.
@@ -50,30 +59,111 @@ def within_radius(rows: DataFrame, queries: DataFrame | Measured, radius: int =
 
 def near_pairs(hashes: Measured, radius: int = SIMILAR_BITS) -> DataFrame:
     """Each pair of distinct ``bits`` within ``radius`` once: ``bits``, ``other_bits`` and ``hamming``."""
-    return _hash_pairs(hashes, hashes, radius, F.col("bits") < F.col("other_bits"))
+    return _hash_pairs(hashes, None, radius)
 
 
-def _hash_pairs(left: Measured, right: Measured, radius: int, wanted: Column | None = None) -> DataFrame:
-    spark = left.rows.sparkSession
-    total = left.row_count + right.row_count
-    masks = cheapest_masks(radius, left.row_count * right.row_count / max(total, 1), _SHUFFLE_COST)
+def _hash_pairs(left: Measured, right: Measured | None, radius: int) -> DataFrame:
+    """The close pairs of a left and a right hash. Without ``right``: of two left ones, the smaller first."""
+    spark, one_sided = left.rows.sparkSession, right is None
+    sides = [left] if one_sided else [left, right]
+    total, slice_rows = sum(side.row_count for side in sides), SLICE_ROWS.get(spark)
+    masks = _shuffled_masks(radius, total / slice_rows)
+    partners = left.row_count / 2 if one_sided else left.row_count * right.row_count / max(total, 1)
+    finer = {signed(mask): cheapest_masks(radius, partners / 2 ** mask.bit_count(), _SORT_COST, mask) for mask in masks}
 
-    def joined(some_masks: Sequence[int]) -> DataFrame:
-        tasks = max(spark.sparkContext.defaultParallelism, total * len(some_masks) // (20 * SLICE_ROWS.default))
-        rows, others = (
-            _masked(side.rows.select("bits").repartition(tasks, "bits"), "bits", some_masks) for side in (left, right)
-        )
-        others = others.select("_bucket", F.col("bits").alias("other_bits"))
-        met = salted_join(rows, others, ["_bucket"], slice_rows=BUCKET_ROWS.get(spark), partitions=tasks)
-        return _close_pairs(met if wanted is None else met.filter(wanted), "bits", "other_bits", some_masks, radius)
+    def join_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _tile_pairs(pa.Table.from_batches(batches), finer, radius, one_sided)
 
-    if len(masks) <= _MOST_COMPILED_MASKS:
-        return joined(masks)
-    # A large family is joined in turns, so that the shuffle disks hold only one turn's copies at a time.
-    with short_lived_shuffles(spark):
-        starts = range(0, len(masks), _MOST_COMPILED_MASKS)
-        turns = [materialize(joined(masks[start : start + _MOST_COMPILED_MASKS])) for start in starts]
-    return reduce(DataFrame.union, turns).distinct()
+    hashes = left.rows.selectExpr("bits", "false AS _is_right")
+    if not one_sided:
+        hashes = hashes.union(right.rows.selectExpr("bits", "true"))
+    tiled = _in_tiles(_masked(spread(hashes), "bits", masks), slice_rows, one_sided)
+    tasks = max(spark.sparkContext.defaultParallelism, total * len(masks) // (_SLICES_PER_TASK * SLICE_ROWS.default))
+    tiles = tiled.repartition(tasks, *_TILE).groupBy(*_TILE)
+    return tiles.applyInArrow(join_tile, "bits bigint, other_bits bigint, hamming int")
+
+
+def _shuffled_masks(radius: int, slices: float) -> tuple[int, ...]:
+    """The smallest covering family that leaves about one of the input's ``slices`` in a bucket."""
+    if radius >= HASH_BITS:
+        return (0,)
+    for parts in range(radius + 1, 0, -1):
+        masks = covering_masks(radius, parts)
+        if slices * sum(0.5 ** mask.bit_count() for mask in masks) <= len(masks):
+            break
+    return masks
+
+
+def _in_tiles(masked: DataFrame, slice_rows: int, one_sided: bool) -> DataFrame:
+    """Cut the sides of each bucket into slices, and copy a row to every pair of slices that its own is in."""
+    sides = {"_lefts": F.count_if(~F.col("_is_right")), "_rights": F.count_if("_is_right")}
+    slices = masked.groupBy("_bucket").agg(*(F.ceil(rows / slice_rows).alias(name) for name, rows in sides.items()))
+    crowded = measure(slices.filter("greatest(_lefts, _rights) > 1"))
+    if not crowded.row_count:
+        return masked.withColumns({"_left_slice": F.lit(0), "_right_slice": F.lit(0)})
+
+    others = "_lefts" if one_sided else "IF(_is_right, _lefts, _rights)"
+    counted = join_lookup(masked, crowded, ["_bucket"], "left").fillna(1, list(sides)).filter(f"{others} > 0")
+    own = "int(pmod(xxhash64(bits), IF(_is_right, _rights, _lefts))) AS _own"
+    copies = counted.selectExpr("*", own, f"explode(sequence(0, int({others}) - 1)) AS _other")
+    if one_sided:
+        copies = copies.withColumn("_is_right", F.expr("_own > _other"))
+    return copies.selectExpr(
+        *masked.columns, "IF(_is_right, _other, _own) AS _left_slice", "IF(_is_right, _own, _other) AS _right_slice"
+    )
+
+
+def _tile_pairs(
+    tile: pa.Table, finer: dict[int, Sequence[int]], radius: int, one_sided: bool
+) -> Iterator[pa.RecordBatch]:
+    """The close pairs of a tile. A pair counts under the first mask of each family that it agrees on."""
+    bits, is_right = tile["bits"].to_numpy().view(np.uint64), tile["_is_right"].to_numpy()
+    with_itself = one_sided and tile["_left_slice"][0] == tile["_right_slice"][0]
+    left, right = bits[~is_right], None if with_itself else bits[is_right]
+    masks, own = list(finer), tile["_mask"][0].as_py()
+    earlier = list(np.array(masks[: masks.index(own)], np.int64).view(np.uint64))
+    for mask in map(np.uint64, finer[own]):
+        for found, difference in _close_under_mask(left, right, mask, radius):
+            for seen in earlier:
+                if not len(found):
+                    break
+                is_new = (difference & seen) != 0
+                found, difference = found[is_new], difference[is_new]
+            if len(found):
+                pair = np.stack([found, found ^ difference]).view(np.int64)
+                first, second = (pair.min(axis=0), pair.max(axis=0)) if one_sided else pair
+                apart = np.bitwise_count(difference).astype(np.int32)
+                yield pa.record_batch({"bits": first, "other_bits": second, "hamming": apart})
+        earlier.append(mask)
+
+
+def _close_under_mask(
+    left: np.ndarray, right: np.ndarray | None, mask: np.uint64, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs that agree on ``mask``, a bounded number at a time: left hashes and the differing bits."""
+    left = left[np.argsort(left & mask)]
+    if right is None:
+        right, starts = left, np.arange(1, len(left) + 1)
+    else:
+        right = right[np.argsort(right & mask)]
+        starts = np.searchsorted(right & mask, left & mask)
+    partners = np.searchsorted(right & mask, left & mask, "right") - starts
+    # With the busiest hashes first, those that still have a partner in a step are a prefix.
+    order = np.argsort(-partners)
+    left, starts = left[order], starts[order]
+    busy = len(left) - np.cumsum(np.bincount(partners))[:-1]
+
+    found, differences, held = [], [], 0
+    for step, count in enumerate(busy.tolist()):
+        difference = right[step:].take(starts[:count])
+        difference ^= left[:count]
+        (close,) = (np.bitwise_count(difference) <= radius).nonzero()
+        found.append(left[close])
+        differences.append(difference[close])
+        held += len(close)
+        if held >= _PAIRS_AT_ONCE or step == len(busy) - 1:
+            yield np.concatenate(found), np.concatenate(differences)
+            found, differences, held = [], [], 0
 
 
 def _masked(rows: DataFrame, bits: str, masks: Sequence[int]) -> DataFrame:
@@ -89,32 +179,34 @@ def _close_pairs(met: DataFrame, left: str, right: str, masks: Sequence[int], ra
     return close.filter(f"_mask = CASE {cases} END").drop("_mask", "_bucket")
 
 
-def cheapest_masks(radius: int, partners: float, row_cost: float) -> tuple[int, ...]:
-    """The covering family that is cheapest when each hash could meet ``partners`` others."""
-    if radius >= HASH_BITS:
+def cheapest_masks(radius: int, partners: float, row_cost: float, agreed: int = 0) -> tuple[int, ...]:
+    """The covering family that is cheapest when each hash could meet ``partners`` others with its ``agreed`` bits."""
+    width = HASH_BITS - agreed.bit_count()
+    if radius >= width:
         return (0,)
 
     def cost(parts: int) -> float:
         sizes = [2**dimensions - 1 for dimensions in _shares(radius + 1, parts)]
         # Each of a part's masks has a little over half of the part's bits.
-        return sum(size * (row_cost + partners / 2 ** (HASH_BITS / parts * (size + 1) / (2 * size))) for size in sizes)
+        return sum(size * (row_cost + partners / 2 ** (width / parts * (size + 1) / (2 * size))) for size in sizes)
 
-    return covering_masks(radius, min(range(1, radius + 2), key=cost))
+    return covering_masks(radius, min(range(1, radius + 2), key=cost), agreed)
 
 
 @cache
-def covering_masks(radius: int, parts: int) -> tuple[int, ...]:
-    """Masks that cover ``radius``, from dealing the bits out to ``parts`` parts.
+def covering_masks(radius: int, parts: int, agreed: int = 0) -> tuple[int, ...]:
+    """Masks that cover ``radius``, from dealing all but the ``agreed`` bits out to ``parts`` parts.
 
     The parts share ``radius + 1`` dimensions, so some part has fewer differing bits than it has
     dimensions. Each bit of a part carries a binary vector. Some vector is orthogonal to those of
     all the differing bits, and its mask, the bits that are not orthogonal to it, avoids them all.
     """
     chooser = random.Random(0)
+    free = [bit for bit in range(HASH_BITS) if not agreed >> bit & 1]
     masks = []
     for part, dimensions in enumerate(_shares(radius + 1, parts)):
         vectors = range(1, 2**dimensions)
-        bits = range(part, HASH_BITS, parts)
+        bits = free[part::parts]
         carried = chooser.sample(vectors, len(vectors))
         for vector in vectors:
             odd = (bit for n, bit in enumerate(bits) if (carried[n % len(carried)] & vector).bit_count() % 2)

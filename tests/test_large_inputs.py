@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from framematch import limits
 from framematch.functions.batches import to_packed, unit_rows
+from framematch.operators import radius
 from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.matrices import sum_over_vectors
 from framematch.operators.neighbours import approximate_neighbours
@@ -90,3 +91,15 @@ def test_a_point_travels_once_for_cells_that_lie_together(spark, monkeypatch):
     assert 4000 <= sum(shipped) < 4 * 4000
     similarity = unit_rows(vectors) @ unit_rows(vectors).T - np.eye(4000)
     assert np.mean([other for _, other in found] == similarity.argmax(axis=1)) >= 0.9
+
+
+def test_many_hashes_are_joined_with_nine_copies_each(spark, monkeypatch):
+    drawn = np.random.default_rng(0).integers(-(1 << 63), 1 << 63, 15_000)
+    hashes = np.sort(np.concatenate([drawn, drawn ^ 0xFF]))
+    copies, masked = [], radius._masked
+    monkeypatch.setattr(radius, "_masked", lambda *given: copies.append(masked(*given).count()) or masked(*given))
+    found = radius.near_pairs(measure(spark.createDataFrame(pa.table({"bits": hashes}))))
+    assert sum(copies) == 9 * len(hashes)
+    near = ((bits, hashes[np.bitwise_count((hashes ^ bits).view(np.uint64)) <= 8]) for bits in hashes)
+    expected = [(bits, other) for bits, others in near for other in others if bits < other]
+    assert tuples(found, "bits", "other_bits") == expected
