@@ -16,6 +16,7 @@ from framematch.operators.matrices import sum_over_vectors
 from framematch.operators.neighbours import approximate_neighbours
 from framematch.plans import clusters
 from framematch.plans.clusters_sql import SEARCH_CLUSTERED_EXACT
+from framematch.plans.duplicates import near_duplicate_groups
 from framematch.workspace import measure
 from tests.archive import add_rows, colours, request
 from tests.support import assert_same_rows, run_sql, tuples
@@ -103,3 +104,14 @@ def test_many_hashes_are_joined_with_nine_copies_each(spark, monkeypatch):
     near = ((bits, hashes[np.bitwise_count((hashes ^ bits).view(np.uint64)) <= 8]) for bits in hashes)
     expected = [(bits, other) for bits, others in near for other in others if bits < other]
     assert tuples(found, "bits", "other_bits") == expected
+
+
+def test_chains_of_hashes_are_grouped_from_one_set_of_copies(spark, tmp_path, monkeypatch):
+    starts = np.random.default_rng(0).integers(1 << 63, size=300).tolist()
+    chains = [[f"{start ^ step:016x}" for step in (0, 0xFF, 0xFFFF, 0xFFFFFF)] for start in starts]
+    frames = [(text, 5, 0.0, text, None, None) for chain in chains for text in chain]
+    copies, masked = [], radius._masked
+    monkeypatch.setattr(radius, "_masked", lambda *given: copies.append(masked(*given).count()) or masked(*given))
+    found = near_duplicate_groups(spark, add_rows(tmp_path, frame_features=frames))
+    assert sum(copies) == 9 * len(frames)
+    assert tuples(found) == sorted((text, min(chain), 4, 4) for chain in chains for text in chain)
