@@ -11,6 +11,7 @@ from framematch.functions.names import video_link, video_name
 from framematch.operators.decoding import Decoder, decoded_pictures
 from framematch.operators.pictures import HASH, HISTOGRAM, describe_pictures, sampled_pictures
 from framematch.operators.ranking import latest_rows
+from framematch.sources.files import small_batches
 from framematch.sources.tables import FRAME_KEY
 from framematch.workspace import materialize
 
@@ -42,7 +43,8 @@ def frames_of(described: DataFrame) -> Extraction:
 
     The features are far smaller than the videos. They are materialized, so no file is decoded twice.
     """
-    described = materialize(described)
+    with small_batches(described.sparkSession):
+        described = materialize(described)
     named = described.filter("problem IS NULL").withColumn("videoname", video_name("file_path"))
     frames = latest_rows(named, FRAME_KEY, FILE_ORDER)
     return Extraction(

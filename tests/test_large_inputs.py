@@ -12,13 +12,16 @@ from framematch import limits
 from framematch.functions.batches import to_packed, unit_rows
 from framematch.operators import radius
 from framematch.operators.cluster_index import ClusterIndex
+from framematch.operators.extraction import frames_of
 from framematch.operators.matrices import sum_over_vectors
 from framematch.operators.neighbours import approximate_neighbours
+from framematch.operators.pictures import Feature, describe_pictures, sampled_pictures
 from framematch.plans import clusters
 from framematch.plans.clusters_sql import SEARCH_CLUSTERED_EXACT
 from framematch.plans.duplicates import near_duplicate_groups
+from framematch.sources.files import read_files
 from framematch.workspace import measure
-from tests.archive import add_rows, colours, request
+from tests.archive import add_rows, colours, picture, raw_video, request
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -115,3 +118,15 @@ def test_chains_of_hashes_are_grouped_from_one_set_of_copies(spark, tmp_path, mo
     found = near_duplicate_groups(spark, add_rows(tmp_path, frame_features=frames))
     assert sum(copies) == 9 * len(frames)
     assert tuples(found) == sorted((text, min(chain), 4, 4) for chain in chains for text in chain)
+
+
+def test_pictures_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    for video in range(8):
+        (tmp_path / f"{video}.mp4").write_bytes(raw_video([picture(20 * video + n, 256, 256) for n in range(20)]))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    held = Feature("bigint", lambda stack: np.full(len(stack), stack.nbytes), least_pictures=1000)
+    pictures = sampled_pictures(read_files(spark, str(tmp_path)), every=1)
+    sizes = tuples(frames_of(describe_pictures(pictures, bits=held)).frames, "bits")
+    assert len(sizes) == 160 and max(sizes)[0] < 5 << 20
+    assert spark.conf.get(setting) == before
