@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from framematch import limits
 from framematch.functions.batches import to_packed, unit_rows
-from framematch.operators import radius
+from framematch.operators import joins, radius
 from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.extraction import frames_of
 from framematch.operators.matrices import sum_over_vectors
@@ -20,6 +20,7 @@ from framematch.plans import clusters
 from framematch.plans.clusters_sql import SEARCH_CLUSTERED_EXACT
 from framematch.plans.duplicates import near_duplicate_groups
 from framematch.sources.files import read_files
+from framematch.sources.store import Layout, Store
 from framematch.workspace import measure
 from tests.archive import add_rows, colours, picture, raw_video, request
 from tests.support import assert_same_rows, run_sql, tuples
@@ -73,6 +74,20 @@ def test_exact_search_misses_no_frame_outside_the_sample(spark, archive, fitted)
     assert_same_rows(found, run_sql(SEARCH_CLUSTERED_EXACT, archive))
 
 
+def test_an_upsert_of_many_keys_joins_only_the_rows_that_it_touches(spark, tmp_path, monkeypatch):
+    session, joined, join = limited(spark, {limits.BROADCAST_BYTES: 2000}), [], joins.salted_join
+    monkeypatch.setattr(joins, "salted_join", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
+    layout = Layout("version int, name string", key=("name",), version=("version",))
+    stored = {f"a rather long video name {n}": 1 for n in range(1000)}
+    written = {f"a rather long video name {n}": n % 3 for n in range(950, 1050)}
+    store = Store(session, str(tmp_path), layout)
+    for rows in (stored, written):
+        store.upsert(session.createDataFrame(zip(rows.values(), rows), layout.schema))
+    assert joined == [50, 50, 50]
+    newest = [(max(stored.get(name, 0), written.get(name, 0)), name) for name in stored | written]
+    assert tuples(store.read()) == sorted(newest)
+
+
 def test_frames_of_one_file_are_clustered_in_bounded_partitions(spark, archive, fitted):
     assert clusters.cluster_frames(limited(spark, {limits.SLICE_ROWS: 2000}), archive).count() == 8000
     for rows in fitted:
