@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framematch.functions import ddl
@@ -18,14 +18,19 @@ from framematch.functions.batches import in_pieces, to_matrix, to_packed, to_vec
 from framematch.functions.vectors import DISTANCE_STEPS
 from framematch.limits import BUCKET_ROWS
 from framematch.operators.clustering import Clustering, closeness, fit_centres, fit_centres_to_sample, with_cluster
+from framematch.operators.joins import fits_broadcast
 from framematch.operators.matrices import pack_vectors
+from framematch.operators.scan import QuerySet
 from framematch.operators.top_k import KNOWN_BOUND, TopK
 from framematch.sources.store import Store, load_table, save_table
-from framematch.workspace import materialize, measure
+from framematch.workspace import Measured, materialize, measure
 
 _FEWEST_CLUSTERS = 32
 _NO_CLUSTER = -1
 
+# More clusters than this share their subfolders, since thousands of small files cost more than the rows in them.
+_SHELVES = 64
+
 # A query visits clusters until they hold this many rows per neighbour that it wants.
 _ROWS_PER_NEIGHBOUR = 12
 
@@ -34,10 +39,14 @@ _ROUTED_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class ClusterIndex:
-    """Rows with a packed ``vector`` and a ``cluster_id``, and the clustering that they follow."""
+    """Rows with a packed ``vector`` and a ``cluster_id``, and the clustering that they follow.
+
+    ``by_cluster`` tells that the rows of each cluster lie together, as they do once saved.
+    """
 
     rows: DataFrame
     clustering: Clustering
+    by_cluster: bool = False
 
     @classmethod
     def build(cls, rows: DataFrame, size: int) -> ClusterIndex:
@@ -57,12 +66,17 @@ class ClusterIndex:
     def save(self, path: str, identity: Sequence[str]) -> ClusterIndex:
         """Write the rows, one subfolder per cluster, and the centres. Returns the index as read back.
 
+        Many clusters get one subfolder per ``shelf``, a range of them, and its files are sorted by cluster.
         The centres go last and name the folder of their rows, so a rebuilt index replaces the old at once.
         """
         folder = f"rows-{uuid.uuid4().hex}"
-        rows = save_table(self.rows, f"{path}/{folder}", key=tuple(identity), split_by="cluster_id").read()
+        rows, arrangement = self.rows, {"split_by": "cluster_id"}
+        if len(self.clustering.sizes) > _SHELVES:
+            rows = rows.withColumn("shelf", _shelf(self.clustering))
+            arrangement = {"split_by": "shelf", "order": ("cluster_id", *identity)}
+        rows = save_table(rows, f"{path}/{folder}", key=tuple(identity), **arrangement).read()
         _save_centres(rows.sparkSession, path, self.clustering, folder)
-        return ClusterIndex(rows, self.clustering)
+        return ClusterIndex(rows, self.clustering, by_cluster=True)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -73,7 +87,7 @@ class ClusterIndex:
         """The index that was last saved at ``path``."""
         clustering, folder = _load_centres(spark, path)
         store = Store.open(spark, f"{path}/{folder}")
-        return cls(store.read().drop(*store.layout.version), clustering)
+        return cls(store.read().drop(*store.layout.version), clustering, by_cluster=True)
 
     @staticmethod
     def upsert(path: str, changes: DataFrame, vectors: DataFrame, version: Sequence[str]) -> None:
@@ -87,12 +101,14 @@ class ClusterIndex:
         layout = Store.open(spark, f"{path}/{folder}").layout
         placed = with_cluster(pack_vectors(vectors), clustering.guides, clustering.means)
         rows = changes.join(placed, list(layout.key), "left").fillna({"cluster_id": _NO_CLUSTER})
+        if layout.split_by == "shelf":
+            rows = rows.withColumn("shelf", _shelf(clustering))
         store = Store(spark, f"{path}/{folder}", replace(layout, schema=ddl(rows.dtypes), version=tuple(version)))
         sizes = _sizes(store.upsert(rows).read(), len(clustering.sizes))
         _save_centres(spark, path, clustering._replace(sizes=sizes), folder)
 
-    def visits(self, queries: DataFrame, k: int, clusters: int | None = None) -> DataFrame:
-        """Each query once per cluster that it should search, with ``cluster_id`` and ``cluster_rows``.
+    def visits(self, queries: DataFrame, k: int, clusters: int | None = None) -> Measured:
+        """Each query with the clusters that it should search, as the array ``cluster_id``, and their ``cluster_rows``.
 
         A query visits its nearest ``clusters``, by default a number that grows with the logarithm
         of their total, and further ones until they hold well over ``k`` rows.
@@ -101,44 +117,61 @@ class ClusterIndex:
         choose = partial(_nearest_clusters, clusters=clusters, rows=k * _ROWS_PER_NEIGHBOUR)
         return self._route(queries, choose)
 
-    def exact_visits(self, queries: DataFrame, top: TopK) -> DataFrame:
+    def exact_visits(self, queries: DataFrame, top: TopK) -> Measured:
         """Like `visits`, but with every cluster that can hold one of a query's truly nearest rows.
 
         An approximate search tells how far those rows can be at most. A cluster is skipped if even
         the plane that parts it from the query's own cluster is further away than that.
         """
-        first_guess = self.nearest(materialize(self.visits(queries, top.k, clusters=2)), top)
+        first_guess = self.nearest(self.visits(queries, top.k, clusters=2), top)
         last_places = first_guess.filter(F.col("rank") == top.k)
         bounds = last_places.select(*top.key, F.col("cosine_distance").alias(KNOWN_BOUND))
         return self._route(queries.join(bounds, list(top.key), "left").fillna({KNOWN_BOUND: 2.0}), _clusters_in_reach)
 
-    def nearest(self, visits: DataFrame, top: TopK) -> DataFrame:
-        """Each query's nearest rows within the clusters that it visits. No others are read."""
-        found = top.scan(self.rows.drop("centre_distance"), visits.drop("cluster_rows"), on="cluster_id")
+    def nearest(self, visits: Measured, top: TopK) -> DataFrame:
+        """Each query's nearest rows within the clusters that it visits. Only their subfolders are read.
+
+        A saved index is read where it lies if the queries fit a broadcast, however many clusters each visits.
+        """
+        rows, queries = self.rows.drop("centre_distance"), visits.rows.drop("cluster_rows")
+        single_visits = queries.withColumn("cluster_id", F.explode("cluster_id"))
+        if not self.by_cluster:
+            queries = single_visits
+        elif "shelf" in rows.columns:
+            shelves = single_visits.agg(F.collect_set(_shelf(self.clustering))).first()[0]
+            rows = rows.filter(F.col("shelf").isin(shelves)).drop("shelf")
+        found = top.scan(rows, queries if fits_broadcast(visits) else QuerySet(queries, None), on="cluster_id")
         return found.drop("cluster_id", KNOWN_BOUND)
 
-    def compared_share(self, visits: DataFrame, key: Sequence[str]) -> DataFrame:
+    def compared_share(self, visits: Measured, key: Sequence[str]) -> DataFrame:
         """Per query: the ``clusters`` and ``compared_rows`` that it visits, and their ``compared_share``."""
-        return visits.groupBy(*key).agg(
-            F.count("*").alias("clusters"),
-            F.sum("cluster_rows").alias("compared_rows"),
-            F.try_divide(F.sum("cluster_rows"), F.lit(int(self.clustering.sizes.sum()))).alias("compared_share"),
+        return visits.rows.select(
+            *key,
+            F.size("cluster_id").cast("bigint").alias("clusters"),
+            F.col("cluster_rows").alias("compared_rows"),
+            F.try_divide("cluster_rows", F.lit(int(self.clustering.sizes.sum()))).alias("compared_share"),
         )
 
-    def _route(self, queries: DataFrame, choose: Callable[..., np.ndarray]) -> DataFrame:
+    def _route(self, queries: DataFrame, choose: Callable[..., np.ndarray]) -> Measured:
         clustering = self.clustering
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_pieces(batches, _ROUTED_AT_ONCE):
                 vectors = to_matrix(batch["query_vector"])
                 scores = closeness(unit_rows(vectors), clustering.guides)
-                query, cluster = np.nonzero(choose(batch, scores, clustering) & (clustering.sizes > 0))
-                visit = {"cluster_id": cluster.astype(np.int32), "cluster_rows": clustering.sizes[cluster]}
+                chosen = choose(batch, scores, clustering) & (clustering.sizes > 0)
+                offsets = np.append(0, chosen.sum(axis=1).cumsum()).astype(np.int32)
+                clusters = pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1].astype(np.int32))
+                visit = {"cluster_id": clusters, "cluster_rows": chosen @ clustering.sizes}
                 asking = {name: batch[name] for name in batch.column_names} | {"query_vector": to_packed(vectors)}
-                yield pa.record_batch({name: column.take(query) for name, column in asking.items()} | visit)
+                yield pa.record_batch(asking | visit).filter(pa.array(chosen.any(axis=1)))
+
+        added = {"query_vector": "binary", "cluster_id": "array<int>", "cluster_rows": "bigint"}
+        return measure(queries.mapInArrow(route, ddl(dict(queries.dtypes) | added)))
+
 
-        added = {"query_vector": "binary", "cluster_id": "int", "cluster_rows": "bigint"}
-        return queries.mapInArrow(route, ddl(dict(queries.dtypes) | added))
+def _shelf(clustering: Clustering) -> Column:
+    return F.expr(f"int(cluster_id div {math.ceil(len(clustering.sizes) / _SHELVES)})")
 
 
 def _sizes(rows: DataFrame, clusters: int) -> np.ndarray:

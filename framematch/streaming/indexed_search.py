@@ -38,7 +38,7 @@ def index_writes(writes: DataFrame, index: str) -> None:
 def indexed_answers(index: ClusterIndex, requests: DataFrame) -> DataFrame:
     """Each request's exact answer as three arrays, and the ``compared_share`` of the index that it took."""
     key, top = list(QUERY_KEY), TopK(QUERY_KEY, COSINE, CANDIDATES, FRAME_KEY)
-    visits = materialize(index.exact_visits(requests.select(*key, "query_vector"), top))
+    visits = index.exact_visits(requests.select(*key, "query_vector"), top)
     matches = F.sort_array(F.collect_list(F.struct("match_rank", *FRAME_KEY, "cosine_distance")))
     arrays = (matches[name].alias(f"{name}s") for name in (*FRAME_KEY, "cosine_distance"))
     answers = best_frame_per_video(index.nearest(visits, top), key, "rank").groupBy(*key).agg(*arrays)

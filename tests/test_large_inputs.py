@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from framematch import limits
 from framematch.functions.batches import to_packed, unit_rows
-from framematch.operators import joins, radius
+from framematch.operators import clustering, joins, radius, scan
 from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.extraction import frames_of
 from framematch.operators.matrices import sum_over_vectors
 from framematch.operators.neighbours import approximate_neighbours
 from framematch.operators.pictures import Feature, describe_pictures, sampled_pictures
+from framematch.operators.top_k import COSINE, HAMMING, TopK
 from framematch.plans import clusters
 from framematch.plans.clusters_sql import SEARCH_CLUSTERED_EXACT
 from framematch.plans.duplicates import near_duplicate_groups
 from framematch.sources.files import read_files
-from framematch.sources.store import Layout, Store
+from framematch.sources.store import Layout, Store, load_table
 from framematch.workspace import measure
 from tests.archive import add_rows, colours, picture, raw_video, request
 from tests.support import assert_same_rows, run_sql, tuples
@@ -74,6 +75,49 @@ def test_exact_search_misses_no_frame_outside_the_sample(spark, archive, fitted)
     assert_same_rows(found, run_sql(SEARCH_CLUSTERED_EXACT, archive))
 
 
+def test_exact_search_shuffles_no_frames_however_many_clusters_it_visits(spark, archive, tmp_path, monkeypatch):
+    session = limited(spark, {limits.BUCKET_ROWS: 20, limits.BROADCAST_QUERIES: 20})
+    monkeypatch.setattr(scan, "_tiles", lambda *_: pytest.fail("the index was shuffled into tiles"))
+    found = clusters.search_clustered_exact(session, archive, str(tmp_path))
+    assert_same_rows(found, run_sql(SEARCH_CLUSTERED_EXACT, archive))
+    assert sum(row.clusters for row in load_table(spark, f"{tmp_path}/compared_share").collect()) > 20
+
+
+def test_many_clusters_share_folders_and_still_take_upserts(spark, tmp_path):
+    session, vectors, path = limited(spark, {limits.BUCKET_ROWS: 20}), histograms(10_000), str(tmp_path)
+    rows = session.createDataFrame(pa.table({"id": np.arange(10_000), "vector": to_packed(vectors)}))
+    ClusterIndex.build(rows, 96).save(path, ["id"])
+    assert 1 < len({file.parent for file in tmp_path.glob("rows-*/*/*/*.parquet")}) <= 64
+
+    written = rows.filter("id < 200").selectExpr("id + 9901 AS id", "vector")
+    ClusterIndex.upsert(path, written.selectExpr("id", "1 AS version"), written, ["version"])
+    index, top = ClusterIndex.load(session, path), TopK(["asked"], COSINE, 2, ["id"])
+    queries = rows.filter("id < 200").toDF("asked", "query_vector")
+    found = index.nearest(index.exact_visits(queries, top), top)
+    assert tuples(found, "asked", "id") == [(n, n + shift) for n in range(200) for shift in (0, 9901)]
+    assert index.rows.count() == 10_101
+
+
+@pytest.mark.parametrize("broadcast_queries", [10, 1000])
+def test_a_query_sees_the_rows_of_all_its_values(spark, broadcast_queries):
+    session = limited(spark, {limits.BROADCAST_QUERIES: broadcast_queries})
+    rows = session.range(0, 400, 1, 1).selectExpr("id", "id AS bits", "id div 4 AS part")
+    parts = "array_remove(sequence(0L, 99L), id div 4) AS part"
+    queries = session.range(300).selectExpr("id AS asked", "id AS query_bits", parts)
+    found = TopK(["asked"], HAMMING, 2, ["id"]).scan(rows, queries, on="part")
+    near = {n: sorted(((n ^ row).bit_count(), row) for row in range(400) if row // 4 != n // 4) for n in range(300)}
+    assert tuples(found, "asked", "hamming", "id") == [(n, *pair) for n in near for pair in near[n][:2]]
+
+
+def test_only_close_calls_between_centres_are_scored_in_full(monkeypatch):
+    points = unit_rows(histograms(8000).astype(float))
+    centres = np.vstack([points[:200], points[:10] + np.random.default_rng(0).normal(0, 1e-8, (10, 96))])
+    scored, closeness = [], clustering.closeness
+    monkeypatch.setattr(clustering, "closeness", lambda *given: scored.append(len(given[0])) or closeness(*given))
+    assert (clustering.nearest_centre(points, centres) == closeness(points, centres).argmax(axis=1)).all()
+    assert 400 <= sum(scored) < 500
+
+
 def test_an_upsert_of_many_keys_joins_only_the_rows_that_it_touches(spark, tmp_path, monkeypatch):
     session, joined, join = limited(spark, {limits.BROADCAST_BYTES: 2000}), [], joins.salted_join
     monkeypatch.setattr(joins, "salted_join", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
