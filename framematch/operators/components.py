@@ -5,11 +5,16 @@ Stars of different tasks are merged by large-star and small-star steps (Kiveris
 components in MapReduce and beyond", 2014). They need a logarithmic number of passes even for long
 chains, and use only aggregates and skew-safe joins, so neither a hub nor a giant component ever
 gathers in one place.
+
+A node that no other points at is set aside with its parent, and learns its root from that at the end
+(Lulli et al., "Cracker: crumbling large graphs into connected components", 2015). So each pass moves
+only what is still unsettled, and a few long chains do not make the whole graph travel again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from framematch.limits import SLICE_ROWS
 from framematch.operators.joins import join_lookup
-from framematch.workspace import materialize
+from framematch.workspace import materialize, materialize_with
 
 # Edges that a task holds in memory at a time, in slices.
 _SLICES_IN_MEMORY = 5
@@ -31,12 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are left out, like nodes without edges.
     """
     in_memory = _SLICES_IN_MEMORY * SLICE_ROWS.get(edges.sparkSession)
-    edges = _local_stars(edges.toDF("node", "root"), in_memory)
+    edges, set_aside = edges.toDF("node", "root"), []
     while True:
-        edges = materialize(_local_stars(edges.hint("rebalance", "node"), in_memory))
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        stars = _local_stars(edges, in_memory).repartition("node")
+        nodes = stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        nodes, totals = materialize_with(nodes, unsettled=F.count_if(F.size("roots") > 1))
+        set_aside.append(nodes.filter("array_max(roots) IS DISTINCT FROM node").selectExpr("node", "roots[0] AS root"))
+        if not totals["unsettled"]:
+            return reduce(_attach, reversed(set_aside))
+        edges = _large_star(_small_star(nodes))
 
 
 def smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
@@ -56,27 +64,29 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return join_lookup(edges, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every node and its smaller neighbours at the smallest of those."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return join_lookup(edges, lowest, ["node"]).select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+def _small_star(nodes: DataFrame) -> DataFrame:
+    """Point the ``roots`` of every node at the smallest of them. A node that others point at is among its own."""
+    return nodes.selectExpr("explode(slice(roots, 2, size(roots))) AS node", "roots[0] AS root")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("node", "1 AS leaves").union(edges.selectExpr("root", "0"))
-    roles = ends.groupBy("node").agg(F.sum("leaves").alias("leaves"), F.count("*").alias("edges"))
-    return roles.filter("leaves > 0 AND edges > 1").count() == 0
+def _attach(settled: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Add the ``leaves`` of the pass before. A parent that is not among the ``settled`` nodes is a root."""
+    found = join_lookup(leaves, settled.toDF("root", "lowest"), ["root"], "left")
+    return materialize(settled.union(found.select("node", F.coalesce("lowest", "root"))))
 
 
 def _local_stars(edges: DataFrame, in_memory: int) -> DataFrame:
+    """Point every node of a task at the smallest that the task connects it to, which may be itself."""
+
     def reduce_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) > in_memory:
-                yield _stars(pa.Table.from_batches(held))
-                held = []
+                held = [_stars(pa.Table.from_batches(held))]
+                # Stars stay while they leave room, so a dense group is sent on by its nodes, not by its edges.
+                if 2 * len(held[0]) > in_memory:
+                    yield held.pop()
         if held:
             yield _stars(pa.Table.from_batches(held))
 
@@ -87,5 +97,4 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     nodes = pa.chunked_array([*edges["node"].chunks, *edges["root"].chunks]).unique().sort()
     left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root"))
     root = smallest_connected(left, right, len(nodes))
-    leaves = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
+    return pa.record_batch([nodes, nodes.take(root)], edges.schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from framematch import limits
 from framematch.functions.batches import to_packed, unit_rows
-from framematch.operators import clustering, joins, radius, scan
+from framematch.operators import clustering, components, joins, radius, scan
 from framematch.operators.cluster_index import ClusterIndex
 from framematch.operators.extraction import frames_of
 from framematch.operators.matrices import sum_over_vectors
@@ -179,6 +179,33 @@ def test_chains_of_hashes_are_grouped_from_one_set_of_copies(spark, tmp_path, mo
     assert tuples(found) == sorted((text, min(chain), 4, 4) for chain in chains for text in chain)
 
 
+@pytest.fixture
+def sent_on(monkeypatch):
+    """The rows that each pass over a graph sends into its shuffle."""
+    counts, stars = [], components._local_stars
+    monkeypatch.setattr(
+        components, "_local_stars", lambda *given: counts.append(stars(*given).count()) or stars(*given)
+    )
+    return counts
+
+
+def test_a_long_chain_does_not_make_settled_groups_travel_again(spark, sent_on):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chain = np.random.default_rng(0).permutation(200).tolist()
+    pairs = [(n + 1, n) for n in range(1000, 11_000, 2)]
+    edges = session.createDataFrame([*zip(chain, chain[1:]), *pairs], "a bigint, b bigint").repartition(4)
+    assert tuples(components.connected_components(edges)) == [(n, 0) for n in range(1, 200)] + pairs
+    assert 0 < sum(sent_on[1:]) < 2 * len(chain)
+
+
+def test_a_dense_group_leaves_a_task_once_per_node(spark, sent_on):
+    session = limited(spark, {limits.SLICE_ROWS: 200})
+    edges = session.range(0, 300 * 300, 1, 1).selectExpr("id div 300 AS a", "id % 300 AS b")
+    assert tuples(components.connected_components(edges)) == [(n, 0) for n in range(1, 300)]
+    assert sum(sent_on) == 300
+
+
 def test_pictures_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
     for video in range(8):
         (tmp_path / f"{video}.mp4").write_bytes(raw_video([picture(20 * video + n, 256, 256) for n in range(20)]))
