@@ -33,7 +33,7 @@ _SORT_COST = 20
 # Up to this many masks, a compiled test keeps each pair once. Beyond, the test would be too long.
 _MOST_COMPILED_MASKS = 64
 
-_TILE = ("_mask", "_bucket", "_left_slice", "_right_slice")
+_SLICES = ("_left_slice", "_right_slice")
 _SLICES_PER_TASK = 5
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -79,7 +79,9 @@ def _hash_pairs(left: Measured, right: Measured | None, radius: int) -> DataFram
         hashes = hashes.union(right.rows.selectExpr("bits", "true"))
     tiled = _in_tiles(_masked(spread(hashes), "bits", masks), slice_rows, one_sided)
     tasks = max(spark.sparkContext.defaultParallelism, total * len(masks) // (_SLICES_PER_TASK * SLICE_ROWS.default))
-    tiles = tiled.repartition(tasks, *_TILE).groupBy(*_TILE)
+    # A bucket follows from the hash and the mask, so it is computed on both ends of the shuffle and not sent.
+    tile = ["_mask", F.expr("bits & _mask"), *(name for name in _SLICES if name in tiled.columns)]
+    tiles = tiled.repartition(tasks, *tile).groupBy(*tile)
     return tiles.applyInArrow(join_tile, "bits bigint, other_bits bigint, hamming int")
 
 
@@ -95,12 +97,15 @@ def _shuffled_masks(radius: int, slices: float) -> tuple[int, ...]:
 
 
 def _in_tiles(masked: DataFrame, slice_rows: int, one_sided: bool) -> DataFrame:
-    """Cut the sides of each bucket into slices, and copy a row to every pair of slices that its own is in."""
+    """Cut the sides of each bucket into slices, and copy a row to every pair of slices that its own is in.
+
+    The rows have ``bits`` and ``_mask``. They name their side and their slices only if there are several.
+    """
     sides = {"_lefts": F.count_if(~F.col("_is_right")), "_rights": F.count_if("_is_right")}
     slices = masked.groupBy("_bucket").agg(*(F.ceil(rows / slice_rows).alias(name) for name, rows in sides.items()))
     crowded = measure(slices.filter("greatest(_lefts, _rights) > 1"))
     if not crowded.row_count:
-        return masked.withColumns({"_left_slice": F.lit(0), "_right_slice": F.lit(0)})
+        return masked.select("bits", "_mask") if one_sided else masked.select("bits", "_mask", "_is_right")
 
     others = "_lefts" if one_sided else "IF(_is_right, _lefts, _rights)"
     counted = join_lookup(masked, crowded, ["_bucket"], "left").fillna(1, list(sides)).filter(f"{others} > 0")
@@ -109,7 +114,11 @@ def _in_tiles(masked: DataFrame, slice_rows: int, one_sided: bool) -> DataFrame:
     if one_sided:
         copies = copies.withColumn("_is_right", F.expr("_own > _other"))
     return copies.selectExpr(
-        *masked.columns, "IF(_is_right, _other, _own) AS _left_slice", "IF(_is_right, _own, _other) AS _right_slice"
+        "bits",
+        "_mask",
+        "_is_right",
+        "IF(_is_right, _other, _own) AS _left_slice",
+        "IF(_is_right, _own, _other) AS _right_slice",
     )
 
 
@@ -117,10 +126,13 @@ def _tile_pairs(
     tile: pa.Table, finer: dict[int, Sequence[int]], radius: int, one_sided: bool
 ) -> Iterator[pa.RecordBatch]:
     """The close pairs of a tile. A pair counts under the first mask of each family that it agrees on."""
-    bits, is_right = tile["bits"].to_numpy().view(np.uint64), tile["_is_right"].to_numpy()
-    with_itself = one_sided and tile["_left_slice"][0] == tile["_right_slice"][0]
-    left, right = bits[~is_right], None if with_itself else bits[is_right]
-    masks, own = list(finer), tile["_mask"][0].as_py()
+    bits, (head,) = tile["bits"].to_numpy().view(np.uint64), tile.slice(0, 1).to_pylist()
+    if one_sided and head.get("_left_slice", 0) == head.get("_right_slice", 0):
+        left, right = bits, None
+    else:
+        is_right = tile["_is_right"].to_numpy()
+        left, right = bits[~is_right], bits[is_right]
+    masks, own = list(finer), head["_mask"]
     earlier = list(np.array(masks[: masks.index(own)], np.int64).view(np.uint64))
     for mask in map(np.uint64, finer[own]):
         for found, difference in _close_under_mask(left, right, mask, radius):

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import functions as F
 
+from framematch import limits
 from framematch.operators.overlap import common_segments
+from framematch.plans.duplicates import near_duplicate_hashes
+from tests.archive import add_rows
 from tests.support import tuples
+from tests.test_large_inputs import limited
 from tests.test_operators import footage
 
 FRAMES = "videoname string, framenumber bigint, bits bigint"
@@ -83,3 +88,24 @@ def test_segments_pass_over_nulls_and_follow_each_hash_of_a_repeated_frame(spark
 def test_a_copy_of_the_first_frame_of_a_still_scene_does_not_end_a_segment(spark):
     frames = [row for name in "ab" for row in footage(name, *((number, 4) for number in range(6)))]
     assert tuples(common_segments(spark.createDataFrame(frames + frames[::4], FRAMES))) == [("a", "b", 5, 120, 0)]
+
+
+def stored_frames(videoname, texts):
+    return [(videoname, 5 * n, 0.0, text, None, None) for n, text in enumerate(texts, 1)]
+
+
+def test_near_hashes_travel_with_only_their_mask_and_pairs_once_per_lookup(spark, run, tmp_path):
+    groups = [[f"{random.Random(seed).getrandbits(60):015x}{digit}" for digit in "0123"] for seed in range(50)]
+    data = add_rows(tmp_path, frame_features=stored_frames("v", itertools.chain(*groups)))
+    pairs, shuffles = run(near_duplicate_hashes(limited(spark, {limits.BROADCAST_BYTES: 0}), data))
+    assert [pair[:2] for pair in pairs] == sorted(pair for group in groups for pair in itertools.combinations(group, 2))
+    assert [shuffle.columns for shuffle in shuffles if shuffle.rows == 9 * 200] == [["bits", "_mask"]]
+    assert [shuffle.columns for shuffle in shuffles if shuffle.rows == 300] == [["a", "b"], ["a", "b", "frames_a"]]
+
+
+def test_near_hashes_count_repeated_and_nameless_rows_but_no_invalid_ones(any_spark, tmp_path):
+    # The damaged hashes are made up for the test.
+    frames = stored_frames("v", ["0", "000", "fF", "8000000000000000", None, "", "xyz", "1" * 17])
+    found = near_duplicate_hashes(any_spark, add_rows(tmp_path, frame_features=2 * frames + stored_frames(None, ["0"])))
+    zero, low, high = (f"{bits:016x}" for bits in (0, 0xFF, 1 << 63))
+    assert tuples(found) == [(zero, low, 8, 5, 2), (zero, high, 1, 5, 2)]
