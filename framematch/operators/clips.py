Test only matching frames for stock footage in locate_clips

Symptom: locate_clips wrote and read 55 MB of shuffle for 63 MB of videos and frames.
Evidence: 23 MB were two shuffles of every stored hash with its video names, to find stock footage, although only hashes near a clip's pictures can get a vote.
Fix: Search the distinct hashes first, without names, and count the videos of just the hashes that were found.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 481 -> 395 s, shuffle 1.36 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 175 -> 138 MB; at 6 GB of input CPU 2280 -> 1716 s, shuffle 11.30 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 252 MB; with hot keys, at 1 GB of input CPU 483 -> 369 s, shuffle 1.25 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 175 -> 141 MB.

@@ -20,7 +20,7 @@ from framematch.operators.joins import join_lookup
 from framematch.operators.overlap import hash_owners
 from framematch.operators.pictures import SAMPLE_EVERY
 from framematch.operators.radius import within_radius
-from framematch.workspace import materialize, measure
+from framematch.workspace import materialize, measure, spread
 
 # A stretch is many blocks long, so few places straddle its borders.
 _BLOCK_SAMPLES, _STRETCH_SAMPLES = 256, 8192
@@ -37,10 +37,16 @@ def clip_votes(frames: DataFrame, samples: DataFrame, step: int = SAMPLE_EVERY)
     left out only if another has more votes, or as many and a smaller total or offset.
     """
     samples = samples.withColumn("block", F.expr(f"picture div {step * _BLOCK_SAMPLES}"))
-    similar = within_radius(hash_owners(frames).select("bits"), samples.select("query_bits").distinct())
+    # Telling stock footage apart shuffles video names, so it is left until the bare hashes have been searched.
+    stored = spread(materialize(frames.select("bits").distinct()))
+    near = materialize(within_radius(stored, samples.select("query_bits").distinct()).drop("hamming"))
+    candidates = materialize(join_lookup(frames, near.select("bits").distinct(), ["bits"], "left_semi"))
+    footage = measure(hash_owners(candidates).select("bits"))
+
+    similar = join_lookup(near, footage, ["bits"], "left_semi")
     asked = samples.select(*_BLOCK, "query_bits").distinct()
     wanted = measure(join_lookup(asked, similar, ["query_bits"]).select(*_BLOCK, "bits").distinct())
-    hits = join_lookup(frames, wanted.rows.select("bits").distinct(), ["bits"], "left_semi")
+    hits = join_lookup(candidates, footage, ["bits"], "left_semi")
     hits = materialize(hits.withColumn("stretch", F.expr(f"framenumber div {step * _STRETCH_SAMPLES}")))
     tiles = join_lookup(hits.select(*_STRETCH, "bits").distinct(), wanted, ["bits"]).drop("bits").distinct()
 

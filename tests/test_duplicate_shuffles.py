@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from framematch import limits
-from framematch.operators.overlap import common_segments
+from framematch.operators.clips import clip_votes
+from framematch.operators.overlap import STOCK_VIDEOS, common_segments
 from framematch.plans.duplicates import near_duplicate_hashes
 from tests.archive import add_rows
 from tests.support import tuples
@@ -19,6 +20,7 @@ from tests.test_large_inputs import limited
 from tests.test_operators import footage
 
 FRAMES = "videoname string, framenumber bigint, bits bigint"
+SAMPLES = "file_path string, picture bigint, query_bits bigint"
 
 
 class Shuffle(NamedTuple):
@@ -109,3 +111,21 @@ def test_near_hashes_count_repeated_and_nameless_rows_but_no_invalid_ones(any_sp
     found = near_duplicate_hashes(any_spark, add_rows(tmp_path, frame_features=2 * frames + stored_frames(None, ["0"])))
     zero, low, high = (f"{bits:016x}" for bits in (0, 0xFF, 1 << 63))
     assert tuples(found) == [(zero, low, 8, 5, 2), (zero, high, 1, 5, 2)]
+
+
+def test_only_frames_like_a_clip_are_shuffled_with_their_video_name(spark, run):
+    frames = spark.createDataFrame(footage("film", *action(range(2000))), FRAMES)
+    samples = spark.createDataFrame(footage("clip", *action(range(40, 50))), SAMPLES)
+    places, shuffles = run(clip_votes(frames, samples))
+    assert places == [("clip", 10, "film", 200, 10, 0)]
+    assert max(shuffle.rows for shuffle in shuffles if "videoname" in shuffle.columns) == 10
+
+
+def test_stock_footage_and_nulls_get_no_votes_and_a_repeated_frame_gets_two(any_spark):
+    film = footage("film", *action(range(6)))
+    # With the film, picture 0 is in one video too many, and picture 1 in just few enough.
+    others = [(f"other{n}", *film[shown][1:]) for shown in (0, 1) for n in range(STOCK_VIDEOS - shown)]
+    frames = any_spark.createDataFrame([*film, *others, film[2], (None, *film[3][1:]), ("film", 35, None)], FRAMES)
+    samples = any_spark.createDataFrame(footage("clip", *action(range(6))), SAMPLES)
+    wanted = [("film", 6), *((f"other{n}", 1) for n in range(STOCK_VIDEOS - 1))]
+    assert tuples(clip_votes(frames, samples)) == [("clip", 6, name, 0, votes, 0) for name, votes in sorted(wanted)]
