Hash the pictures of locate_clips where their file is read

Symptom: locate_clips still wrote and read 40 MB of shuffle for 63 MB of videos and frames.
Evidence: 27 MB were raw pixels, shuffled only to be reduced to 8 bytes a picture. Hashing them (2 task seconds) takes little longer than cutting them out and sending them (1).
Fix: sampled_pictures has a new option, spread_pixels, which locate_clips turns off: the task that already holds a file hashes its pictures, a few megabytes at a time. Files too large to load are still shared among tasks by byte range, and other jobs keep their plans.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 481 -> 395 s, shuffle 1.36 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 175 -> 138 MB; at 6 GB of input CPU 2280 -> 1716 s, shuffle 11.30 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 252 MB; with hot keys, at 1 GB of input CPU 483 -> 369 s, shuffle 1.25 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 175 -> 141 MB.

@@ -87,12 +87,17 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def sampled_pictures(files: DataFrame, every: int = SAMPLE_EVERY, report_problems: bool = False) -> DataFrame:
+def sampled_pictures(
+    files: DataFrame, every: int = SAMPLE_EVERY, report_problems: bool = False, spread_pixels: bool = True
+) -> DataFrame:
     """One row for every ``every``-th picture of each raw video file.
 
     The columns are ``file_path``, ``modified_at``, ``framenumber``, ``frametime``, ``width``,
     ``height``, ``problem`` and ``pixels``. With ``report_problems``, an unreadable file gives one
     row that has a ``problem`` instead of a picture, so one read of the files serves both purposes.
+
+    Without ``spread_pixels``, the pictures of a file that was loaded whole stay in the task that holds
+    it. That suits work that costs about as little as shuffling the pixels would.
     """
     nothing = "array(NULL)" if report_problems else "NULL"
     numbers = f"CASE WHEN pictures >= {every} THEN sequence({every}L, pictures, {every}L)"
@@ -103,7 +108,8 @@ def sampled_pictures(files: DataFrame, every: int = SAMPLE_EVERY, report_problem
         "picture_bytes AS length",
     )
     pieces = pieces.selectExpr("*", "float(framenumber / frame_rate) AS frametime")
-    return _with_pixels(pieces, "file_path", "modified_at", "framenumber", "frametime", "width", "height", "problem")
+    columns = ("file_path", "modified_at", "framenumber", "frametime", "width", "height", "problem")
+    return _with_pixels(pieces, *columns, spread_pixels=spread_pixels)
 
 
 def picture_stretches(files: DataFrame, stretch_bytes: int = 1 << 18) -> DataFrame:
@@ -122,7 +128,7 @@ def picture_stretches(files: DataFrame, stretch_bytes: int = 1 << 18) -> DataFra
     return _with_pixels(pieces, "file_path", "framenumber", "pictures", "width", "height")
 
 
-def _with_pixels(pieces: DataFrame, *columns: str) -> DataFrame:
+def _with_pixels(pieces: DataFrame, *columns: str, spread_pixels: bool = True) -> DataFrame:
     """The ``columns`` of each piece of a file, and as ``pixels`` the ``length`` bytes from its picture on.
 
     Pieces of short files stay where the file was read. Those of other files are spread over the
@@ -133,7 +139,8 @@ def _with_pixels(pieces: DataFrame, *columns: str) -> DataFrame:
     pieces = pieces.selectExpr("*", f"{HEADER_BYTES} + (framenumber - 1) * picture_bytes AS offset")
     pixels = "substring(file_bytes, int(offset) + 1, int(length)) AS pixels"
     short = pieces.filter("is_short").selectExpr(*columns, pixels)
-    long = pieces.filter("is_whole AND NOT is_short").selectExpr(*columns, pixels).repartition(*_PIECE_KEY)
+    long = pieces.filter("is_whole AND NOT is_short").selectExpr(*columns, pixels)
+    long = long.repartition(*_PIECE_KEY) if spread_pixels else long
     ranges = pieces.filter("NOT is_whole").select(*columns, "offset", "length")
     tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     return short.union(long).union(read_ranges(ranges.repartition(tasks, *_PIECE_KEY), "pixels"))

@@ -15,7 +15,7 @@ from framematch.operators.pictures import HASH, SAMPLE_EVERY, describe_pictures,
 from framematch.operators.radius import near_pairs
 from framematch.operators.ranking import first_rows
 from framematch.plans.inputs import read_hashed
-from framematch.sources.files import read_video_files
+from framematch.sources.files import read_video_files, small_batches
 from framematch.sources.tables import FRAME_KEY, read_table
 from framematch.workspace import materialize, measure
 
@@ -116,9 +116,10 @@ def video_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each video file, the indexed video and the offset in it that most of its frames vote for."""
-    pictures = sampled_pictures(read_video_files(spark, data_dir))
+    pictures = sampled_pictures(read_video_files(spark, data_dir), spread_pixels=False)
     pictures = pictures.selectExpr("file_path", "framenumber AS picture", "width", "height", "pixels")
-    samples = materialize(describe_pictures(pictures, query_bits=HASH))
+    with small_batches(spark):
+        samples = materialize(describe_pictures(pictures, query_bits=HASH))
     places = clip_votes(read_hashed(spark, data_dir).select(*FRAME_KEY, "bits"), samples)
     order = [F.desc("votes"), "total_hamming", "videoname", "frame_offset"]
     chosen = first_rows(places.filter(F.col("votes") >= FEWEST_VOTES), ["file_path"], order, 1, "place")

@@ -7,14 +7,16 @@ import random
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from framematch import limits
+from framematch.functions.pixels import perceptual_hash
 from framematch.operators.clips import clip_votes
 from framematch.operators.overlap import STOCK_VIDEOS, common_segments
-from framematch.plans.duplicates import near_duplicate_hashes
-from tests.archive import add_rows
+from framematch.plans.duplicates import locate_clips, near_duplicate_hashes
+from tests.archive import add_rows, picture, raw_video
 from tests.support import tuples
 from tests.test_large_inputs import limited
 from tests.test_operators import footage
@@ -129,3 +131,26 @@ def test_stock_footage_and_nulls_get_no_votes_and_a_repeated_frame_gets_two(any_
     samples = any_spark.createDataFrame(footage("clip", *action(range(6))), SAMPLES)
     wanted = [("film", 6), *((f"other{n}", 1) for n in range(STOCK_VIDEOS - 1))]
     assert tuples(clip_votes(frames, samples)) == [("clip", 6, name, 0, votes, 0) for name, votes in sorted(wanted)]
+
+
+@pytest.mark.parametrize("packed", [True, False], ids=["table", "folder"])
+def test_clips_are_hashed_without_shuffling_pixels(spark, run, tmp_path, packed):
+    pictures = np.stack([picture(seed) for seed in range(30)])
+    hashes = perceptual_hash(pictures[4::5]).view(np.uint64)
+    data = add_rows(tmp_path, frame_features=stored_frames("film", (f"{bits:x}" for bits in hashes)))
+    # The unreadable file is made up for the test.
+    files = {"all.mp4": raw_video(pictures), "cut.mp4": raw_video(pictures[10:25]), "unreadable.mp4": b"RAWV"}
+    for name, content in files.items():
+        if packed:
+            add_rows(tmp_path, video_files=[(name, 0, content)])
+        else:
+            (tmp_path / "video_files").mkdir(exist_ok=True)
+            (tmp_path / "video_files" / name).write_bytes(content)
+
+    session = limited(spark, {limits.LONG_FILE_BYTES: 1000, limits.WHOLE_FILE_BYTES: len(files["cut.mp4"])})
+    places, shuffles = run(locate_clips(session, data))
+    assert [place[1:] for place in places] == [("film", 0, 6, 0, 6), ("film", 10, 3, 0, 3)]
+    assert not any("pixels" in shuffle.columns for shuffle in shuffles)
+    # A file too large to load is still shared among tasks, by byte range.
+    ranges = [shuffle.rows for shuffle in shuffles if {"framenumber", "offset"} <= set(shuffle.columns)]
+    assert ranges == ([] if packed else [6])
